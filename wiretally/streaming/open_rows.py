@@ -1,0 +1,56 @@
+"""A result table whose recent rows stay open to change while delayed records can still arrive.
+
+Spark's session windows and outer stream joins hold a row back until the watermark has passed it,
+so the latest hours would be missing from the result. Here the open rows are a partition of the
+table. Each batch rewrites that partition and moves the rows that have become final to its own.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wiretally.sources.catalog import Table
+from wiretally.sources.journal import Journal
+from wiretally.streaming.stream import batch_step
+
+SETTLED_IN = "settled_in_batch"
+_OPEN = -1
+
+
+@dataclass(frozen=True)
+class OpenRows:
+    """Maintains a ``table`` that is partitioned by ``settled_in_batch``.
+
+    ``update`` recomputes the open rows together with a batch's new ones. A row is final once its
+    ``time`` is more than ``horizon`` behind the batch's latest, and is then kept if ``keep`` holds.
+    """
+
+    table: Table
+    update: Callable[[DataFrame], DataFrame]
+    time: str
+    horizon: timedelta
+    keep: Column | bool = True
+
+    def create_for(self, rows: DataFrame) -> None:
+        self.table.create_for(rows.withColumn(SETTLED_IN, F.lit(_OPEN).cast("long")))
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        journal = Journal(spark, self.table)
+        journal.recover()
+        if journal.is_finished(batch_step(batch_id)):
+            return
+
+        # The row with the latest time stays open, so the open partition is always replaced.
+        latest = batch.agg(F.max(self.time).cast("string")).first()[0]
+        is_open = F.col(self.time) >= F.lit(latest).cast("timestamp_ntz") - F.lit(self.horizon)
+        stored = self.table.read(spark).where(F.col(SETTLED_IN) == _OPEN).drop(SETTLED_IN)
+        rows = (
+            self.update(stored.unionByName(batch))
+            .where(is_open | self.keep)
+            .withColumn(SETTLED_IN, F.when(is_open, _OPEN).otherwise(batch_id).cast("long"))
+        )
+        journal.replace_partitions(batch_step(batch_id), rows)
