@@ -7,14 +7,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-INPUT_TABLES = (
-    "edr",
-    "edr_staging",
-    "content_types",
-    "content_type_files",
-    "gateways",
-    "gateway_files",
-)
+from tests.tables import COLUMNS
+from wiretally.definitions import with_shared_relations
 
 _SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -31,13 +25,19 @@ _SPARK_TYPES = {
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table of a data folder."""
     connection = duckdb.connect()
-    for table in INPUT_TABLES:
+    for table in COLUMNS:
         path = Path(data_dir, f"{table}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
         connection.read_parquet(str(files)).create_view(table)
     return connection
 
 
+def fetch(data_dir: str, select: str) -> list[tuple]:
+    """The rows of a statement over a data folder and the relations that definitions share."""
+    with connect(data_dir) as connection:
+        return connection.sql(with_shared_relations(select)).fetchall()
+
+
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     """Assert that both have the same rows in any order; floats may differ in the last digits."""
     got, wanted = _sorted_rows(actual), _sorted_rows(expected)

@@ -11,8 +11,11 @@ from importlib.resources import files
 def sql_definition(query: Callable) -> str | None:
     """One self-contained statement that gives the rows of ``query``, if SQL can state them."""
     package = query.__module__.rpartition(".")[0]
-    definition = files(package) / "sql" / f"{query.__name__}.sql"
-    if not definition.is_file():
-        return None
+    file = files(package) / "sql" / f"{query.__name__}.sql"
+    return with_shared_relations(file.read_text(encoding="utf-8")) if file.is_file() else None
+
+
+def with_shared_relations(select: str) -> str:
+    """Put the relations of ``definitions.sql`` in front of a statement that uses them."""
     shared = (files(__package__) / "definitions.sql").read_text(encoding="utf-8")
-    return f"{shared}SELECT * FROM (\n{definition.read_text(encoding='utf-8')})"
+    return f"{shared}SELECT * FROM (\n{select})"

@@ -71,10 +71,9 @@ def _cluster(
         return mixes.withColumn("segment", F.lit(0))
     shares = F.transform(F.lit(list(categories)), lambda name: F.zeroifnull(F.col("mix")[name]))
     points = mixes.withColumn("features", shares)
-    runs = (
-        KMeans(k=segments, predictionCol="segment", maxIter=50, tol=1e-3, seed=seed).fit(points)
-        for seed in range(restarts)
-    )
+    # The default block solver fails if there are fewer distinct mixes than segments.
+    kmeans = KMeans(k=segments, predictionCol="segment", maxIter=50, tol=1e-3, solver="row")
+    runs = (kmeans.fit(points, {kmeans.seed: seed}) for seed in range(restarts))
     return min(runs, key=lambda model: model.summary.trainingCost).transform(points)
 
 

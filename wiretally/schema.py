@@ -41,4 +41,3 @@ EDR_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in EDR_TYPES.items())
 LOOKUP_SCHEMA = "content_type string, category string"
 
 RULES_TYPE = "array<struct<conditions: array<struct<value: string>>>>"
-GATEWAYS_SCHEMA = f"{GATEWAY} string, rules {RULES_TYPE}"
