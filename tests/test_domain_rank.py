@@ -3,7 +3,6 @@
 from itertools import pairwise
 
 import numpy as np
-import pytest
 
 from tests.compare import assert_rows, fetch
 from wiretally.operators import graph
@@ -36,8 +35,8 @@ def test_scores_match_power_iteration(spark, small_dir):
     assert_rows(domain_rank(spark, small_dir), dense_rank_of_domains(small_dir))
 
 
-def test_scores_too_large_to_broadcast_are_the_same(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(graph, "fits_broadcast", lambda rows: False)
+def test_splitting_hubs_does_not_change_the_scores(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(graph, "EDGES_PER_LANE", 2)
     assert_rows(domain_rank(spark, awkward_dir), dense_rank_of_domains(awkward_dir))
 
 

@@ -19,12 +19,20 @@ from wiretally.operators.ranges import explode_range
 from wiretally.operators.running import with_running_totals
 from wiretally.operators.sequences import moves, with_nearest, with_session_start
 from wiretally.operators.similarity import Threshold, similar_pairs, similarity_links
+from wiretally.session import scoped_settings
 
 a_few_examples = settings(max_examples=6, deadline=None, derandomize=True)
 keys = st.sampled_from(["hot", "hot", "hot", "cold"])
 moments = st.integers(0, 40).map(lambda step: at(step * 15))
 
 
+@pytest.fixture(scope="module", autouse=True)
+def many_partitions(spark):
+    """Keep Spark from merging the small partitions, whose borders these tests are about."""
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 @a_few_examples
 @given(st.lists(st.tuples(keys | st.none(), st.integers(-9, 9) | st.none()), min_size=20))
 @example([])
@@ -59,9 +67,7 @@ def test_sessions_join_intervals_that_are_at_most_a_gap_apart(spark, entries):
     assert_rows(with_session_start(table, ["key"], gap, "first", "last"), expected)
 
 
-@a_few_examples
-@given(st.lists(st.tuples(keys, moments, st.integers(1, 3), st.sampled_from("abc")), min_size=25))
-def test_moves_are_found_within_and_across_slots(spark, rows):
+def assert_moves(spark, rows):
     within = timedelta(seconds=45)
     expected = [
         (a[0], a[3], b[3])
@@ -72,6 +78,19 @@ def test_moves_are_found_within_and_across_slots(spark, rows):
     assert_rows(moves(spark.createDataFrame(rows, schema), "key", "site", within), expected)
 
 
+@a_few_examples
+@given(st.lists(st.tuples(keys, moments, st.integers(1, 3), st.sampled_from("abc")), min_size=25))
+def test_moves_are_found_within_and_across_pieces(spark, rows):
+    assert_moves(spark, rows)
+
+
+def test_moves_are_found_among_copies_and_records_of_one_instant(spark):
+    draw = random.Random(2)
+    rows = [("hot", at(30), draw.randrange(150), draw.choice("abc")) for _ in range(200)]
+    rows += [("hot", at(30), 75, "copied")] * 200
+    assert_moves(spark, rows + [(key, at(s), 1, key) for key in ("hot", "z") for s in (0, 70)])
+
+
 @pytest.mark.parametrize("seconds", [30, -30])
 @a_few_examples
 @given(

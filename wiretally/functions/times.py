@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from wiretally.functions.numbers import quotient
 
+MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+_EPOCH = datetime(1970, 1, 1)
+
 # month/day/year hour:minute:second, followed by anything but a further digit.
 _MONTH_FIRST_TIME = (
     r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4} [0-9]{1,2}:[0-9]{1,2}:[0-5]?[0-9](?![0-9])"
@@ -50,8 +53,12 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def as_utc_instant(time: Column) -> Column:
     """A wall-clock time read as UTC, for watermarks, which need a zoned timestamp."""
-    since_epoch = time - wall_clock(datetime(1970, 1, 1))
-    return F.timestamp_micros(quotient(since_epoch, F.lit(timedelta.resolution)))
+    return F.timestamp_micros(quotient(time - wall_clock(_EPOCH), F.lit(MICROSECOND)))
+
+
+def from_utc_instant(instant: Column) -> Column:
+    """The wall-clock time that :func:`as_utc_instant` was given."""
+    return wall_clock(_EPOCH) + F.lit(MICROSECOND) * F.unix_micros(instant)
 
 
 def parse_month_first(text: Column) -> Column:
@@ -59,6 +66,5 @@ def parse_month_first(text: Column) -> Column:
 
     Fields other than the year may have one digit, and text after the seconds is ignored.
     """
-    fields = F.split(F.regexp_extract(text, _MONTH_FIRST_TIME, 0), "[/ :]")
-    month, day, year, hour, minute, second = (F.get(fields, i).try_cast("int") for i in range(6))
-    return F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
+    valid = F.regexp_extract(text, _MONTH_FIRST_TIME, 0)
+    return F.regexp_replace(valid, r"\A(\d+)/(\d+)/(\d+)", "$3-$1-$2").try_cast("timestamp_ntz")

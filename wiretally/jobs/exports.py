@@ -12,8 +12,8 @@ from wiretally.sources.catalog import Table
 
 def write_by_year(records: DataFrame, table_name: str, time_column: str = "start_time") -> Table:
     """Insert all records into a table partitioned by ``usage_year``, null without a time."""
-    table = Table(table_name, ("usage_year",))
-    table.append(records.withColumn("usage_year", F.year(time_column)), rebalance=False)
+    table = Table(table_name, ("usage_year",), rebalance=False)
+    table.append(records.withColumn("usage_year", F.year(time_column)))
     return table
 
 
@@ -38,8 +38,8 @@ def write_enriched_records(
     """
     records = with_gateway_names(with_categories(with_domain(edr), lookup), gateways)
     records = with_total_bytes(records).withColumn("load_date", F.col("loaded_at").cast("date"))
-    table = Table(f"{database}.enriched_records", ("load_date",))
-    table.replace_partitions(records, rebalance=False)
+    table = Table(f"{database}.enriched_records", ("load_date",), rebalance=False)
+    table.replace_partitions(records)
     return table
 
 

@@ -37,7 +37,7 @@ class LoadCounts:
 
 
 def loaded_table(database: str) -> Table:
-    return Table(f"{database}.loaded_records", ("usage_year",))
+    return Table(f"{database}.loaded_records", ("usage_year",), rebalance=False)
 
 
 def quarantine_table(database: str) -> Table:
@@ -45,7 +45,7 @@ def quarantine_table(database: str) -> Table:
 
 
 def merged_table(database: str) -> Table:
-    return Table(f"{database}.merged_records", ("load_date",))
+    return Table(f"{database}.merged_records", ("load_date",), rebalance=False)
 
 
 def unusable_table(database: str) -> Table:
@@ -132,16 +132,18 @@ def upsert_staged_records(staging: DataFrame, database: str) -> None:
     stored = table.read(spark)
     latest = spool(_latest_versions(usable))
 
-    inserts = latest.join(stored.select("record_id").distinct(), "record_id", "left_anti")
-    inserts = spool(_with_load_date(inserts.select("staged.*", F.lit("inserted").alias("outcome"))))
-    paired = stored.join(latest, "record_id", "left")
     is_newer = F.coalesce(F.col("staged.version") > F.col("version"), F.col("staged").isNotNull())
-    changed = paired.where(is_newer).select("load_date").union(inserts.select("load_date"))
+    versions = stored.select("record_id", "load_date", "version")
+    changes = spool(latest.join(versions.distinct(), "record_id", "left").where(is_newer))
+    new_records = changes.where(F.col("load_date").isNull()).select("staged.*")
+    inserts = _with_load_date(new_records).withColumn("outcome", F.lit("inserted"))
+    changed = changes.select("load_date").union(inserts.select("load_date"))
 
     revisable = [name for name in EDR_COLUMNS if name not in ("record_id", "loaded_at")]
     revised = {name: F.col("staged")[name] for name in [*revisable, "version"]}
     revised["outcome"] = F.lit("updated")
-    rewritten = paired.where(in_partitions_of(changed, "load_date")).withColumns(
+    touched = stored.where(in_partitions_of(changed, "load_date"))
+    rewritten = touched.join(latest, "record_id", "left").withColumns(
         {name: F.when(is_newer, value).otherwise(F.col(name)) for name, value in revised.items()}
     )
     merged = rewritten.drop("staged").unionByName(inserts)
@@ -163,4 +165,4 @@ def _append_new_lines(table: Table, lines: DataFrame) -> None:
     spark = lines.sparkSession
     if table.exists(spark):
         lines = lines.join(table.read(spark), "line_id", "left_anti")
-    table.append(lines, rebalance=False)
+    table.append(lines)

@@ -7,9 +7,12 @@ meet their neighbours through aggregates and joins, never in a list, so Spark ca
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wiretally.operators.joins import fits_broadcast
+from wiretally.functions.numbers import ceil_quotient
+from wiretally.session import shuffle_partitions
 from wiretally.workspace import checkpoint, spool
 
+EDGES_PER_LANE = 50_000
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str) -> DataFrame:
     """Add ``component`` to ``nodes``: the lowest node that each can reach, itself included.
@@ -59,28 +62,60 @@ def page_rank(
     A node passes its score on in proportion to the weights of its edges, or evenly to all nodes
     if it has none. Scores start equal and always add up to 1.
     """
-    nodes = checkpoint(nodes.select(F.col(node).alias("source")).distinct())
-    node_count = nodes.count()
+    # Numbers are far cheaper than names to shuffle in every iteration.
+    names = nodes.select(node).distinct()
+    ids = checkpoint(names.withColumn("id", F.monotonically_increasing_id()))
+    node_count = ids.count()
     if node_count == 0:
-        return nodes.select(F.col("source").alias(node), F.lit(0.0).alias("score"))
+        return ids.select(node, F.lit(0.0).alias("score"))
+
+    links = checkpoint(_weighted_links(ids.withColumnRenamed(node, "name"), edges))
+    scores = links.where(F.col("lanes").isNotNull()).withColumn("score", F.lit(1 / node_count))
+    # The links keep their partitioning, so an iteration moves only the scores and their sums.
+    links = links.repartition(shuffle_partitions(links), "id", "lane").persist()
+    try:
+        for _ in range(iterations):
+            received = checkpoint(_pass_on(scores, links))
+            unpassed = 1 - received.agg(F.sum("sum")).first()[0]
+            even_share = (1 - damping + damping * unpassed) / node_count
+            scores = received.withColumn("score", even_share + damping * F.col("sum"))
+    finally:
+        links.unpersist()
+    return scores.join(ids, "id").select(node, "score")
+
+
+def _pass_on(scores: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``sum`` that each node receives over its incoming links."""
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
+    return (
+        links.join(scores.select("id", every_lane, "score").hint("shuffle_hash"), ["id", "lane"])
+        .groupBy(F.col("target_id").alias("id"))
+        .agg(F.sum(F.col("score") * F.col("share")).alias("sum"), F.max("lanes").alias("lanes"))
+    )
+
 
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = edges.join(outgoing, "source").select(
-        "source", "target", (F.col("weight") / F.col("outgoing")).alias("share")
+def _weighted_links(ids: DataFrame, edges: DataFrame) -> DataFrame:
+    """The edges as ``(id, lane, target_id, share)``; a hub's edges are spread over many lanes.
+
+    Each node also gets a loop with share 0. It keeps a node that receives nothing in the result
+    without an outer join, and carries the node's number of ``lanes``.
+    """
+    degrees = edges.groupBy(F.col("source").alias("name")).agg(
+        F.sum("weight").alias("outgoing"),
+        ceil_quotient(F.count("*"), EDGES_PER_LANE).alias("lanes"),
     )
-    # An empty loop on each node keeps those that receive nothing, without an outer join.
-    loops = nodes.withColumns({"target": F.col("source"), "share": F.lit(0.0)})
-    shares = checkpoint(shares.unionByName(loops).hint("rebalance", "target"))
-
-    scores = nodes.withColumn("score", F.lit(1 / node_count))
-    broadcast = fits_broadcast(scores)
-    for _ in range(iterations):
-        received = checkpoint(
-            shares.join(F.broadcast(scores) if broadcast else scores, "source")
-            .groupBy("target")
-            .agg(F.sum(F.col("score") * F.col("share")).alias("received"))
+    sources = ids.join(degrees, "name", "left").fillna({"lanes": 1})
+    targets = ids.select(F.col("name").alias("target"), F.col("id").alias("target_id"))
+    links = (
+        edges.join(sources.withColumnRenamed("name", "source"), "source")
+        .join(targets, "target")
+        .select(
+            "id",
+            F.pmod(F.xxhash64("target_id"), "lanes").alias("lane"),
+            "target_id",
+            (F.col("weight") / F.col("outgoing")).alias("share"),
         )
-        unpassed = 1 - received.agg(F.sum("received")).first()[0]
-        score = (1 - damping + damping * unpassed) / node_count + damping * F.col("received")
-        scores = received.select(F.col("target").alias("source"), score.alias("score"))
-    return scores.withColumnRenamed("source", node)
+    )
+    loop = {"lane": F.lit(0), "target_id": F.col("id"), "share": F.lit(0.0)}
+    loops = sources.select("id", "lanes").withColumns(loop)
+    return links.unionByName(loops, allowMissingColumns=True)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiretally.functions.numbers import ceil_quotient
+from wiretally.session import shuffle_partitions
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 64
@@ -60,12 +61,10 @@ def join_in_tiles(left: DataFrame, right: DataFrame, key: str, tile_rows: int =
     every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
     own_tile = F.pmod(F.xxhash64(*right.columns), tiles)
 
-    # The work grows with the matches, so partitions must not be merged for their small input.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
     def spread(side: DataFrame, tile: Column) -> DataFrame:
         tiled = side.join(crowded, key, "left").select(*side.columns, tile.alias("_tile"))
-        return tiled.repartition(partitions, key, "_tile")
+        # The work grows with the matches, so partitions must not be merged for their small input.
+        return tiled.repartition(shuffle_partitions(side), key, "_tile")
 
     return spread(left, every_tile).join(spread(right, own_tile), [key, "_tile"]).drop("_tile")
 

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wiretally.session import shuffle_partitions
+
 
 def explode_range(
     rows: DataFrame, first: Column, last: Column, output: str, piece_length: int = 1024
@@ -14,10 +16,9 @@ def explode_range(
     """
     starts = F.explode(F.sequence(first, last, F.lit(piece_length)))
     pieces = rows.where(first <= last).withColumn("_start", starts)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     numbers = F.sequence("_start", F.least(F.col("_start") + (piece_length - 1), last))
     return (
-        pieces.repartition(partitions, *pieces.columns)
+        pieces.repartition(shuffle_partitions(rows), *pieces.columns)
         .withColumn(output, F.explode(numbers))
         .drop("_start")
     )

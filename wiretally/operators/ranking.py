@@ -6,7 +6,7 @@ partition to its own top k before the shuffle, so a large group never meets in o
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiretally.operators.aggregate import collect_members
@@ -14,15 +14,9 @@ from wiretally.operators.cleanse import filter_not_null
 
 
 def stack_measures(rows: DataFrame, ids: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
-    """Give each row one ``(measure, amount)`` row per ``measure: column`` pair.
-
-    Unlike ``DataFrame.unpivot``, this keeps the rows' partitioning.
-    """
-    pairs = [
-        F.struct(F.lit(measure).alias("measure"), F.col(column).alias("amount"))
-        for measure, column in measures.items()
-    ]
-    return rows.select(*ids, F.inline(F.array(*pairs)))
+    """Give each row one ``(measure, amount)`` row per ``measure: column`` pair."""
+    amounts = [F.col(column).alias(measure) for measure, column in measures.items()]
+    return rows.unpivot(list(ids), amounts, "measure", "amount")
 
 
 def dense_rank_by_measure(
@@ -32,11 +26,12 @@ def dense_rank_by_measure(
 
     Leave ``k`` out only where groups are small.
     """
-    if k is not None and k < 1:
-        raise ValueError(f"k must be at least 1, not {k}")
     order = Window.partitionBy(*keys).orderBy(F.desc_nulls_last(measure))
     ranked = rows.withColumn(output, F.dense_rank().over(order))
-    return ranked if k is None else ranked.where(F.col(output) <= k)
+    if k is None:
+        return ranked
+    _check_k(k)
+    return ranked.where(F.col(output) <= k)
 
 
 def top_k_per_group(
@@ -62,3 +57,38 @@ def combine_rankings(
     return leaders.groupBy(*keys).agg(
         *(F.sort_array(F.collect_set(listed)).alias(name) for name, listed in members.items())
     )
+
+
+def combine_small_rankings(
+    rows: DataFrame, keys: Sequence[str], member: str, lists: Mapping[str, str], k: int
+) -> DataFrame:
+    """:func:`combine_rankings` for very many groups that each have a bounded, small membership.
+
+    Each group is ranked inside an array, which takes one shuffle and is about twice as fast.
+    """
+    _check_k(k)
+    entries = F.col("_entries")
+
+    def lowest_listed(measure: str) -> Column:
+        """The k-th highest distinct value; null if that is null or there are fewer."""
+        return F.get(F.sort_array(F.array_distinct(entries[measure]), asc=False), k - 1)
+
+    def leaders(measure: str) -> Column:
+        limit = F.col(measure)
+        reaching = F.filter(entries, lambda entry: limit.isNull() | (entry[measure] >= limit))
+        return F.array_compact(reaching[member])
+
+    return (
+        filter_not_null(rows, *keys)
+        # Building lists before the shuffle as well would cost a sort and save nothing.
+        .repartition(*keys)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct(member, *lists.values()))).alias("_entries"))
+        .withColumns({measure: lowest_listed(measure) for measure in lists.values()})
+        .select(*keys, *(leaders(measure).alias(name) for name, measure in lists.items()))
+    )
+
+
+def _check_k(k: int) -> None:
+    if k < 1:
+        raise ValueError(f"k must be at least 1, not {k}")

@@ -1,8 +1,7 @@
 """Operators on each key's records in ``start_time`` order.
 
 A shared login can hold a third of all records, so no window here spans a key's records. They are
-cut into time slots first, and only one summary row per slot is ordered across the key. The number
-of those rows depends on the calendar and not on the traffic.
+cut into consecutive pieces first, and only the ends of the pieces are ordered across the key.
 """
 
 from collections.abc import Sequence
@@ -11,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wiretally.functions.times import MINUTE, slot_number
+from wiretally.functions.times import slot_number
 
 
 def with_session_start(
@@ -44,35 +43,31 @@ def moves(records: DataFrame, key: str, place: str, within: timedelta) -> DataFr
     """One ``(key, source, target)`` row per change of ``place`` between consecutive records.
 
     Records are ordered by start time, record id and place. Two that start more than ``within``
-    apart are not a move, and a repeated record changes nothing.
+    apart are not a move, and a repeated record changes nothing. The key must not be null.
     """
+    # As the last sort key, the input partition parts even a large group of copies.
+    order = ["start_time", "record_id", "place", "origin"]
     stops = (
         records.select(key, "start_time", "record_id", F.col(place).alias("place"))
-        .distinct()
-        .withColumn("slot", slot_number(F.col("start_time"), MINUTE))
+        .withColumn("origin", F.spark_partition_id())
+        .repartitionByRange(key, *order)
+        .withColumn("piece", F.spark_partition_id())
     )
-    stop = F.struct("start_time", "place")
-    in_slot = Window.partitionBy(key, "slot").orderBy("start_time", "record_id", "place")
-    whole_slot = in_slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    inside = stops.select(key, F.lag(stop).over(in_slot).alias("before"), stop.alias("after"))
-    slot_ends = stops.select(
-        key,
-        "slot",
-        stop.alias("first"),
-        F.last(stop).over(whole_slot).alias("last"),
-        F.row_number().over(in_slot).alias("position"),
-    ).where(F.col("position") == 1)
-    across = slot_ends.select(
-        key,
-        F.lag("last").over(Window.partitionBy(key).orderBy("slot")).alias("before"),
-        F.col("first").alias("after"),
+    previous, before = F.lag(F.struct("start_time", "place")), F.col("before")
+    is_move = (before["place"] != F.col("place")) & (
+        F.col("start_time") <= before["start_time"] + F.lit(within)
     )
+    in_piece = Window.partitionBy(key, "piece").orderBy(*order)
+    # The ends of a key's pieces meet, so that each first stop finds the last one before it.
+    inner_piece = F.when(~F.col("is_end"), F.col("piece"))
+    among_ends = Window.partitionBy(key, inner_piece).orderBy("piece", before.isNotNull())
     return (
-        inside.unionByName(across)
-        .where(F.col("before.place") != F.col("after.place"))
-        .where(F.col("after.start_time") <= F.col("before.start_time") + F.lit(within))
-        .select(key, F.col("before.place").alias("source"), F.col("after.place").alias("target"))
+        stops.withColumns({"before": previous.over(in_piece), "next": F.lead(key).over(in_piece)})
+        .withColumn("is_end", before.isNull() | F.col("next").isNull())
+        .where(F.col("is_end") | is_move)
+        .withColumn("before", F.coalesce(before, previous.over(among_ends)))
+        .where(is_move)
+        .select(key, before["place"].alias("source"), F.col("place").alias("target"))
     )
 
 

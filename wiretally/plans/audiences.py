@@ -15,6 +15,7 @@ from wiretally.operators.sequences import moves
 from wiretally.operators.similarity import Threshold, similar_pairs, similarity_links
 from wiretally.plans.subscribers import SUBSCRIBER_DAY
 from wiretally.schema import DOMAIN, SUBSCRIBER
+from wiretally.session import shuffle_partitions
 from wiretally.workspace import checkpoint, spool
 
 SHARED_AUDIENCE = Threshold(Fraction(3, 10), min_shared=5)
@@ -75,9 +76,8 @@ def frequent_domain_sets(
 
     # FP-growth takes a share of the baskets that it sees; half a basket absorbs the float error.
     share = min(1.0, (needed - 0.5) / max(baskets.count(), 1))
-    partitions = int(edr.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = FPGrowth(minSupport=share, numPartitions=partitions).fit(baskets).freqItemsets
-    return found.where((F.size("items") > 1) & (F.col("freq") >= needed)).select(
+    model = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(edr)).fit(baskets)
+    return model.freqItemsets.where((F.size("items") > 1) & (F.col("freq") >= needed)).select(
         F.array_join(F.sort_array("items"), "/").alias("domain_set"),
         F.size("items").alias("set_size"),
         F.col("freq").alias("baskets"),

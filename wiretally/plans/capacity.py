@@ -10,7 +10,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiretally.functions.numbers import percent, quotient
-from wiretally.functions.times import DAY, HOUR, MINUTE, floor_time, slot_number, slot_start
+from wiretally.functions.times import (
+    DAY,
+    HOUR,
+    MICROSECOND,
+    MINUTE,
+    floor_time,
+    slot_number,
+    slot_start,
+)
 from wiretally.operators.aggregate import tonnage_by_keys
 from wiretally.operators.cleanse import (
     filter_not_null,
@@ -159,12 +167,12 @@ def prorated_minute_tonnage(edr: DataFrame, gateways: DataFrame) -> DataFrame:
 
 def _transfer_steps(records: DataFrame) -> DataFrame:
     """Each transfer as ``(slot, share, switch)`` rows: bytes in a minute, and changes of flow."""
-    minute = MINUTE // timedelta.resolution
+    minute = MINUTE // MICROSECOND
     start, end, first, last = (F.col(name) for name in ("start", "end", "first", "last"))
     # A transfer without a duration is given the shortest one, which lies within one minute.
     spans = (
-        records.withColumn("start", slot_number(F.col("start_time"), timedelta.resolution))
-        .withColumn("end", slot_number(F.col("end_time"), timedelta.resolution))
+        records.withColumn("start", slot_number(F.col("start_time"), MICROSECOND))
+        .withColumn("end", slot_number(F.col("end_time"), MICROSECOND))
         .withColumn("end", F.greatest(end, start + 1))
         .withColumns({"first": quotient(start, minute), "last": quotient(end - 1, minute)})
     )

@@ -28,7 +28,7 @@ from wiretally.operators.enrich import (
     join_content_category,
     join_gateway_name,
 )
-from wiretally.operators.ranking import combine_rankings
+from wiretally.operators.ranking import combine_rankings, combine_small_rankings
 from wiretally.schema import (
     CLOCK,
     DOMAIN,
@@ -101,8 +101,8 @@ def top_content_types(
     """Each subscriber's top ``k`` categories per minute by downlink, uplink and total bytes."""
     keys = [*time_keys, SUBSCRIBER]
     sums = grouped_sums(_categorized(edr, lookup, keys, dedupe), [*keys, "category"], BYTE_MEASURES)
-    # A group has one row per category by now, so one shuffle serves the ranking and the lists.
-    return combine_rankings(sums.repartition(*keys), keys, "category", TOP_LISTS, k)
+    # However busy a subscriber is, a group now has at most one row per category of the lookup.
+    return combine_small_rankings(sums, keys, "category", TOP_LISTS, k)
 
 
 def _categorized(

@@ -6,7 +6,7 @@ The library itself runs in whatever session the caller gives it.
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 JOB_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -46,6 +46,11 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     return builder.config(map=merged).getOrCreate()
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that a shuffle has in the session of ``rows``."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the duration of a block, then put the caller's values back."""

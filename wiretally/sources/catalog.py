@@ -47,11 +47,16 @@ def in_partitions_of(rows: DataFrame, column: str) -> Column:
 
 @dataclass(frozen=True)
 class Table:
-    """A catalog table that is created on first use. Its partition columns are stored last."""
+    """A catalog table that is created on first use. Its partition columns are stored last.
+
+    With ``rebalance``, a write gives a small partition one file and splits a large one over many
+    tasks. Turn it off to spare that shuffle where each write fills only a few large partitions.
+    """
 
     name: str
     partition_by: tuple[str, ...] = ()
     file_format: str = "orc"
+    rebalance: bool = True
 
     def exists(self, spark: SparkSession) -> bool:
         return spark.catalog.tableExists(self.name)
@@ -87,17 +92,17 @@ class Table:
             rows.inputFiles()
         return rows
 
-    def append(self, rows: DataFrame, rebalance: bool = True) -> None:
-        """Add ``rows``, matching columns by name.
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows``, matching columns by name."""
+        self._insert(rows, overwrite=False)
 
-        Rebalancing gives a small partition one file and splits a large one over many tasks.
-        Turn it off to spare the shuffle when copying records into a few large partitions.
-        """
-        self._insert(rows, overwrite=False, rebalance=rebalance)
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` fall into; a table without any counts as one."""
+        self._insert(rows, overwrite=True)
 
-    def replace_partitions(self, rows: DataFrame, rebalance: bool = True) -> None:
-        """Replace the partitions that ``rows`` fall into, and leave all others as they are."""
-        self._insert(rows, overwrite=True, rebalance=rebalance)
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Distribute ``rows`` over tasks in the way that this table's files are laid out."""
+        return rows.hint("rebalance", *self.partition_by) if self.rebalance else rows
 
     def location(self, spark: SparkSession) -> str:
         return self._describe(spark)["location"]
@@ -111,7 +116,7 @@ class Table:
     def _describe(self, spark: SparkSession) -> dict:
         return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()[0])
 
-    def _insert(self, rows: DataFrame, overwrite: bool, rebalance: bool) -> None:
+    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         spark = rows.sparkSession
         self.create_for(rows)
         stored = self._describe(spark)
@@ -121,10 +126,7 @@ class Table:
         if tuple(stored.get("partition_columns", ())) != tuple(self.partition_by):
             raise ValueError(f"Table {self.name} is not partitioned by {self.partition_by}")
         with scoped_settings(spark, _WRITE_SETTINGS):
-            aligned = rows.select(*columns)
-            if rebalance:
-                aligned = aligned.hint("rebalance", *self.partition_by)
-            aligned.write.insertInto(self.name, overwrite=overwrite)
+            self.arrange(rows.select(*columns)).write.insertInto(self.name, overwrite=overwrite)
 
 
 def _properties_clause(properties: Mapping[str, str]) -> str:

@@ -9,6 +9,7 @@ The journal lives in the table's ``_journal`` folder, which readers of the table
 must have one writing job at a time.
 """
 
+import dataclasses
 import uuid
 from collections.abc import Callable
 
@@ -44,7 +45,7 @@ class Journal:
     def replace_partitions(self, step: str, rows: DataFrame) -> None:
         """Finish ``step`` by replacing the partitions of ``rows``, which may read the table."""
         draft = self._drafts / f"{step}.{uuid.uuid4().hex}"
-        rows.hint("rebalance", *self._table.partition_by).write.parquet(draft.path)
+        self._table.arrange(rows).write.parquet(draft.path)
         draft.add_marker(_SAVED)
         self._publish(step, draft)
         draft.remove()
@@ -59,7 +60,7 @@ class Journal:
     def _publish(self, step: str, draft: Folder) -> None:
         schema = self._spark.table(self._table.name).schema
         rows = self._spark.read.schema(schema).parquet(draft.path)
-        self._table.replace_partitions(rows, rebalance=False)
+        dataclasses.replace(self._table, rebalance=False).replace_partitions(rows)
         self.mark_finished(step)
 
 

@@ -1,11 +1,12 @@
 """Fair-use alerts on each subscriber's usage of the day."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wiretally.operators.aggregate import add_totals, tonnage_by_keys
+from wiretally.operators.aggregate import add_totals, grouped_sums, tonnage_by_keys
 from wiretally.operators.running import with_running_totals
 from wiretally.plans.subscribers import SUBSCRIBER_DAY, subscriber_records
 from wiretally.schema import TOTAL_BYTES
@@ -34,21 +35,22 @@ def start_usage_alerts(
     )
     alerts.create_for(with_batch_id(layout, 0))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(loads: DataFrame, batch_id: int) -> None:
         # Alerts are written before the totals move, so a retried batch raises the same ones.
         def alert_then_add(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            append_batch(alerts, _crossings(stored, batch, thresholds), batch_id)
+            append_batch(alerts, _crossings(stored, loads, thresholds), batch_id)
             return add_totals(stored, changes, SUBSCRIBER_DAY)
 
-        changes = tonnage_by_keys(batch, SUBSCRIBER_DAY)
+        changes = grouped_sums(loads, SUBSCRIBER_DAY, ["tonnage"], prefix="")
         merge_once(totals, batch_step(batch_id), changes, alert_then_add)
 
-    return StreamingJob([stream.start("usage_alerts", records, write)], alerts.read_all)
+    per_load = partial(tonnage_by_keys, keys=[*SUBSCRIBER_DAY, "loaded_at"])
+    query = stream.start("usage_alerts", records, write, summarize=per_load)
+    return StreamingJob([query], alerts.read_all)
 
 
-def _crossings(stored: DataFrame, batch: DataFrame, thresholds: Sequence[int]) -> DataFrame:
-    """The loads in ``batch`` that take a subscriber's day from below a threshold up to it."""
-    loads = tonnage_by_keys(batch, [*SUBSCRIBER_DAY, "loaded_at"])
+def _crossings(stored: DataFrame, loads: DataFrame, thresholds: Sequence[int]) -> DataFrame:
+    """The ``loads`` that take a subscriber's day from below a threshold up to it."""
     loads = with_running_totals(loads, ["loaded_at"], {"bytes": F.col("tonnage")}, SUBSCRIBER_DAY)
     after = F.zeroifnull("earlier_bytes") + F.col("running_bytes")
     threshold = F.col("threshold_bytes")

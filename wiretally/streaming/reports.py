@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wiretally.functions.times import MINUTE, floor_time
+from wiretally.functions.times import MINUTE, floor_time, from_utc_instant
 from wiretally.operators.aggregate import (
     add_totals,
     grouped_sums,
@@ -34,8 +34,6 @@ from wiretally.streaming.stream import Stream, StreamingJob, batch_step, with_wa
 
 _BOARD_SIZE = 10
 _BOARD_MEASURES = {"downlink": DOWNLINK, "uplink": UPLINK, "total": TOTAL_BYTES}
-_LOAD_WINDOW = timedelta(minutes=15)
-_LOAD_SLIDE = timedelta(minutes=5)
 
 
 def start_domain_tonnage(stream: Stream) -> StreamingJob:
@@ -70,7 +68,7 @@ def start_content_share(
         .withColumn("percent_tonnage", F.lit(None).cast("double"))
         .withColumn("usage_date", F.col("minute_start").cast("date"))
     )
-    table = stream.table("live_content_share", "usage_date")
+    table = stream.table("live_content_share", "usage_date", rebalance=False)
     table.create_for(sums)
 
     def update_shares(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -91,15 +89,14 @@ def start_gateway_load(
     stream: Stream, gateways: DataFrame, lateness: timedelta = timedelta(hours=2)
 ) -> StreamingJob:
     """Keep each gateway's hits and bytes current over quarter hours that start every 5 minutes."""
-    last_start = floor_time(F.col("start_time"), _LOAD_SLIDE)
-    starts = [last_start - F.lit(_LOAD_SLIDE * back) for back in range(_LOAD_WINDOW // _LOAD_SLIDE)]
     records = per_gateway(with_total_bytes(stream.on_time_records(lateness)), gateways)
-    records = records.withColumn("window_start", F.explode(F.array(*starts)))
-    records = with_watermark(records, "window_start", lateness + _LOAD_WINDOW)
     windows = (
-        tonnage_and_hits(records, [GATEWAY, "window_start", "event_time"])
-        .drop("event_time")
+        with_watermark(records, "start_time", lateness)
+        .groupBy(GATEWAY, F.window("event_time", "15 minutes", "5 minutes"))
+        .agg(F.count("*").alias("hits"), F.sum(TOTAL_BYTES).alias("tonnage"))
+        .withColumn("window_start", from_utc_instant(F.col("window.start")))
         .withColumn("usage_date", F.col("window_start").cast("date"))
+        .drop("window")
     )
     table = stream.table("live_gateway_load", "usage_date")
     table.create_for(windows)
@@ -139,9 +136,10 @@ def start_top_subscribers(stream: Stream) -> StreamingJob:
     board = stream.table("live_top_subscribers", "hour_start")
     board.create_for(leaders(hourly_sums(records)))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        merge_once(totals, batch_step(batch_id), hourly_sums(batch), partial(add_totals, keys=keys))
-        touched = totals.read(batch.sparkSession).where(in_partitions_of(batch, "hour_start"))
+    def write(sums: DataFrame, batch_id: int) -> None:
+        merge_once(totals, batch_step(batch_id), sums, partial(add_totals, keys=keys))
+        touched = totals.read(sums.sparkSession).where(in_partitions_of(sums, "hour_start"))
         board.replace_partitions(leaders(touched))
 
-    return StreamingJob([stream.start("top_subscribers", records, write)], board.read_all)
+    query = stream.start("top_subscribers", records, write, summarize=hourly_sums)
+    return StreamingJob([query], board.read_all)

@@ -37,7 +37,7 @@ def start_failed_request_retries(
             F.lit(None).cast("timestamp_ntz").alias("recovered_at"),
         )
     )
-    table = stream.table("failed_requests", SETTLED_IN)
+    table = stream.table("failed_requests", SETTLED_IN, rebalance=False)
     match = partial(_match_retries, within=within)
     requests = OpenRows(table, match, "start_time", lateness + within, keep=F.col("failed"))
     requests.create_for(attempts)

@@ -39,18 +39,28 @@ class Stream:
         """The records that were loaded between their start and ``lateness`` after it."""
         return self.records().where(_is_on_time(lateness))
 
-    def table(self, name: str, *partition_by: str) -> Table:
-        return Table(f"{self.database}.{name}", partition_by)
+    def table(self, name: str, *partition_by: str, rebalance: bool = True) -> Table:
+        return Table(f"{self.database}.{name}", partition_by, rebalance=rebalance)
 
-    def start(self, name: str, rows: DataFrame, write: BatchWriter) -> StreamingQuery:
-        """Start a query that hands each batch of ``rows`` and its number to ``write``."""
+    def start(
+        self,
+        name: str,
+        rows: DataFrame,
+        write: BatchWriter,
+        summarize: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> StreamingQuery:
+        """Start a query that hands each batch of ``rows``, or its summary, to ``write``.
+
+        The batch is computed only once, however often ``write`` uses it. Empty ones are skipped.
+        """
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             # Stateful queries switch adaptive execution off, but writing a batch is batch work.
             with scoped_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                batch = (summarize(batch) if summarize else batch).persist()
                 try:
                     # Read in full even if it was written before, so that Spark saves its state.
-                    if batch.persist().count():
+                    if batch.count():
                         write(batch, batch_id)
                 finally:
                     batch.unpersist()
@@ -74,7 +84,7 @@ class Stream:
             .otherwise("too_late")
         )
         rows = self.records().where(~_is_on_time(lateness)).withColumn("reason", reason)
-        table = self.table(name, "batch_id")
+        table = self.table(name, "batch_id", rebalance=False)
         table.create_for(with_batch_id(rows, 0))
         return self.start(name, rows, lambda batch, number: append_batch(table, batch, number))
 

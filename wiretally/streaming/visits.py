@@ -29,7 +29,7 @@ def start_domain_visits(
         F.lit(1).cast("long").alias("hits"),
         F.col(TOTAL_BYTES).alias("tonnage"),
     )
-    table = stream.table("domain_visits", SETTLED_IN)
+    table = stream.table("domain_visits", SETTLED_IN, rebalance=False)
     visits = OpenRows(table, partial(_join_visits, gap=gap), "visit_end", lateness + gap)
     visits.create_for(single_hits)
     queries = [
