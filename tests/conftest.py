@@ -48,7 +48,7 @@ def small_dir():
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    """A data folder with 20,000 realistic records, enough to judge estimates and models."""
+    """A data folder with 20,000 realistic records, enough to test estimates and models."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -185,8 +185,8 @@ _ODD_URLS = [
     *("http://[2001:db8::1]:443/", "http://203.0.113.9/a", "localhost:8080", "http://É.b.c../"),
 ]
 _HEADERS = [key for key, _ in LOOKUP] + [
-    *("TEXT/HTML; charset=UTF-8", '"image/png"', '"image/png', '"', ";", ";;x", "TEXT/É, text/html"),
-    *("text/html ;q=1", " text/css", "un/listed", "UN/listed;v=1", '""video/mp4""', " "),
+    *("TEXT/HTML; charset=UTF-8", '"image/png"', '"image/png', '"', ";", "TEXT/É, text/html"),
+    *("text/html ;q=1", " text/css", "un/listed", "UN/listed;v=1", '""video/mp4""', " ", ";;x"),
 ]
 _CODES = ["200"] * 14 + ["500"] * 4 + ["503", "206", "304", "404", "101", "600", "2000"]
 _ODD_CODES = [None, "", "-", "+200", "0200", "200 ", "200\n", "-200", "２００", "200 OK", "2e2"]

@@ -70,7 +70,8 @@ def test_command_fills_its_table(spark, run, database, lines, table):
 
 
 def test_merged_lookup_is_written_to_a_new_folder_only(run):
-    line = f"merge-lookup {_LOOKUP} --files-table {{inputs}}.content_type_files --output {{tmp}}/new"
+    files = "--files-table {inputs}.content_type_files"
+    line = f"merge-lookup {_LOOKUP} {files} --output {{tmp}}/new"
     assert [run(line), run(line)] == [0, 1]
 
 

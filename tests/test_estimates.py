@@ -24,9 +24,8 @@ def near_count(count):
 
 def copies(spark, count, **fields):
     """``count`` copies of one record, told apart by ``id`` alone."""
-    (template,) = frame(spark, "edr", [record(**fields)]).select(F.to_json(F.struct("*"))).first()
-    fields = F.from_json(F.lit(template), frame(spark, "edr", []).schema).alias("record")
-    return spark.range(count).select("id", fields).select("id", "record.*")
+    ids = F.explode(F.sequence(F.lit(1), F.lit(count)))
+    return frame(spark, "edr", [record(**fields)]).withColumn("id", ids)
 
 
 @on_all_data
@@ -74,7 +73,8 @@ def test_summaries_of_separate_loads_merge(spark, database):
 
 @on_all_data
 def test_transfer_size_quantiles(spark, data_dir):
-    sql = "SELECT category, list_sort(list(down)) FROM category_records WHERE down >= 0 GROUP BY ALL"
+    sql = """SELECT category, list_sort(list(down))
+        FROM category_records WHERE down >= 0 GROUP BY ALL"""
     exact = dict(fetch(data_dir, sql))
     rows = QUERIES["approx_transfer_size_quantiles"](spark, data_dir).collect()
     assert_rows([row[:3] for row in rows], [(c, len(s), s[-1]) for c, s in exact.items()])

@@ -80,8 +80,8 @@ def test_month_first_times_must_be_real(spark):
         "10/10/1582 0:0:59 x": datetime(1582, 10, 10, 0, 0, 59),
     }
     invalid = [
-        *("2/29/2023 0:0:0", "1/1/0000 0:0:0", "1/1/2024 24:0:0", "1/1/2024 0:0:60"),
-        *("1/1/2024 0:0:123", " 1/1/2024 0:0:0", "1/1/2024  0:0:0", "2024-01-01 00:00:00", "", None),
+        *("2/29/2023 0:0:0", "1/1/0000 0:0:0", "1/1/2024 24:0:0", "1/1/2024 0:0:60", "", None),
+        *("1/1/2024 0:0:123", " 1/1/2024 0:0:0", "1/1/2024  0:0:0", "2024-01-01 00:00:00"),
     ]
     assert_maps(spark, times.parse_month_first, valid | dict.fromkeys(invalid))
 

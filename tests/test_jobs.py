@@ -38,6 +38,12 @@ def test_a_report_appends_unless_told_to_replace(spark, report_inputs, database)
     assert_rows(table.read(spark), [("a.example", 220, 2, 10, 0)])
 
 
+def test_a_report_takes_other_time_keys_and_options(spark, report_inputs, database):
+    options = {"time_keys": ["hour"], "dedupe": "lookup"}
+    table = reports.run_report(spark, "content_share", report_inputs, database, **options)
+    assert_rows(table.read(spark), [("a.example", "text", 220, 100.0, 10)])
+
+
 def test_a_failing_report_is_logged_and_raised(spark, database, caplog):
     with pytest.raises(AnalysisException):
         reports.run_report(spark, "top_subscribers", reports.ReportInputs("absent"), database)

@@ -1,4 +1,4 @@
-"""The models, judged on held-out data or against the same computation in NumPy."""
+"""The models, tested on held-out data or against the same computation in NumPy."""
 
 import math
 from collections import defaultdict

@@ -101,7 +101,7 @@ def test_nearest_event_is_found_in_either_direction(spark, seconds, rows, events
     reach = timedelta(seconds=seconds)
 
     def nearest(key, time):
-        reachable = [(t, name) for k, t, name in events if k == key and 0 <= (t - time) / reach <= 1]
+        reachable = [(t, n) for k, t, n in events if k == key and 0 <= (t - time) / reach <= 1]
         return min(reachable, key=lambda e: (abs(e[0] - time), e[1]), default=(None, None))
 
     schema = "key string, start_time timestamp_ntz"
@@ -126,9 +126,9 @@ def test_lookup_join_gives_the_same_rows_broadcast_or_salted(spark, limit_bytes)
 
     below = F.col("n") < F.col("limit")
     matched = [("a", 1, 2), ("a", 1, 5)] * 3
-    unmatched = [("a", 9, None), ("b", 1, None), (None, 1, None)]
+    everything = matched + [("a", 9, None), ("b", 1, None), (None, 1, None)]
     assert_rows(join_lookup(records, lookup, "key", "inner", below, limit_bytes), matched)
-    assert_rows(join_lookup(records, lookup, "key", "left", below, limit_bytes), matched + unmatched)
+    assert_rows(join_lookup(records, lookup, "key", "left", below, limit_bytes), everything)
 
 
 def test_tiled_join_spreads_a_hot_key_over_tasks(spark):

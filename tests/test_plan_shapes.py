@@ -5,7 +5,9 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from wiretally.operators.joins import join_aggregate
 from wiretally.plans import queries, reports
 from wiretally.session import scoped_settings
 from wiretally.sources.datasets import load_all
@@ -38,7 +40,8 @@ def test_a_report_scans_once_and_broadcasts_its_lookup(
         plan = plan_of(report(*load_all(spark, small_dir, *tables)))
     (scanned,) = re.findall(r"ReadSchema: struct<(hour.*)>", plan)
     assert len(scanned.split(",")) == columns
-    assert count_nodes(plan, r"\w*Join") == count_nodes(plan, "BroadcastHashJoin") == len(tables) - 1
+    lookups = len(tables) - 1
+    assert count_nodes(plan, r"\w*Join") == count_nodes(plan, "BroadcastHashJoin") == lookups
     assert count_nodes(plan, "Exchange") <= shuffles
     assert "Python" not in plan
 
@@ -50,6 +53,19 @@ def test_null_tests_reach_the_scan(spark, small_dir):
         assert f"IsNotNull({column})" in pushed
 
 
+def test_a_hot_key_is_split_when_rows_meet_their_aggregate(spark):
+    rows = spark.range(60_000, numPartitions=8).withColumn("key", F.greatest("id", F.lit(50_000)))
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with scoped_settings(spark, as_if_large):
+        joined = join_aggregate(rows, rows.groupBy("key").count(), ["key"])
+        assert len(joined.collect()) == 60_000
+        assert "skew=true" in plan_of(joined)
+
+
 def hourly_top_subscribers(spark, data_dir):
     return reports.top_subscribers(*load_all(spark, data_dir, "edr"))
 
@@ -58,7 +74,8 @@ def hourly_top_subscribers(spark, data_dir):
     "query", [hourly_top_subscribers, queries.gateway_top_subscribers, queries.trending_domains]
 )
 def test_large_groups_are_trimmed_before_they_are_ranked(spark, small_dir, query):
-    assert re.search(r"WindowGroupLimit\n.*\nArguments: .*Partial", plan_of(query(spark, small_dir)))
+    plan = plan_of(query(spark, small_dir))
+    assert re.search(r"WindowGroupLimit\n.*\nArguments: .*Partial", plan)
 
 
 @pytest.mark.parametrize(

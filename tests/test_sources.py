@@ -104,8 +104,8 @@ def test_scoped_settings_are_put_back_after_an_error(spark):
 
 def test_lookup_file_with_byte_order_mark_quotes_and_ragged_lines(spark, tmp_path):
     path = tmp_path / "lookup.csv"
-    path.write_bytes('video/mp4,video\r\n"a, b",text\r\n,none\r\nlone\nx,y,z'.encode("utf-8-sig"))
-    expected = [("video/mp4", "video"), ("a, b", "text"), (None, "none"), ("lone", None), ("x", "y")]
+    path.write_bytes('mp4,video\r\n"a, b",text\r\n,none\r\nlone\nx,y,z'.encode("utf-8-sig"))
+    expected = [("mp4", "video"), ("a, b", "text"), (None, "none"), ("lone", None), ("x", "y")]
     assert_rows(read_lookup(spark, str(path)), expected)
 
 

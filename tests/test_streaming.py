@@ -1,5 +1,6 @@
 """Streaming jobs across batch boundaries, stops and restarts."""
 
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
@@ -27,7 +28,9 @@ class Feed:
 
     def deliver(self, *records):
         path = self.inbox / f"{len(list(self.inbox.iterdir()))}.parquet"
-        pq.write_table(arrow_table("edr", records), path)
+        unfinished = self.inbox / "_unfinished"
+        pq.write_table(arrow_table("edr", records), unfinished)
+        unfinished.rename(path)
 
     def run(self, start, *records):
         if records:
@@ -51,6 +54,12 @@ def test_a_batch_repeated_after_a_stop_is_counted_once(feed):
     assert_rows(run(record()), expected)
 
 
+def test_tables_of_another_checkpoint_are_refused(feed, tmp_path):
+    feed.run(reports.start_domain_tonnage)
+    with pytest.raises(ValueError, match="doesn't belong to"):
+        reports.start_domain_tonnage(replace(feed.stream, checkpoint=str(tmp_path / "new")))
+
+
 def test_equal_records_collapse_across_batches_and_shares_are_corrected(spark, feed):
     start = partial(reports.start_content_share, lookup=frame(spark, "content_types", LOOKUP))
     day_later = at(59, hours=24)
@@ -125,7 +134,7 @@ def test_a_retry_matches_whichever_arrives_first(feed):
 
 
 def test_a_job_with_an_interval_keeps_running(spark, feed):
-    stream = Stream(spark, str(feed.inbox), feed.stream.database, feed.stream.checkpoint, "1 second")
+    stream = replace(feed.stream, interval="1 second")
     job = visits.start_domain_visits(stream, gap=timedelta(seconds=10))
     try:
         for seconds, expected in ((0, [(1,)]), (10, [(2,)]), (21, [(2,), (1,)])):

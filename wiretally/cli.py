@@ -44,6 +44,9 @@ _OPTIONS = {
     "database": {"help": "existing database to write to"},
     "output": {"help": "new folder to write to"},
     "replace": {**_FLAG, "help": "replace the partitions written instead of appending"},
+    "time_keys": {"nargs": "+", "help": "columns to use in place of hour and minute"},
+    "dedupe": {"choices": ["records", "lookup"], "help": "'lookup' counts every transaction"},
+    "top": {"type": int, "help": "number of ranks to list (default: %(default)s)"},
     "rerun": {**_FLAG, "help": "also redo dates that are finished"},
     "names": {"nargs": "+", "choices": list(reports.REPORTS), "help": "reports to write"},
     "dates": {**_DATE, "nargs": "+", "help": "start dates of the records; by default all"},
@@ -65,38 +68,43 @@ def _command(function: Callable[..., None]) -> Callable[..., None]:
 
 
 @_command
-def domain_tonnage(spark, usage_table, database, replace=False):
+def domain_tonnage(spark, usage_table, database, replace=False, time_keys=None):
     """Write bytes and successful hits per domain and minute."""
     inputs = reports.ReportInputs(usage_table)
-    reports.run_report(spark, "domain_tonnage", inputs, database, replace)
+    reports.run_report(spark, "domain_tonnage", inputs, database, replace, time_keys)
 
 
 @_command
-def content_share(spark, usage_table, lookup, database, replace=False):
+def content_share(
+    spark, usage_table, lookup, database, replace=False, time_keys=None, dedupe="records"
+):
     """Write each content category's share of a domain's bytes per minute."""
     inputs = reports.ReportInputs(usage_table, lookup_path=lookup)
-    reports.run_report(spark, "content_share", inputs, database, replace)
+    reports.run_report(spark, "content_share", inputs, database, replace, time_keys, dedupe=dedupe)
 
 
 @_command
-def gateway_tonnage(spark, usage_table, gateways, database, replace=False):
+def gateway_tonnage(spark, usage_table, gateways, database, replace=False, time_keys=None):
     """Write bytes per gateway and minute."""
     inputs = reports.ReportInputs(usage_table, gateways_path=gateways)
-    reports.run_report(spark, "gateway_tonnage", inputs, database, replace)
+    reports.run_report(spark, "gateway_tonnage", inputs, database, replace, time_keys)
 
 
 @_command
-def top_subscribers(spark, usage_table, database, replace=False):
+def top_subscribers(spark, usage_table, database, replace=False, time_keys=None, top=10):
     """Write each hour's top ten subscribers."""
     inputs = reports.ReportInputs(usage_table)
-    reports.run_report(spark, "top_subscribers", inputs, database, replace)
+    reports.run_report(spark, "top_subscribers", inputs, database, replace, time_keys, k=top)
 
 
 @_command
-def top_content_types(spark, usage_table, lookup, database, replace=False):
+def top_content_types(
+    spark, usage_table, lookup, database, replace=False, time_keys=None, dedupe="records", top=5
+):
     """Write each subscriber's top five content categories per minute."""
     inputs = reports.ReportInputs(usage_table, lookup_path=lookup)
-    reports.run_report(spark, "top_content_types", inputs, database, replace)
+    options = {"dedupe": dedupe, "k": top}
+    reports.run_report(spark, "top_content_types", inputs, database, replace, time_keys, **options)
 
 
 @_command

@@ -1,5 +1,6 @@
 """The five standard reports as jobs: from the usage table and lookup files to ORC tables."""
 
+import dataclasses
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -45,7 +46,7 @@ class Report:
     def table(self, database: str) -> Table:
         return Table(f"{database}.{self.table_name}", self.time_keys)
 
-    def rows(self, spark: SparkSession, inputs: ReportInputs) -> DataFrame:
+    def rows(self, spark: SparkSession, inputs: ReportInputs, **options) -> DataFrame:
         """Plan the report. This fails if an input or a column is missing."""
         columns = [*self.time_keys, DOWNLINK, UPLINK, *self.columns]
         sources = [scan_table(spark, inputs.usage_table, columns)]
@@ -53,7 +54,7 @@ class Report:
             sources.append(read_lookup(spark, _given(inputs.lookup_path, "content-type lookup")))
         if self.needs_gateways:
             sources.append(read_gateways(spark, _given(inputs.gateways_path, "gateway rules")))
-        return self.plan(*sources, time_keys=self.time_keys)
+        return self.plan(*sources, time_keys=self.time_keys, **options)
 
 
 REPORTS = {
@@ -79,17 +80,27 @@ REPORTS = {
 
 
 def run_report(
-    spark: SparkSession, name: str, inputs: ReportInputs, database: str, replace: bool = False
+    spark: SparkSession,
+    name: str,
+    inputs: ReportInputs,
+    database: str,
+    replace: bool = False,
+    time_keys: Sequence[str] | None = None,
+    **options,
 ) -> Table:
     """Append one report to its table in ``database``, creating the table if it is absent.
 
     Each run appends all of its rows again; with ``replace`` it replaces their partitions instead.
+    ``time_keys`` names other columns to group and partition by, and ``options``, such as ``k`` or
+    ``dedupe``, go to the report's plan.
     """
     with _logged(f"Report {name}"):
         report = _report(name)
+        if time_keys:
+            report = dataclasses.replace(report, time_keys=tuple(time_keys))
         table = report.table(database)
         write = table.replace_partitions if replace else table.append
-        write(report.rows(spark, inputs))
+        write(report.rows(spark, inputs, **options))
     return table
 
 

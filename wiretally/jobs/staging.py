@@ -111,7 +111,7 @@ def copy_usage_table(edr: DataFrame, database: str) -> None:
     table.create_for(copy)
     journal = Journal(edr.sparkSession, table)
     if not journal.is_finished("copy"):
-        table.replace_partitions(copy, rebalance=False)
+        table.replace_partitions(copy)
         journal.mark_finished("copy")
 
 

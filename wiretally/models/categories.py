@@ -1,12 +1,12 @@
 """Content categories for types and records that the lookup can't place.
 
-Both models are naive Bayes over tokens. Training them is a pair of aggregations, however many
-records there are, and their size is bounded by the vocabulary.
+Both models are naive Bayes over tokens. Training takes one pass over the examples, and a model's
+size is bounded by its vocabulary of the most common tokens.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from wiretally.operators.enrich import category_lists, lookup_keys, with_categor
 from wiretally.operators.running import with_running_totals
 from wiretally.plans.audits import content_type_traffic
 from wiretally.schema import DOWNLINK, REPLY_CODE, UPLINK, URL
+from wiretally.workspace import checkpoint
 
 # One in this many labelled examples is kept out of training, to show how good the model is.
 HOLD_OUT_EVERY = 5
@@ -28,7 +29,7 @@ def categorize_unknown_types(edr: DataFrame, lookup: DataFrame) -> DataFrame:
     """Propose a category, from its text alone, for each content type that the lookup lacks.
 
     Those rows are of ``kind`` 'unknown'. Every fifth lookup key is predicted as well, as
-    'held_out', so that the proposals can be judged.
+    'held_out', to show how far the proposals can be trusted.
     """
     labelled = category_lists(lookup).where(F.size("categories") > 0)
     keys = with_running_totals(labelled, ["content_type"], {"rows": F.lit(1)})
@@ -68,17 +69,24 @@ def infer_missing_category(edr: DataFrame, lookup: DataFrame, model_path: str) -
 
 def _train(examples: DataFrame) -> PipelineModel:
     """Fit a model that turns ``tokens`` into a ``predicted_category``, one of the labels."""
-    indexer = StringIndexer(inputCol="label", outputCol="class").fit(examples)
-    if not indexer.labels:
+    # Naive Bayes needs only these counts, so each can stand in as one weighted example.
+    tokens = examples.select("label", F.explode(F.array_distinct("tokens")).alias("token"))
+    counts = checkpoint(tokens.groupBy("label", "token").count())
+    totals = counts.groupBy("token").agg(F.sum("count").alias("count"))
+    commonest = totals.orderBy(F.desc("count"), "token").take(_VOCABULARY_SIZE)
+    if not commonest:
         raise ValueError("There is no labelled example to learn categories from")
-    vectorizer = CountVectorizer(
-        inputCol="tokens", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True
+
+    vectorizer = CountVectorizerModel.from_vocabulary(
+        [row.token for row in commonest], inputCol="tokens", outputCol="features", binary=True
     )
-    classifier = NaiveBayes(labelCol="class", smoothing=_SMOOTHING)
+    indexer = StringIndexer(inputCol="label", outputCol="class").fit(counts)
+    classifier = NaiveBayes(labelCol="class", weightCol="count", smoothing=_SMOOTHING)
     namer = IndexToString(
         inputCol="prediction", outputCol="predicted_category", labels=indexer.labels
     )
-    return Pipeline(stages=[vectorizer, classifier, namer]).fit(indexer.transform(examples))
+    weighted = indexer.transform(counts).withColumn("tokens", F.array("token"))
+    return Pipeline(stages=[vectorizer, classifier, namer]).fit(weighted)
 
 
 def _type_tokens(content_type: Column) -> Column:

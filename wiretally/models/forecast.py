@@ -62,7 +62,7 @@ def gateway_load_forecast(
 
 
 def _day_weights(hours: DataFrame, half_life_days: float) -> tuple[Column, float]:
-    """Weights that add up to 1 over the past days with traffic, and how many days they amount to."""
+    """Weights that add up to 1 over the past days with traffic, and their effective number."""
     weight = F.when(F.col("age") > 0, F.pow(0.5, F.col("age") / half_life_days))
     days = hours.select("age").distinct()
     total, squares = days.agg(sum_or_zero(weight), sum_or_zero(weight * weight)).first()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiretally.functions.numbers import ceil_quotient
+from wiretally.operators.joins import join_aggregate
 from wiretally.session import shuffle_partitions
 from wiretally.workspace import checkpoint, spool
 
@@ -25,7 +26,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str) -> DataF
     )
     links = spool(links.distinct())
     while not _are_stars(links):
-        links = spool(_small_star(_large_star(links)))
+        links = spool(_small_star(checkpoint(_large_star(links))))
     roots = links.select(F.col("high").alias(node), F.col("low").alias("component"))
     return nodes.join(roots, node, "left").withColumn("component", F.coalesce("component", node))
 
@@ -36,14 +37,14 @@ def _lowest_neighbours(links: DataFrame, node: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the low end of every link on to that node's lowest neighbour."""
-    moved = links.join(_lowest_neighbours(links, "low"), "low", "left")
+    moved = join_aggregate(links, _lowest_neighbours(links, "low"), ["low"], "left")
     return moved.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node, and its other lower neighbours, to its lowest neighbour."""
     other_end = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    moved = links.join(_lowest_neighbours(links, "high"), "high")
+    moved = join_aggregate(links, _lowest_neighbours(links, "high"), ["high"])
     return moved.select(other_end.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
@@ -104,7 +105,7 @@ def _weighted_links(ids: DataFrame, edges: DataFrame) -> DataFrame:
         F.sum("weight").alias("outgoing"),
         ceil_quotient(F.count("*"), EDGES_PER_LANE).alias("lanes"),
     )
-    sources = ids.join(degrees, "name", "left").fillna({"lanes": 1})
+    sources = checkpoint(ids.join(degrees, "name", "left").fillna({"lanes": 1}))
     targets = ids.select(F.col("name").alias("target"), F.col("id").alias("target_id"))
     links = (
         edges.join(sources.withColumnRenamed("name", "source"), "source")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wiretally.functions.numbers import ceil_quotient
 from wiretally.session import shuffle_partitions
+from wiretally.workspace import checkpoint
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 64
@@ -46,17 +47,30 @@ def join_lookup(
     return salted.join(copies, matches, how).drop("_key", "_salt", "_copy")
 
 
+def join_aggregate(
+    rows: DataFrame, aggregate: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to an aggregate of any size on its grouping keys, letting Spark split a hot key.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. An aggregate is
+    partitioned by its keys already and wouldn't be shuffled again, so it is saved first.
+    """
+    return rows.join(checkpoint(aggregate), list(keys), how)
+
+
 def join_in_tiles(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 500) -> DataFrame:
     """A many-to-many inner join that shares the matches of a frequent key among many tasks.
 
     The distinct rows that ``right`` has for a key are cut into tiles of about ``tile_rows``, and
     the key's left rows visit each tile.
     """
-    crowded = (
+    crowded = checkpoint(
         right.groupBy(key)
         .agg(ceil_quotient(F.count("*"), tile_rows).alias("_tiles"))
         .where(F.col("_tiles") > 1)
     )
+    if fits_broadcast(crowded):
+        crowded = F.broadcast(crowded)
     tiles = F.coalesce("_tiles", F.lit(1))
     every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
     own_tile = F.pmod(F.xxhash64(*right.columns), tiles)

@@ -6,7 +6,6 @@ from wiretally.operators import aggregate, cleanse, enrich, ranking
 from wiretally.schema import (
     ADDRESS,
     CLOCK,
-    DOMAIN,
     DOWNLINK,
     GATEWAY,
     HEADER,

@@ -28,6 +28,7 @@ def with_running_totals(
     # Range bounds are sampled anew on each evaluation, and both uses below must see the same.
     ranges = checkpoint(ranges)
 
+    # This window sees one subtotal per range, so it is small even without keys.
     group = Window.partitionBy(*(F.col("_range")[key] for key in keys))
     earlier = group.orderBy("_range._number").rowsBetween(Window.unboundedPreceding, -1)
     subtotals = ranges.groupBy("_range").agg(

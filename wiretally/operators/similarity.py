@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiretally.functions.numbers import ceil_quotient
-from wiretally.operators.joins import join_in_tiles
+from wiretally.operators.joins import join_aggregate, join_in_tiles
 from wiretally.operators.running import with_running_totals
 from wiretally.workspace import checkpoint, spool
 
@@ -134,15 +134,15 @@ def _describe_sets(members: DataFrame, threshold: Threshold) -> DataFrame:
     )
     content = ["size", "hash1", "hash2", *_SIGNATURE_WORDS]
     firsts = sets.groupBy(*content).agg(F.min("set").alias("representative"))
-    return sets.join(firsts, content).drop("hash1", "hash2")
+    return join_aggregate(sets, firsts, content).drop("hash1", "hash2")
 
 
 def _order_by_rarity(members: DataFrame) -> DataFrame:
     """Number each set's elements from the most common as ``popularity``, without unshared ones."""
     counts = members.groupBy("element").count().where(F.col("count") > 1)
-    numbered = with_running_totals(
-        members.join(counts, "element"), [F.desc("count"), "element"], {"rows": F.lit(1)}, ["set"]
-    )
+    shared = join_aggregate(members, counts, ["element"])
+    common_first = [F.desc("count"), "element"]
+    numbered = with_running_totals(shared, common_first, {"rows": F.lit(1)}, ["set"])
     return checkpoint(numbered.select("set", "element", F.col("running_rows").alias("popularity")))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wiretally.operators.aggregate import collect_members
 from wiretally.operators.cleanse import filter_not_null, having_domain, having_usage_date
 from wiretally.operators.graph import connected_components, page_rank
+from wiretally.operators.joins import join_aggregate, join_lookup
 from wiretally.operators.sequences import moves
 from wiretally.operators.similarity import Threshold, similar_pairs, similarity_links
 from wiretally.plans.subscribers import SUBSCRIBER_DAY
@@ -48,14 +49,14 @@ def domain_clusters(edr: DataFrame, threshold: Threshold = SHARED_AUDIENCE) -> D
     """Families of domains that common audiences tie together, directly or through others."""
     audiences = spool(_visits(edr).select(DOMAIN, SUBSCRIBER).distinct())
     links = similarity_links(audiences, DOMAIN, SUBSCRIBER, threshold)
-    domains = connected_components(audiences.select(DOMAIN).distinct(), links, DOMAIN)
+    domains = checkpoint(connected_components(audiences.select(DOMAIN).distinct(), links, DOMAIN))
     sizes = domains.groupBy("component").agg(F.count("*").alias("cluster_size"))
     reach = (
         audiences.join(domains, DOMAIN)
         .groupBy("component")
         .agg(F.count_distinct(SUBSCRIBER).alias("cluster_audience"))
     )
-    return domains.join(sizes.join(reach, "component"), "component").select(
+    return join_aggregate(domains, sizes.join(reach, "component"), ["component"]).select(
         DOMAIN, F.col("component").alias("cluster_name"), "cluster_size", "cluster_audience"
     )
 
@@ -70,8 +71,8 @@ def frequent_domain_sets(
 
     # Only frequent domains enter a basket. There are at most (mean basket size / min_support) of
     # them, which bounds the list even for a shared login.
-    frequent = items.groupBy(DOMAIN).count().where(F.col("count") >= needed)
-    lists = collect_members(items.join(frequent, DOMAIN), SUBSCRIBER_DAY, DOMAIN, "items")
+    frequent = checkpoint(items.groupBy(DOMAIN).count().where(F.col("count") >= needed))
+    lists = collect_members(join_lookup(items, frequent, DOMAIN), SUBSCRIBER_DAY, DOMAIN, "items")
     baskets = spool(lists.select("items").where(F.size("items") > 1))
 
     # FP-growth takes a share of the baskets that it sees; half a basket absorbs the float error.

@@ -17,6 +17,7 @@ from wiretally.operators.cleanse import (
     with_domain,
     with_total_bytes,
 )
+from wiretally.operators.joins import join_aggregate
 from wiretally.operators.ranking import dense_rank_by_measure, stack_measures
 from wiretally.operators.running import with_running_totals
 from wiretally.plans.reports import successful_hits
@@ -53,7 +54,7 @@ def host_tonnage(edr: DataFrame) -> DataFrame:
     # A site can have millions of generated host names, too many for a window.
     sites = grouped_sums(hosts, ["site"], ["tonnage"], prefix="site_")
     share = percent("tonnage", "site_tonnage").alias("percent_of_site")
-    return hosts.join(sites, "site").select("host", "site", "hits", "tonnage", share)
+    return join_aggregate(hosts, sites, ["site"]).select("host", "site", "hits", "tonnage", share)
 
 
 def domain_tonnage_rollup(edr: DataFrame) -> DataFrame:

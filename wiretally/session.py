@@ -3,6 +3,7 @@
 The library itself runs in whatever session the caller gives it.
 """
 
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -25,9 +26,13 @@ CLUSTER_SETTINGS = {
 
 # Without its native library, Hadoop starts a chmod process for every local file that it creates.
 # Leaving out checksum files and starting processes cheaply makes partitioned writes much faster.
+_LOCAL_JVM_OPTIONS = ["-XX:+UseParallelGC", "-XX:MetaspaceSize=256m"]
+if sys.platform == "linux":
+    _LOCAL_JVM_OPTIONS.append("-Djdk.lang.Process.launchMechanism=VFORK")
+
 LOCAL_SETTINGS = {
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK -XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": " ".join(_LOCAL_JVM_OPTIONS),
     "spark.ui.showConsoleProgress": "false",
 }
 

@@ -11,7 +11,7 @@ from wiretally.sources.datasets import load
 from wiretally.streaming import alerts, landing, reports, retries, visits
 from wiretally.streaming.replay import replay
 from wiretally.streaming.stream import Stream, StreamingJob
-from wiretally.workspace import new_database
+from wiretally.workspace import new_database, new_folder
 
 
 def stream_domain_tonnage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,4 +66,6 @@ def stream_failed_request_retries(spark: SparkSession, data_dir: str) -> DataFra
 def _replay(
     spark: SparkSession, data_dir: str, start: Callable[[Stream], StreamingJob]
 ) -> DataFrame:
-    return replay(load(spark, data_dir, "edr"), start, new_database(spark))
+    folder = new_folder(spark, "stream").path
+    stream = Stream(spark, f"{folder}/inbox", new_database(spark), f"{folder}/checkpoint")
+    return replay(load(spark, data_dir, "edr"), stream, start)

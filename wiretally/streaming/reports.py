@@ -7,12 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiretally.functions.times import MINUTE, floor_time, from_utc_instant
-from wiretally.operators.aggregate import (
-    add_totals,
-    grouped_sums,
-    percent_of_group,
-    tonnage_and_hits,
-)
+from wiretally.operators.aggregate import add_totals, grouped_sums, percent_of_group
 from wiretally.operators.cleanse import filter_not_null, having_start_hour, with_total_bytes
 from wiretally.operators.enrich import per_gateway
 from wiretally.operators.joins import upsert

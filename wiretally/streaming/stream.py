@@ -12,6 +12,7 @@ from wiretally.functions.times import SECOND, as_utc_instant
 from wiretally.schema import EDR_SCHEMA
 from wiretally.session import scoped_settings
 from wiretally.sources.catalog import Table
+from wiretally.sources.files import Folder
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -40,7 +41,15 @@ class Stream:
         return self.records().where(_is_on_time(lateness))
 
     def table(self, name: str, *partition_by: str, rebalance: bool = True) -> Table:
-        return Table(f"{self.database}.{name}", partition_by, rebalance=rebalance)
+        """A table of the job. One that was written under another checkpoint is refused."""
+        table = Table(f"{self.database}.{name}", partition_by, rebalance=rebalance)
+        owned = Folder(self.spark, self.checkpoint) / "tables"
+        if not (owned / table.name).exists():
+            # Batches would be numbered from 0 again, and be taken for those already written.
+            if table.exists(self.spark):
+                raise ValueError(f"Table {table.name} doesn't belong to {self.checkpoint}")
+            owned.add_marker(table.name)
+        return table
 
     def start(
         self,
