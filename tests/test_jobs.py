@@ -108,14 +108,14 @@ def test_backfill_resumes_and_a_rerun_touches_only_its_date(spark, database):
 
 
 def test_compaction_survives_a_stop_and_leaves_one_file(spark, database):
-    daily_load, gateways = frame(spark, "edr", [record()]), frame(spark, "gateways", GATEWAYS)
+    edr, gateways = frame(spark, "edr", [record()]), frame(spark, "gateways", GATEWAYS)
     table = compaction.gateway_loads_table(database)
     for _ in range(2):
-        compaction.append_gateway_report(daily_load, gateways, database)
+        compaction.append_gateway_reports(edr, gateways, database, [T0.date()])
     assert len(files_of(spark, table)) == 2
     with stopping(Table, "replace_partitions"):
         compaction.compact_gateway_report(spark, database)
-    compaction.append_gateway_report(daily_load, gateways, database)
+    compaction.append_gateway_reports(edr, gateways, database, [T0.date()])
     for _ in range(2):
         compaction.compact_gateway_report(spark, database)
         assert_rows(table.read(spark), [(0, "gw-a", 330, 3, 10)])

@@ -125,8 +125,8 @@ def backfill_domains(spark, usage_table, database, dates=None, rerun=False):
 @_command
 def append_gateway_load(spark, usage_table, gateways, load_date, database):
     """Append the gateway report of one day's load."""
-    load = on_dates(spark.table(usage_table), "loaded_at", [load_date])
-    compaction.append_gateway_report(load, read_gateways(spark, gateways), database)
+    rules = read_gateways(spark, gateways)
+    compaction.append_gateway_reports(spark.table(usage_table), rules, database, [load_date])
 
 
 @_command

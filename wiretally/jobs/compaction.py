@@ -1,15 +1,20 @@
 """A gateway report that grows by one append per load, and its compaction."""
 
 import uuid
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wiretally.jobs.loads import on_dates
 from wiretally.operators.aggregate import grouped_sums
+from wiretally.operators.cleanse import with_load_date
 from wiretally.plans.reports import gateway_tonnage
 from wiretally.schema import CLOCK, GATEWAY
 from wiretally.sources.catalog import Table
 from wiretally.sources.journal import Journal
+from wiretally.workspace import checkpoint
 
 
 def gateway_loads_table(database: str) -> Table:
@@ -17,14 +22,19 @@ def gateway_loads_table(database: str) -> Table:
     return Table(f"{database}.gateway_tonnage_by_load", ("hour",))
 
 
-def append_gateway_report(load: DataFrame, gateways: DataFrame, database: str) -> None:
-    """Append the gateway report of one load, keeping the rows of earlier ones."""
-    rows = gateway_tonnage(load, gateways).withColumn("merged_rows", F.lit(1).cast("long"))
+def append_gateway_reports(
+    edr: DataFrame, gateways: DataFrame, database: str, load_dates: Sequence[date]
+) -> None:
+    """Append the gateway report of each load, keeping earlier rows. One scan serves them all."""
+    loads = with_load_date(on_dates(edr, "loaded_at", load_dates))
+    reports = checkpoint(gateway_tonnage(loads, gateways, time_keys=("load_date", *CLOCK)))
+    reports = reports.withColumn("merged_rows", F.lit(1).cast("long"))
     table = gateway_loads_table(database)
-    table.create_for(rows)
+    table.create_for(reports.drop("load_date"))
     # Completing an interrupted compaction later would write over the rows appended here.
-    Journal(load.sparkSession, table).recover()
-    table.append(rows)
+    Journal(edr.sparkSession, table).recover()
+    for day in sorted(set(load_dates)):
+        table.append(reports.where(F.col("load_date") == day).drop("load_date"))
 
 
 def compact_gateway_report(spark: SparkSession, database: str) -> None:

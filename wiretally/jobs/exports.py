@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wiretally.operators.cleanse import with_domain, with_total_bytes
+from wiretally.operators.cleanse import with_domain, with_load_date, with_total_bytes
 from wiretally.operators.enrich import with_categories, with_gateway_names
 from wiretally.plans.estimates import hourly_subscriber_summaries, sample_records_by_size
 from wiretally.schema import DOWNLINK, UPLINK
@@ -37,9 +37,8 @@ def write_enriched_records(
     The records are not shuffled. Pass whole load dates, since those that occur are replaced.
     """
     records = with_gateway_names(with_categories(with_domain(edr), lookup), gateways)
-    records = with_total_bytes(records).withColumn("load_date", F.col("loaded_at").cast("date"))
     table = Table(f"{database}.enriched_records", ("load_date",), rebalance=False)
-    table.replace_partitions(records)
+    table.replace_partitions(with_load_date(with_total_bytes(records)))
     return table
 
 

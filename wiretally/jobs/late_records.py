@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from wiretally.jobs.loads import dates_of, on_dates
 from wiretally.operators.aggregate import tonnage_by_keys
-from wiretally.operators.cleanse import having_start_hour, with_total_bytes
+from wiretally.operators.cleanse import having_start_hour, with_load_date, with_total_bytes
 from wiretally.operators.ranking import top_k_per_group
 from wiretally.plans.subscribers import SUBSCRIBER_DAY, subscriber_records
 from wiretally.schema import SUBSCRIBER, TOTAL_BYTES
 from wiretally.sources.catalog import Table, in_partitions_of
-from wiretally.sources.journal import merge_once
+from wiretally.sources.journal import Journal, merge_once
+from wiretally.workspace import spool
 
 
 def daily_usage_table(database: str) -> Table:
@@ -25,31 +26,31 @@ def hourly_top_table(database: str) -> Table:
 
 
 def merge_usage_loads(edr: DataFrame, database: str, load_dates: Sequence[date]) -> list[date]:
-    """Add the records of each completed load date to the subscribers' daily totals.
+    """Add the records of each completed load date, in turn, to the subscribers' daily totals.
 
     Only the usage dates that a load touches are rewritten. Loads that were applied before are
-    skipped; the others are returned.
+    skipped; the others are summed in one scan of ``edr``, and their dates are returned.
     """
     table = daily_usage_table(database)
     table.create_for(_load_totals(edr))
-    applied = []
-    for day in sorted(load_dates):
-        totals = _load_totals(on_dates(edr, "loaded_at", [day]))
-        if merge_once(table, f"load-{day}", totals, _add_usage):
-            applied.append(day)
-    return applied
-
-
-def _load_totals(load: DataFrame) -> DataFrame:
+    journal = Journal(edr.sparkSession, table)
+    pending = [day for day in sorted(set(load_dates)) if not journal.is_finished(day.isoformat())]
+    if pending:
+        totals = spool(_load_totals(on_dates(edr, "loaded_at", pending)), "last_load_date")
+        for day in pending:
+            load = totals.where(F.col("last_load_date") == day)
+            merge_once(table, day.isoformat(), load, _add_usage)
+    return pending
+
+
+def _load_totals(records: DataFrame) -> DataFrame:
+    """The rows that the table would have after each load alone."""
     return (
-        subscriber_records(load)
-        .groupBy(*SUBSCRIBER_DAY)
-        .agg(
-            F.count("*").alias("hits"),
-            F.sum(TOTAL_BYTES).alias("tonnage"),
-            F.lit(1).cast("long").alias("loads"),
-            F.max("loaded_at").cast("date").alias("last_load_date"),
-        )
+        with_load_date(subscriber_records(records))
+        .groupBy(*SUBSCRIBER_DAY, "load_date")
+        .agg(F.count("*").alias("hits"), F.sum(TOTAL_BYTES).alias("tonnage"))
+        .withColumns({"loads": F.lit(1).cast("long"), "last_load_date": F.col("load_date")})
+        .drop("load_date")
     )
 
 

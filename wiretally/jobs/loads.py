@@ -20,7 +20,7 @@ def on_dates(records: DataFrame, column: str, days: Sequence[date]) -> DataFrame
     """The records whose time in ``column`` falls on one of ``days``."""
     if not days:
         return records.where(F.lit(False))
-    # A range on the column itself lets the scan skip files by their statistics.
+    # A range on the column itself lets an ORC scan skip stripes by their statistics.
     first, last = wall_clock(min(days)), wall_clock(datetime.combine(max(days), time.max))
     moment = F.col(column)
     listed = moment.cast("date").isin([wall_clock(day).cast("date") for day in days])

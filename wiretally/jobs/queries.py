@@ -67,9 +67,7 @@ def gateway_report_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gateway report, appended for each day's load and then compacted."""
     edr, gateways = load_all(spark, data_dir, "edr", "gateways")
     database = new_database(spark)
-    loads = [on_dates(edr, "loaded_at", [day]) for day in dates_of(edr, "loaded_at")]
-    for daily_load in loads or [edr]:
-        compaction.append_gateway_report(daily_load, gateways, database)
+    compaction.append_gateway_reports(edr, gateways, database, dates_of(edr, "loaded_at"))
     compaction.compact_gateway_report(spark, database)
     return _read_back(spark, compaction.gateway_loads_table(database))
 

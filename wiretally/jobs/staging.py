@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wiretally.functions.numbers import parse_integer
 from wiretally.functions.times import parse_month_first
-from wiretally.operators.cleanse import replace_columns
+from wiretally.operators.cleanse import replace_columns, with_load_date
 from wiretally.schema import DOWNLINK, EDR_COLUMNS, UPLINK
 from wiretally.sources.catalog import Table, in_partitions_of
 from wiretally.sources.journal import Journal
@@ -104,7 +104,7 @@ def load_staged_records(staging: DataFrame, database: str) -> LoadCounts:
 def copy_usage_table(edr: DataFrame, database: str) -> None:
     """Store the copy of the usage table that revisions are merged into, unless that was done."""
     no_version = F.lit(None).cast("struct<received_at: timestamp_ntz, line_id: bigint>")
-    copy = _with_load_date(edr.select(*EDR_COLUMNS)).withColumns(
+    copy = with_load_date(edr.select(*EDR_COLUMNS)).withColumns(
         {"version": no_version, "outcome": F.lit("kept")}
     )
     table = merged_table(database)
@@ -136,7 +136,7 @@ def upsert_staged_records(staging: DataFrame, database: str) -> None:
     versions = stored.select("record_id", "load_date", "version")
     changes = spool(latest.join(versions.distinct(), "record_id", "left").where(is_newer))
     new_records = changes.where(F.col("load_date").isNull()).select("staged.*")
-    inserts = _with_load_date(new_records).withColumn("outcome", F.lit("inserted"))
+    inserts = with_load_date(new_records).withColumn("outcome", F.lit("inserted"))
     changed = changes.select("load_date").union(inserts.select("load_date"))
 
     revisable = [name for name in EDR_COLUMNS if name not in ("record_id", "loaded_at")]
@@ -157,10 +157,6 @@ def _latest_versions(records: DataFrame) -> DataFrame:
     return records.groupBy("record_id").agg(F.max_by(line, version).alias("staged"))
 
 
-def _with_load_date(records: DataFrame) -> DataFrame:
-    return records.withColumn("load_date", F.col("loaded_at").cast("date"))
-
-
 def _append_new_lines(table: Table, lines: DataFrame) -> None:
     spark = lines.sparkSession
     if table.exists(spark):

@@ -61,6 +61,11 @@ def having_usage_date(records: DataFrame) -> DataFrame:
     return started.withColumn("usage_date", F.col("start_time").cast("date"))
 
 
+def with_load_date(records: DataFrame) -> DataFrame:
+    """Add ``load_date``, the date on which each record was loaded."""
+    return records.withColumn("load_date", F.col("loaded_at").cast("date"))
+
+
 def having_start_hour(records: DataFrame) -> DataFrame:
     """Keep the records with a start time and add it, cut to the hour, as ``hour_start``."""
     started = filter_not_null(records, "start_time")

@@ -80,8 +80,11 @@ def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_gateway_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One gateway name and address for each condition of the present rules."""
-    return enrich.flatten_gateway_rules(load(spark, data_dir, "gateways"))
+    """The gateway name and address of each condition in the rules, and the hits it matches."""
+    edr, gateways = load_all(spark, data_dir, "edr", "gateways")
+    hits = edr.groupBy(ADDRESS).count().withColumnRenamed("count", "hits")
+    listings = enrich.flatten_gateway_rules(gateways).join(hits, ADDRESS, "left")
+    return listings.select(GATEWAY, ADDRESS, "hits").fillna(0)
 
 
 def join_content_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1 +1,2 @@
-SELECT ggsn_name, ggsn_ip FROM listings
+SELECT ggsn_name, ggsn_ip, (SELECT count(*) FROM edr WHERE edr.ggsn_ip = listings.ggsn_ip) AS hits
+FROM listings

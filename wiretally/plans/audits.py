@@ -9,7 +9,12 @@ from wiretally.functions.headers import is_plain_success, reply_class
 from wiretally.functions.numbers import percent, sum_or_zero
 from wiretally.functions.times import seconds_between
 from wiretally.operators.aggregate import tonnage_and_hits
-from wiretally.operators.cleanse import filter_not_null, with_content_type, with_total_bytes
+from wiretally.operators.cleanse import (
+    filter_not_null,
+    with_content_type,
+    with_load_date,
+    with_total_bytes,
+)
 from wiretally.operators.enrich import flatten_gateway_rules, lookup_keys
 from wiretally.operators.joins import join_lookup
 from wiretally.operators.running import with_running_totals
@@ -50,7 +55,7 @@ def _faults() -> dict[str, Column]:
 def record_quality_profile(edr: DataFrame) -> DataFrame:
     """For each day's load and each kind of fault, how many records have it."""
     faults = _faults()
-    loads = with_total_bytes(edr).groupBy(F.col("loaded_at").cast("date").alias("load_date"))
+    loads = with_load_date(with_total_bytes(edr)).groupBy("load_date")
     counts = loads.agg(
         F.count("*").alias("row_count"), *(F.count_if(has).alias(n) for n, has in faults.items())
     )

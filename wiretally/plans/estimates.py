@@ -19,12 +19,16 @@ from wiretally.schema import ADDRESS, DOMAIN, DOWNLINK, GATEWAY, SUBSCRIBER, TOT
 
 # 2**14 HyperLogLog registers: at most 16 kB a summary, and a standard error below 1 percent.
 _LOG_REGISTERS = 14
-# Quantiles are off by at most 1 / accuracy in rank.
-_QUANTILE_ACCURACY = 2000
-# Frequent-item summaries are merged in this many groups before the final merge.
+# A KLL sketch of this size is off by less than 0.15 percent in rank, 99 times in 100.
+_KLL_SIZE = 2000
 _MERGE_GROUPS = 128
 
 
+def _with_merge_group(rows: DataFrame) -> DataFrame:
+    """Add a ``group`` of input partitions, so that no task merges the summaries of them all."""
+    return rows.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
+
+
 def _subscriber_sketch() -> Column:
     # Hashed first, because the sketch would skip the empty name.
     return F.hll_sketch_agg(F.xxhash64(SUBSCRIBER), _LOG_REGISTERS)
@@ -79,16 +83,25 @@ def approx_active_subscribers(summaries: DataFrame) -> DataFrame:
 def approx_transfer_size_quantiles(edr: DataFrame, lookup: DataFrame) -> DataFrame:
     """The estimated median, 90th and 99th percentile of each category's download sizes."""
     quantiles = {"p50_bytes": 0.5, "p90_bytes": 0.9, "p99_bytes": 0.99}
-    size = F.col(DOWNLINK).cast("long")
-    estimates = F.percentile_approx(size, list(quantiles.values()), _QUANTILE_ACCURACY)
+    estimates = [
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).alias(name)
+        for name, rank in quantiles.items()
+    ]
     return (
-        per_category(edr.where(F.col(DOWNLINK) >= 0), lookup)
-        .groupBy("category")
+        _with_merge_group(per_category(edr.where(F.col(DOWNLINK) >= 0), lookup))
+        .groupBy("category", "group")
         .agg(
             F.count("*").alias("hits"),
-            F.max(size).alias("max_bytes"),
-            *(estimates[position].alias(name) for position, name in enumerate(quantiles)),
+            F.max(DOWNLINK).cast("long").alias("max_bytes"),
+            F.kll_sketch_agg_bigint(DOWNLINK, _KLL_SIZE).alias("sketch"),
+        )
+        .groupBy("category")
+        .agg(
+            F.sum("hits").alias("hits"),
+            F.max("max_bytes").alias("max_bytes"),
+            F.kll_merge_agg_bigint("sketch", _KLL_SIZE).alias("sketch"),
         )
+        .select("category", "hits", "max_bytes", *estimates)
     )
 
 
@@ -104,9 +117,8 @@ def approx_heavy_urls(edr: DataFrame, one_in: int = 1000) -> DataFrame:
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
     return (
-        edr.select(url_resource(F.col(URL)).alias("resource"))
+        _with_merge_group(edr.select(url_resource(F.col(URL)).alias("resource")))
         .where(F.col("resource") != "")
-        .withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("group")
         .agg(sketch.alias("sketch"), F.count("*").alias("hits"))
         # The constant key gives no row for no input, where merging nothing would fail.

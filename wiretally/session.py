@@ -33,6 +33,8 @@ if sys.platform == "linux":
 LOCAL_SETTINGS = {
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.driver.extraJavaOptions": " ".join(_LOCAL_JVM_OPTIONS),
+    # Lets the sessions that streaming queries clone share their generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 

@@ -42,14 +42,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spool(rows: DataFrame) -> DataFrame:
+def spool(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Write ``rows`` to shared storage for the life of the application and read them back.
 
     A checkpoint inherits the planner's size estimate, which grows without bound in a loop of
-    self-joins. Spooled rows start again from their real size, and are compressed by column.
+    self-joins. Spooled rows start again from their real size, and can be read in part: by column,
+    and by the values of ``partition_by``.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "spool")
-    rows.write.parquet(folder.path)
+    rows.write.partitionBy(*partition_by).parquet(folder.path)
     folder.remove_at_exit()
     return spark.read.schema(rows.schema).parquet(folder.path)
