@@ -3,12 +3,15 @@
 import contextlib
 import io
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from wiretally.operators.joins import join_aggregate
+from wiretally.operators.sequences import moves
 from wiretally.plans import queries, reports
+from wiretally.schema import ADDRESS, SUBSCRIBER
 from wiretally.session import scoped_settings
 from wiretally.sources.datasets import load_all
 
@@ -66,6 +69,13 @@ def test_a_hot_key_is_split_when_rows_meet_their_aggregate(spark):
         assert "skew=true" in plan_of(joined)
 
 
+def test_moves_are_not_shuffled_by_subscriber_alone(spark, small_dir):
+    (edr,) = load_all(spark, small_dir, "edr")
+    plan = plan_of(moves(edr, SUBSCRIBER, ADDRESS, timedelta(minutes=30)))
+    assert count_nodes(plan, "Exchange") == 3
+    assert not re.search(rf"hashpartitioning\({SUBSCRIBER}#\d+, \d+\)", plan)
+
+
 def hourly_top_subscribers(spark, data_dir):
     return reports.top_subscribers(*load_all(spark, data_dir, "edr"))
 

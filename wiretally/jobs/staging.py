@@ -129,12 +129,17 @@ def upsert_staged_records(staging: DataFrame, database: str) -> None:
     table = merged_table(database)
     journal = Journal(spark, table)
     journal.recover()
-    stored = table.read(spark)
-    latest = spool(_latest_versions(usable))
+    merged = _merged_partitions(table.read(spark), spool(_latest_versions(usable)))
+    journal.replace_partitions(f"upsert-{uuid.uuid4().hex}", merged)
+
 
+def _merged_partitions(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """The new content of the partitions in which ``latest`` updates or inserts a record."""
     is_newer = F.coalesce(F.col("staged.version") > F.col("version"), F.col("staged").isNotNull())
-    versions = stored.select("record_id", "load_date", "version")
-    changes = spool(latest.join(versions.distinct(), "record_id", "left").where(is_newer))
+
+    # A pass over three narrow columns finds what changes, before any whole record is read.
+    versions = stored.select("record_id", "load_date", "version").distinct()
+    changes = spool(latest.join(versions, "record_id", "left").where(is_newer))
     new_records = changes.where(F.col("load_date").isNull()).select("staged.*")
     inserts = with_load_date(new_records).withColumn("outcome", F.lit("inserted"))
     changed = changes.select("load_date").union(inserts.select("load_date"))
@@ -146,8 +151,7 @@ def upsert_staged_records(staging: DataFrame, database: str) -> None:
     rewritten = touched.join(latest, "record_id", "left").withColumns(
         {name: F.when(is_newer, value).otherwise(F.col(name)) for name, value in revised.items()}
     )
-    merged = rewritten.drop("staged").unionByName(inserts)
-    journal.replace_partitions(f"upsert-{uuid.uuid4().hex}", merged)
+    return rewritten.drop("staged").unionByName(inserts)
 
 
 def _latest_versions(records: DataFrame) -> DataFrame:

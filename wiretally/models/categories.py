@@ -6,7 +6,7 @@ size is bounded by its vocabulary of the most common tokens.
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,15 +72,15 @@ def _train(examples: DataFrame) -> PipelineModel:
     # Naive Bayes needs only these counts, so each can stand in as one weighted example.
     tokens = examples.select("label", F.explode(F.array_distinct("tokens")).alias("token"))
     counts = checkpoint(tokens.groupBy("label", "token").count())
-    totals = counts.groupBy("token").agg(F.sum("count").alias("count"))
-    commonest = totals.orderBy(F.desc("count"), "token").take(_VOCABULARY_SIZE)
-    if not commonest:
+    indexer = StringIndexer(inputCol="label", outputCol="class").fit(counts)
+    if not indexer.labels:
         raise ValueError("There is no labelled example to learn categories from")
 
-    vectorizer = CountVectorizerModel.from_vocabulary(
-        [row.token for row in commonest], inputCol="tokens", outputCol="features", binary=True
+    totals = counts.groupBy("token").agg(F.sum("count").alias("count"))
+    vocabulary = totals.orderBy(F.desc("count"), "token").limit(_VOCABULARY_SIZE)
+    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", binary=True).fit(
+        vocabulary.select(F.array("token").alias("tokens"))
     )
-    indexer = StringIndexer(inputCol="label", outputCol="class").fit(counts)
     classifier = NaiveBayes(labelCol="class", weightCol="count", smoothing=_SMOOTHING)
     namer = IndexToString(
         inputCol="prediction", outputCol="predicted_category", labels=indexer.labels

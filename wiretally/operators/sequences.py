@@ -7,36 +7,44 @@ cut into consecutive pieces first, and only the ends of the pieces are ordered a
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiretally.functions.times import slot_number
+from wiretally.session import shuffle_partitions
 
 
-def with_session_start(
-    rows: DataFrame,
-    keys: Sequence[str],
-    gap: timedelta,
-    first: str = "start_time",
-    last: str = "start_time",
+def chain_intervals(
+    intervals: DataFrame, keys: Sequence[str], gap: timedelta, first: str, last: str
 ) -> DataFrame:
     """Add ``session_start`` to rows that each cover the time from ``first`` to ``last``.
 
     A key's rows form one session while each begins at most ``gap`` after all earlier ones ended.
-    Keys and times must not be null.
+    They meet in one task, so sum them up per :func:`session_slot` first.
     """
-    # Rows that begin in the same slot of width ``gap`` always share a session.
-    slotted = rows.withColumn("_slot", slot_number(F.col(first), gap))
-    slots = slotted.groupBy(*keys, "_slot").agg(
-        F.min(first).alias("_first"), F.max(last).alias("_last")
-    )
-    in_order = Window.partitionBy(*keys).orderBy("_slot")
-    ended = F.max("_last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.col("_first") <= ended + F.lit(gap)
-    starts = slots.withColumn("_opens", F.when(continues, None).otherwise(F.col("_first"))).select(
-        *keys, "_slot", F.max("_opens").over(in_order).alias("session_start")
+    in_order = Window.partitionBy(*keys).orderBy(first)
+    ended = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col(first) <= ended + F.lit(gap), None).otherwise(F.col(first))
+    return (
+        intervals.withColumn("_opens", opens)
+        .withColumn("session_start", F.max("_opens").over(in_order))
+        .drop("_opens")
     )
-    return slotted.join(starts, [*keys, "_slot"]).drop("_slot")
+
+
+def session_slot(time: str, gap: timedelta) -> Column:
+    """A slot of time so short that a key's rows which begin in it always share a session."""
+    return slot_number(F.col(time), gap).alias("slot")
+
+
+def with_session_start(
+    rows: DataFrame, keys: Sequence[str], gap: timedelta, first: str, last: str
+) -> DataFrame:
+    """:func:`chain_intervals` for any number of rows per slot. Keys must not be null."""
+    slotted = rows.withColumn("slot", session_slot(first, gap))
+    slots = slotted.groupBy(*keys, "slot").agg(F.min(first).alias(first), F.max(last).alias(last))
+    starts = chain_intervals(slots, keys, gap, first, last).drop(first, last)
+    return slotted.join(starts, [*keys, "slot"]).drop("slot")
 
 
 def moves(records: DataFrame, key: str, place: str, within: timedelta) -> DataFrame:
@@ -45,13 +53,15 @@ def moves(records: DataFrame, key: str, place: str, within: timedelta) -> DataFr
     Records are ordered by start time, record id and place. Two that start more than ``within``
     apart are not a move, and a repeated record changes nothing. The key must not be null.
     """
-    # As the last sort key, the input partition parts even a large group of copies.
+    # As the last sort key, the input partition splits even a large group of copies.
     order = ["start_time", "record_id", "place", "origin"]
     stops = (
         records.select(key, "start_time", "record_id", F.col(place).alias("place"))
         .withColumn("origin", F.spark_partition_id())
         .repartitionByRange(key, *order)
         .withColumn("piece", F.spark_partition_id())
+        # Hashing for the window could bring a hot key's pieces together again.
+        .repartitionById(shuffle_partitions(records), "piece")
     )
     previous, before = F.lag(F.struct("start_time", "place")), F.col("before")
     is_move = (before["place"] != F.col("place")) & (

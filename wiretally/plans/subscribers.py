@@ -16,7 +16,7 @@ from wiretally.operators.cleanse import (
     with_total_bytes,
 )
 from wiretally.operators.running import with_running_totals
-from wiretally.operators.sequences import with_session_start
+from wiretally.operators.sequences import session_slot, with_session_start
 from wiretally.schema import DOMAIN, DOWNLINK, SUBSCRIBER, TOTAL_BYTES, UPLINK, URL
 
 SUBSCRIBER_DAY = (SUBSCRIBER, "usage_date")
@@ -58,10 +58,9 @@ def subscriber_daily_usage(edr: DataFrame) -> DataFrame:
 
 def subscriber_sessions(edr: DataFrame, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
     """Browsing sessions: a subscriber's records that each start within ``gap`` of the last."""
-    # The records of one slot always share a session, so they can be summed before it is known.
     pieces = (
         subscriber_records(edr)
-        .groupBy(SUBSCRIBER, slot_number(F.col("start_time"), gap).alias("slot"), DOMAIN)
+        .groupBy(SUBSCRIBER, session_slot("start_time", gap), DOMAIN)
         .agg(
             F.min("start_time").alias("first"),
             F.max("start_time").alias("last"),

@@ -16,21 +16,21 @@ JOB_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
-# Keeps the state of streaming jobs off the executors' heaps.
-CLUSTER_SETTINGS = {
+# Unless spark-submit says otherwise, streaming jobs keep their state off the executors' heaps.
+CLUSTER_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Without its native library, Hadoop starts a chmod process for every local file that it creates.
-# Leaving out checksum files and starting processes cheaply makes partitioned writes much faster.
 _LOCAL_JVM_OPTIONS = ["-XX:+UseParallelGC", "-XX:MetaspaceSize=256m"]
 if sys.platform == "linux":
     _LOCAL_JVM_OPTIONS.append("-Djdk.lang.Process.launchMechanism=VFORK")
 
 LOCAL_SETTINGS = {
+    # Without its native library, Hadoop starts a chmod process for every local file it creates.
+    # Leaving out checksum files and starting processes with vfork speeds up partitioned writes.
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.driver.extraJavaOptions": " ".join(_LOCAL_JVM_OPTIONS),
     # Lets the sessions that streaming queries clone share their generated code.
@@ -41,8 +41,11 @@ LOCAL_SETTINGS = {
 
 def cluster_session(app_name: str) -> SparkSession:
     """Open a session whose master, catalog and resources come from ``spark-submit``."""
-    settings = JOB_SETTINGS | CLUSTER_SETTINGS
-    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=JOB_SETTINGS).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for key, default in CLUSTER_DEFAULTS.items():
+        spark.conf.set(key, submitted.get(key, default))
+    return spark
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -16,6 +16,8 @@ from wiretally.sources.files import Folder
 
 BatchWriter = Callable[[DataFrame, int], None]
 
+_NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 
 @dataclass(frozen=True)
 class Stream:
@@ -75,14 +77,16 @@ class Stream:
                     batch.unpersist()
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
+        writer = (
             rows.writeStream.queryName(f"{self.database}.{name}")
             .outputMode("update")
             .option("checkpointLocation", f"{self.checkpoint}/{name}")
             .trigger(**trigger)
             .foreachBatch(write_batch)
-            .start()
         )
+        # No result waits for the watermark, so a batch without data would only cost time.
+        with scoped_settings(self.spark, {_NO_DATA_BATCHES: "false"}):
+            return writer.start()
 
     def start_set_aside(self, job: str, lateness: timedelta) -> StreamingQuery:
         """Start a query that keeps the records that aren't on time in ``<job>_set_aside``."""

@@ -1,13 +1,12 @@
 """Each subscriber's visits to a domain, built from the stream."""
 
 from datetime import timedelta
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiretally.operators.cleanse import filter_not_null, having_domain, with_total_bytes
-from wiretally.operators.sequences import with_session_start
+from wiretally.operators.sequences import chain_intervals, session_slot
 from wiretally.schema import DOMAIN, SUBSCRIBER, TOTAL_BYTES
 from wiretally.streaming.open_rows import SETTLED_IN, OpenRows
 from wiretally.streaming.stream import Stream, StreamingJob
@@ -29,23 +28,33 @@ def start_domain_visits(
         F.lit(1).cast("long").alias("hits"),
         F.col(TOTAL_BYTES).alias("tonnage"),
     )
+
+    def per_slot(hits: DataFrame) -> DataFrame:
+        return _combine(hits, session_slot("visit_start", gap))
+
+    def per_visit(parts: DataFrame) -> DataFrame:
+        chained = chain_intervals(parts, [SUBSCRIBER, DOMAIN], gap, "visit_start", "visit_end")
+        return _combine(chained, F.col("session_start"))
+
     table = stream.table("domain_visits", SETTLED_IN, rebalance=False)
-    visits = OpenRows(table, partial(_join_visits, gap=gap), "visit_end", lateness + gap)
+    visits = OpenRows(table, per_visit, "visit_end", lateness + gap)
     visits.create_for(single_hits)
     queries = [
-        stream.start("domain_visits", single_hits, visits.write),
+        stream.start("domain_visits", single_hits, visits.write, summarize=per_slot),
         stream.start_set_aside("domain_visits", lateness),
     ]
     return StreamingJob(queries, table.read_all)
 
 
-def _join_visits(visits: DataFrame, gap: timedelta) -> DataFrame:
+def _combine(parts: DataFrame, period: Column) -> DataFrame:
+    """Make one visit of the parts that share their subscriber, domain and ``period``."""
     return (
-        with_session_start(visits, [SUBSCRIBER, DOMAIN], gap, "visit_start", "visit_end")
-        .groupBy(SUBSCRIBER, DOMAIN, F.col("session_start").alias("visit_start"))
+        parts.groupBy(SUBSCRIBER, DOMAIN, period.alias("period"))
         .agg(
+            F.min("visit_start").alias("visit_start"),
             F.max("visit_end").alias("visit_end"),
             F.sum("hits").alias("hits"),
             F.sum("tonnage").alias("tonnage"),
         )
+        .drop("period")
     )
