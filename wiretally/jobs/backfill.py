@@ -17,6 +17,7 @@ logger = logging.getLogger(__name__)
 
 
 def daily_domain_table(database: str) -> Table:
+    """The domain report with a partition for each start date."""
     return Table(f"{database}.daily_tonnage_per_domain", ("usage_date",))
 
 

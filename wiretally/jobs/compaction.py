@@ -18,7 +18,7 @@ from wiretally.workspace import checkpoint
 
 
 def gateway_loads_table(database: str) -> Table:
-    # A minute has one row per gateway, far too few for a partition of its own.
+    """The appended reports. A minute has too few rows to be a partition of its own."""
     return Table(f"{database}.gateway_tonnage_by_load", ("hour",))
 
 

@@ -18,10 +18,12 @@ from wiretally.workspace import spool
 
 
 def daily_usage_table(database: str) -> Table:
+    """Each subscriber's hits and tonnage per day, and the loads that they came from."""
     return Table(f"{database}.subscriber_daily_totals", ("usage_date",))
 
 
 def hourly_top_table(database: str) -> Table:
+    """Each calendar hour's top subscribers by total bytes."""
     return Table(f"{database}.hourly_top_subscribers", ("hour_start",))
 
 

@@ -10,6 +10,7 @@ from wiretally.workspace import checkpoint
 
 
 def rejected_files_table(database: str) -> Table:
+    """The delivered XML files that could not be read, with the reason."""
     return Table(f"{database}.rejected_gateway_files")
 
 

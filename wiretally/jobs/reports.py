@@ -118,8 +118,9 @@ def run_reports(
     for name in pending:
         with _logged(f"Report {name}"):
             table = REPORTS[name].table(database)
+            write = table.replace_partitions if table.exists(spark) else table.append
             table.create_for(results[name], {_PROGRESS: "started"})
-            table.replace_partitions(results[name])
+            write(results[name])
             table.set_properties(spark, {_PROGRESS: "finished"})
     return pending
 

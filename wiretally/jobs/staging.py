@@ -37,18 +37,22 @@ class LoadCounts:
 
 
 def loaded_table(database: str) -> Table:
+    """The accepted lines as usage records, with their ``line_id``."""
     return Table(f"{database}.loaded_records", ("usage_year",), rebalance=False)
 
 
 def quarantine_table(database: str) -> Table:
+    """The lines that the load rejected, unchanged and with the reason."""
     return Table(f"{database}.quarantined_lines")
 
 
 def merged_table(database: str) -> Table:
+    """The copy of the usage table, with each row's staged ``version`` and last ``outcome``."""
     return Table(f"{database}.merged_records", ("load_date",), rebalance=False)
 
 
 def unusable_table(database: str) -> Table:
+    """The lines that the merge set aside, unchanged and with the reason."""
     return Table(f"{database}.unusable_lines")
 
 

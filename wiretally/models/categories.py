@@ -21,7 +21,8 @@ from wiretally.workspace import checkpoint
 # One in this many labelled examples is kept out of training, to show how good the model is.
 HOLD_OUT_EVERY = 5
 
-_VOCABULARY_SIZE = 2**16
+# A token is learned if it makes up one in this many of all tokens, so there can't be more of them.
+_VOCABULARY_SIZE = 2**18
 _SMOOTHING = 0.05
 
 
@@ -76,11 +77,16 @@ def _train(examples: DataFrame) -> PipelineModel:
     if not indexer.labels:
         raise ValueError("There is no labelled example to learn categories from")
 
-    totals = counts.groupBy("token").agg(F.sum("count").alias("count"))
-    vocabulary = totals.orderBy(F.desc("count"), "token").limit(_VOCABULARY_SIZE)
-    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", binary=True).fit(
-        vocabulary.select(F.array("token").alias("tokens"))
+    (occurrences,) = counts.agg(F.sum("count")).first()
+    vocabulary = (
+        counts.groupBy("token")
+        .agg(F.sum("count").alias("count"))
+        .where(F.col("count") >= occurrences / _VOCABULARY_SIZE)
+        .select(F.array("token").alias("tokens"))
     )
+    vectorizer = CountVectorizer(
+        inputCol="tokens", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True
+    ).fit(vocabulary)
     classifier = NaiveBayes(labelCol="class", weightCol="count", smoothing=_SMOOTHING)
     namer = IndexToString(
         inputCol="prediction", outputCol="predicted_category", labels=indexer.labels

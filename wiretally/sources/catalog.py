@@ -42,7 +42,7 @@ def in_partitions_of(rows: DataFrame, column: str) -> Column:
     distinct = rows.select(column).distinct().select(F.col(column).cast("string"))
     values = [value for (value,) in distinct.collect()]
     listed = F.col(column).isin([F.lit(value).cast(kind) for value in values if value is not None])
-    return listed | F.col(column).isNull() if None in values else listed
+    return (listed | F.col(column).isNull()) if None in values else listed
 
 
 @dataclass(frozen=True)

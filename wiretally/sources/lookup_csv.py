@@ -17,9 +17,10 @@ def read_lookup(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_lookup(lookup: DataFrame, path: str) -> None:
-    """Write a lookup to a new folder, as one file unless it is too large for one task."""
+    """Write a lookup to a new folder, as one sorted file unless it is too large for one task."""
     keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    rows = lookup.select("content_type", "category").hint("rebalance")
+    fields = ["content_type", "category"]
+    rows = lookup.select(fields).hint("rebalance").sortWithinPartitions(fields)
     rows.write.options(**_DIALECT, **keep_spaces).csv(path)
 
 

@@ -1,5 +1,6 @@
 """Working storage that every executor can reach and that outlives the loss of any of them."""
 
+import logging
 import tempfile
 import uuid
 
@@ -7,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wiretally.sources.files import Folder
 
+logger = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``.
@@ -32,7 +35,9 @@ def new_folder(spark: SparkSession, label: str) -> Folder:
 def new_database(spark: SparkSession) -> str:
     """Create an empty catalog database in shared storage and return its name."""
     name = f"wiretally_{uuid.uuid4().hex}"
-    spark.sql(f"CREATE DATABASE {name} LOCATION {{path}}", path=new_folder(spark, "db").path)
+    path = new_folder(spark, "db").path
+    spark.sql(f"CREATE DATABASE {name} LOCATION {{path}}", path=path)
+    logger.info("Created database %s in %s", name, path)
     return name
 
 
