@@ -164,7 +164,12 @@ def test_a_singular_covariance_uses_the_pseudo_inverse(spark):
 
 @pytest.mark.parametrize(
     "query",
-    [queries.subscriber_segments, queries.gateway_load_forecast, queries.unusual_subscribers],
+    [
+        queries.subscriber_segments,
+        queries.infer_missing_category,
+        queries.gateway_load_forecast,
+        queries.unusual_subscribers,
+    ],
 )
 def test_no_records_give_no_rows(spark, empty_dir, query):
     assert_rows(query(spark, empty_dir), [])

@@ -31,6 +31,11 @@ def categorize_unknown_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted categories for records without a usable header, and for held-out ones."""
     edr, lookup = load_all(spark, data_dir, "edr", "content_types")
+    if edr.isEmpty():
+        unknown = F.lit(None).cast("string")
+        return edr.select("record_id").withColumns(
+            {"true_category": unknown, "predicted_category": unknown}
+        )
     model_path = new_folder(spark, "model").path
     categories.train_category_model(edr, lookup, model_path)
     return categories.infer_missing_category(edr, lookup, model_path)

@@ -19,7 +19,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str) -> DataF
     """Add ``component`` to ``nodes``: the lowest node that each can reach, itself included.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), whose number grows with the logarithm of the longest chain.
+    MapReduce and Beyond" (2014), which need at most O(log² n) iterations for n nodes.
     """
     links = edges.where(F.col("source") != F.col("target")).select(
         F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")
@@ -63,15 +63,16 @@ def page_rank(
     A node passes its score on in proportion to the weights of its edges, or evenly to all nodes
     if it has none. Scores start equal and always add up to 1.
     """
-    # Numbers are far cheaper than names to shuffle in every iteration.
     names = nodes.select(node).distinct()
+    # Numbers are far cheaper than names to shuffle in every iteration.
     ids = checkpoint(names.withColumn("id", F.monotonically_increasing_id()))
     node_count = ids.count()
     if node_count == 0:
         return ids.select(node, F.lit(0.0).alias("score"))
 
     links = checkpoint(_weighted_links(ids.withColumnRenamed(node, "name"), edges))
-    scores = links.where(F.col("lanes").isNotNull()).withColumn("score", F.lit(1 / node_count))
+    loops = links.where(F.col("lanes").isNotNull())
+    scores = loops.withColumn("score", F.lit(1 / node_count))
     # The links keep their partitioning, so an iteration moves only the scores and their sums.
     links = links.repartition(shuffle_partitions(links), "id", "lane").persist()
     try:

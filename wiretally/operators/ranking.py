@@ -1,6 +1,6 @@
 """Top-k rankings. Equal values share a rank, and null ranks last.
 
-Each ranking is followed directly by its ``rank <= k`` filter. Spark then trims every input
+A ranking window is followed directly by its ``rank <= k`` filter. Spark then trims every input
 partition to its own top k before the shuffle, so a large group never meets in one task.
 """
 
