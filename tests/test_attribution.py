@@ -32,6 +32,16 @@ def test_planted_causes_are_recovered(spark):
     assert_rows(attribute(spark, records).select("service", "tonnage"), caused.items())
 
 
+@pytest.mark.parametrize(("sightings", "is_service"), [(5, True), (30, False)])
+def test_a_third_party_needs_more_than_a_few_coincidences(spark, sightings, is_service):
+    records = []
+    for hour in range(sightings):
+        records.append(record(url=f"http://site{hour}.example/", start=at(hours=hour)))
+        records.append(record(url="http://app.test/", header=None, start=at(1, hours=hour)))
+    services = {row.service for row in attribute(spark, records).collect()}
+    assert ("app.test" in services) == is_service
+
+
 def test_traffic_without_a_cause_stays_with_its_own_host(spark):
     records = [
         record(url="http://www.a.example/", start=at(0)),

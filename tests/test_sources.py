@@ -2,7 +2,7 @@
 
 from functools import partial
 from pathlib import Path
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 import pytest
 
@@ -88,7 +88,7 @@ def test_a_partition_lost_while_it_is_replaced_comes_back(spark, table, totals):
     with stopping(Table, "replace_partitions"):
         merge_once(table, "second", totals((1, "b", 2)), add)
     for file in table.read(spark).inputFiles():
-        Path(urlparse(file).path).unlink()
+        Path(unquote(urlparse(file).path)).unlink()
     merge_once(table, "second", totals((1, "b", 2)), add)
     assert_rows(table.read(spark), [("a", 1, 1), ("b", 2, 1)])
 

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import unquote
 
 import pytest
 
@@ -33,5 +34,5 @@ def test_a_single_machine_gets_a_temporary_folder():
 
 
 def test_spooled_rows_are_read_from_the_shared_folder(spark):
-    files = spool(spark.range(5)).inputFiles()
+    files = [unquote(file) for file in spool(spark.range(5)).inputFiles()]
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)

@@ -15,7 +15,7 @@ average. Every byte is counted exactly once.
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiretally.functions.numbers import sum_or_zero
@@ -131,7 +131,7 @@ def _third_party_sites(requests: DataFrame, rules: AttributionRules) -> DataFram
         .groupBy("site")
         .agg(
             (F.sum("pages") / F.sum("hits")).alias("page_share"),
-            F.avg(opens.cast("int")).alias("opening_share"),
+            _share_at_most(F.count_if(opens), F.count("*")).alias("opening_share"),
             F.count_distinct(F.when(~opens, F.col("opener"))).alias("sites_followed"),
         )
         .where(F.col("page_share") <= rules.max_page_share)
@@ -139,3 +139,12 @@ def _third_party_sites(requests: DataFrame, rules: AttributionRules) -> DataFram
         .where(F.col("sites_followed") >= rules.min_sites_followed)
         .select("site", F.lit(True).alias("is_third_party"))
     )
+
+
+def _share_at_most(successes: Column, trials: Column) -> Column:
+    """The upper 95 percent confidence limit of a share (Agresti and Coull, 1998).
+
+    It keeps a rarely seen site from being taken for a third party by chance.
+    """
+    share = (successes + 2) / (trials + 4)
+    return share + 2 * F.sqrt(share * (1 - share) / (trials + 4))
