@@ -3,9 +3,11 @@
 The library itself runs in whatever session the caller gives it.
 """
 
+import os
 import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,6 +58,17 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     return builder.config(map=merged).getOrCreate()
 
 
+def share_library(spark: SparkSession) -> None:
+    """Let a single-machine session's Python workers import the library where this process did.
+
+    On a cluster, it reaches them by installation or with ``--py-files``.
+    """
+    context, root = spark.sparkContext, str(Path(__file__).resolve().parents[1])
+    paths = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if context.master.startswith("local") and root not in paths:
+        context.environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that a shuffle has in the session of ``rows``."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
