@@ -55,6 +55,8 @@ class Encoder:
         """The ids of all texts, end to end, and the bounds between them. A null text is empty."""
         data, text_bounds = utf8_bytes(texts)
         cuts = self._cuts(data) if self._can_cut else np.zeros(len(data) + 1, bool)
+        # A text's final blank doesn't belong to the first word of the next text.
+        cuts[text_bounds - 1] = False
         cuts[text_bounds] = True
         word_bounds = np.flatnonzero(cuts)
         buffers = [None, pa.py_buffer(word_bounds), pa.py_buffer(data)]
