@@ -10,7 +10,7 @@ import pytest
 from tests.compare import assert_rows
 from tests.llm.corpus import lowest_reachable, with_extra
 from tests.tables import read_table
-from wiretally.llm import queries
+from wiretally.llm import crowds, queries
 from wiretally.llm.neighbour_lists import NeighbourLists
 from wiretally.llm.nn_descent import Descent, embedding_classes
 
@@ -100,3 +100,27 @@ def test_the_query_matches_brute_force(spark, small_dir):
     expected = every_pair(np.array([row["embedding"] for row in rows]))
     expected = [(keys[own], links, keys[low], kept) for own, links, low, kept in expected]
     assert_rows(queries.embedding_duplicates(spark, small_dir).select(RESULT), expected)
+
+
+def test_crowds_are_counted_exactly_with_their_rims_and_fringes(spark, as_if_large):
+    random = np.random.default_rng(3)
+    spreads = np.concatenate([np.full(120, 0.03), random.uniform(0.1, 0.3, 150)])[:, None]
+    crowd = random.standard_normal(32) + spreads * random.standard_normal((len(spreads), 32))
+    # Each of these two groups fills its members' lists, yet all of both link with each other.
+    twins = np.repeat(np.eye(32)[:1] + 0.2 * np.eye(32)[1:3], 60, axis=0)
+    twins += 0.001 * random.standard_normal(twins.shape)
+    vectors = random.permutation(np.vstack([crowd, crowd[::9], twins, clusters(random, 50, 2, 0.1)]))
+    descent = Descent(max_list_size=16, tile_size=30)
+    found = embedding_classes(embeddings(spark, [*enumerate(vectors)]), descent=descent)
+    assert_rows(found, [(*row, 1.0) for row in every_pair(vectors)])
+
+
+def test_near_copies_are_counted_without_comparing_them(spark, monkeypatch):
+    def refuse(threshold, batches):
+        assert not any(batch.num_rows for batch in batches)
+        yield from ()
+
+    monkeypatch.setattr(crowds, "_count", refuse)
+    vectors = clusters(np.random.default_rng(4), 1, 3000, 0.03)
+    found = embedding_classes(embeddings(spark, [*enumerate(vectors)]))
+    assert_rows(found.groupBy("n_links", "component_id").count(), [(2999, 0, 3000)])

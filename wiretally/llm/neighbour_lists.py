@@ -1,7 +1,8 @@
 """The work of NN-descent inside a task: comparing a neighbourhood, and merging neighbour lists.
 
 A list holds a node's ``neighbours`` and their ``cosines``. Those at or above the threshold are its
-*links*. A list that links would fill is saturated and doubles until it isn't, so it never drops one.
+*links*. A list that links would fill is saturated and doubles, up to a largest size. Links beyond
+that leave as ``overflow`` rows, which connect the same nodes but aren't searched any further.
 """
 
 from collections.abc import Iterable, Iterator
@@ -10,9 +11,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from wiretally.llm.batches import lists, portions, run_bounds, spans, whole_groups
+from wiretally.llm.batches import bounds_of, lists, portions, run_bounds, spans, whole_groups
+from wiretally.llm.classes import contract
 
-LIST_COLUMNS = "node long, neighbours array<long>, cosines array<double>, links long, before long"
+LIST_COLUMNS = """
+    node long, neighbours array<long>, cosines array<double>, links long, before long,
+    overflow boolean
+"""
 _PORTION_CELLS = 2**19
 _CODE_BITS = 64
 
@@ -21,6 +26,7 @@ _CODE_BITS = 64
 class NeighbourLists:
     threshold: float
     size: int
+    max_size: int = 64
 
     def capacity(self, links: np.ndarray) -> np.ndarray:
         """The first of ``size``, twice that, and so on, that exceeds the number of links."""
@@ -44,8 +50,9 @@ class NeighbourLists:
         last = []
         for batch in batches:
             for portion in portions(batch["neighbours"].value_lengths().to_numpy(), _PORTION_CELLS):
-                merged = self._merged([*last, batch[portion]])
+                merged, dropped = self._merged([*last, batch[portion]])
                 yield merged[:-1]
+                yield from map(_as_overflow, contract([dropped]))
                 last = [merged[-1:]]
         yield from last
 
@@ -65,7 +72,9 @@ class NeighbourLists:
         offered = row, nodes[row // size, column], cosines[row, column]
         return _as_batch(nodes.ravel(), *offered, links, np.zeros_like(links))
 
-    def _merged(self, batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    def _merged(self, batches: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+        """The lists, and the links for which they have no room."""
+
         def column(name: str, read=lambda values: values) -> np.ndarray:
             return np.concatenate([read(batch[name]) for batch in batches])
 
@@ -82,10 +91,15 @@ class NeighbourLists:
         kept = kept[np.lexsort((-cosines[kept], owner[kept]))]
         links = np.bincount(owner[kept][cosines[kept] >= self.threshold], minlength=n_nodes)
         rank = spans(0, np.bincount(owner[kept], minlength=n_nodes))
-        kept = kept[rank < self.capacity(links)[owner[kept]]]
-        before = np.add.reduceat(column("before"), bounds[:-1])
+        dropped = kept[(rank >= self.max_size) & (rank < links[owner[kept]])]
+        kept = kept[rank < np.minimum(self.capacity(links), self.max_size)[owner[kept]]]
+
+        nodes, before = nodes[bounds[:-1]], np.add.reduceat(column("before"), bounds[:-1])
         entries = owner[kept], neighbours[kept], cosines[kept]
-        return _as_batch(nodes[bounds[:-1]], *entries, links, before)
+        return (
+            _as_batch(nodes, *entries, np.minimum(links, self.max_size), before),
+            pa.record_batch({"source": nodes[owner[dropped]], "target": neighbours[dropped]}),
+        )
 
 
 def unit_rows(vectors: pa.Array) -> np.ndarray:
@@ -104,6 +118,15 @@ def by_dimension(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield positions, unit_rows(vectors.take(positions))
 
 
+def unit_vectors(vectors: pa.Array) -> pa.Array:
+    """Vectors of any dimensions, scaled to length 1."""
+    sizes = vectors.value_lengths().to_numpy()
+    starts, values = bounds_of(sizes), np.empty(sizes.sum())
+    for positions, units in by_dimension(vectors):
+        values[spans(starts[positions], sizes[positions])] = units.ravel()
+    return lists(values, sizes)
+
+
 def tree_paths(vectors: pa.Array, trees: int, seed: tuple[int, ...]) -> pa.Array:
     """Per vector and tree, on which side it lies of each of 64 random planes, as an integer."""
     paths = np.zeros((len(vectors), trees), np.int64)
@@ -115,6 +138,12 @@ def tree_paths(vectors: pa.Array, trees: int, seed: tuple[int, ...]) -> pa.Array
     return lists(paths.ravel(), np.full(len(vectors), trees))
 
 
+def _as_overflow(stars: pa.RecordBatch) -> pa.RecordBatch:
+    ones = np.ones(stars.num_rows, np.int64)
+    entries = np.arange(stars.num_rows), stars["target"], np.full(stars.num_rows, np.nan)
+    return _as_batch(stars["source"], *entries, ones, np.zeros_like(ones), overflow=True)
+
+
 def _as_batch(
     nodes: np.ndarray,
     owner: np.ndarray,
@@ -122,6 +151,7 @@ def _as_batch(
     cosines: np.ndarray,
     links: np.ndarray,
     before: np.ndarray,
+    overflow: bool = False,
 ) -> pa.RecordBatch:
     sizes = np.bincount(owner, minlength=len(nodes))
     return pa.record_batch(
@@ -131,5 +161,6 @@ def _as_batch(
             "cosines": lists(cosines, sizes),
             "links": links,
             "before": before,
+            "overflow": np.full(len(nodes), overflow),
         }
     )

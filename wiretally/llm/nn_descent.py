@@ -4,15 +4,15 @@ Random projection trees seed a list of neighbours for every vector. Each round t
 neighbours of neighbours, until no further links turn up. An audit against brute force measures the
 recall, and further trees are planted while it is too low. Every round is saved to shared storage.
 
-Equal vectors are searched once. A group of m distinct vectors that all link with each other takes
-m² comparisons, as their links are counted one by one; that work is tiled over tasks.
+Equal vectors are searched once. Lists grow when links fill them, but only so far: the links of a
+vector that has still more are counted exactly by :mod:`wiretally.llm.crowds`, and never listed.
 """
 
 import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +20,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wiretally.functions.numbers import ceil_quotient, quotient, sum_or_zero
+from wiretally.functions.numbers import quotient, sum_or_zero
 from wiretally.llm.classes import LINK_COLUMNS, contract, with_component_ids
+from wiretally.llm.crowds import crowd_links
 from wiretally.llm.neighbour_lists import LIST_COLUMNS, NeighbourLists, by_dimension, tree_paths
+from wiretally.operators.aggregate import grouped_sums
 from wiretally.operators.joins import join_aggregate
 from wiretally.workspace import spool
 
@@ -35,13 +37,15 @@ _AUDIT_BLOCK_ROWS = 1024
 class Descent:
     """How hard to search.
 
-    ``list_size`` neighbours are kept until a list saturates. A forest has enough trees, with leaves
-    of ``leaf_size``, to bring a pair at the threshold together with probability ``seed_recall``.
-    In a round, a node visits ``pivots`` of its neighbours, and as many of its links. Rounds end when
-    links grow by at most the share ``tolerance``. The audit takes ``audit_size`` vectors.
+    A list holds ``list_size`` neighbours, and up to ``max_list_size`` links. A forest has enough
+    trees, with leaves of ``leaf_size``, to bring a pair at the threshold together with probability
+    ``seed_recall``. In a round, a node visits ``pivots`` of its neighbours, and as many of its
+    links. Rounds end when links grow by at most the share ``tolerance``. The audit compares
+    ``audit_size`` vectors with all others.
     """
 
     list_size: int = 8
+    max_list_size: int = 64
     leaf_size: int = 128
     seed_recall: float = 0.998
     pivots: int = 2
@@ -86,21 +90,9 @@ def embedding_classes(
         .agg(F.min("key").alias("first_key"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    graph, recall = neighbour_graph(nodes.select("node", "vector"), threshold, descent)
-
-    target = F.explode(_links()).alias("target")
-    links = graph.select(F.col("node").alias("source"), target).mapInArrow(contract, LINK_COLUMNS)
-    classes = with_component_ids(nodes.select("node", "first_key"), links)
-    # Links are mutual, so each node can hand its own number of copies to those that it lists.
-    linked = (
-        graph.join(nodes.select("node", "copies"), "node")
-        .select(target, "copies")
-        .groupBy(F.col("target").alias("node"))
-        .agg(F.sum("copies").alias("linked"))
-    )
-    results = nodes.join(classes, "node").join(linked, "node", "left")
-    n_links = (F.zeroifnull("linked") + F.col("copies") - 1).alias("n_links")
-    results = results.select("vector", n_links, "component_id")
+    found, recall = _search(nodes, threshold, descent)
+    n_links = (F.col("linked") + F.col("copies") - 1).alias("n_links")
+    results = nodes.join(found, "node").select("vector", n_links, "component_id")
     component_id = F.coalesce("component_id", "key")
     return join_aggregate(rows, results, ["vector"], "left").select(
         F.col("key").alias(key),
@@ -111,38 +103,66 @@ def embedding_classes(
     )
 
 
-def neighbour_graph(
-    nodes: DataFrame, threshold: float, descent: Descent = Descent()
-) -> tuple[DataFrame, float]:
-    """The neighbour lists of saved rows of ``node`` and usable ``vector``, and the audited recall."""
-    lists, n_nodes = NeighbourLists(threshold, descent.list_size), nodes.count()
-    graph, recall = nodes.sparkSession.createDataFrame([], LIST_COLUMNS).limit(0), 1.0
-    for forest in range(descent.max_forests if n_nodes else 0):
-        leaves = _leaves(nodes, descent.trees(n_nodes, threshold), descent, forest)
-        graph = _improved(graph, leaves, lists)
-        links = _count_links(graph)
-        for step in range(descent.max_rounds):
-            members = _neighbourhoods(graph, descent, f"{descent.seed}/{forest}/{step}")
-            groups = members.join(nodes, "node").repartition("group").sortWithinPartitions("group")
-            graph = _improved(graph, groups, lists)
-            before, links = links, _count_links(graph)
-            if links - before <= descent.tolerance * links:
+def _search(nodes: DataFrame, threshold: float, descent: Descent) -> tuple[DataFrame, float]:
+    """The result of :func:`_classes` for the finished graph, and its audited recall."""
+    lists = NeighbourLists(threshold, descent.list_size, descent.max_list_size)
+    vectors, n_nodes = nodes.select("node", "vector"), nodes.count()
+    graph, overflows = nodes.sparkSession.createDataFrame([], LIST_COLUMNS).limit(0), []
+    for forest in range(descent.max_forests):
+        groups, links = _leaves(vectors, descent.trees(n_nodes, threshold), descent, forest), 0
+        for step in range(descent.max_rounds + 1):
+            merged = _improved(graph, groups, lists)
+            graph = merged.where("NOT overflow")
+            overflows.append(merged.where("overflow"))
+            before, links = links, graph.agg(sum_or_zero("links")).first()[0]
+            if step and links - before <= descent.tolerance * links:
                 break
-        recall = _audit(nodes, n_nodes, graph, threshold, descent, forest)
-        logger.info("Forest %d: %d links, audited recall %.4f", forest, links // 2, recall)
+            members = _neighbourhoods(graph, descent, f"{descent.seed}/{forest}/{step}")
+            groups = members.join(vectors, "node").repartition("group")
+            groups = groups.sortWithinPartitions("group")
+        found = spool(_classes(nodes, graph, overflows, threshold, descent))
+        recall = _audit(vectors, n_nodes, found, threshold, descent, forest)
+        logger.info("Forest %d: audited recall %.4f", forest, recall)
         if recall >= descent.min_recall:
-            break
-    if recall < descent.min_recall:
-        logger.warning("The audited recall is %.4f, below %.4f", recall, descent.min_recall)
-    return graph, recall
+            return found, recall
+    logger.warning("The audited recall is %.4f, below %.4f", recall, descent.min_recall)
+    return found, recall
 
 
-def _links() -> Column:
-    return F.slice("neighbours", 1, F.col("links").cast("int"))
+def _classes(
+    nodes: DataFrame,
+    graph: DataFrame,
+    overflows: list[DataFrame],
+    threshold: float,
+    descent: Descent,
+) -> DataFrame:
+    """Each node's ``component_id``, its ``links`` to other nodes and the rows so ``linked``."""
+    target = F.explode(_links())
+    edges = reduce(DataFrame.unionByName, overflows, graph).select("node", target)
+    stars = edges.toDF("source", "target").mapInArrow(contract, LINK_COLUMNS)
+    classes = with_component_ids(nodes.select("node", "first_key"), stars)
+
+    crowded = (F.col("links") >= descent.max_list_size).alias("crowded")
+    # Links between uncrowded nodes are mutual, so each can hand its copies to those that it lists.
+    counts = (
+        graph.where(~crowded)
+        .join(nodes.select("node", "copies"), "node")
+        .select(target.alias("node"), "copies")
+        .groupBy("node")
+        .agg(F.count("*").alias("links"), F.sum("copies").alias("linked"))
+    )
+    if not graph.where(crowded).isEmpty():
+        members = nodes.join(graph.select("node", crowded), "node")
+        members = members.join(classes.select("node", "component"), "node")
+        counts = counts.join(graph.where(crowded), "node", "left_anti")
+        counts = counts.unionByName(crowd_links(members, threshold, descent.tile_size))
+        counts = grouped_sums(counts, ["node"], ["links", "linked"], prefix="")
+    counted = classes.select("node", "component_id").join(counts, "node", "left")
+    return counted.fillna(0, ["links", "linked"])
 
 
-def _count_links(graph: DataFrame) -> int:
-    return graph.agg(sum_or_zero("links")).first()[0]
+def _links() -> Column:
+    return F.slice("neighbours", 1, F.col("links").cast("int"))
 
 
 def _leaves(nodes: DataFrame, trees: int, descent: Descent, forest: int) -> DataFrame:
@@ -191,7 +211,8 @@ def _neighbourhoods(graph: DataFrame, descent: Descent, salt: str) -> DataFrame:
         draws = [first(f"{salt}/{draw}") for draw in range(descent.pivots)]
         return F.explode(F.array_distinct(F.array(*draws))).alias("pivot")
 
-    changed = graph.where(F.xxhash64("neighbours") != F.col("before"))
+    has_room = F.col("links") < descent.max_list_size
+    changed = graph.where(has_room & (F.xxhash64("neighbours") != F.col("before")))
     listed = graph.select(F.col("node").alias("pivot"), "neighbours")
     nearest = F.slice("neighbours", 1, descent.list_size)
 
@@ -206,30 +227,16 @@ def _neighbourhoods(graph: DataFrame, descent: Descent, salt: str) -> DataFrame:
     )
     linked = changed.where("links > 0").select(pivots(F.array_append(_links(), F.col("node"))))
     whole = listed.join(linked.distinct(), "pivot").withColumn("party", F.lit(-1))
-    return _in_tiles(visited.unionByName(whole), descent.tile_size)
-
-
-def _in_tiles(neighbourhoods: DataFrame, tile_size: int) -> DataFrame:
-    """One group for a small neighbourhood, and one for each pair of tiles of a large one."""
-    members = neighbourhoods.select(
-        "pivot",
-        "party",
-        ceil_quotient(F.size("neighbours") + 1, tile_size).alias("tiles"),
-        F.array_append("neighbours", F.col("pivot")).alias("members"),
-    ).select("pivot", "party", "tiles", F.posexplode("members").alias("place", "node"))
-    own, other = F.col("place") % F.col("tiles"), F.col("other")
-    group = F.xxhash64("pivot", "party", F.least(own, other), F.greatest(own, other))
-    return (
-        members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .where((own != other) | (F.col("tiles") == 1))
-        .select(group.alias("group"), "node")
+    return visited.unionByName(whole).select(
+        F.xxhash64("pivot", "party").alias("group"),
+        F.explode(F.array_append("neighbours", F.col("pivot"))).alias("node"),
     )
 
 
 def _audit(
     nodes: DataFrame,
     n_nodes: int,
-    graph: DataFrame,
+    counted: DataFrame,
     threshold: float,
     descent: Descent,
     forest: int,
@@ -247,7 +254,7 @@ def _audit(
     )
     found = F.least("links", "true_links")
     recall = F.least(F.sum(found) / F.sum("true_links"), F.avg(found / F.col("true_links")))
-    audited = graph.join(F.broadcast(truth), "node")
+    audited = counted.join(F.broadcast(truth), "node")
     return audited.agg(F.coalesce(recall, F.lit(1.0))).first()[0]
 
 
