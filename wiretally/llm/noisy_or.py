@@ -5,22 +5,38 @@ its features. Its *hazard* is ``-log(1 - sigmoid(z))``. Hazards add up over a ba
 probability is ``1 - exp(-hazard)``.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
+from wiretally.llm.batches import bounds_of, portions
+
 _PASSES = 6
 _STEPS = 120
 _ADMITTED_PER_PASS = 200
+_PORTION_FEATURES = 2**18
 
 
 class Bags(NamedTuple):
-    """Per bag its label; per instance its bag; per feature occurrence its instance."""
+    """Per bag its label; per instance its bag and number of features; and those, end to end."""
 
     labels: np.ndarray
     instance_bag: np.ndarray
+    instance_size: np.ndarray
     features: np.ndarray
-    feature_instance: np.ndarray
+
+    def occurrences(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The features, each with its instance, in portions that keep working arrays small."""
+        bounds = bounds_of(self.instance_size)
+        for some in portions(self.instance_size, _PORTION_FEATURES):
+            instances = np.repeat(np.arange(some.start, some.stop), self.instance_size[some])
+            yield self.features[bounds[some.start] : bounds[some.stop]], instances
+
+    def having(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The occurrences of the features that the mask ``wanted`` marks."""
+        found = [np.stack(portion)[:, wanted[portion[0]]] for portion in self.occurrences()]
+        return tuple(np.concatenate(found, axis=1))
 
 
 def hazards(logits: np.ndarray) -> np.ndarray:
@@ -43,11 +59,14 @@ def fit_noisy_or(bags: Bags, n_features: int, penalty: float) -> tuple[float, np
     weights = np.zeros(n_features)
     if not instances:
         return bias, weights
-    occurrences = np.bincount(bags.features, minlength=n_features)
+    occurrences = sum(np.bincount(some, minlength=n_features) for some, _ in bags.occurrences())
     for _ in range(_PASSES):
-        logits = bias + np.bincount(bags.feature_instance, weights[bags.features], instances)
+        weighted, owner = bags.having(weights > 0)
+        logits = bias + np.bincount(owner, weights[weighted], instances)
         slopes = _slopes(logits, bags.instance_bag, 1, bags.labels)
-        pull = -np.bincount(bags.features, slopes[bags.feature_instance], n_features) - penalty
+        pull = np.full(n_features, -penalty)
+        for features, owner in bags.occurrences():
+            pull -= np.bincount(features, slopes[owner], n_features)
         waiting = np.flatnonzero((pull > 0) & (weights == 0))
         promise = pull[waiting] / np.sqrt(occurrences[waiting])
         admitted = waiting[np.argsort(-promise, kind="stable")[:_ADMITTED_PER_PASS]]
@@ -71,9 +90,9 @@ def _descend(
     """Projected Adam on the bias and the ``working`` features."""
     is_working = np.zeros(len(weights), bool)
     is_working[working] = True
-    present = is_working[bags.features]
-    column = np.searchsorted(working, bags.features[present])
-    touched, row = np.unique(bags.feature_instance[present], return_inverse=True)
+    present, owner = bags.having(is_working)
+    column = np.searchsorted(working, present)
+    touched, row = np.unique(owner, return_inverse=True)
 
     # A bag's instances without a working feature all score the bias, so they count as one.
     n_bags = len(bags.labels)

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,11 +84,9 @@ def train_toxicity(
     labels are ignored. Without a toxic example, the model scores everything near 0.
     """
     sample = spool(labelled_sample(documents, labels, label, max_documents, key, text))
-    sample = _within_bytes(sample, max_bytes).withColumn("text", F.col("text").cast("binary"))
-    rows = sample.toArrow().sort_by([("draw", "ascending"), ("text", "ascending")])
-    bias, weights = noisy_or.fit_noisy_or(_bags(rows), 2**FEATURE_BITS, penalty)
-    features = np.flatnonzero(weights)
-    return ToxicityModel(bias, features, weights[features])
+    bags, features = _bags(_within_bytes(sample, max_bytes))
+    bias, weights = noisy_or.fit_noisy_or(bags, len(features), penalty)
+    return ToxicityModel(bias, features[weights > 0], weights[weights > 0])
 
 
 def with_toxicity(
@@ -135,11 +134,27 @@ def _within_bytes(sample: DataFrame, max_bytes: int) -> DataFrame:
     return sample.join(F.broadcast(draws), "draw")
 
 
-def _bags(rows: pa.Table) -> noisy_or.Bags:
-    parts, n_sentences = [(np.empty(0, np.int32),) * 3], 0
-    for portion, sentences in _split_in_portions(rows["text"].combine_chunks()):
+def _bags(sample: DataFrame) -> tuple[noisy_or.Bags, np.ndarray]:
+    """The sample's sentences, which the executors split, and the hashed features that they number."""
+    found = F.arrow_udf(_sentence_features, "array<array<int>>")(F.col("text").cast("binary"))
+    # A fixed order makes the floating-point sums, and so the model, repeatable.
+    texts, labels = sample.orderBy("draw", "text").select(found, "label").toArrow().columns
+    sentences = pc.list_flatten(texts)
+    features = pc.list_flatten(sentences)
+    distinct = features.unique()
+    columns = [
+        labels,
+        pc.list_parent_indices(texts),
+        pc.list_value_length(sentences),
+        pc.index_in(features, distinct),
+    ]
+    return noisy_or.Bags(*(column.to_numpy() for column in columns)), distinct.to_numpy()
+
+
+def _sentence_features(texts: pa.Array) -> pa.Array:
+    results = []
+    for portion, sentences in _split_in_portions(texts):
         features, owner = distinct_features(sentences.features, sentences.feature_sentence)
-        columns = sentences.text + portion.start, features, owner + n_sentences
-        parts.append(tuple(column.astype(np.int32) for column in columns))
-        n_sentences += len(sentences.text)
-    return noisy_or.Bags(rows["label"].to_numpy(), *map(np.concatenate, zip(*parts)))
+        own = lists(features.astype(np.int32), np.bincount(owner, minlength=len(sentences.text)))
+        results.append(lists(own, np.bincount(sentences.text, minlength=len(texts[portion]))))
+    return pa.concat_arrays(results)
