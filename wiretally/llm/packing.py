@@ -23,6 +23,7 @@ from wiretally.session import shuffle_partitions
 from wiretally.workspace import spool
 
 _PIECE_COLUMNS = "piece int, start long, length long, ids binary"
+_LANES_PER_TASK = 32
 
 
 def cut_pieces(
@@ -68,7 +69,7 @@ def pack(
     place = F.col("rank") - F.col("first_rank")
     in_run = (F.col("length") == F.col("run_length")) & (place >= 0) & (place < F.col("pieces"))
     # The capacity and the number of groups bound the runs: a few thousand for any corpus.
-    placed = _rank_within_length(rows).join(F.broadcast(runs), in_run, "left")
+    placed = _rank_within_length(rows, histogram).join(F.broadcast(runs), in_run, "left")
     return unwrap(
         placed,
         sequence_id=F.col("first_sequence") + quotient(place, F.col("per_sequence")),
@@ -93,9 +94,17 @@ def assemble_sequences(placed: DataFrame, key: str = "doc_id") -> DataFrame:
     )
 
 
-def _rank_within_length(rows: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0, in lanes, as one length may hold most of them."""
-    rows = rows.withColumn("lane", F.pmod(F.xxhash64("serial"), F.lit(shuffle_partitions(rows))))
+def _rank_within_length(rows: DataFrame, histogram: dict[int, int]) -> DataFrame:
+    """Number the pieces of each length from 0.
+
+    One length may hold most of the tokens, so each gets as many lanes as its tokens need.
+    """
+    tokens = {length: length * pieces for length, pieces in histogram.items()}
+    per_lane = sum(tokens.values()) // (_LANES_PER_TASK * shuffle_partitions(rows)) + 1
+    widths = [tokens.get(length, 0) // per_lane + 1 for length in range(max(tokens, default=0) + 1)]
+    width = F.get(F.lit(np.array(widths)), F.col("length").try_cast("int"))
+    width = F.coalesce(F.when(F.col("length") > 0, width), F.lit(shuffle_partitions(rows)))
+    rows = rows.withColumn("lane", F.pmod(F.xxhash64("serial"), width))
     lanes_so_far = Window.partitionBy("length").orderBy("lane")
     before = (F.sum("count").over(lanes_so_far) - F.col("count")).alias("before")
     lanes = rows.groupBy("length", "lane").count().select("length", "lane", before)
