@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 from wiretally.llm.batches import lists, portions, utf8_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-PORTION_BYTES = 8 * 2**20
+PORTION_BYTES = 2 * 2**20
 _REMEMBERED_BYTES = 32 * 2**20
 _CALL_BYTES = 2**16
 
@@ -77,14 +78,19 @@ class Encoder:
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        known = len(self._words)
-        # A dictionary lists values as they first appear, so known words keep their numbers.
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new = coded.dictionary[known:]
+        coded = words.dictionary_encode()
+        # Looking for the known words among these few spares a hash table of all known words.
+        places = pc.index_in(self._words, coded.dictionary)
+        numbers = np.full(len(coded.dictionary), -1, np.int32)
+        numbers[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        unknown = np.flatnonzero(numbers < 0)
+        numbers[unknown] = len(self._words) + np.arange(len(unknown))
+
+        new = coded.dictionary.take(unknown)
         calls = portions(np.diff(utf8_bytes(new)[1]), _CALL_BYTES)
         self._ids = pa.concat_arrays([self._ids, *(self._tokenize(new[call]) for call in calls)])
-        self._words = coded.dictionary
-        return self._ids.take(coded.indices[known:])
+        self._words = pa.concat_arrays([self._words, new])
+        return self._ids.take(numbers).take(coded.indices)
 
     def _tokenize(self, words: pa.Array) -> pa.ListArray:
         texts = [word.decode(errors="replace") for word in words.to_pylist()]
