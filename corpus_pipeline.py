@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wiretally.llm import compression_bands, mixing, packing, simhash, toxicity
 from wiretally.llm.queries import SOURCE_WEIGHTS, toxicity_model
-from wiretally.session import share_library
+from wiretally.llm.session import prepare_session
 from wiretally.sources.datasets import load
 from wiretally.workspace import spool
 
@@ -50,7 +50,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder, which also holds their ``labels``."""
-    share_library(spark)
+    prepare_session(spark)
     docs = load(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = spool(stage(spark, docs, sf_dir))

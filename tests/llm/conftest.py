@@ -5,13 +5,14 @@ import pytest
 from tokenizers import Tokenizer
 
 from wiretally.llm import frames
+from wiretally.llm.session import prepare_session
 from wiretally.llm.tokens import DEFAULT_TOKENIZER
-from wiretally.session import scoped_settings, share_library
+from wiretally.session import scoped_settings
 
 
 @pytest.fixture(scope="session")
 def spark(spark):
-    share_library(spark)
+    prepare_session(spark)
     return spark
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from wiretally.llm import compression_bands, mixing, packing, quality, simhash, toxicity, warc
 from wiretally.llm.nn_descent import embedding_classes
+from wiretally.llm.session import prepare_session
 from wiretally.llm.training import in_fold
-from wiretally.session import share_library
 from wiretally.sources.datasets import load
 from wiretally.workspace import new_folder
 
@@ -84,5 +84,5 @@ def _prediction(held_out: Column, threshold: float) -> list[Column | str]:
 
 
 def _load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    share_library(spark)
+    prepare_session(spark)
     return load(spark, data_dir, table)

@@ -90,6 +90,8 @@ class Encoder:
         calls = portions(np.diff(utf8_bytes(new)[1]), _CALL_BYTES)
         self._ids = pa.concat_arrays([self._ids, *(self._tokenize(new[call]) for call in calls)])
         self._words = pa.concat_arrays([self._words, new])
+        # The pool would keep each outgrown copy of the two arrays.
+        pa.default_memory_pool().release_unused()
         return self._ids.take(numbers).take(coded.indices)
 
     def _tokenize(self, words: pa.Array) -> pa.ListArray:
