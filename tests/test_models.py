@@ -101,6 +101,18 @@ def test_every_record_outside_training_gets_a_learned_category(spark, awkward_di
     assert {row.predicted_category for row in rows} <= learned
 
 
+def test_a_host_seen_once_among_many_tokens_is_learned(spark, tmp_path):
+    common = frame(spark, "edr", [record(1), record(1), record(1, header="video/mp4")])
+    common = common.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20_000)))).drop("copy")
+    rare = "http://rare.test/x"
+    others = [record(2, url=rare, header="video/mp4"), record(3, url=rare, header=None)]
+    edr = common.union(frame(spark, "edr", [*others, record(4, header=None)]))
+    lookup, path = frame(spark, "content_types", LOOKUP), str(tmp_path / "model")
+    categories.train_category_model(edr, lookup, path)
+    predicted = categories.infer_missing_category(edr, lookup, path)
+    assert_rows(predicted, [(3, None, "video"), (4, None, "text")])
+
+
 def test_training_without_labels_fails_clearly(spark, tmp_path):
     edr, lookup = frame(spark, "edr", [record()]), frame(spark, "content_types", [])
     with pytest.raises(ValueError, match="no labelled example"):

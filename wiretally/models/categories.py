@@ -1,30 +1,21 @@
 """Content categories for types and records that the lookup can't place.
 
-Both models are naive Bayes over tokens. Training takes one pass over the examples, and a model's
-size is bounded by its vocabulary of the most common tokens.
+Both models are naive Bayes over tokens, and training takes one pass over the examples.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiretally.functions.urls import url_host, url_without_scheme
+from wiretally.models.naive_bayes import NaiveBayes, count_tokens, named_tokens
 from wiretally.operators.enrich import category_lists, lookup_keys, with_categories
 from wiretally.operators.running import with_running_totals
 from wiretally.plans.audits import content_type_traffic
 from wiretally.schema import DOWNLINK, REPLY_CODE, UPLINK, URL
-from wiretally.workspace import checkpoint
 
 # One in this many labelled examples is kept out of training, to show how good the model is.
 HOLD_OUT_EVERY = 5
 
-# A token is learned if it makes up one in this many of all tokens, so there can't be more of them.
-_VOCABULARY_SIZE = 2**18
-_SMOOTHING = 0.05
-
 
 def categorize_unknown_types(edr: DataFrame, lookup: DataFrame) -> DataFrame:
     """Propose a category, from its text alone, for each content type that the lookup lacks.
@@ -36,7 +27,8 @@ def categorize_unknown_types(edr: DataFrame, lookup: DataFrame) -> DataFrame:
     keys = with_running_totals(labelled, ["content_type"], {"rows": F.lit(1)})
     is_held_out = F.col("running_rows") % HOLD_OUT_EVERY == 0
     tokens = _type_tokens(F.col("content_type")).alias("tokens")
-    model = _train(keys.where(~is_held_out).select(tokens, F.explode("categories").alias("label")))
+    examples = keys.where(~is_held_out).select(tokens, F.explode("categories").alias("label"))
+    model = NaiveBayes(count_tokens(examples))
 
     traffic = content_type_traffic(edr).where(F.col("content_type") != "")
     held_out = keys.where(is_held_out).join(traffic, "content_type", "left")
@@ -46,15 +38,14 @@ def categorize_unknown_types(edr: DataFrame, lookup: DataFrame) -> DataFrame:
         hits = F.zeroifnull("hits").alias("hits")
         return types.select("content_type", F.lit(kind).alias("kind"), hits, tokens)
 
-    predicted = model.transform(of_kind(held_out, "held_out").union(of_kind(unknown, "unknown")))
-    confidence = F.array_max(vector_to_array("probability")).alias("confidence")
-    return predicted.select("content_type", "kind", "hits", "predicted_category", confidence)
+    types = of_kind(held_out, "held_out").union(of_kind(unknown, "unknown"))
+    return model.classify_texts(types).withColumnRenamed("predicted", "predicted_category")
 
 
 def train_category_model(edr: DataFrame, lookup: DataFrame, model_path: str) -> None:
     """Learn a record's category from its URL, sizes and reply code, and save it to a new path."""
     examples = _record_examples(edr, lookup).where("is_training")
-    _train(examples.select("tokens", F.col("true_category").alias("label"))).save(model_path)
+    count_tokens(examples.withColumnRenamed("true_category", "label")).write.parquet(model_path)
 
 
 def infer_missing_category(edr: DataFrame, lookup: DataFrame, model_path: str) -> DataFrame:
@@ -64,41 +55,16 @@ def infer_missing_category(edr: DataFrame, lookup: DataFrame, model_path: str) -
     which come with their ``true_category``.
     """
     examples = _record_examples(edr, lookup).where("not is_training")
-    predicted = PipelineModel.load(model_path).transform(examples)
-    return predicted.select("record_id", "true_category", "predicted_category")
-
-
-def _train(examples: DataFrame) -> PipelineModel:
-    """Fit a model that turns ``tokens`` into a ``predicted_category``, one of the labels."""
-    # Naive Bayes needs only these counts, so each can stand in as one weighted example.
-    tokens = examples.select("label", F.explode(F.array_distinct("tokens")).alias("token"))
-    counts = checkpoint(tokens.groupBy("label", "token").count())
-    indexer = StringIndexer(inputCol="label", outputCol="class").fit(counts)
-    if not indexer.labels:
-        raise ValueError("There is no labelled example to learn categories from")
-
-    (occurrences,) = counts.agg(F.sum("count")).first()
-    vocabulary = (
-        counts.groupBy("token")
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") >= occurrences / _VOCABULARY_SIZE)
-        .select(F.array("token").alias("tokens"))
-    )
-    vectorizer = CountVectorizer(
-        inputCol="tokens", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True
-    ).fit(vocabulary)
-    classifier = NaiveBayes(labelCol="class", weightCol="count", smoothing=_SMOOTHING)
-    namer = IndexToString(
-        inputCol="prediction", outputCol="predicted_category", labels=indexer.labels
-    )
-    weighted = indexer.transform(counts).withColumn("tokens", F.array("token"))
-    return Pipeline(stages=[vectorizer, classifier, namer]).fit(weighted)
+    model = NaiveBayes(edr.sparkSession.read.parquet(model_path))
+    predicted = model.classify_features(examples, list(_record_features()))
+    category = F.col("predicted").alias("predicted_category")
+    return predicted.select("record_id", "true_category", category)
 
 
 def _type_tokens(content_type: Column) -> Column:
     """The words of a content type, its major type, and how its subtype begins and ends."""
     major = F.regexp_extract(content_type, r"(\p{L}*)/", 1)
-    named = _tokens(
+    named = named_tokens(
         major=major,
         tree=F.regexp_extract(content_type, r"/(\p{L}{1,4}[-.])", 1),
         ending=F.right(content_type, F.lit(4)),
@@ -107,24 +73,23 @@ def _type_tokens(content_type: Column) -> Column:
     return F.concat(named, F.regexp_extract_all(content_type, F.lit(r"[\p{L}\p{N}]+"), 0))
 
 
-def _record_examples(edr: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Each record's id, tokens and category if it has just one, and whether it is for training."""
-
+def _record_features() -> dict[str, Column]:
     def magnitude(size: str, steps_per_doubling: int) -> Column:
         return F.floor(F.log2(F.greatest(size, F.lit(0)) + 1.0) * steps_per_doubling)
 
-    path, host = F.col("path"), F.col("host")
-    extension = F.regexp_extract(path, r"\.([^./]+)\z", 1)
-    folder = F.regexp_extract(path, r"\A/([^/]*)/", 1)
-    tokens = _tokens(
-        extension=extension,
-        folder=folder,
-        host=host,
-        subdomain=F.substring_index(host, ".", 1),
-        downlink=magnitude(DOWNLINK, 2),
-        uplink=magnitude(UPLINK, 1),
-        code=F.col(REPLY_CODE),
-    )
+    return {
+        "extension": F.regexp_extract("path", r"\.([^./]+)\z", 1),
+        "folder": F.regexp_extract("path", r"\A/([^/]*)/", 1),
+        "host": F.col("host"),
+        "subdomain": F.substring_index("host", ".", 1),
+        "downlink": magnitude(DOWNLINK, 2),
+        "uplink": magnitude(UPLINK, 1),
+        "code": F.col(REPLY_CODE),
+    }
+
+
+def _record_examples(edr: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Each record's id, tokens and category if it has just one, and whether it is for training."""
     category = F.when(F.size("categories") == 1, F.get("categories", 0))
     is_training = category.isNotNull() & (F.col("record_id") % HOLD_OUT_EVERY != 0)
     return (
@@ -133,15 +98,8 @@ def _record_examples(edr: DataFrame, lookup: DataFrame) -> DataFrame:
         .withColumn("path", F.lower(F.regexp_extract(url_without_scheme(F.col(URL)), "/.*", 0)))
         .select(
             "record_id",
-            tokens.alias("tokens"),
+            named_tokens(**_record_features()).alias("tokens"),
             category.alias("true_category"),
             is_training.alias("is_training"),
         )
     )
-
-
-def _tokens(**features: Column) -> Column:
-    """A ``name=value`` token for each feature; a null value gives the name alone."""
-    return F.array(
-        *(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in features.items())
-    )
