@@ -32,6 +32,35 @@ def test_planted_causes_are_recovered(spark):
     assert_rows(attribute(spark, records).select("service", "tonnage"), caused.items())
 
 
+def visit(site, subscriber, second, third_parties):
+    """A page of no bytes, and then 100 bytes from each third party, two requests a second."""
+    yield record(url=f"http://{site}/", subscriber=subscriber, start=at(second), down=0, up=0)
+    for step, number in enumerate(third_parties, 1):
+        fields = {"subscriber": subscriber, "header": "image/png", "up": 0}
+        yield record(url=f"http://t.party{number}.test/", start=at(second + step / 2), **fields)
+
+
+def test_a_page_that_calls_ten_third_parties_is_credited_with_all(spark):
+    records = [r for n in range(40) for r in visit(f"site{n % 5}.example", "s1", 600 * n, range(10))]
+    expected = [(f"site{n}.example", 8000) for n in range(5)]
+    assert_rows(attribute(spark, records).select("service", "credited_tonnage"), expected)
+
+
+def test_overlapping_visits_and_a_shared_login_misplace_little(spark):
+    draw, records, caused = random.Random(7), [], Counter()
+    for number in range(900):
+        rank = min(draw.randrange(12), draw.randrange(12))
+        site, called = f"site{rank}.example", draw.sample(range(12), 1 + rank)
+        # A third of the visits share one login, which starts another about every 12 seconds.
+        subscriber = f"s{draw.randrange(30)}" if number % 3 else "shared"
+        records += visit(site, subscriber, draw.uniform(0, 3600), called)
+        caused[site] += 100 * len(called)
+    credited = dict(attribute(spark, records).select("service", "tonnage").collect())
+    assert credited.keys() == caused.keys()
+    misplaced = sum(abs(credited[site] - caused[site]) for site in caused) / 2
+    assert misplaced <= 0.05 * caused.total()
+
+
 @pytest.mark.parametrize(("sightings", "is_service"), [(5, True), (30, False)])
 def test_a_third_party_needs_more_than_a_few_coincidences(spark, sightings, is_service):
     records = []

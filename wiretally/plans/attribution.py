@@ -39,8 +39,8 @@ class AttributionRules:
     max_opening_share: float = 0.3
     # The number of different sites that it must have followed.
     min_sites_followed: int = 4
-    # A subscriber's minute with more sites than this mixes several people and is no evidence.
-    max_sites_per_minute: int = 6
+    # A subscriber's minute with more sites may mix several people, and weighs less in proportion.
+    usual_sites_per_minute: int = 6
     reach: timedelta = timedelta(seconds=30)
 
 
@@ -120,18 +120,16 @@ def _third_party_sites(requests: DataFrame, rules: AttributionRules) -> DataFram
         )
     )
     first_site = F.min(F.struct("start_time", "record_id", "site"))["site"]
-    openers = (
-        appearances.groupBy(*minute)
-        .agg(first_site.alias("opener"), F.count("*").alias("sites"))
-        .where(F.col("sites") <= rules.max_sites_per_minute)
-    )
+    weight = F.least(rules.usual_sites_per_minute / F.count("*"), F.lit(1.0))
+    openers = appearances.groupBy(*minute).agg(first_site.alias("opener"), weight.alias("weight"))
     opens = F.col("site") == F.col("opener")
+    openings = sum_or_zero(F.when(opens, F.col("weight")))
     return (
         appearances.join(openers, minute)
         .groupBy("site")
         .agg(
             (F.sum("pages") / F.sum("hits")).alias("page_share"),
-            _share_at_most(F.count_if(opens), F.count("*")).alias("opening_share"),
+            _share_at_most(openings, F.sum("weight")).alias("opening_share"),
             F.count_distinct(F.when(~opens, F.col("opener"))).alias("sites_followed"),
         )
         .where(F.col("page_share") <= rules.max_page_share)
