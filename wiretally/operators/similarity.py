@@ -6,11 +6,13 @@ Joining on every shared element would pair up all the sets of a popular one. Ins
 2. Elements are ordered from rare to common, and a set's most common ones take no part in the join.
    Two sets that overlap enough must also share some of the rest (prefix filtering: Xiao et al.,
    "Efficient Similarity Joins for Near Duplicate Detection", 2008).
-3. Bit signatures rule out small sets that differ too much before the pair is shuffled (Sandes et
+3. Sets meet only if their sizes allow a match. Small sets, which are by far the most, meet only
+   where they share two such elements, which happens much more rarely by chance than sharing one.
+4. Bit signatures rule out small sets that differ too much before the pair is shuffled (Sandes et
    al., "Bitmap Filter", 2017), and the number of matches rules out large ones.
-4. The remaining pairs are counted exactly.
+5. The remaining pairs are counted exactly.
 
-No filter can lose a qualifying pair, and no set is ever gathered in one task.
+No filter can lose a qualifying pair, and no large set is ever gathered in one task.
 """
 
 from dataclasses import dataclass
@@ -25,6 +27,8 @@ from wiretally.operators.running import with_running_totals
 from wiretally.workspace import checkpoint, spool
 
 _SIGNATURE_WORDS = [f"bits{number}" for number in range(4)]
+# A set is small if none of its partners can be larger than this.
+_LARGEST_PAIRED_SET = 96
 
 
 @dataclass(frozen=True)
@@ -39,6 +43,10 @@ class Threshold:
         if not 0 < self.jaccard <= 1:
             raise ValueError(f"A Jaccard threshold lies above 0 and up to 1, not at {self.jaccard}")
 
+    @property
+    def largest_small_set(self) -> int:
+        return int(_LARGEST_PAIRED_SET * self.jaccard)
+
     def shared_needed(self, size_a: Column, size_b: Column) -> Column:
         """The number of elements that two sets of these sizes must share."""
         part, whole = self.jaccard.as_integer_ratio()
@@ -157,27 +165,65 @@ def _skipped(needed: Column) -> Column:
 
 def _candidates(ordered: DataFrame, threshold: Threshold) -> DataFrame:
     """The ``(a, b, needed)`` pairs, ``a`` being the smaller set, that no filter rules out."""
-    size = F.col("size")
-
-    def prefix(side: str, partner_size: Column) -> DataFrame:
-        rare = F.col("popularity") > _skipped(threshold.shared_needed(size, partner_size))
-        details = ["size", "popularity", *_SIGNATURE_WORDS]
-        renamed = [F.col(name).alias(f"{name}_{side}") for name in details]
-        return ordered.where(rare).select("element", F.col("set").alias(side), *renamed)
-
     size_a, size_b = F.col("size_a"), F.col("size_b")
     needed = threshold.shared_needed(size_a, size_b)
+    is_small = size_a <= threshold.largest_small_set
+    skipped = F.when(is_small, needed - 2).otherwise(_skipped(needed))
+    matches = F.when(is_small, 1).otherwise(needed - skipped)
     # An element that only one of the sets has flips one bit, so at least this many differ.
     differing = sum(
         F.bit_count(F.col(f"{word}_a").bitwiseXOR(F.col(f"{word}_b"))) for word in _SIGNATURE_WORDS
     )
     return (
-        join_in_tiles(prefix("a", size), prefix("b", threshold.smallest_partner(size)), "element")
+        _meetings(ordered, threshold)
         .where((size_a < size_b) | ((size_a == size_b) & (F.col("a") < F.col("b"))))
         .where((size_a >= needed) & (differing <= size_a + size_b - 2 * needed))
-        .where(F.least("popularity_a", "popularity_b") > _skipped(needed))
-        .groupBy("a", "b", needed.alias("needed"))
+        .where(F.least("popularity_a", "popularity_b") > skipped)
+        .groupBy("a", "b", needed.alias("needed"), matches.alias("matches"))
         .count()
-        .where(F.col("count") + _skipped(F.col("needed")) >= F.col("needed"))
-        .drop("count")
+        .where(F.col("count") >= F.col("matches"))
+        .select("a", "b", "needed")
+    )
+
+
+def _meetings(ordered: DataFrame, threshold: Threshold) -> DataFrame:
+    """A row for each join key that a set ``a`` shares with a set ``b`` that may be the larger."""
+
+    def keys(side: str, smallest: Column) -> DataFrame:
+        both = [make(ordered, threshold, smallest) for make in (_pair_keys, _banded_keys)]
+        details = ["size", "popularity", *_SIGNATURE_WORDS]
+        renamed = [F.col(name).alias(f"{name}_{side}") for name in details]
+        first, second = (rows.select("key", F.col("set").alias(side), *renamed) for rows in both)
+        return first.union(second)
+
+    size = F.col("size")
+    return join_in_tiles(keys("a", size), keys("b", threshold.smallest_partner(size)), "key")
+
+
+def _pair_keys(ordered: DataFrame, threshold: Threshold, smallest: Column) -> DataFrame:
+    """A ``key`` for every two rare elements, where the ``smallest`` set of a match is small."""
+    needed = threshold.shared_needed(F.col("size"), smallest)
+    rare = F.sort_array(F.collect_list(F.struct("popularity", "element"))).alias("rare")
+    # Where one shared element is enough, it pairs with itself.
+    start = F.col("place") + F.when(needed > 1, 2).otherwise(1)
+    rarer = F.slice("rare.element", start, F.size("rare"))
+    return (
+        ordered.where((smallest <= threshold.largest_small_set) & (F.col("popularity") > needed - 2))
+        .groupBy("set", "size", *_SIGNATURE_WORDS)
+        .agg(rare)
+        .select("*", F.posexplode("rare").alias("place", "first"))
+        .select("*", "first.popularity", F.explode(rarer).alias("second"))
+        .withColumn("key", F.xxhash64("first.element", "second"))
+    )
+
+
+def _banded_keys(ordered: DataFrame, threshold: Threshold, smallest: Column) -> DataFrame:
+    """A ``key`` for each rare element and each band of sizes in which the smaller set may lie."""
+    size = F.col("size")
+    smallest = F.greatest(smallest, F.lit(threshold.largest_small_set + 1))
+    return (
+        ordered.where(size >= smallest)
+        .where(F.col("popularity") > _skipped(threshold.shared_needed(size, smallest)))
+        .withColumn("band", F.explode(F.sequence(F.floor(F.log2(smallest)), F.floor(F.log2(size)))))
+        .withColumn("key", F.xxhash64("band", "element"))
     )
