@@ -4,19 +4,18 @@ from datetime import timedelta
 from fractions import Fraction
 from math import ceil
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiretally.operators.aggregate import collect_members
 from wiretally.operators.cleanse import filter_not_null, having_domain, having_usage_date
 from wiretally.operators.graph import connected_components, page_rank
+from wiretally.operators.itemsets import frequent_sets
 from wiretally.operators.joins import join_aggregate, join_lookup
 from wiretally.operators.sequences import moves
 from wiretally.operators.similarity import Threshold, similar_pairs, similarity_links
 from wiretally.plans.subscribers import SUBSCRIBER_DAY
 from wiretally.schema import DOMAIN, SUBSCRIBER
-from wiretally.session import shuffle_partitions
 from wiretally.workspace import checkpoint, spool
 
 SHARED_AUDIENCE = Threshold(Fraction(3, 10), min_shared=5)
@@ -73,16 +72,11 @@ def frequent_domain_sets(
     # them, which bounds the list even for a shared login.
     frequent = checkpoint(items.groupBy(DOMAIN).count().where(F.col("count") >= needed))
     lists = collect_members(join_lookup(items, frequent, DOMAIN), SUBSCRIBER_DAY, DOMAIN, "items")
-    baskets = spool(lists.select("items").where(F.size("items") > 1))
-
-    # FP-growth takes a share of the baskets that it sees; half a basket absorbs the float error.
-    share = min(1.0, (needed - 0.5) / max(baskets.count(), 1))
-    model = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(edr)).fit(baskets)
-    return model.freqItemsets.where((F.size("items") > 1) & (F.col("freq") >= needed)).select(
-        F.array_join(F.sort_array("items"), "/").alias("domain_set"),
+    return frequent_sets(lists, needed).select(
+        F.array_join("items", "/").alias("domain_set"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("baskets"),
-        F.try_divide("freq", F.lit(all_baskets)).alias("support"),
+        "baskets",
+        F.try_divide("baskets", F.lit(all_baskets)).alias("support"),
     )
 
 
