@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wiretally.operators.joins import join_aggregate
 from wiretally.operators.sequences import moves
-from wiretally.plans import queries, reports
+from wiretally.plans import estimates, queries, reports
 from wiretally.schema import ADDRESS, SUBSCRIBER
 from wiretally.session import scoped_settings
 from wiretally.sources.datasets import load_all
@@ -49,6 +49,16 @@ def test_a_report_scans_once_and_broadcasts_its_lookup(
     assert "Python" not in plan
 
 
+def test_reconciliation_scans_the_records_twice(spark, small_dir):
+    plan = plan_of(queries.report_reconciliation(spark, small_dir))
+    assert len(re.findall(r"ReadSchema: struct<hour", plan)) == 2
+
+
+def test_the_sample_is_thinned_before_whole_rows_are_shuffled(spark, small_dir):
+    plan = plan_of(estimates.sample_records_by_size(*load_all(spark, small_dir, "edr")))
+    assert re.search(r"Condition : .*pmod\(hash", plan.partition("hashpartitioning")[0])
+
+
 def test_null_tests_reach_the_scan(spark, small_dir):
     plan = plan_of(reports.top_content_types(*load_all(spark, small_dir, "edr", "content_types")))
     pushed = " ".join(re.findall(r"PushedFilters: (.*)", plan))

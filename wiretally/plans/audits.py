@@ -1,7 +1,5 @@
 """Checks of the usage table and its lookups: what is wrong, and how much traffic it affects."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,45 +75,43 @@ def report_reconciliation(edr: DataFrame, lookup: DataFrame, gateways: DataFrame
     the net effect of counting some records twice and collapsing others.
     """
     types = lookup_keys(lookup).withColumn("known_type", F.lit(True))
-    addresses = flatten_gateway_rules(gateways).select(ADDRESS, F.lit(True).alias("known_address"))
+    listings = flatten_gateway_rules(gateways).groupBy(ADDRESS).agg(F.count("*").alias("listings"))
     records = join_lookup(with_content_type(with_total_bytes(edr)), types, "content_type", "left")
-    records = join_lookup(records, addresses.distinct(), ADDRESS, "left")
-
-    has_url = F.col(URL).isNotNull()
-    takes = {
-        "domain_tonnage": has_url & is_plain_success(F.col(REPLY_CODE)),
-        "content_share": has_url & F.col("known_type"),
-        "gateway_tonnage": F.col("known_address"),
+    records = join_lookup(records, listings, ADDRESS, "left")
+
+    total, has_url = F.col(TOTAL_BYTES), F.col(URL).isNotNull()
+    amounts = {
+        "input": total,
+        "successful": F.when(has_url & is_plain_success(F.col(REPLY_CODE)), total),
+        "typed": F.when(has_url & F.col("known_type"), total),
+        "listed": F.when(F.col("listings") > 0, total),
+        "per_listing": total * F.col("listings"),
     }
-    results = {
-        "domain_tonnage": reports.domain_tonnage(edr),
-        "content_share": reports.content_share(edr, lookup),
-        "gateway_tonnage": reports.gateway_tonnage(edr, gateways),
-    }
-    dropped = [
-        sum_or_zero(F.when(taken, 0).otherwise(F.col(TOTAL_BYTES))).alias(report)
-        for report, taken in takes.items()
-    ]
-    inputs = (
-        records.groupBy("hour")
-        .agg(sum_or_zero(TOTAL_BYTES).alias("input"), *dropped)
-        .unpivot(["hour", "input"], list(takes), "report", "dropped")
-    )
-    outputs = reduce(
-        DataFrame.unionByName,
-        (rows.select("hour", F.lit(n).alias("report"), "tonnage") for n, rows in results.items()),
+    # Only the content report needs a second scan, as it collapses records that look alike.
+    collapsed = reports.content_records(edr, lookup).select("hour", total.alias("collapsed"))
+    hours = (
+        records.select("hour", *(amount.alias(name) for name, amount in amounts.items()))
+        .unionByName(collapsed, allowMissingColumns=True)
+        .groupBy("hour")
+        .agg(*(sum_or_zero(name).alias(name) for name in (*amounts, "collapsed")))
     )
-    distortion = F.col("report_tonnage") + F.col("dropped_tonnage") - F.col("input_tonnage")
-    return (
-        inputs.unionByName(outputs, allowMissingColumns=True)
-        .groupBy("report", "hour")
-        .agg(
-            sum_or_zero("input").alias("input_tonnage"),
-            sum_or_zero("dropped").alias("dropped_tonnage"),
-            sum_or_zero("tonnage").alias("report_tonnage"),
+
+    def account(report: str, taken: str, reported: str) -> Column:
+        return F.struct(
+            F.lit(report).alias("report"),
+            "hour",
+            F.col("input").alias("input_tonnage"),
+            (F.col("input") - F.col(taken)).alias("dropped_tonnage"),
+            F.col(reported).alias("report_tonnage"),
+            (F.col(reported) - F.col(taken)).alias("distortion"),
         )
-        .withColumn("distortion", distortion)
+
+    accounts = F.array(
+        account("domain_tonnage", "successful", "successful"),
+        account("content_share", "typed", "collapsed"),
+        account("gateway_tonnage", "listed", "per_listing"),
     )
+    return hours.select(F.inline(accounts))
 
 
 def content_type_traffic(edr: DataFrame) -> DataFrame:

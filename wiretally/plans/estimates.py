@@ -1,5 +1,7 @@
 """Estimates from small mergeable summaries, where an exact answer would shuffle every record."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,14 +16,18 @@ from wiretally.operators.cleanse import (
     having_usage_date,
 )
 from wiretally.operators.enrich import per_category, per_gateway
+from wiretally.operators.joins import join_lookup
 from wiretally.operators.ranges import explode_range
 from wiretally.schema import ADDRESS, DOMAIN, DOWNLINK, GATEWAY, SUBSCRIBER, TOTAL_BYTES, URL
+from wiretally.workspace import checkpoint
 
 # 2**14 HyperLogLog registers: at most 16 kB a summary, and a standard error below 1 percent.
 _LOG_REGISTERS = 14
 # A KLL sketch of this size is off by less than 0.15 percent in rank, 99 times in 100.
 _KLL_SIZE = 2000
 _MERGE_GROUPS = 128
+# Few records are sent more often than this.
+_USUAL_COPIES = 3
 
 
 def _with_merge_group(rows: DataFrame) -> DataFrame:
@@ -129,19 +135,30 @@ def approx_heavy_urls(edr: DataFrame, one_in: int = 1000) -> DataFrame:
     )
 
 
-def sample_records_by_size(edr: DataFrame, threshold: int = 1_000_000, seed: int = 0) -> DataFrame:
+def sample_records_by_size(
+    edr: DataFrame, threshold: int = 1_000_000, seed: int = 0, carried: Sequence[str] = ()
+) -> DataFrame:
     """A sample whose ``estimated_bytes`` add up, without bias, to the tonnage of any group.
 
     A record is kept with probability ``total_bytes / threshold``, so large ones always are
     (threshold sampling: Duffield, Lund and Thorup, "Learn More, Sample Less", 2005). The draw is a
-    hash of the record, which makes the sample independent of row order and task retries.
+    hash of the record, which makes the sample independent of row order and task retries. Only that
+    hash is shuffled for a record that can't be drawn. The ``carried`` columns stay with the sample.
     """
-    columns = ["record_id", SUBSCRIBER, ADDRESS, "total_bytes"]
+    columns = ["record_id", SUBSCRIBER, ADDRESS, "total_bytes", *carried]
     records = having_traffic(edr).withColumnRenamed(TOTAL_BYTES, "total_bytes")
+    records = records.select(*columns, F.xxhash64(F.lit(seed), *columns).alias("hash"))
+
     # Copies share a hash and would all be kept or all be dropped. Instead, one draw decides
     # between the two whole numbers next to the expected number of kept copies.
-    draw = F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(threshold))
-    kept = quotient(F.col("count") * F.least("total_bytes", F.lit(threshold)) + draw, threshold)
-    sample = explode_range(records.groupBy(*columns).count(), F.lit(1).cast("long"), kept, "copy")
+    def kept(copies: Column) -> Column:
+        expected = copies * F.least("total_bytes", F.lit(threshold))
+        return quotient(expected + F.pmod("hash", F.lit(threshold)), threshold)
+
+    frequent = checkpoint(records.groupBy("hash").count().where(F.col("count") > _USUAL_COPIES))
+    most_copies = F.coalesce("count", F.lit(_USUAL_COPIES))
+    candidates = join_lookup(records, frequent, "hash", "left").where(kept(most_copies) > 0)
+    counted = candidates.groupBy(*records.columns).count()
+    sample = explode_range(counted, F.lit(1).cast("long"), kept(F.col("count")), "copy")
     weight = F.greatest("total_bytes", F.lit(threshold))
     return sample.select(*columns, weight.alias("estimated_bytes"))

@@ -61,13 +61,20 @@ def domain_tonnage(edr: DataFrame, time_keys: Sequence[str] = CLOCK) -> DataFram
     return tonnage_and_hits(successful_hits(edr), [*time_keys, DOMAIN], hits="url_hits_count")
 
 
+def content_records(
+    edr: DataFrame, lookup: DataFrame, dedupe: Dedupe = "records", time_keys: Sequence[str] = CLOCK
+) -> DataFrame:
+    """The records that the content share report counts, once for each of their categories."""
+    return _categorized(with_domain(filter_not_null(edr, URL)), lookup, [*time_keys, DOMAIN], dedupe)
+
+
 def content_tonnage(
     edr: DataFrame, lookup: DataFrame, dedupe: Dedupe = "records", time_keys: Sequence[str] = CLOCK
 ) -> DataFrame:
     """Bytes per minute, domain and content category, which is named ``http_content_type``."""
-    keys = [*time_keys, DOMAIN]
-    records = _categorized(with_domain(filter_not_null(edr, URL)), lookup, keys, dedupe)
-    return tonnage_by_keys(records, [*keys, "category"]).withColumnRenamed("category", HEADER)
+    records = content_records(edr, lookup, dedupe, time_keys)
+    sums = tonnage_by_keys(records, [*time_keys, DOMAIN, "category"])
+    return sums.withColumnRenamed("category", HEADER)
 
 
 def content_share(

@@ -89,7 +89,7 @@ class Table:
         setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
         with scoped_settings(spark, {setting: tasks}):
             rows = self.read(spark)
-            rows.inputFiles()
+            rows.isEmpty()
         return rows
 
     def append(self, rows: DataFrame) -> None:
