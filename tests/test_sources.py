@@ -8,14 +8,19 @@ import pytest
 
 from tests.compare import assert_rows
 from tests.faults import stopping
-from tests.tables import LOOKUP, frame
+from tests.tables import LOOKUP, T0, frame
 from wiretally.operators.aggregate import add_totals
 from wiretally.operators.enrich import flatten_gateway_rules
 from wiretally.session import scoped_settings
 from wiretally.sources.catalog import Table, scan_table
 from wiretally.sources.datasets import load
 from wiretally.sources.files import Folder
-from wiretally.sources.gateway_xml import read_gateways, write_gateways
+from wiretally.sources.gateway_xml import (
+    gateways_of_files,
+    parse_gateway_files,
+    read_gateways,
+    write_gateways,
+)
 from wiretally.sources.journal import merge_once
 from wiretally.sources.lookup_csv import read_lookup, write_lookup
 
@@ -125,5 +130,30 @@ def test_gateway_rules_survive_writing_and_reading(spark, awkward_dir, tmp_path)
 def test_a_rules_file_cut_inside_a_gateway_fails(spark, tmp_path):
     path = tmp_path / "rules.xml"
     path.write_text('<g><ggsn name="a"><rule><condition value="192.0.2.1"/></ru')
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_gateways(spark, str(path)).collect()
+    with pytest.raises(ValueError, match="could not be read as XML"):
+        read_gateways(spark, str(path))
+
+
+def test_a_rules_file_may_list_no_gateway(spark, tmp_path):
+    path = tmp_path / "rules.xml"
+    path.write_text("<gateways/>", encoding="utf-8-sig")
+    assert_rows(read_gateways(spark, str(path)), [])
+
+
+def test_elements_of_a_foreign_namespace_are_not_gateways(spark):
+    body = '<g xmlns="urn:own" xmlns:x="urn:other"><ggsn name="own"/><x:ggsn name="other"/></g>'
+    parsed = parse_gateway_files(frame(spark, "gateway_files", [(1, T0, body)]))
+    assert_rows(gateways_of_files(parsed).select("ggsn_name"), [("own",)])
+
+
+def test_line_breaks_in_a_lookup_survive_writing_and_reading(spark, tmp_path):
+    rows = [("x\ntext/html", "a\r\nb"), ('"\r",', "\n"), ("plain", "text")]
+    write_lookup(frame(spark, "content_types", rows), str(tmp_path / "lookup"))
+    assert_rows(read_lookup(spark, str(tmp_path / "lookup")), rows)
+
+
+def test_an_unclosed_quote_spoils_only_its_own_line(spark, tmp_path):
+    path = tmp_path / "lookup.csv"
+    path.write_text('"open,text\nmp4,video\n"a, b",text\n')
+    expected = [("open,text", None), ("mp4", "video"), ("a, b", "text")]
+    assert_rows(read_lookup(spark, str(path)), expected)

@@ -11,9 +11,11 @@ number of rules and conditions that a file happens to hold.
 from xml.etree import ElementTree
 
 import pandas as pd
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wiretally.functions.texts import without_byte_order_mark
 from wiretally.schema import GATEWAY, RULES_TYPE
 
 _RULE_ELEMENTS = "array<struct<condition: array<struct<`@value`: string>>>>"
@@ -24,17 +26,25 @@ _OPTIONS = {"attributePrefix": "@", "ignoreSurroundingSpaces": "false"}
 
 
 def read_gateways(spark: SparkSession, path: str) -> DataFrame:
-    """Read a rules file as one ``(ggsn_name, rules)`` row per gateway; a broken one fails."""
+    """Read a rules file, or a folder of them, as one ``(ggsn_name, rules)`` row per gateway.
+
+    A file that is empty, cut off or otherwise not well-formed raises an error here and now.
+    """
+    _check_whole_files(spark, path)
     reader = spark.read.schema(_GGSN_FIELDS).options(rowTag="ggsn", mode="FAILFAST", **_OPTIONS)
     return reader.xml(path).select(*_gateway_columns())
 
 
 def write_gateways(gateways: DataFrame, path: str) -> None:
-    """Write ``(ggsn_name, rules)`` rows to a new folder as XML."""
+    """Write ``(ggsn_name, rules)`` rows to a new folder as one rules file."""
     elements = gateways.select(
         F.col(GATEWAY).alias("@name"), F.col("rules").cast(_RULE_ELEMENTS).alias("rule")
     )
-    elements.write.options(rootTag="gateways", rowTag="ggsn", **_OPTIONS).xml(path)
+    if elements.isEmpty():
+        # Spark would write a file without a root element, which passes for a damaged one.
+        gateways.sparkSession.sql("SELECT '<gateways/>'").write.text(path)
+    else:
+        elements.coalesce(1).write.options(rootTag="gateways", rowTag="ggsn", **_OPTIONS).xml(path)
 
 
 def parse_gateway_files(files: DataFrame) -> DataFrame:
@@ -67,6 +77,18 @@ def rejected_files(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reject_reason").isNotNull()).drop("elements")
 
 
+def _check_whole_files(spark: SparkSession, path: str) -> None:
+    """Spark's XML reader looks only inside the gateways that it finds, and skips empty files."""
+    files = spark.read.text(path, wholetext=True)
+    has_root = F.xpath_boolean(without_byte_order_mark(F.col("value")), F.lit("/*"))
+    try:
+        whole = files.where(has_root).count()
+    except Py4JJavaError as error:
+        raise ValueError(f"A rules file in {path} could not be read as XML") from error
+    if whole < max(len(files.inputFiles()), 1):
+        raise ValueError(f"A rules file in {path} is empty or missing")
+
+
 def _gateway_columns() -> list[Column]:
     return [F.col("@name").alias(GATEWAY), F.col("rule").cast(RULES_TYPE).alias("rules")]
 
@@ -84,8 +106,9 @@ def _plain_xml(body: Column) -> Column:
                 root = ElementTree.fromstring(text)
             except ElementTree.ParseError:
                 return None
+            own_namespace = "".join(root.tag.rpartition("}")[:2])
             for element in root.iter():
-                element.tag = element.tag.rpartition("}")[2]
+                element.tag = element.tag.removeprefix(own_namespace)
                 element.text = element.tail = None
             return ElementTree.tostring(root, encoding="unicode")
 

@@ -3,17 +3,30 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wiretally.functions.texts import without_byte_order_mark
 from wiretally.schema import LOOKUP_SCHEMA
 
 # A quote inside a quoted field is doubled; a backslash is an ordinary character.
 _DIALECT = {"escape": '"'}
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"(?![^,\r\n])|[^,\r\n]*+)'
+_ENTRY = rf"{_FIELD}(?:,{_FIELD})*+"
 
 
 def read_lookup(spark: SparkSession, path: str) -> DataFrame:
-    """Read a lookup file or a folder of them. A missing field is null, and ``""`` is ``''``."""
+    """Read a lookup file or a folder of them. A missing field is null, and ``""`` is ``''``.
+
+    A quoted field may hold line breaks. Unlike in Spark's multi-line mode, they stay as they are,
+    and a quote that is never closed spoils only its own line.
+    """
+    text = without_byte_order_mark(F.col("value"))
     # Spark's default null marker is the empty string, which would turn "" into null as well.
-    return spark.read.schema(LOOKUP_SCHEMA).options(nullValue="\0", **_DIALECT).csv(path)
+    fields = F.from_csv("entry", LOOKUP_SCHEMA, {"nullValue": "\0", **_DIALECT})
+    return (
+        spark.read.text(path, wholetext=True)
+        .select(F.explode(F.regexp_extract_all(text, F.lit(_ENTRY), 0)).alias("entry"))
+        .where(F.col("entry").rlike(r"\S"))
+        .select(F.inline(F.array(fields)))
+    )
 
 
 def write_lookup(lookup: DataFrame, path: str) -> None:
@@ -31,7 +44,7 @@ def parse_lookup_files(files: DataFrame) -> DataFrame:
     are ignored, and nothing is trimmed.
     """
     kept = [name for name in files.columns if name != "body"]
-    text = F.regexp_replace("body", _BYTE_ORDER_MARK, "")
+    text = without_byte_order_mark(F.col("body"))
     return (
         files.select(*kept, F.explode(F.split(text, r"\r?\n")).alias("line"))
         .where(F.trim("line") != "")
