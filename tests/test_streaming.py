@@ -1,5 +1,7 @@
 """Streaming jobs across batch boundaries, stops and restarts."""
 
+import os
+import time
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial
@@ -24,12 +26,13 @@ class Feed:
         self.inbox = folder / "inbox"
         self.inbox.mkdir()
         self.stream = Stream(spark, str(self.inbox), database, str(folder / "checkpoint"))
-        self.job = None
+        self.job, self.began = None, time.time()
 
     def deliver(self, *records):
         path = self.inbox / f"{len(list(self.inbox.iterdir()))}.parquet"
         unfinished = self.inbox / "_unfinished"
         pq.write_table(arrow_table("edr", records), unfinished)
+        os.utime(unfinished, (self.began, self.began + int(path.stem)))
         unfinished.rename(path)
 
     def run(self, start, *records):
@@ -39,6 +42,9 @@ class Feed:
         self.job.await_termination()
         return self.job.result(self.stream.spark)
 
+    def stored(self, name):
+        return self.stream.table(name).read(self.stream.spark)
+
 
 @pytest.fixture
 def feed(spark, database, tmp_path):
@@ -50,7 +56,7 @@ def test_a_batch_repeated_after_a_stop_is_counted_once(feed):
     run(record(), record(hour=None))
     with stopping(Journal, "mark_finished", after=True):
         run(record())
-    expected = [(0, "a.example", 330, 3, 10), (0, "a.example", 110, 1, None)]
+    expected = [(10, 0, "a.example", 330, 3), (None, 0, "a.example", 110, 1)]
     assert_rows(run(record()), expected)
 
 
@@ -83,7 +89,7 @@ def test_records_that_are_not_on_time_are_set_aside(spark, database, feed):
 def test_overtaken_subscribers_leave_the_board(feed):
     run = partial(feed.run, reports.start_top_subscribers)
     run(*(record(subscriber=f"s{n}", down=n) for n in range(11)))
-    with stopping(Table, "replace_partitions", on_call=2):
+    with stopping(Table, "append", on_call=2):
         run(record(subscriber="s0", down=50, loaded=at(days=30)))
     board = run().where("measure = 'downlink'").select(SUBSCRIBER, "amount", "subscriber_rank")
     assert_rows(board, [("s0", 50, 1), *((f"s{n}", n, 12 - n) for n in range(2, 11))])
@@ -110,14 +116,16 @@ def test_a_delayed_record_joins_two_visits(feed):
     with stopping(Journal, "mark_finished"):
         run(record(start=at(300), loaded=last_moment))
     table = run(record(start=at(days=1))).where(f"{SUBSCRIBER} = 's1'")
-    expected = [(at(0), at(600), 3, 2), (at(days=1), at(days=1), 1, -1)]
-    assert_rows(table.select("visit_start", "visit_end", "hits", "settled_in_batch"), expected)
+    expected = [(at(0), at(600), 3), (at(days=1), at(days=1), 1)]
+    assert_rows(table.select("visit_start", "visit_end", "hits"), expected)
+    untouched = feed.stored("domain_visits_versions").where(f"{SUBSCRIBER} = 's2'")
+    assert_rows(untouched.select("batch_id"), [(0,)])
 
 
 def test_each_alert_is_raised_once_in_the_batch_that_reaches_it(feed):
     run = partial(feed.run, partial(alerts.start_usage_alerts, thresholds=[200, 220, 400]))
     assert_rows(run(record()), [])
-    with stopping(Journal, "replace_partitions"):
+    with stopping(Journal, "mark_finished"):
         run(record(loaded=at(600)), record(loaded=at(900)))
     raised = run(record(loaded=at(days=40))).select("threshold_bytes", "alerted_at", "batch_id")
     assert_rows(raised, [(200, at(600), 1), (220, at(600), 1), (400, at(days=40), 2)])
@@ -129,8 +137,50 @@ def test_a_retry_matches_whichever_arrives_first(feed):
     run(record(3, code="500", loaded=at(hours=2)), record(4, start=at(130), loaded=at(hours=2)))
     failures = run(record(5, code="500", start=at(days=1))).select("record_id", "recovered_at")
     assert_rows(failures, [(2, at(130)), (3, at(60)), (5, None)])
-    remembered = feed.stream.table("failed_requests").read(feed.stream.spark).where("not failed")
-    assert_rows(remembered, [])
+    versions = feed.stored("failed_requests_versions").select("record_id", "batch_id")
+    assert_rows(versions, [(2, 0), (2, 1), (3, 1), (5, 2)])
+
+
+def test_successes_are_stored_once_and_give_way_to_later_ones(feed):
+    run = partial(feed.run, retries.start_failed_request_retries)
+    run(record(1))
+    first_files = set(feed.stored("recent_successes").inputFiles())
+    run(record(2, start=at(1)))
+    assert first_files < set(feed.stored("recent_successes").inputFiles())
+    run(record(3, start=at(days=1)))
+    assert_rows(feed.stored("recent_successes").select("start_time"), [(at(days=1),)])
+
+
+def test_a_tie_among_the_leaders_lets_an_unchanged_subscriber_move_up(feed):
+    run = partial(feed.run, reports.start_top_subscribers)
+    run(*(record(subscriber=f"s{n}", down=n) for n in range(12)))
+    board = run(record(subscriber="s10", down=1)).where("measure = 'downlink'")
+    expected = [("s11", 1), *((f"s{n}", 11 - n) for n in range(1, 11))]
+    assert_rows(board.select(SUBSCRIBER, "subscriber_rank"), expected)
+
+
+def test_a_backlog_comes_in_small_batches_that_write_only_what_they_change(feed):
+    feed.stream = replace(feed.stream, max_batch_bytes=1, compact_every=4)
+    feed.deliver(*(record(url=f"http://d{n}.example/") for n in range(200)))
+    for _ in range(10):
+        feed.deliver(record())
+    report = feed.run(reports.start_domain_tonnage)
+    assert_rows(report.groupBy("url_hits_count").count(), [(1, 200), (10, 1)])
+    # The partition was compacted before batch 4, and hadn't doubled again before batch 8.
+    written = feed.stored("live_domain_tonnage_versions").groupBy("batch_id").count()
+    assert_rows(written, [(-1, 201), *((batch_id, 1) for batch_id in range(4, 11))])
+
+
+def test_a_stopped_compaction_keeps_the_latest_versions_only(feed):
+    feed.stream = replace(feed.stream, compact_every=2)
+    run = partial(feed.run, visits.start_domain_visits)
+    run(record(start=at(0)))
+    run(record(start=at(1)))
+    with stopping(Table, "replace_partitions", after=True):
+        run(record(start=at(2)))
+    assert_rows(run().select("visit_start", "visit_end", "hits"), [(at(0), at(2), 3)])
+    live = feed.stored("domain_visits_versions").where("NOT is_deleted")
+    assert_rows(live.select("hits", "batch_id"), [(2, -1), (3, 2)])
 
 
 def test_a_job_with_an_interval_keeps_running(spark, feed):

@@ -83,6 +83,16 @@ def join_in_tiles(left: DataFrame, right: DataFrame, key: str, tile_rows: int =
     return spread(left, every_tile).join(spread(right, own_tile), [key, "_tile"]).drop("_tile")
 
 
+def having_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that agree in ``keys`` with one of the ``others``; null keys are equal.
+
+    If those keys measure small enough to be broadcast, the rows are not shuffled.
+    """
+    wanted = checkpoint(others.select(F.struct(*keys).alias("_wanted")).distinct())
+    wanted = F.broadcast(wanted) if fits_broadcast(wanted) else wanted
+    return rows.join(wanted, F.struct(*keys) == F.col("_wanted"), "left_semi")
+
+
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``changes`` and the stored rows whose key they don't have; null keys are equal."""
     changed = changes.select(F.struct(*keys).alias("_changed"))

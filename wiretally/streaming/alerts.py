@@ -6,12 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wiretally.operators.aggregate import add_totals, grouped_sums, tonnage_by_keys
+from wiretally.operators.aggregate import add_totals, tonnage_by_keys
 from wiretally.operators.running import with_running_totals
 from wiretally.plans.subscribers import SUBSCRIBER_DAY, subscriber_records
-from wiretally.schema import TOTAL_BYTES
-from wiretally.sources.journal import merge_once
-from wiretally.streaming.stream import Stream, StreamingJob, append_batch, batch_step, with_batch_id
+from wiretally.schema import SUBSCRIBER, TOTAL_BYTES
+from wiretally.streaming.live_table import LiveTable, compacting
+from wiretally.streaming.stream import Stream, StreamingJob, append_batch, with_batch_id
+from wiretally.workspace import checkpoint
 
 FAIR_USE_THRESHOLDS = (5_000_000, 20_000_000, 100_000_000)
 
@@ -21,12 +22,13 @@ def start_usage_alerts(
 ) -> StreamingJob:
     """Append one alert when a subscriber's known bytes for a day first reach each threshold.
 
-    No record is too late, so the running totals are in a table, of which a batch reads and
-    rewrites only the dates that it touches.
+    No record is too late, so the running totals are in a table, to which a batch appends only
+    the totals that it changes.
     """
     records = subscriber_records(stream.records()).where(F.col(TOTAL_BYTES) > 0)
     records = records.select(*SUBSCRIBER_DAY, "loaded_at", TOTAL_BYTES)
-    totals = stream.table("usage_alert_totals", "usage_date")
+    keys = ["usage_date", SUBSCRIBER]
+    totals = LiveTable(stream, "usage_alert_totals", tonnage_by_keys(records, keys), keys)
     alerts = stream.table("usage_alerts", "batch_id")
     layout = records.select(
         *SUBSCRIBER_DAY,
@@ -36,16 +38,12 @@ def start_usage_alerts(
     alerts.create_for(with_batch_id(layout, 0))
 
     def write(loads: DataFrame, batch_id: int) -> None:
-        # Alerts are written before the totals move, so a retried batch raises the same ones.
-        def alert_then_add(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            append_batch(alerts, _crossings(stored, loads, thresholds), batch_id)
-            return add_totals(stored, changes, SUBSCRIBER_DAY)
-
-        changes = grouped_sums(loads, SUBSCRIBER_DAY, ["tonnage"], prefix="")
-        merge_once(totals, batch_step(batch_id), changes, alert_then_add)
+        stored = checkpoint(totals.before(batch_id, loads, keys))
+        append_batch(alerts, _crossings(stored, loads, thresholds), batch_id)
+        totals.upsert(add_totals(stored, loads.drop("loaded_at"), keys), batch_id)
 
     per_load = partial(tonnage_by_keys, keys=[*SUBSCRIBER_DAY, "loaded_at"])
-    query = stream.start("usage_alerts", records, write, summarize=per_load)
+    query = stream.start("usage_alerts", records, compacting(write, totals), summarize=per_load)
     return StreamingJob([query], alerts.read_all)
 
 

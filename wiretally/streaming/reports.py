@@ -1,13 +1,12 @@
 """Reports that are kept current as records arrive."""
 
 from datetime import timedelta
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiretally.functions.times import MINUTE, floor_time, from_utc_instant
-from wiretally.operators.aggregate import add_totals, grouped_sums, percent_of_group
+from wiretally.operators.aggregate import add_totals, grouped_sums
 from wiretally.operators.cleanse import filter_not_null, having_start_hour, with_total_bytes
 from wiretally.operators.enrich import per_gateway
 from wiretally.operators.joins import upsert
@@ -23,9 +22,9 @@ from wiretally.schema import (
     TOTAL_BYTES,
     UPLINK,
 )
-from wiretally.sources.catalog import in_partitions_of
-from wiretally.sources.journal import merge_once
-from wiretally.streaming.stream import Stream, StreamingJob, batch_step, with_watermark
+from wiretally.streaming.live_table import LiveTable, compacting
+from wiretally.streaming.stream import Stream, StreamingJob, with_watermark
+from wiretally.workspace import checkpoint
 
 _BOARD_SIZE = 10
 _BOARD_MEASURES = {"downlink": DOWNLINK, "uplink": UPLINK, "total": TOTAL_BYTES}
@@ -37,13 +36,9 @@ def start_domain_tonnage(stream: Stream) -> StreamingJob:
     The keys have no date, so the state grows with the domains and not with time.
     """
     report = reports.domain_tonnage(stream.records())
-    table = stream.table("live_domain_tonnage", "hour")
-    table.create_for(report)
-
-    def write(changes: DataFrame, batch_id: int) -> None:
-        merge_once(table, batch_step(batch_id), changes, partial(upsert, keys=[*CLOCK, DOMAIN]))
-
-    return StreamingJob([stream.start("domain_tonnage", report, write)], table.read_all)
+    table = LiveTable(stream, "live_domain_tonnage", report, [*CLOCK, DOMAIN])
+    query = stream.start("domain_tonnage", report, compacting(table.upsert, table))
+    return StreamingJob([query], table.read)
 
 
 def start_content_share(
@@ -60,24 +55,17 @@ def start_content_share(
     sums = (
         reports.content_tonnage(records, lookup, time_keys=["event_time", "minute_start"])
         .drop("event_time")
-        .withColumn("percent_tonnage", F.lit(None).cast("double"))
         .withColumn("usage_date", F.col("minute_start").cast("date"))
     )
-    table = stream.table("live_content_share", "usage_date", rebalance=False)
-    table.create_for(sums)
-
-    def update_shares(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        group = ["minute_start", DOMAIN]
-        return percent_of_group(upsert(stored, changes, [*group, HEADER]), group)
-
-    def write(changes: DataFrame, batch_id: int) -> None:
-        merge_once(table, batch_step(batch_id), changes, update_shares)
-
+    group = ["usage_date", "minute_start", DOMAIN]
+    share = f"try_divide(tonnage, sum(tonnage) OVER (PARTITION BY {', '.join(group)})) * 100"
+    keys = [*group, HEADER]
+    table = LiveTable(stream, "live_content_share", sums, keys, {"percent_tonnage": share})
     queries = [
-        stream.start("content_share", sums, write),
+        stream.start("content_share", sums, compacting(table.upsert, table)),
         stream.start_set_aside("content_share", lateness),
     ]
-    return StreamingJob(queries, table.read_all)
+    return StreamingJob(queries, table.read)
 
 
 def start_gateway_load(
@@ -93,48 +81,66 @@ def start_gateway_load(
         .withColumn("usage_date", F.col("window_start").cast("date"))
         .drop("window")
     )
-    table = stream.table("live_gateway_load", "usage_date")
-    table.create_for(windows)
-
-    def write(changes: DataFrame, batch_id: int) -> None:
-        keys = [GATEWAY, "window_start"]
-        merge_once(table, batch_step(batch_id), changes, partial(upsert, keys=keys))
-
+    table = LiveTable(stream, "live_gateway_load", windows, ["usage_date", GATEWAY, "window_start"])
     queries = [
-        stream.start("gateway_load", windows, write),
+        stream.start("gateway_load", windows, compacting(table.upsert, table)),
         stream.start_set_aside("gateway_load", lateness),
     ]
-    return StreamingJob(queries, table.read_all)
+    return StreamingJob(queries, table.read)
 
 
 def start_top_subscribers(stream: Stream) -> StreamingJob:
     """Keep a board of each hour's top ten subscribers by downlink, uplink and total bytes.
 
-    No record is too late, so every subscriber's sums must be kept for every hour. They are in a
-    table and not in Spark's state, and a batch reads and rewrites only the hours it touches.
+    No record is too late, so every subscriber's sums are kept for every hour, in a table and not in
+    Spark's state. A batch ranks the subscribers that it changes together with those on the board.
+    The stored board also has the records without a name, which take a rank but aren't returned.
     """
-    keys = ["hour_start", SUBSCRIBER]
+    keys, hour = ["hour_start", SUBSCRIBER], ["hour_start"]
     records = with_total_bytes(having_start_hour(stream.records()))
     records = records.select(*keys, *reports.BYTE_MEASURES)
 
     def hourly_sums(rows: DataFrame) -> DataFrame:
         return grouped_sums(rows, keys, reports.BYTE_MEASURES, prefix="")
 
-    def leaders(sums: DataFrame) -> DataFrame:
-        amounts = stack_measures(sums, keys, _BOARD_MEASURES)
-        ranked = dense_rank_by_measure(
-            amounts, ["hour_start", "measure"], "amount", _BOARD_SIZE, "subscriber_rank"
-        )
-        return filter_not_null(ranked, SUBSCRIBER)
+    def amounts(sums: DataFrame) -> DataFrame:
+        return stack_measures(sums, keys, _BOARD_MEASURES)
 
-    totals = stream.table("live_subscriber_hours", "hour_start")
-    board = stream.table("live_top_subscribers", "hour_start")
-    board.create_for(leaders(hourly_sums(records)))
+    layout = hourly_sums(records)
+    totals = LiveTable(stream, "live_subscriber_hours", layout, keys)
+    board = LiveTable(stream, "live_top_subscribers", _leaders(amounts(layout)), [*keys, "measure"])
 
     def write(sums: DataFrame, batch_id: int) -> None:
-        merge_once(totals, batch_step(batch_id), sums, partial(add_totals, keys=keys))
-        touched = totals.read(sums.sparkSession).where(in_partitions_of(sums, "hour_start"))
-        board.replace_partitions(leaders(touched))
+        changed = checkpoint(add_totals(totals.before(batch_id, sums, keys), sums, keys))
+        totals.upsert(changed, batch_id)
+        old = checkpoint(board.before(batch_id, sums, hour))
+        contenders = upsert(old.drop("subscriber_rank"), amounts(changed), keys)
+        new = checkpoint(_leaders(contenders))
+        if not (reopened := _reopened_hours(old, new)).isEmpty():
+            everyone = amounts(totals.before(batch_id, reopened, hour))
+            new = _leaders(upsert(everyone, contenders, [*keys, "measure"]))
+        board.revise(old, new, batch_id)
+
+    def named_leaders(spark: SparkSession) -> DataFrame:
+        return filter_not_null(board.read(spark), SUBSCRIBER)
 
-    query = stream.start("top_subscribers", records, write, summarize=hourly_sums)
-    return StreamingJob([query], board.read_all)
+    query = stream.start("top_subscribers", records, compacting(write, totals, board), hourly_sums)
+    return StreamingJob([query], named_leaders)
+
+
+def _leaders(amounts: DataFrame) -> DataFrame:
+    ranking = ["hour_start", "measure"]
+    return dense_rank_by_measure(amounts, ranking, "amount", _BOARD_SIZE, "subscriber_rank")
+
+
+def _reopened_hours(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The hours whose last rank now takes less, so that an unchanged subscriber may move up.
+
+    That happens when two leaders come to tie, or when a negative byte count lowers one.
+    """
+    was, now = (
+        board.where(F.col("subscriber_rank") == _BOARD_SIZE).alias(name)
+        for board, name in ((old, "was"), (new, "now"))
+    )
+    same = [F.col(f"was.{key}") == F.col(f"now.{key}") for key in ("hour_start", "measure")]
+    return was.join(now, [*same, F.col("now.amount") >= F.col("was.amount")], "left_anti")

@@ -1,17 +1,23 @@
 """Server errors in the stream, and whether the subscriber's retry succeeded."""
 
 from datetime import timedelta
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiretally.functions.headers import reply_class
+from wiretally.functions.texts import digest_of
+from wiretally.functions.times import HOUR, floor_time, slot_number
 from wiretally.operators.cleanse import filter_not_null
+from wiretally.operators.joins import having_keys_of
 from wiretally.operators.sequences import with_nearest
 from wiretally.schema import REPLY_CODE, SUBSCRIBER, URL
-from wiretally.streaming.open_rows import SETTLED_IN, OpenRows
-from wiretally.streaming.stream import Stream, StreamingJob
+from wiretally.sources.catalog import Table, in_partitions_of
+from wiretally.streaming.live_table import LiveTable, compacting
+from wiretally.streaming.stream import Stream, StreamingJob, time_span
+from wiretally.workspace import checkpoint
+
+_FAILURE = ["failed_hour", "record_id", SUBSCRIBER, URL, "failed_at"]
 
 
 def start_failed_request_retries(
@@ -22,45 +28,67 @@ def start_failed_request_retries(
     """Keep a table of 5xx requests, with the first success for the same subscriber and URL.
 
     ``recovered_at`` is null unless that success starts ``within`` the given time. It may arrive
-    before its failure, so recent successes are remembered among the open rows.
+    before its failure, so each success is stored once, as a digest and a time, for as long as that
+    can happen. An outer stream join would hold unrecovered failures back for just as long.
     """
     kind = reply_class(F.col(REPLY_CODE))
     attempts = (
         filter_not_null(stream.on_time_records(lateness), SUBSCRIBER, URL)
         .where(kind.isin(2, 5))
-        .select(
-            F.when(kind == 5, F.col("record_id")).alias("record_id"),
-            SUBSCRIBER,
-            URL,
-            "start_time",
-            (kind == 5).alias("failed"),
-            F.lit(None).cast("timestamp_ntz").alias("recovered_at"),
-        )
+        .select("record_id", SUBSCRIBER, URL, "start_time", (kind == 5).alias("failed"))
     )
-    table = stream.table("failed_requests", SETTLED_IN, rebalance=False)
-    match = partial(_match_retries, within=within)
-    requests = OpenRows(table, match, "start_time", lateness + within, keep=F.col("failed"))
-    requests.create_for(attempts)
+    table = LiveTable(stream, "failed_requests", _failures(attempts), _FAILURE)
+    recent = stream.table("recent_successes", "slot", rebalance=False)
+    slots = lateness // HOUR + 2
+    recent.create_for(_successes(attempts, slots))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        earliest, latest = time_span(batch, "start_time")
+        in_reach = F.col("failed_hour") >= floor_time(earliest - F.lit(within), HOUR)
+        old = checkpoint(table.before(batch_id, batch, [SUBSCRIBER, URL], in_reach))
+        arrived = _successes(batch, slots)
+        remembered = recent.read(batch.sparkSession).where(F.col("start_time") >= earliest)
+        new = _match(old.unionByName(_failures(batch)), remembered.unionByName(arrived), within)
+        table.revise(old, new, batch_id)
+        _remember(recent, arrived, F.col("start_time") >= latest - F.lit(lateness))
 
     def failures(spark: SparkSession) -> DataFrame:
-        failed_at = F.col("start_time").alias("failed_at")
-        rows = table.read_all(spark).where("failed")
-        return rows.select("record_id", SUBSCRIBER, URL, failed_at, "recovered_at")
+        return table.read(spark).drop("failed_hour")
 
     queries = [
-        stream.start("failed_requests", attempts, requests.write),
+        stream.start("failed_requests", attempts, compacting(write, table)),
         stream.start_set_aside("failed_requests", lateness),
     ]
     return StreamingJob(queries, failures)
 
 
-def _match_retries(attempts: DataFrame, within: timedelta) -> DataFrame:
-    distinct = attempts.drop("recovered_at").distinct()
-    failures, successes = distinct.where("failed"), distinct.where("not failed")
-    retries = successes.select(SUBSCRIBER, URL, "start_time")
+def _failures(attempts: DataFrame) -> DataFrame:
+    times = {"failed_at": F.col("start_time"), "failed_hour": floor_time(F.col("start_time"), HOUR)}
+    unrecovered = F.lit(None).cast("timestamp_ntz").alias("recovered_at")
+    return attempts.where("failed").withColumns(times).select(*_FAILURE, unrecovered)
+
+
+def _successes(attempts: DataFrame, slots: int) -> DataFrame:
+    slot = (slot_number(F.col("start_time"), HOUR) % slots).alias("slot")
+    request = digest_of(SUBSCRIBER, URL).alias("request")
+    return attempts.where("NOT failed").select(request, "start_time", slot)
+
+
+def _match(failures: DataFrame, successes: DataFrame, within: timedelta) -> DataFrame:
+    """Each distinct failure with its earliest recovery. Other requests' successes aren't sorted."""
+    asking = failures.withColumns(
+        {"request": digest_of(SUBSCRIBER, URL), "start_time": F.col("failed_at")}
+    )
+    retries = having_keys_of(successes.drop("slot"), asking, ["request"]).distinct()
     return (
-        with_nearest(failures, retries, [SUBSCRIBER, URL], within, "retry")
-        .withColumn("recovered_at", F.col("retry.start_time"))
-        .drop("retry")
-        .unionByName(successes, allowMissingColumns=True)
+        with_nearest(asking.distinct(), retries, ["request"], within, "retry")
+        .groupBy(*_FAILURE)
+        .agg(F.min(F.least("recovered_at", "retry.start_time")).alias("recovered_at"))
     )
+
+
+def _remember(recent: Table, successes: DataFrame, is_needed: Column) -> None:
+    """Add successes to a ring of hourly slots; a slot that holds nothing needed starts afresh."""
+    in_use = in_partitions_of(recent.read(successes.sparkSession).where(is_needed), "slot")
+    recent.append(successes.where(is_needed & in_use))
+    recent.replace_partitions(successes.where(is_needed & ~in_use))

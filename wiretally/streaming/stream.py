@@ -25,6 +25,8 @@ class Stream:
 
     ``checkpoint`` and the tables in ``database`` belong together: keep both or start both afresh.
     Without an ``interval``, such as "5 minutes", a job works off what has arrived and then stops.
+    A backlog is taken oldest file first, in batches of at most ``max_batch_bytes``. Tables drop their
+    old row versions once in ``compact_every`` batches.
     """
 
     spark: SparkSession
@@ -32,10 +34,14 @@ class Stream:
     database: str
     checkpoint: str
     interval: str | None = None
+    max_batch_bytes: int | None = 2**36
+    compact_every: int = 72
 
     def records(self) -> DataFrame:
         """The usage records in the Parquet files that arrive anywhere below the inbox."""
         reader = self.spark.readStream.schema(EDR_SCHEMA).option("recursiveFileLookup", True)
+        if self.max_batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", self.max_batch_bytes)
         return reader.parquet(self.inbox)
 
     def on_time_records(self, lateness: timedelta) -> DataFrame:
@@ -140,9 +146,10 @@ def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
     table.replace_partitions(with_batch_id(rows, batch_id))
 
 
-def batch_step(batch_id: int) -> str:
-    """The name of a batch in a table's journal."""
-    return f"batch-{batch_id}"
+def time_span(batch: DataFrame, time: str) -> tuple[Column, Column]:
+    """A batch's earliest and latest ``time`` as literals, by which Spark can prune partitions."""
+    earliest, latest = batch.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
+    return F.lit(earliest).cast("timestamp_ntz"), F.lit(latest).cast("timestamp_ntz")
 
 
 def _is_on_time(lateness: timedelta) -> Column:

@@ -5,11 +5,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wiretally.functions.times import HOUR, floor_time
 from wiretally.operators.cleanse import filter_not_null, having_domain, with_total_bytes
 from wiretally.operators.sequences import chain_intervals, session_slot
 from wiretally.schema import DOMAIN, SUBSCRIBER, TOTAL_BYTES
-from wiretally.streaming.open_rows import SETTLED_IN, OpenRows
-from wiretally.streaming.stream import Stream, StreamingJob
+from wiretally.streaming.live_table import LiveTable, compacting
+from wiretally.streaming.stream import Stream, StreamingJob, time_span
+from wiretally.workspace import checkpoint
 
 
 def start_domain_visits(
@@ -17,7 +19,9 @@ def start_domain_visits(
 ) -> StreamingJob:
     """Keep a table of visits: records for one domain that each start within ``gap`` of the last.
 
-    A delayed record can extend a visit in either direction, or join two.
+    A delayed record can extend a visit in either direction, or join two. A batch reads only the
+    recent visits of its own subscribers and domains, and writes only those that it changes. Spark's
+    session windows would hold each visit back until the watermark had passed it.
     """
     records = filter_not_null(stream.on_time_records(lateness), SUBSCRIBER)
     single_hits = with_total_bytes(having_domain(records)).select(
@@ -34,16 +38,25 @@ def start_domain_visits(
 
     def per_visit(parts: DataFrame) -> DataFrame:
         chained = chain_intervals(parts, [SUBSCRIBER, DOMAIN], gap, "visit_start", "visit_end")
-        return _combine(chained, F.col("session_start"))
+        return with_end_hour(_combine(chained, F.col("session_start")))
+
+    def with_end_hour(visits: DataFrame) -> DataFrame:
+        return visits.withColumn("end_hour", floor_time(F.col("visit_end"), HOUR))
+
+    keys = ["end_hour", SUBSCRIBER, DOMAIN, "visit_end"]
+    table = LiveTable(stream, "domain_visits", with_end_hour(single_hits), keys)
+
+    def write(parts: DataFrame, batch_id: int) -> None:
+        earliest, _ = time_span(parts, "visit_start")
+        in_reach = F.col("end_hour") >= floor_time(earliest - F.lit(gap), HOUR)
+        old = checkpoint(table.before(batch_id, parts, [SUBSCRIBER, DOMAIN], in_reach))
+        table.revise(old, per_visit(old.drop("end_hour").unionByName(parts)), batch_id)
 
-    table = stream.table("domain_visits", SETTLED_IN, rebalance=False)
-    visits = OpenRows(table, per_visit, "visit_end", lateness + gap)
-    visits.create_for(single_hits)
     queries = [
-        stream.start("domain_visits", single_hits, visits.write, summarize=per_slot),
+        stream.start("domain_visits", single_hits, compacting(write, table), summarize=per_slot),
         stream.start_set_aside("domain_visits", lateness),
     ]
-    return StreamingJob(queries, table.read_all)
+    return StreamingJob(queries, table.read)
 
 
 def _combine(parts: DataFrame, period: Column) -> DataFrame:
