@@ -40,16 +40,22 @@ def report_inputs(spark, tmp_path_factory):
     return inputs
 
 
+def given_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     """A data folder with 2,000 realistic records."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return given_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
     """A data folder with 20,000 realistic records, enough to test estimates and models."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return given_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -9,6 +9,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 JOB_SETTINGS = {
@@ -18,8 +19,10 @@ JOB_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
-# Unless spark-submit says otherwise, streaming jobs keep their state off the executors' heaps.
+# Unless spark-submit says otherwise, tables are in the Hive catalog, and streaming jobs keep their
+# state off the executors' heaps.
 CLUSTER_DEFAULTS = {
+    "spark.sql.catalogImplementation": "hive",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -41,13 +44,16 @@ LOCAL_SETTINGS = {
 }
 
 
+def cluster_settings(submitted: Mapping[str, str]) -> dict[str, str]:
+    """The defaults for a cluster, each overridden by what was ``submitted``."""
+    return {key: submitted.get(key, default) for key, default in CLUSTER_DEFAULTS.items()}
+
+
 def cluster_session(app_name: str) -> SparkSession:
-    """Open a session whose master, catalog and resources come from ``spark-submit``."""
-    spark = SparkSession.builder.appName(app_name).config(map=JOB_SETTINGS).getOrCreate()
-    submitted = spark.sparkContext.getConf()
-    for key, default in CLUSTER_DEFAULTS.items():
-        spark.conf.set(key, submitted.get(key, default))
-    return spark
+    """Open a session whose master and resources come from ``spark-submit``."""
+    context = SparkContext.getOrCreate(SparkConf().setAppName(app_name).setAll(JOB_SETTINGS.items()))
+    submitted = dict(context.getConf().getAll())
+    return SparkSession.builder.config(map=cluster_settings(submitted)).getOrCreate()
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
