@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, fetch
-from tests.tables import GATEWAYS, T0, frame, record
+from tests.tables import GATEWAYS, T0, at, frame, record
 from wiretally.jobs import exports
 from wiretally.plans import estimates
 from wiretally.registry import QUERIES
@@ -65,8 +65,8 @@ def test_active_subscribers(spark, data_dir):
 
 def test_summaries_of_separate_loads_merge(spark, database):
     gateways = frame(spark, "gateways", GATEWAYS)
-    for names in (["a", ""], ["a", "b"]):
-        daily_load = frame(spark, "edr", [record(subscriber=name) for name in names])
+    for day, names in enumerate((["a", ""], ["a", "b"])):
+        daily_load = frame(spark, "edr", [record(subscriber=n, loaded=at(days=day)) for n in names])
         table = exports.write_subscriber_summaries(daily_load, gateways, database)
     assert_rows(estimates.approx_active_subscribers(table.read(spark)), [("gw-a", T0, 4, 3, 3)])
 

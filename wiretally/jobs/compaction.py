@@ -25,22 +25,37 @@ def gateway_loads_table(database: str) -> Table:
 def append_gateway_reports(
     edr: DataFrame, gateways: DataFrame, database: str, load_dates: Sequence[date]
 ) -> None:
-    """Append the gateway report of each load, keeping earlier rows. One scan serves them all."""
-    loads = with_load_date(on_dates(edr, "loaded_at", load_dates))
-    reports = checkpoint(gateway_tonnage(loads, gateways, time_keys=("load_date", *CLOCK)))
-    reports = reports.withColumn("merged_rows", F.lit(1).cast("long"))
-    table = gateway_loads_table(database)
-    table.create_for(reports.drop("load_date"))
-    # Completing an interrupted compaction later would write over the rows appended here.
-    Journal(edr.sparkSession, table).recover()
-    for day in sorted(set(load_dates)):
-        table.append(reports.where(F.col("load_date") == day).drop("load_date"))
+    """Append the gateway report of each load once, keeping earlier rows. One scan serves them all.
+
+    Finished loads are skipped, and one that was interrupted gets only the rows that it lacks.
+    """
+
+    def reports_of(days: Sequence[date]) -> DataFrame:
+        loads = with_load_date(on_dates(edr, "loaded_at", days))
+        reports = gateway_tonnage(loads, gateways, time_keys=("load_date", *CLOCK))
+        return reports.withColumn("merged_rows", F.lit(1).cast("long"))
+
+    spark, table = edr.sparkSession, gateway_loads_table(database)
+    table.create_for(reports_of([]))
+    journal = Journal(spark, table)
+    pending = journal.pending(load_dates)
+    written = table.read(spark).where(F.col("load_date").isin(pending))
+    missing = checkpoint(reports_of(pending).select(written.columns).subtract(written))
+    for day in pending:
+        table.append(missing.where(F.col("load_date") == day))
+        journal.mark_finished(str(day))
 
 
 def compact_gateway_report(spark: SparkSession, database: str) -> None:
-    """Rewrite the table with one row per key; ``merged_rows`` counts the appended rows in each."""
+    """Rewrite the table with one row per key; ``merged_rows`` counts the appended rows in each.
+
+    Merged rows have no ``load_date``. Those of an interrupted load stay apart until it is finished.
+    """
     table = gateway_loads_table(database)
     journal = Journal(spark, table)
     journal.recover()
-    rows = grouped_sums(table.read(spark), [*CLOCK, GATEWAY], ["tonnage", "merged_rows"], prefix="")
-    journal.replace_partitions(f"compaction-{uuid.uuid4().hex}", rows)
+    load_date = F.col("load_date")
+    is_finished = load_date.cast("string").isin(journal.finished_steps())
+    rows = table.read(spark).withColumn("load_date", F.when(~is_finished, load_date))
+    keys, sums = ["load_date", *CLOCK, GATEWAY], ["tonnage", "merged_rows"]
+    journal.replace_partitions(f"compaction-{uuid.uuid4().hex}", grouped_sums(rows, keys, sums, ""))

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wiretally.jobs.loads import dates_of, on_dates
 from wiretally.operators.cleanse import with_domain, with_load_date, with_total_bytes
 from wiretally.operators.enrich import with_categories, with_gateway_names
 from wiretally.plans.estimates import hourly_subscriber_summaries, sample_records_by_size
-from wiretally.schema import DOWNLINK, UPLINK
+from wiretally.schema import DOWNLINK, GATEWAY, UPLINK
 from wiretally.sources.catalog import Table
+from wiretally.sources.journal import Journal, merge_once
+from wiretally.workspace import checkpoint
 
 
 def write_by_year(records: DataFrame, table_name: str, time_column: str = "start_time") -> Table:
@@ -42,16 +45,34 @@ def write_enriched_records(
     return table
 
 
-def write_record_sample(load: DataFrame, database: str) -> Table:
-    """Append a size-weighted sample of a load; samples of separate loads form one sample."""
-    table = Table(f"{database}.record_sample")
-    table.append(sample_records_by_size(load))
+def write_record_sample(edr: DataFrame, database: str) -> Table:
+    """Store a size-weighted sample; the samples of separate loads form one sample.
+
+    Pass whole load dates, since those that occur are replaced.
+    """
+    table = Table(f"{database}.record_sample", ("load_date",), rebalance=False)
+    table.replace_partitions(sample_records_by_size(with_load_date(edr), carried=["load_date"]))
     return table
 
 
-def write_subscriber_summaries(load: DataFrame, gateways: DataFrame, database: str) -> Table:
-    """Append the hourly summaries of each gateway's subscribers in a load."""
-    summaries = hourly_subscriber_summaries(load, gateways)
+def write_subscriber_summaries(edr: DataFrame, gateways: DataFrame, database: str) -> Table:
+    """Merge records into the one summary of subscribers that each gateway has per hour.
+
+    Pass whole load dates. Each counts once, however often it is offered.
+    """
+
+    def summarize(records: DataFrame) -> DataFrame:
+        summaries = hourly_subscriber_summaries(records, gateways)
+        return summaries.withColumn("usage_date", F.col("hour_start").cast("date"))
+
+    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        hours = stored.unionByName(changes).groupBy("usage_date", GATEWAY, "hour_start")
+        return hours.agg(F.sum("hits").alias("hits"), F.hll_union_agg("sketch").alias("sketch"))
+
     table = Table(f"{database}.hourly_subscriber_summaries", ("usage_date",))
-    table.append(summaries.withColumn("usage_date", F.col("hour_start").cast("date")))
+    table.create_for(summarize(edr))
+    if pending := Journal(edr.sparkSession, table).pending(dates_of(edr, "loaded_at")):
+        first, *others = map(str, pending)
+        changes = checkpoint(summarize(on_dates(edr, "loaded_at", pending)))
+        merge_once(table, first, changes, combine, also=others)
     return table

@@ -11,7 +11,8 @@ must have one writing job at a time.
 
 import dataclasses
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,9 @@ from wiretally.sources.catalog import Table, in_partitions_of
 from wiretally.sources.files import Folder
 
 _SAVED = "_SAVED"
+_FURTHER_STEPS = "_STEPS"
+
+Step = TypeVar("Step")
 
 
 class Journal:
@@ -42,10 +46,20 @@ class Journal:
     def mark_finished(self, step: str) -> None:
         self._finished.add_marker(step)
 
-    def replace_partitions(self, step: str, rows: DataFrame) -> None:
-        """Finish ``step`` by replacing the partitions of ``rows``, which may read the table."""
+    def pending(self, steps: Iterable[Step]) -> list[Step]:
+        """Recover, and list the unfinished ``steps`` in order; each is named by its ``str``."""
+        self.recover()
+        return [step for step in sorted(set(steps)) if not self.is_finished(str(step))]
+
+    def replace_partitions(self, step: str, rows: DataFrame, also: Sequence[str] = ()) -> None:
+        """Finish ``step``, and ``also`` others, by replacing the partitions of ``rows``.
+
+        The rows may read the table.
+        """
         draft = self._drafts / f"{step}.{uuid.uuid4().hex}"
         self._table.arrange(rows).write.parquet(draft.path)
+        for other in also:
+            (draft / _FURTHER_STEPS).add_marker(other)
         draft.add_marker(_SAVED)
         self._publish(step, draft)
         draft.remove()
@@ -61,7 +75,8 @@ class Journal:
         schema = self._spark.table(self._table.name).schema
         rows = self._spark.read.schema(schema).parquet(draft.path)
         dataclasses.replace(self._table, rebalance=False).replace_partitions(rows)
-        self.mark_finished(step)
+        for finished in (*(draft / _FURTHER_STEPS).names(), step):
+            self.mark_finished(finished)
 
 
 def merge_once(
@@ -69,11 +84,13 @@ def merge_once(
     step: str,
     changes: DataFrame,
     combine: Callable[[DataFrame, DataFrame], DataFrame],
+    also: Sequence[str] = (),
 ) -> bool:
     """Merge ``changes`` into ``table`` unless ``step`` is finished; return whether it ran.
 
     ``combine(stored, changes)`` gets the stored rows that share their first partition column with
-    a change, and returns the new content of those partitions.
+    a change, and returns the new content of those partitions. Further steps that the changes cover
+    are named in ``also``.
     """
     spark = changes.sparkSession
     table.create_for(changes)
@@ -82,5 +99,5 @@ def merge_once(
     if journal.is_finished(step):
         return False
     stored = table.read(spark).where(in_partitions_of(changes, table.partition_by[0]))
-    journal.replace_partitions(step, combine(stored, changes))
+    journal.replace_partitions(step, combine(stored, changes), also)
     return True
