@@ -38,6 +38,15 @@ COLUMNS = {
     "content_type_files": {"file_id": "bigint", "received_at": "timestamp_ntz", "body": "string"},
     "gateways": {GATEWAY: "string", "rules": RULES_TYPE},
     "gateway_files": {"file_id": "bigint", "valid_from": "timestamp_ntz", "body": "string"},
+    "proxy_requests": {
+        "request_id": "bigint",
+        SUBSCRIBER: "string",
+        "start_time": "timestamp_ntz",
+        URL: "string",
+        "http_referer": "string",
+        DOWNLINK: "int",
+        UPLINK: "int",
+    },
 }
 _CONDITIONS = pa.list_(pa.struct({"value": pa.string()}))
 _ARROW_TYPES = {
@@ -219,6 +228,7 @@ def awkward_tables(seed: int, size: int = 1200) -> dict[str, list[tuple]]:
         "content_type_files": _LOOKUP_FILES,
         "gateways": GATEWAYS + _AWKWARD_GATEWAYS,
         "gateway_files": _GATEWAY_FILES,
+        "proxy_requests": [_awkward_request(draw, request_id) for request_id in range(size // 2)],
     }
 
 
@@ -256,3 +266,11 @@ def _awkward_line(draw: random.Random, line_id: int, ids: int) -> tuple:
         up=draw.choice(_NUMBER_TEXTS),
         received=at(days=draw.choice([0, 0, 9])),
     )
+
+
+def _awkward_request(draw: random.Random, request_id: int) -> tuple:
+    pick, pages = draw.choice, [None, "", "/A", "/a ", *(f"/{page}" for page in "aaabcdef")]
+    start = at(pick([0, 0, 1e-6, 1]), minutes=30 * draw.randrange(6))
+    subscriber = pick(["shared", "shared", "shared", "s1", "S1", "", None])
+    timed = start if draw.random() < 0.97 else None
+    return request_id, subscriber, timed, pick(pages), pick(pages), pick(_BYTES), pick(_BYTES)

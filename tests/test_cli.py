@@ -5,12 +5,14 @@ import pytest
 from tests.compare import assert_rows
 from tests.tables import frame, record
 from wiretally.cli import parse_arguments, run_command
+from wiretally.session import cluster_settings
 from wiretally.sources.datasets import register
 from wiretally.workspace import new_database
 
 _USAGE = "--usage-table {usage}"
 _LOOKUP = "--lookup {lookup}"
 _RULES = "--gateways {gateways}"
+_EDITIONS = "--files-table {inputs}.gateway_files"
 _LOAD = "--load-date 2024-03-10"
 
 
@@ -59,6 +61,11 @@ def run(spark, report_inputs, inputs, tmp_path):
         ([f"write-by-year {_USAGE}"], "usage_by_year"),
         ([f"enrich {_USAGE} {_LOOKUP} {_RULES}"], "enriched_records"),
         ([f"summarize-load {_USAGE} {_RULES} {_LOAD}"], "hourly_subscriber_summaries"),
+        ([f"keep-load {_USAGE} {_LOAD}", "expire --cutoff 2024-03-11"], "expired_usage_summary"),
+        (
+            [f"{verb}hourly-gateways {_USAGE} {_EDITIONS}" for verb in ("", "restate-")],
+            "hourly_gateway_tonnage",
+        ),
         (["rule-history --files-table {inputs}.gateway_files"], "gateway_rule_history"),
     ],
     ids=lambda value: value if isinstance(value, str) else value[0].split()[0],
@@ -93,6 +100,21 @@ def test_an_error_is_logged_and_fails_the_command(run, database, caplog):
     assert "Command domain-tonnage failed" in caplog.text
 
 
+# These damaged files are made up for the test.
+@pytest.mark.parametrize("text", ["", '<g><ggsn name="a"/>', '<g><ggsn name="a"/><ggsn name="b'])
+@pytest.mark.parametrize("command", ["gateway-tonnage", f"all-reports {_LOOKUP}"])
+def test_a_broken_rules_file_fails_before_any_write(spark, run, database, tmp_path, command, text):
+    (tmp_path / "rules.xml").write_text(text)
+    assert run(f"{command} {_USAGE} --gateways {{tmp}}/rules.xml --database {database}") == 1
+    assert spark.catalog.listTables(database) == []
+
+
+def test_a_cluster_uses_the_hive_catalog_unless_told_otherwise():
+    setting = "spark.sql.catalogImplementation"
+    assert cluster_settings({})[setting] == "hive"
+    assert cluster_settings({setting: "in-memory"})[setting] == "in-memory"
+
+
 def test_a_missing_option_is_reported_before_spark_starts(capsys):
     with pytest.raises(SystemExit):
         parse_arguments(["content-share", "--usage-table", "edr", "--database", "reports"])

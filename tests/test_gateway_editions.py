@@ -8,7 +8,11 @@ import pytest
 
 from tests.compare import assert_rows
 from tests.tables import read_table
-from wiretally.jobs.queries import gateway_rule_history, scan_gateway_xml
+from wiretally.jobs.queries import (
+    gateway_report_restatement,
+    gateway_rule_history,
+    scan_gateway_xml,
+)
 from wiretally.plans.queries import gateway_tonnage_as_of
 from wiretally.schema import ADDRESS, DOWNLINK, UPLINK
 
@@ -36,11 +40,12 @@ def conditions_in(body):
     ]
 
 
-def editions_in(data_dir):
+def editions_in(data_dir, with_late=True):
     """Each edition's start and complete pairs, in order."""
     editions = {}
     for file in sorted(read_table(data_dir, "gateway_files"), key=lambda file: file["file_id"]):
-        if (conditions := conditions_in(file["body"])) is not None:
+        is_wanted = with_late or all(earlier < file["valid_from"] for earlier in editions)
+        if is_wanted and (conditions := conditions_in(file["body"])) is not None:
             editions[file["valid_from"]] = {pair for pair in conditions if None not in pair}
     return sorted(editions.items())
 
@@ -60,8 +65,8 @@ def test_history_has_one_period_per_unbroken_run(spark, data_dir):
     assert_rows(gateway_rule_history(spark, data_dir), expected)
 
 
-def test_records_are_named_by_the_edition_in_force(spark, data_dir):
-    editions, totals = editions_in(data_dir), defaultdict(list)
+def hourly_report(data_dir, editions):
+    totals = defaultdict(list)
     for row in read_table(data_dir, "edr"):
         if (start := row["start_time"]) is None:
             continue
@@ -74,5 +79,17 @@ def test_records_are_named_by_the_edition_in_force(spark, data_dir):
         known = [value for value in values if value is not None]
         return sum(known) if known else None
 
-    expected = [(*key, len(values), tonnage(values)) for key, values in totals.items()]
+    return [(*key, len(values), tonnage(values)) for key, values in totals.items()]
+
+
+def test_records_are_named_by_the_edition_in_force(spark, data_dir):
+    expected = hourly_report(data_dir, editions_in(data_dir))
     assert_rows(gateway_tonnage_as_of(spark, data_dir), expected)
+
+
+def test_the_restated_report_equals_a_full_rebuild(spark, data_dir):
+    rows = gateway_report_restatement(spark, data_dir).collect()
+    first_version = [row[:4] for row in rows if row.outcome != "inserted"]
+    assert_rows(first_version, hourly_report(data_dir, editions_in(data_dir, with_late=False)))
+    restated = [row[:2] + row[4:6] for row in rows if row.outcome != "deleted"]
+    assert_rows(restated, hourly_report(data_dir, editions_in(data_dir)))

@@ -11,7 +11,18 @@ from tests.compare import assert_rows, connect
 from tests.faults import stopping
 from tests.tables import GATEWAYS, LOOKUP, T0, at, frame, record, staged_line
 from wiretally.definitions import sql_definition
-from wiretally.jobs import backfill, compaction, exports, late_records, lookups, reports, staging
+from wiretally.jobs import (
+    backfill,
+    compaction,
+    expiry,
+    exports,
+    late_records,
+    lookups,
+    reports,
+    restatement,
+    staging,
+)
+from wiretally.jobs.loads import on_dates
 from wiretally.jobs.queries import run_all_reports
 from wiretally.registry import QUERIES
 from wiretally.schema import DOWNLINK, EDR_COLUMNS, SUBSCRIBER
@@ -19,6 +30,7 @@ from wiretally.sources.catalog import Table
 from wiretally.sources.datasets import load, load_all
 from wiretally.sources.journal import Journal
 from wiretally.sources.lookup_csv import read_lookup
+from wiretally.workspace import checkpoint
 
 NAMES = list(reports.REPORTS)
 
@@ -107,21 +119,47 @@ def test_backfill_resumes_and_a_rerun_touches_only_its_date(spark, database):
     assert_rows(hits, zip(days, [1, 1, 2]))
 
 
+def three_loads(spark):
+    edr = frame(spark, "edr", [record(loaded=at(days=day)) for day in range(3)])
+    return edr, frame(spark, "gateways", GATEWAYS), [at(days=day).date() for day in range(3)]
+
+
 def test_compaction_survives_a_stop_and_leaves_one_file(spark, database):
-    edr, gateways = frame(spark, "edr", [record()]), frame(spark, "gateways", GATEWAYS)
+    edr, gateways, days = three_loads(spark)
     table = compaction.gateway_loads_table(database)
-    for _ in range(2):
-        compaction.append_gateway_reports(edr, gateways, database, [T0.date()])
+    compaction.append_gateway_reports(edr, gateways, database, days[:2])
     assert len(files_of(spark, table)) == 2
     with stopping(Table, "replace_partitions"):
         compaction.compact_gateway_report(spark, database)
-    compaction.append_gateway_reports(edr, gateways, database, [T0.date()])
     for _ in range(2):
+        compaction.append_gateway_reports(edr, gateways, database, days)
         compaction.compact_gateway_report(spark, database)
-        assert_rows(table.read(spark), [(0, "gw-a", 330, 3, 10)])
+        assert_rows(table.read(spark), [(None, 0, "gw-a", 330, 3, 10)])
     assert len(files_of(spark, table)) == 1
 
 
+def test_a_load_stopped_after_its_append_counts_once_despite_a_compaction(spark, database):
+    edr, gateways, days = three_loads(spark)
+    with stopping(Journal, "mark_finished", on_call=2):
+        compaction.append_gateway_reports(edr, gateways, database, days)
+    compaction.compact_gateway_report(spark, database)
+    compaction.append_gateway_reports(edr, gateways, database, days)
+    compaction.compact_gateway_report(spark, database)
+    stored = compaction.gateway_loads_table(database).read(spark)
+    assert_rows(stored, [(None, 0, "gw-a", 330, 3, 10)])
+
+
+def test_summaries_and_samples_count_a_repeated_load_once(spark, database):
+    edr, gateways, days = three_loads(spark)
+    edr = edr.withColumn(DOWNLINK, edr[DOWNLINK] * 10**5)
+    with stopping(Journal, "mark_finished", on_call=2):
+        exports.write_subscriber_summaries(on_dates(edr, "loaded_at", days[:2]), gateways, database)
+    for _ in range(2):
+        summaries = exports.write_subscriber_summaries(edr, gateways, database)
+        assert_rows(summaries.read(spark).select("hits"), [(3,)])
+        assert exports.write_record_sample(edr, database).read(spark).count() == 3
+
+
 def test_a_late_load_rewrites_only_its_dates_and_counts_once(spark, database):
     records = [record(), record(start=at(days=1)), record(loaded=at(days=2))]
     edr, table = frame(spark, "edr", records), late_records.daily_usage_table(database)
@@ -215,3 +253,45 @@ def test_rejected_gateway_files_are_listed_once(spark, awkward_dir, database):
     rejected = lookups.rejected_files_table(database).read(spark).collect()
     assert sorted(row.file_id for row in rejected) == [4, 5, 6, 7]
     assert Counter(row.reject_reason for row in rejected) == {"not_well_formed": 3, "no_body": 1}
+
+
+@pytest.mark.parametrize("step", [(Journal, "mark_finished"), (Table, "clear_partition")])
+def test_a_stopped_expiry_counts_every_record_once_even_if_more_arrive(spark, database, step):
+    records = [record(start=at(days=-1)), record(), record(start=None, loaded=at(days=1))]
+    edr = frame(spark, "edr", [*records, record(loaded=at(days=2))])
+    days, table = [at(days=n).date() for n in range(-1, 3)], expiry.kept_records_table(database)
+    expiry.store_loads(edr, database, days[:3])
+    unexpired = files_of(spark, table, f"usage_date={days[2]}")
+    with stopping(*step, on_call=2):
+        expiry.expire_records(spark, database, days[2])
+    for _ in range(2):
+        expiry.store_loads(edr, database, days)
+        expiry.expire_records(spark, database, days[2])
+        usage = expiry.usage_by_tier(spark, database).select("usage_date", "tier", "hits")
+        assert_rows(usage, zip(days, ["summary", "summary", "detail"], [1, 2, 1]))
+    assert files_of(spark, table) == unexpired
+
+
+def test_a_restatement_rewrites_only_the_hours_that_change(spark, database):
+    def edition(file_id, hours, name):
+        rule = '<rule><condition value="192.0.2.1"/></rule>'
+        return file_id, at(hours=hours), f'<g><ggsn name="{name}">{rule}</ggsn></g>'
+
+    files = [edition(1, 0, "a"), edition(2, 4, "a"), (3, at(days=9), "<cut"), edition(4, 1.5, "b")]
+    parsed = lookups.take_in_gateway_files(frame(spark, "gateway_files", files), database)
+    records = [record(start=at(hours=hours)) for hours in (0, 1, 1.5, 2, 4)]
+    edr = frame(spark, "edr", [*records, record(start=at(hours=3), address=None)])
+    table = restatement.hourly_report_table(database)
+    restatement.build_hourly_report(edr, parsed.where("file_id < 4"), database)
+    old, before = checkpoint(table.read(spark)), files_of(spark, table)
+
+    with stopping(Table, "replace_partitions", after=True):
+        restatement.restate_hourly_report(edr, parsed, database)
+    after = files_of(spark, table)
+    restatement.restate_hourly_report(edr, parsed, database)
+    assert files_of(spark, table) == after and len(after - before) == 2
+    outcomes = [(0, "a", "kept"), (1, "a", "updated"), (1, "b", "inserted"), (2, "a", "deleted")]
+    outcomes += [(2, "b", "inserted"), (3, None, "kept"), (4, "a", "kept")]
+    compared = restatement.compare_versions(old, table.read(spark))
+    expected = [(at(hours=hour), *rest) for hour, *rest in outcomes]
+    assert_rows(compared.select("hour_start", "ggsn_name", "outcome"), expected)

@@ -8,7 +8,17 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from wiretally.jobs import backfill, compaction, exports, late_records, lookups, reports, staging
+from wiretally.jobs import (
+    backfill,
+    compaction,
+    expiry,
+    exports,
+    late_records,
+    lookups,
+    reports,
+    restatement,
+    staging,
+)
 from wiretally.jobs.loads import on_dates
 from wiretally.registry import QUERIES
 from wiretally.session import cluster_session, local_session
@@ -51,10 +61,12 @@ _OPTIONS = {
     "names": {"nargs": "+", "choices": list(reports.REPORTS), "help": "reports to write"},
     "dates": {**_DATE, "nargs": "+", "help": "start dates of the records; by default all"},
     "load_date": {**_DATE, "help": "date on which the records were loaded"},
+    "cutoff": {**_DATE, "help": "first usage date whose records are kept"},
     "job": {"choices": list(_STREAMS), "help": "streaming job to run"},
     "inbox": {"help": "folder in which Parquet files of usage records arrive"},
     "checkpoint": {"help": "shared folder for the stream's progress and state"},
     "interval": {"help": "time between batches; by default, work off what has arrived and stop"},
+    "max_batch_bytes": {"type": int, "help": "most input in one batch (default: %(default)s)"},
     "name": {"choices": list(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "data_dir": {"help": "folder with a <table>.parquet for each input table"},
 }
@@ -179,7 +191,7 @@ def enrich(spark, usage_table, lookup, gateways, database):
 
 @_command
 def summarize_load(spark, usage_table, gateways, load_date, database):
-    """Append a weighted sample and hourly subscriber summaries of one day's load."""
+    """Add one day's load, once, to the weighted sample and the hourly subscriber summaries."""
     load = on_dates(spark.table(usage_table), "loaded_at", [load_date])
     exports.write_record_sample(load, database)
     exports.write_subscriber_summaries(load, read_gateways(spark, gateways), database)
@@ -198,14 +210,50 @@ def rule_history(spark, files_table, database):
 
 
 @_command
-def stream(spark, job, inbox, database, checkpoint, interval=None, lookup=None, gateways=None):
+def hourly_gateways(spark, usage_table, files_table, database):
+    """Build the hourly gateway report, by the edition of the rules in force at each time."""
+    editions = lookups.take_in_gateway_files(spark.table(files_table), database)
+    restatement.build_hourly_report(spark.table(usage_table), editions, database)
+
+
+@_command
+def restate_hourly_gateways(spark, usage_table, files_table, database):
+    """Correct the hours of that report which late editions of the rules change."""
+    editions = lookups.take_in_gateway_files(spark.table(files_table), database)
+    restatement.restate_hourly_report(spark.table(usage_table), editions, database)
+
+
+@_command
+def keep_load(spark, usage_table, load_date, database):
+    """Add one day's load to the records that are kept until they expire."""
+    expiry.store_loads(spark.table(usage_table), database, [load_date])
+
+
+@_command
+def expire(spark, cutoff, database):
+    """Fold the kept records from before the cutoff into a summary without names, and delete them."""
+    expiry.expire_records(spark, database, cutoff)
+
+
+@_command
+def stream(
+    spark,
+    job,
+    inbox,
+    database,
+    checkpoint,
+    interval=None,
+    max_batch_bytes=Stream.max_batch_bytes,
+    lookup=None,
+    gateways=None,
+):
     """Run a streaming job; content-share needs --lookup, and gateway-load --gateways."""
     inputs = {}
     if lookup:
         inputs["lookup"] = read_lookup(spark, lookup)
     if gateways:
         inputs["gateways"] = read_gateways(spark, gateways)
-    source = Stream(spark, inbox, database, checkpoint, interval)
+    source = Stream(spark, inbox, database, checkpoint, interval, max_batch_bytes)
     _STREAMS[job](source, **inputs).await_termination()
 
 

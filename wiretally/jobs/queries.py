@@ -1,8 +1,20 @@
 """The batch jobs, each run from a data folder into a new database and read back from there."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wiretally.jobs import backfill, compaction, exports, late_records, lookups, reports, staging
+from wiretally.jobs import (
+    backfill,
+    compaction,
+    expiry,
+    exports,
+    late_records,
+    lookups,
+    reports,
+    restatement,
+    staging,
+)
 from wiretally.jobs.loads import dates_of, on_dates
 from wiretally.operators.enrich import flatten_gateway_rules
 from wiretally.plans import domains, estimates
@@ -11,7 +23,7 @@ from wiretally.sources.catalog import Table
 from wiretally.sources.datasets import load, load_all, register
 from wiretally.sources.gateway_xml import gateways_of_files, write_gateways
 from wiretally.sources.lookup_csv import write_lookup
-from wiretally.workspace import new_database, new_folder
+from wiretally.workspace import checkpoint, new_database, new_folder
 
 
 def domain_tonnage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +81,7 @@ def gateway_report_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     database = new_database(spark)
     compaction.append_gateway_reports(edr, gateways, database, dates_of(edr, "loaded_at"))
     compaction.compact_gateway_report(spark, database)
-    return _read_back(spark, compaction.gateway_loads_table(database))
+    return _read_back(spark, compaction.gateway_loads_table(database)).drop("load_date")
 
 
 def subscriber_usage_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +141,7 @@ def enrich_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_records_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored sample of the records, weighted so that it still gives the tonnage."""
     table = exports.write_record_sample(load(spark, data_dir, "edr"), new_database(spark))
-    return table.read_all(spark)
+    return table.read_all(spark).drop("load_date")
 
 
 def approx_active_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,6 +170,35 @@ def gateway_rule_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.write_rule_history(files, new_database(spark)).read_all(spark)
 
 
+def gateway_report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly gateway report, before and after it is corrected for the late editions."""
+    edr, files = load_all(spark, data_dir, "edr", "gateway_files")
+    database = new_database(spark)
+    editions = lookups.take_in_gateway_files(files, database)
+    table = restatement.hourly_report_table(database)
+    timely = restatement.with_lateness(editions).where("NOT is_late")
+    restatement.build_hourly_report(edr, timely, database)
+    first_version = checkpoint(table.read_all(spark))
+    restatement.restate_hourly_report(edr, editions, database)
+    return restatement.compare_versions(first_version, table.read_all(spark))
+
+
+def expire_usage_records(
+    spark: SparkSession,
+    data_dir: str,
+    first_cutoff: date = date(2023, 12, 30),
+    second_cutoff: date = date(2024, 1, 1),
+) -> DataFrame:
+    """Summarized and kept usage after two expiry runs, the first on the morning of its cutoff."""
+    edr, database = load(spark, data_dir, "edr"), new_database(spark)
+    load_dates = dates_of(edr, "loaded_at")
+    expiry.store_loads(edr, database, [day for day in load_dates if day < first_cutoff])
+    expiry.expire_records(spark, database, first_cutoff)
+    expiry.store_loads(edr, database, load_dates)
+    expiry.expire_records(spark, database, second_cutoff)
+    return expiry.usage_by_tier(spark, database)
+
+
 def _stored_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     database = new_database(spark)
     inputs = _report_inputs(spark, data_dir, database, [name])

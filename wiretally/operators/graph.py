@@ -55,6 +55,33 @@ def _are_stars(links: DataFrame) -> bool:
     return degrees.where((F.col("leaf") == 1) & (F.col("links") > 1)).isEmpty()
 
 
+def roots_of(parents: DataFrame) -> DataFrame:
+    """Each ``node`` of a forest that has a ``parent``, with its ``root`` and its ``depth`` below it.
+
+    Every round doubles how far a node has looked, and only the nodes still looking take part.
+    """
+    steps = parents.select("node", "parent", F.lit(1).cast("long"))
+    looking = spool(steps.toDF("node", "root", "depth"))
+    found = looking.limit(0)
+    while not looking.isEmpty():
+        above = (
+            looking.withColumn("is_open", F.lit(True))
+            .unionByName(found, allowMissingColumns=True)
+            .select(F.col("node").alias("root"), F.struct("*").alias("above"))
+        )
+        moved = spool(
+            looking.join(above, "root", "left").select(
+                "node",
+                F.coalesce("above.root", "root").alias("root"),
+                (F.col("depth") + F.zeroifnull("above.depth")).alias("depth"),
+                "above.is_open",
+            )
+        )
+        looking = moved.where("is_open").drop("is_open")
+        found = found.unionByName(moved.where("is_open IS NULL").drop("is_open"))
+    return found
+
+
 def page_rank(
     nodes: DataFrame, edges: DataFrame, node: str, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:

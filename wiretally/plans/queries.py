@@ -7,11 +7,13 @@ from wiretally.plans import (
     audiences,
     audits,
     capacity,
+    completeness,
     content,
     domains,
     estimates,
     gateways,
     lookups,
+    referrers,
     reports,
     subscribers,
 )
@@ -234,3 +236,13 @@ def approx_transfer_size_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 def approx_heavy_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most requested URLs, with estimated counts."""
     return estimates.approx_heavy_urls(load(spark, data_dir, "edr"))
+
+
+def missing_record_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record numbers that were missing after each day's load, and when they came."""
+    return completeness.missing_record_ranges(load(spark, data_dir, "edr"))
+
+
+def request_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each proxy request that began some browsing, with the traffic that it set off."""
+    return referrers.request_trees(load(spark, data_dir, "proxy_requests"))

@@ -100,6 +100,11 @@ class Table:
         """Replace the partitions that ``rows`` fall into; a table without any counts as one."""
         self._insert(rows, overwrite=True)
 
+    def clear_partition(self, spark: SparkSession, value: object) -> None:
+        """Delete the rows with a value of the first partition column; not in an external table."""
+        partition = f"{self.partition_by[0]} = {json.dumps(str(value))}"
+        spark.sql(f"TRUNCATE TABLE {self.name} PARTITION ({partition})")
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Distribute ``rows`` over tasks in the way that this table's files are laid out."""
         return rows.hint("rebalance", *self.partition_by) if self.rebalance else rows
