@@ -8,12 +8,14 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from wiretally.operators import itemsets
 from wiretally.operators.joins import join_aggregate
 from wiretally.operators.sequences import moves
 from wiretally.plans import estimates, queries, reports
 from wiretally.schema import ADDRESS, SUBSCRIBER
 from wiretally.session import scoped_settings
 from wiretally.sources.datasets import load_all
+from wiretally.workspace import spool
 
 
 def plan_of(rows):
@@ -79,6 +81,16 @@ def test_a_hot_key_is_split_when_rows_meet_their_aggregate(spark):
         assert "skew=true" in plan_of(joined)
 
 
+def test_the_baskets_of_a_dominant_item_are_shared_by_all_tasks(spark, monkeypatch):
+    saved = []
+    monkeypatch.setattr(itemsets, "spool", lambda rows: saved.append(spool(rows)) or saved[-1])
+    baskets = spark.range(1, 401).select(F.array(F.lit(0), "id").alias("items"))
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        itemsets.frequent_sets(baskets, needed=2)
+    shares = [count for _, count in saved[0].groupBy("_metadata.file_name").count().collect()]
+    assert len(shares) == 4 and max(shares) < 150
+
+
 def test_moves_are_not_shuffled_by_subscriber_alone(spark, small_dir):
     (edr,) = load_all(spark, small_dir, "edr")
     plan = plan_of(moves(edr, SUBSCRIBER, ADDRESS, timedelta(minutes=30)))
