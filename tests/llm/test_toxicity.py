@@ -10,7 +10,7 @@ from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sentence, with_extra
 from tests.tables import read_table
 from wiretally.llm import queries, toxicity
-from wiretally.llm.sentences import split_sentences
+from wiretally.llm.sentences import split_in_portions, split_sentences
 
 # Made-up words that stand for insults.
 INSULTS = ["grumbix", "zarfle", "wozzock", "fnörp"]
@@ -46,6 +46,17 @@ def test_sentences_end_at_stops_and_line_ends():
     assert sentences == ["One 3.5 two.", "Three?!", "four", "five", "😀 é.", "你好。", "世界"]
 
 
+@pytest.mark.parametrize("characters", [1, 7, 300])
+def test_portions_have_the_sentences_of_the_whole_texts(characters):
+    def described(found):
+        own = (found.features[found.feature_sentence == n] for n in range(len(found.text)))
+        return list(zip(*found[:3], map(sorted, own)))
+
+    texts = [prose(1), *filter(None, ODD_TEXTS), "", "Why?! ... 3.5 so.\r\nEnd", prose(2)]
+    portions = split_in_portions(texts, characters)
+    assert sum(map(described, portions), []) == described(split_sentences(texts))
+
+
 def test_a_word_has_the_same_features_anywhere_and_in_any_case():
     alone = set(split_sentences(["überlang"]).features)
     assert alone < set(split_sentences([prose(1, 6000), "“ÜBERLANG”, again"]).features)

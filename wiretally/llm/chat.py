@@ -39,7 +39,7 @@ def format_conversations(
 
     Every row is a turn, repeated ones too. Null turn numbers come last, and equal ones are ordered
     by role and text. A null role or text is empty, and rows with a null key form one conversation.
-    No other column is read.
+    Texts of any length stay whole, no other column is read, and no rows give no rows.
     """
     turn = F.struct(
         F.col("turn").isNull().alias("unnumbered"),

@@ -58,7 +58,7 @@ class Rules:
 
     def judge(self, text: bytes) -> dict:
         """The counts, ratios and verdict of one text."""
-        words, lines = text.split(), text_statistics.lines_with_words(text)
+        words, lines = text_statistics.word_numbers(text), text_statistics.lines_with_words(text)
         repeated = text_statistics.repeated_words(words)
         ratio, band = text_statistics.compression_ratio(text), self.band_for(text)
         repetitive, incompressible = self._bad_shares(text)
@@ -104,8 +104,9 @@ def with_verdicts(documents: DataFrame, rules: Rules = Rules(), text: str = "tex
 
     ``base_failed`` marks a text with too few words, or too many in repeated three-word windows.
     ``n_dup_lines`` counts the lines that have a word and equal an earlier line. A null text is
-    empty, and so too short. Each row is judged alone, whatever its other columns hold, and a value
-    exactly on a limit passes. The results replace input columns of the same names.
+    empty, and so too short. Each row is judged alone and whole, however long, whatever its other
+    columns hold, and a value exactly on a limit passes. The results replace input columns of the
+    same names. No rows give no rows.
     """
     return with_fields(documents, measure_texts(rules.judge, text, _VERDICT))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wiretally.functions.numbers import quotient, sum_or_zero
 from wiretally.llm.frames import measure_texts, unwrap, wrap
+from wiretally.llm.text_statistics import count_words
 from wiretally.operators.joins import join_lookup
 from wiretally.operators.running import with_running_totals
 from wiretally.workspace import spool
@@ -30,7 +31,7 @@ def measure_documents(
     documents: DataFrame, seed: int = 0, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Each row's key, ``source``, ``size`` in words and ``draw``, saved. A null text has size 0."""
-    size = measure_texts(lambda one: len(one.split()), text, "long").alias("size")
+    size = measure_texts(count_words, text, "long").alias("size")
     return spool(documents.select(key, "source", size, draw(seed, key, text).alias("draw")))
 
 
@@ -104,7 +105,8 @@ def mix_sources(
 ) -> DataFrame:
     """The mix of :func:`plan_mix`: each row, unchanged, as often as it is taken.
 
-    Reruns agree, however the input is partitioned. An empty table gives an empty mix.
+    Reruns agree, however the input is partitioned. A null or empty text weighs nothing but is drawn
+    like any other, as is a null key. Columns of any name pass through. No rows give no rows.
     """
     plan = plan_mix(measure_documents(documents, seed, key, text), weights, [budget], max_epochs)
     planned = _join_plan(documents, plan, draw(seed, key, text), budget)

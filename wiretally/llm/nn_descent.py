@@ -77,7 +77,8 @@ def embedding_classes(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and neither do vectors of different dimensions. Repeated rows each come back, linked with each
-    other. A null key names a class only if all its keys are null. No other column is read.
+    other. A null key names a class only if all its keys are null. No other column is read, and no
+    rows give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold is a cosine above 0 and up to 1, not {threshold}")

@@ -56,7 +56,7 @@ def pack(
     those places, the small ones follow by best fit, longest first.
 
     Repeated rows each get a place. A row whose length is null, below 1 or above the capacity gets
-    nulls. Other columns pass through, and are shuffled once.
+    nulls. Other columns pass through, and are shuffled once. No rows give no rows.
     """
     fits = F.col("length").between(1, capacity)
     rows = wrap(pieces, length=F.col("length").cast("long"), serial=F.monotonically_increasing_id())

@@ -1,8 +1,6 @@
 """A quality classifier: boosted trees over statistics of a whole text that suit any language."""
 
-import operator
 import string
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -30,18 +28,18 @@ _MEMBERSHIP = np.array([[byte in kind for kind in _BYTE_CLASSES.values()] for by
 
 def document_statistics(text: bytes) -> dict[str, float]:
     """What the trees see of a text. Shares of nothing are 0."""
-    words, lines = text.split(), text_statistics.lines_with_words(text)
-    n_words, n_lines, counts = max(len(words), 1), max(len(lines), 1), Counter(words)
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    words, lines = text_statistics.word_numbers(text), text_statistics.lines_with_words(text)
+    n_words, n_lines, counts = max(len(words), 1), max(len(lines), 1), np.bincount(words)
+    lengths = np.fromiter(map(len, text_statistics.words_of(text)), np.int32, len(words))
     classes = np.bincount(np.frombuffer(text, np.uint8), minlength=256) @ _MEMBERSHIP
     return {
         "words": len(words),
         "word_length": text_statistics.word_characters(text) / n_words,
         "short_word_share": np.count_nonzero(lengths <= 3) / n_words,
         "long_word_share": np.count_nonzero(lengths >= 25) / n_words,
-        "distinct_word_share": len(counts) / n_words,
-        "top_word_share": max(counts.values(), default=0) / n_words,
-        "doubled_word_share": sum(map(operator.eq, words, words[1:])) / n_words,
+        "distinct_word_share": np.count_nonzero(counts) / n_words,
+        "top_word_share": counts.max(initial=0) / n_words,
+        "doubled_word_share": np.count_nonzero(words[1:] == words[:-1]) / n_words,
         "words_per_line": len(words) / n_lines,
         "repeated_line_share": (len(lines) - len(set(lines))) / n_lines,
         "closed_line_share": sum(line.rstrip()[-1] in b'.!?"' for line in lines) / n_lines,
@@ -79,7 +77,8 @@ def train_quality(
 def with_quality(documents: DataFrame, model: Forest, text: str = "text") -> DataFrame:
     """Add or replace ``score``: the probability, from 0 to 1, that the row has good quality.
 
-    A null text scores like an empty one. Only the text is read, so equal texts score alike.
+    A null text scores like an empty one. Only the text is read, all of it, so equal texts score
+    alike. No rows give no rows.
     """
 
     def score(texts: pa.Array) -> pa.Array:

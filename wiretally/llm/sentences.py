@@ -1,9 +1,10 @@
 """Sentences and their hashed word features, found for many texts at once."""
 
+import re
 import sys
 import unicodedata
-from collections.abc import Sequence
-from functools import cache
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cache, lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,8 @@ STEM_LENGTHS = (5, 7)
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BLANK, _LINE_END, _STOP, _WIDE_STOP = 1, 2, 3, 4
+_MARKS = {_LINE_END: "\n\r", _STOP: ".!?…", _WIDE_STOP: "。！？"}
+_SENTENCE_END = re.compile(rf"[{_MARKS[_LINE_END]}{_MARKS[_WIDE_STOP]}]|[{_MARKS[_STOP]}]\s|\Z")
 
 
 class Sentences(NamedTuple):
@@ -58,6 +61,28 @@ def split_sentences(texts: Sequence[str]) -> Sentences:
     return Sentences(text, starts - origin, ends - origin, features, sentence[words])
 
 
+def split_in_portions(texts: Iterable[str], characters: int = 2**16) -> Iterator[Sentences]:
+    """:func:`split_sentences` on about ``characters`` at a time; a long text spans many portions."""
+
+    def split(pieces: list[tuple[int, int, str]]) -> Sentences:
+        found = split_sentences([piece for *_, piece in pieces])
+        origins = np.array([piece[:2] for piece in pieces], np.int64).reshape(-1, 2)
+        text, origin = origins[found.text].T
+        return found._replace(text=text, start=found.start + origin, end=found.end + origin)
+
+    pieces, held = [], 0
+    for number, text in enumerate(texts):
+        start = 0
+        while start < len(text):
+            stop = _SENTENCE_END.search(text, start + characters).end()
+            pieces.append((number, start, text[start:stop]))
+            held, start = held + stop - start, stop
+            if held >= characters:
+                yield split(pieces)
+                pieces, held = [], 0
+    yield split(pieces)
+
+
 def distinct_features(features: np.ndarray, sentence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each feature once per sentence, ordered by sentence: repeating a word adds no evidence."""
     pairs = np.sort(sentence << FEATURE_BITS | features)
@@ -83,7 +108,7 @@ def _word_features(
     return (mixed >> np.uint64(64 - FEATURE_BITS)).astype(np.int64), np.concatenate(words)
 
 
-@cache
+@lru_cache(maxsize=1)
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     inverse = np.uint64(pow(int(_MULTIPLIER), -1, 2**64))
     return np.cumprod(np.full(2**bits, _MULTIPLIER)), np.cumprod(np.full(2**bits, inverse))
@@ -97,6 +122,6 @@ def _character_tables() -> tuple[np.ndarray, np.ndarray]:
     basic = list(map(chr, range(2**16)))
     letters[: 2**16] = [ord(c.lower()[0]) * (unicodedata.category(c)[0] in "LMN") for c in basic]
     kinds[: 2**16] = [_BLANK * c.isspace() for c in basic]
-    for kind, characters in ((_LINE_END, "\n\r"), (_STOP, ".!?…"), (_WIDE_STOP, "。！？")):
+    for kind, characters in _MARKS.items():
         kinds[list(map(ord, characters))] = kind
     return letters, kinds

@@ -5,7 +5,7 @@ group of copies costs no more than one document.
 """
 
 from functools import partial
-from itertools import islice, repeat
+from itertools import chain, islice, repeat, tee
 
 import numpy as np
 import xxhash
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wiretally.llm.classes import with_component_ids
 from wiretally.llm.frames import broadcast_if_small, measure_texts, unwrap, wrap
 from wiretally.llm.pigeonhole import BITS, hamming_links
+from wiretally.llm.text_statistics import words_of
 from wiretally.operators.joins import join_aggregate
 from wiretally.workspace import spool
 
@@ -28,8 +29,10 @@ def simhash(text: bytes, shingle_words: int = 4) -> int:
     Shingles are runs of words joined by spaces, with A-Z lowered, and repeats count. A text with
     fewer words is one shingle, and one without words has the fingerprint 0.
     """
-    words = text.lower().split()
-    windows = zip(*(words[skipped:] for skipped in range(min(shingle_words, len(words)))))
+    words = words_of(text.lower())
+    first = list(islice(words, shingle_words))
+    copies = tee(chain(first, words), len(first))
+    windows = zip(*(islice(copy, skipped, None) for skipped, copy in enumerate(copies)))
     hashes = map(xxhash.xxh64_intdigest, map(b" ".join, windows), repeat(HASH_SEED))
     votes, shingles = np.zeros(BITS, np.int64), 0
     while len(some := np.fromiter(islice(hashes, _SHINGLES_AT_ONCE), "<u8")):
@@ -49,7 +52,8 @@ def simhash_classes(
 
     Fingerprints link if they differ in at most ``max_distance`` bits. Null and wordless texts have
     the fingerprint 0, and so are copies of each other. Repeated rows each come back. A null key
-    joins its class but names it only if all its keys are null. No other column is read.
+    joins its class but names it only if all its keys are null. Texts of any length count whole, no
+    other column is read, and no rows give no rows.
     """
     classes = _classify(documents, F.col(key), shingle_words, max_distance, text)
     fingerprint = F.col("node").alias("fingerprint")

@@ -1,15 +1,32 @@
 """Counts over a text's UTF-8 bytes. A word is a run of anything but ASCII white space."""
 
-from collections import Counter
+import re
+from collections.abc import Iterator
 from functools import cache
-from itertools import pairwise
+from itertools import chain, count
 
+import numpy as np
 import zstandard
 
 SYMBOLS = b"#*$%&|<>"
 WHITE_SPACE = b" \t\n\v\f\r"
 _NOT_A_WORD_CHARACTER = WHITE_SPACE + bytes(range(0x80, 0xC0))
 _ZSTD_LEVEL = 3
+# Words take many times the memory of their text, so it is split about 256 KB at a time.
+_BLOCK = re.compile(rb".{1,262144}\S*", re.DOTALL)
+
+
+def words_of(text: bytes) -> Iterator[bytes]:
+    return chain.from_iterable(block[0].split() for block in _BLOCK.finditer(text))
+
+
+def count_words(text: bytes) -> int:
+    return sum(len(block[0].split()) for block in _BLOCK.finditer(text))
+
+
+def word_numbers(text: bytes) -> np.ndarray:
+    """For each word, the place at which it first occurs."""
+    return np.fromiter(map({}.setdefault, words_of(text), count()), np.int64)
 
 
 def word_characters(text: bytes) -> int:
@@ -25,14 +42,13 @@ def lines_with_words(text: bytes) -> list[bytes]:
     return [line for line in text.split(b"\n") if line.strip()]
 
 
-def repeated_words(words: list[bytes]) -> int:
-    """The words that lie in any three-word window that occurs more than once."""
-    windows = list(zip(words, words[1:], words[2:]))
-    counts = Counter(windows)
-    if len(counts) == len(windows):
-        return 0
-    starts = [start for start, window in enumerate(windows) if counts[window] > 1]
-    return 3 + sum(min(3, later - earlier) for earlier, later in pairwise(starts))
+def repeated_words(numbers: np.ndarray) -> int:
+    """How many of the :func:`word_numbers` lie in a three-word window that occurs more than once."""
+    heads, tails = numbers[:-2] * len(numbers) + numbers[1:-1], numbers[2:]
+    starts = np.lexsort((tails, heads))
+    equal = (np.diff(heads[starts]) == 0) & (np.diff(tails[starts]) == 0)
+    repeated = np.sort(np.concatenate([starts[:-1][equal], starts[1:][equal]]))
+    return int(np.minimum(np.diff(repeated, prepend=-3), 3).sum())
 
 
 def compression_ratio(text: bytes) -> float:

@@ -14,13 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiretally.llm import noisy_or
-from wiretally.llm.batches import lists, text_portions
+from wiretally.llm.batches import lists
 from wiretally.llm.frames import with_fields
-from wiretally.llm.sentences import FEATURE_BITS, Sentences, distinct_features, split_sentences
+from wiretally.llm.sentences import FEATURE_BITS, Sentences, distinct_features, split_in_portions
 from wiretally.llm.training import labelled_sample
 from wiretally.workspace import spool
 
-_PORTION_BYTES = 2**17
 _ROW_BYTES = 64
 _RESULT = """
     score double, n_sentences long, offending array<struct<start: long, end: long, score: double>>
@@ -39,34 +38,30 @@ class ToxicityModel:
         """The results of :func:`with_toxicity` for a batch of UTF-8 texts."""
         weights = np.zeros(2**FEATURE_BITS, np.float32)
         weights[self.features] = self.weights
-        results = [
-            self._assess_portion(sentences, portion.stop - portion.start, weights, threshold)
-            for portion, sentences in _split_in_portions(texts)
-        ]
-        return pa.concat_arrays(results)
-
-    def _assess_portion(
-        self, sentences: Sentences, n_texts: int, weights: np.ndarray, threshold: float
-    ) -> pa.StructArray:
-        hit = weights[sentences.features] > 0
-        features, owner = distinct_features(sentences.features[hit], sentences.feature_sentence[hit])
-        logits = self.bias + np.bincount(owner, weights[features], len(sentences.text))
-        hazards = noisy_or.hazards(logits)
+        portions = [self._hazards(sentences, weights) for sentences in _sentences(texts)]
+        text, start, end, hazards = map(np.concatenate, zip(*portions))
         own = noisy_or.probability(hazards)
-        scores = noisy_or.probability(np.bincount(sentences.text, hazards, n_texts))
+        scores = noisy_or.probability(np.bincount(text, hazards, len(texts)))
 
-        worst = np.zeros(n_texts)
-        np.maximum.at(worst, sentences.text, own)
+        worst = np.zeros(len(texts))
+        np.maximum.at(worst, text, own)
         limits = np.where(scores >= threshold, np.minimum(worst, threshold), threshold)
-        listed = own >= limits[sentences.text]
-        spans = [sentences.start[listed], sentences.end[listed], own[listed]]
+        listed = own >= limits[text]
+        spans = [start[listed], end[listed], own[listed]]
         offending = lists(
             pa.StructArray.from_arrays(spans, ["start", "end", "score"]),
-            np.bincount(sentences.text[listed], minlength=n_texts),
+            np.bincount(text[listed], minlength=len(texts)),
         )
-        fields = [scores, np.bincount(sentences.text, minlength=n_texts), offending]
+        fields = [scores, np.bincount(text, minlength=len(texts)), offending]
         return pa.StructArray.from_arrays(fields, ["score", "n_sentences", "offending"])
 
+    def _hazards(self, sentences: Sentences, weights: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each sentence's text, start, end and hazard."""
+        hit = weights[sentences.features] > 0
+        features, owner = distinct_features(sentences.features[hit], sentences.feature_sentence[hit])
+        logits = self.bias + np.bincount(owner, weights[features], len(sentences.text))
+        return sentences.text, sentences.start, sentences.end, noisy_or.hazards(logits)
+
 
 def train_toxicity(
     documents: DataFrame,
@@ -96,8 +91,8 @@ def with_toxicity(
 
     These are the sentences whose own score reaches ``threshold``, or the worst, with its ties, if
     only the document's does. Each has a ``start`` and ``end`` in code points from 0. A null or
-    wordless text scores 0. Only the text is read, so equal texts score alike, and the results
-    replace input columns of the same names.
+    wordless text scores 0. Only the text is read, all of it, so equal texts score alike. The
+    results replace input columns of the same names, and no rows give no rows.
     """
     return with_fields(documents, _assessment(model, threshold, text))
 
@@ -116,10 +111,8 @@ def _assessment(model: ToxicityModel, threshold: float, text: str) -> Column:
     return F.arrow_udf(assess, _RESULT)(F.col(text).cast("binary"))
 
 
-def _split_in_portions(texts: pa.Array) -> Iterator[tuple[slice, Sentences]]:
-    for portion in text_portions(texts, _PORTION_BYTES):
-        decoded = [(one or b"").decode(errors="replace") for one in texts[portion].to_pylist()]
-        yield portion, split_sentences(decoded)
+def _sentences(texts: pa.Array) -> Iterator[Sentences]:
+    return split_in_portions((one.as_py() or b"").decode(errors="replace") for one in texts)
 
 
 def _within_bytes(sample: DataFrame, max_bytes: int) -> DataFrame:
@@ -152,9 +145,10 @@ def _bags(sample: DataFrame) -> tuple[noisy_or.Bags, np.ndarray]:
 
 
 def _sentence_features(texts: pa.Array) -> pa.Array:
-    results = []
-    for portion, sentences in _split_in_portions(texts):
+    results, counts = [], np.zeros(len(texts), np.int64)
+    for sentences in _sentences(texts):
         features, owner = distinct_features(sentences.features, sentences.feature_sentence)
-        own = lists(features.astype(np.int32), np.bincount(owner, minlength=len(sentences.text)))
-        results.append(lists(own, np.bincount(sentences.text, minlength=len(texts[portion]))))
-    return pa.concat_arrays(results)
+        sizes = np.bincount(owner, minlength=len(sentences.text))
+        results.append(lists(features.astype(np.int32), sizes))
+        counts += np.bincount(sentences.text, minlength=len(texts))
+    return lists(pa.concat_arrays(results), counts)
