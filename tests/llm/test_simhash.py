@@ -48,7 +48,7 @@ def test_thresholds_are_the_cheapest_that_cover_the_distance():
 
 def test_a_query_leaves_out_the_part_in_which_it_is_common():
     crowded, sparse = 1e6 * np.arange(6)[None], np.array([[0, 1, 20, 300, 4000, 50_000]])
-    assert pigeonhole.allocate_thresholds([sparse, crowded, sparse]).tolist() == [[1, -1, 1]]
+    assert pigeonhole.allocate_thresholds([2 * sparse, crowded, sparse]).tolist() == [[1, -1, 2]]
 
 
 def test_correlated_bits_share_a_part():
