@@ -48,7 +48,7 @@ def test_cliques_chains_pairs_and_copies_are_all_found(spark, as_if_large):
     copies = np.repeat(clique[:2], 200, axis=0)
     pairs, singles = clusters(random, 40, 2, 0.12), clusters(random, 400, 1, 0)
     vectors = random.permutation(np.vstack([chain, clique, copies, pairs, singles]))
-    descent = Descent(leaf_size=32, tile_size=40)
+    descent = Descent(leaf_size=32, trees_at_once=4, tile_size=40)
     found = embedding_classes(embeddings(spark, [*enumerate(vectors)]), descent=descent)
     assert_rows(found, [(*row, 1.0) for row in every_pair(vectors)])
 

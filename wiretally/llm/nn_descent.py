@@ -39,15 +39,16 @@ class Descent:
 
     A list holds ``list_size`` neighbours, and up to ``max_list_size`` links. A forest has enough
     trees, with leaves of ``leaf_size``, to bring a pair at the threshold together with probability
-    ``seed_recall``. In a round, a node visits ``pivots`` of its neighbours, and as many of its
-    links. Rounds end when links grow by at most the share ``tolerance``. The audit compares
-    ``audit_size`` vectors with all others.
+    ``seed_recall``; each tree shuffles all vectors, so only ``trees_at_once`` are planted together.
+    In a round, a node visits ``pivots`` of its neighbours, and as many of its links. Rounds end when
+    links grow by at most the share ``tolerance``. The audit compares ``audit_size`` vectors with all.
     """
 
     list_size: int = 8
     max_list_size: int = 64
     leaf_size: int = 128
     seed_recall: float = 0.998
+    trees_at_once: int = 16
     pivots: int = 2
     tile_size: int = 512
     tolerance: float = 1e-6
@@ -109,18 +110,25 @@ def _search(nodes: DataFrame, threshold: float, descent: Descent) -> tuple[DataF
     lists = NeighbourLists(threshold, descent.list_size, descent.max_list_size)
     vectors, n_nodes = nodes.select("node", "vector"), nodes.count()
     graph, overflows = nodes.sparkSession.createDataFrame([], LIST_COLUMNS).limit(0), []
+
+    def improve(groups: DataFrame) -> int:
+        nonlocal graph
+        merged = _improved(graph, groups, lists)
+        graph = merged.where("NOT overflow")
+        overflows.append(merged.where("overflow"))
+        return graph.agg(sum_or_zero("links")).first()[0]
+
+    trees = descent.trees(n_nodes, threshold)
     for forest in range(descent.max_forests):
-        groups, links = _leaves(vectors, descent.trees(n_nodes, threshold), descent, forest), 0
-        for step in range(descent.max_rounds + 1):
-            merged = _improved(graph, groups, lists)
-            graph = merged.where("NOT overflow")
-            overflows.append(merged.where("overflow"))
-            before, links = links, graph.agg(sum_or_zero("links")).first()[0]
-            if step and links - before <= descent.tolerance * links:
-                break
+        for first in range(0, trees, descent.trees_at_once):
+            some = min(trees - first, descent.trees_at_once)
+            links = improve(_leaves(vectors, some, descent.leaf_size, (descent.seed, forest, first)))
+        for step in range(descent.max_rounds):
             members = _neighbourhoods(graph, descent, f"{descent.seed}/{forest}/{step}")
             groups = members.join(vectors, "node").repartition("group")
-            groups = groups.sortWithinPartitions("group")
+            before, links = links, improve(groups.sortWithinPartitions("group"))
+            if links - before <= descent.tolerance * links:
+                break
         found = spool(_classes(nodes, graph, overflows, threshold, descent))
         recall = _audit(vectors, n_nodes, found, threshold, descent, forest)
         logger.info("Forest %d: audited recall %.4f", forest, recall)
@@ -166,19 +174,19 @@ def _links() -> Column:
     return F.slice("neighbours", 1, F.col("links").cast("int"))
 
 
-def _leaves(nodes: DataFrame, trees: int, descent: Descent, forest: int) -> DataFrame:
+def _leaves(nodes: DataFrame, trees: int, leaf_size: int, seed: tuple[int, ...]) -> DataFrame:
     """Order the vectors by their path in each tree, and cut that order into equal groups."""
 
     def paths(vectors: pa.Array) -> pa.Array:
-        return tree_paths(vectors, trees, (descent.seed, forest))
+        return tree_paths(vectors, trees, seed)
 
     planted = F.posexplode(F.arrow_udf(paths, "array<long>")("vector")).alias("tree", "path")
-    order = ["tree", F.size("vector"), "path", F.xxhash64("node", "tree", F.lit(forest))]
+    order = ["tree", F.size("vector"), "path", F.xxhash64("node", "tree", F.lit(list(seed)))]
     return (
         nodes.select("node", "vector", planted)
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumn("leaf", quotient(F.monotonically_increasing_id(), descent.leaf_size))
+        .withColumn("leaf", quotient(F.monotonically_increasing_id(), leaf_size))
         .select("node", "vector", F.xxhash64("tree", F.size("vector"), "leaf").alias("group"))
     )
 
