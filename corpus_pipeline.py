@@ -2,6 +2,10 @@
 
 Each stage takes the documents that the last one kept. Its result is written as Parquet to shared
 storage and read back, so a lost executor never repeats an earlier stage.
+
+Every stage reads whole texts, takes a null text as empty, treats a row with a null or repeated id
+like any other, and gives no rows for none. All but the last pass on every column unchanged,
+whatever its name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,22 +18,22 @@ from wiretally.workspace import spool
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model trained on the folder's labels finds toxic."""
+    """Drop the documents that a model of the folder's labels finds toxic. Empty ones stay."""
     return toxicity.drop_toxic(docs, toxicity_model(docs, sf_dir), threshold=0.5)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, repetitive or incompressible."""
+    """Drop the documents that are empty, too short, repetitive or incompressible."""
     return compression_bands.drop_rejected(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
+    """Keep one row of each group of near-duplicates: that with the lowest id, null being last."""
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat each source to its weight. A repeated document keeps its id."""
+    """Thin out or repeat each source, null too, to its weight. A repeat keeps its id."""
     weights = mixing.cyclic_weights(docs, SOURCE_WEIGHTS)
     return mixing.mix_sources(docs, weights, budget=1.0, max_epochs=3)
 
