@@ -18,6 +18,7 @@ from wiretally.operators.cleanse import (
 from wiretally.operators.running import with_running_totals
 from wiretally.operators.sequences import session_slot, with_session_start
 from wiretally.schema import DOMAIN, DOWNLINK, SUBSCRIBER, TOTAL_BYTES, UPLINK, URL
+from wiretally.workspace import checkpoint
 
 SUBSCRIBER_DAY = (SUBSCRIBER, "usage_date")
 
@@ -70,7 +71,7 @@ def subscriber_sessions(edr: DataFrame, gap: timedelta = timedelta(minutes=30))
         )
     )
     return (
-        with_session_start(pieces, [SUBSCRIBER], gap, "first", "last")
+        with_session_start(checkpoint(pieces), [SUBSCRIBER], gap, "first", "last")
         .groupBy(SUBSCRIBER, "session_start")
         .agg(
             F.max("last").alias("session_end"),
