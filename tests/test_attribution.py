@@ -7,7 +7,10 @@ import pytest
 
 from tests.compare import assert_rows, fetch
 from tests.tables import LOOKUP, at, frame, record
+from wiretally.functions.urls import host_site, url_host
 from wiretally.plans import attribution, queries
+from wiretally.schema import SUBSCRIBER, URL
+from wiretally.sources.datasets import load_all
 
 
 def attribute(spark, records):
@@ -61,6 +64,21 @@ def test_overlapping_visits_and_a_shared_login_misplace_little(spark):
     assert misplaced <= 0.05 * caused.total()
 
 
+def test_most_causes_agree_with_the_referrers_in_the_proxy_log(spark, medium_dir):
+    tables = "proxy_requests", "content_types", "shared_sites"
+    log, lookup, shared_sites = load_all(spark, medium_dir, *tables)
+    listed = [site.strip().lower() for site, _ in shared_sites.collect() if site]
+    site, referrer = (host_site(url_host(log[name])) for name in (URL, "http_referer"))
+    referred = log.where(site.isin(listed) & referrer.contains(".") & ~referrer.isin(listed))
+    referred = referred.withColumns({"site": site, "referrer": referrer})
+
+    records = log.withColumnRenamed("request_id", "record_id").drop("http_referer")
+    traced = attribution.trace_causes(records, lookup, shared_sites)
+    rows = traced.join(referred, [SUBSCRIBER, "start_time", "site"]).collect()
+    credited = [row.cause == row.referrer for row in rows if row.cause]
+    assert len(credited) >= 0.7 * len(rows) and sum(credited) >= 0.75 * len(credited)
+
+
 @pytest.mark.parametrize(("sightings", "is_service"), [(5, True), (30, False)])
 def test_a_third_party_needs_more_than_a_few_coincidences(spark, sightings, is_service):
     records = []

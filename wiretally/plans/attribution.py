@@ -3,8 +3,9 @@
 Usage records have no referrer, so cause is inferred from timing:
 
 * A host belongs to its site, which takes in a service's own ``cdn.`` and ``api.`` hosts.
-* A site is a *third party* if it serves no pages, and nearly always turns up just after one of
-  many other sites instead of on its own. Trackers and shared delivery networks behave like this.
+* A site is a *third party* if it is on the operator's list of shared sites. An unlisted one is if it
+  serves no pages, and nearly always turns up just after one of many other sites. That finds
+  trackers, but not delivery networks that also serve pages or long streams.
 * A request to a third party, to a bare address or without a host is credited to the service that
   the same subscriber requested last, if that was moments before.
 
@@ -48,16 +49,46 @@ DEFAULT_RULES = AttributionRules()
 
 
 def attribute_traffic_to_services(
-    edr: DataFrame, lookup: DataFrame, rules: AttributionRules = DEFAULT_RULES
+    edr: DataFrame,
+    lookup: DataFrame,
+    shared_sites: DataFrame | None = None,
+    rules: AttributionRules = DEFAULT_RULES,
 ) -> DataFrame:
     """One row per ``service`` with its own traffic and the traffic credited to it.
 
     Traffic whose cause isn't found stays with its own site, in a row whose ``kind`` is
     'third_party', 'address' or 'no_host' instead of 'service'.
     """
+    credited = F.col("cause").isNotNull()
+    return (
+        trace_causes(edr, lookup, shared_sites, rules)
+        .groupBy(
+            F.coalesce("cause", "site").alias("service"),
+            F.when(credited, "service").otherwise(F.col("kind")).alias("kind"),
+        )
+        .agg(
+            F.sum("hits").alias("hits"),
+            F.sum("tonnage").alias("tonnage"),
+            sum_or_zero(F.when(~credited, F.col("tonnage"))).alias("own_tonnage"),
+            sum_or_zero(F.when(credited, F.col("tonnage"))).alias("credited_tonnage"),
+            sum_or_zero(F.when(credited, F.col("hits"))).alias("credited_hits"),
+        )
+    )
+
+
+def trace_causes(
+    edr: DataFrame,
+    lookup: DataFrame,
+    shared_sites: DataFrame | None = None,
+    rules: AttributionRules = DEFAULT_RULES,
+) -> DataFrame:
+    """The traffic of each subscriber, instant and ``site``, and the service that is its ``cause``."""
     requests = spool(_site_requests(edr, lookup, rules))
     traceable = F.coalesce(F.col(SUBSCRIBER) != "", F.lit(False)) & F.col("start_time").isNotNull()
-    third_parties = checkpoint(_third_party_sites(requests.where(traceable), rules))
+    sites = _third_party_sites(requests.where(traceable), rules)
+    if shared_sites is not None:
+        sites = sites.union(shared_sites.select(F.lower(F.trim("site")))).distinct()
+    third_parties = checkpoint(sites.withColumn("is_third_party", F.lit(True)))
     kind = (
         F.when(F.col("site") == "", "no_host")
         .when(is_ip_address(F.col("site")), "address")
@@ -73,20 +104,8 @@ def attribute_traffic_to_services(
     traced = with_nearest(
         requests.where(traceable & ~is_service), causes, [SUBSCRIBER], -rules.reach, "cause"
     )
-    credited = F.col("cause").isNotNull()
-    return (
-        traced.unionByName(requests.where(~traceable | is_service), allowMissingColumns=True)
-        .groupBy(
-            F.coalesce("cause.site", "site").alias("service"),
-            F.when(credited, "service").otherwise(F.col("kind")).alias("kind"),
-        )
-        .agg(
-            F.sum("hits").alias("hits"),
-            F.sum("tonnage").alias("tonnage"),
-            sum_or_zero(F.when(~credited, F.col("tonnage"))).alias("own_tonnage"),
-            sum_or_zero(F.when(credited, F.col("tonnage"))).alias("credited_tonnage"),
-            sum_or_zero(F.when(credited, F.col("hits"))).alias("credited_hits"),
-        )
+    return traced.withColumn("cause", F.col("cause.site")).unionByName(
+        requests.where(~traceable | is_service), allowMissingColumns=True
     )
 
 
@@ -135,7 +154,7 @@ def _third_party_sites(requests: DataFrame, rules: AttributionRules) -> DataFram
         .where(F.col("page_share") <= rules.max_page_share)
         .where(F.col("opening_share") <= rules.max_opening_share)
         .where(F.col("sites_followed") >= rules.min_sites_followed)
-        .select("site", F.lit(True).alias("is_third_party"))
+        .select("site")
     )
 
 

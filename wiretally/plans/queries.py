@@ -17,7 +17,7 @@ from wiretally.plans import (
     reports,
     subscribers,
 )
-from wiretally.sources.datasets import load, load_all
+from wiretally.sources.datasets import load, load_all, load_optional
 from wiretally.sources.gateway_xml import parse_gateway_files
 from wiretally.workspace import checkpoint
 
@@ -219,7 +219,8 @@ def domain_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribute_traffic_to_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tonnage per service, including the third-party traffic that it causes."""
     edr, lookup = load_all(spark, data_dir, "edr", "content_types")
-    return attribution.attribute_traffic_to_services(edr, lookup)
+    shared_sites = load_optional(spark, data_dir, "shared_sites")
+    return attribution.attribute_traffic_to_services(edr, lookup, shared_sites)
 
 
 def approx_domain_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wiretally.sources.files import Folder
+
 
 def dataset_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
@@ -12,6 +14,12 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(dataset_path(data_dir, table))
 
 
+def load_optional(spark: SparkSession, data_dir: str, table: str) -> DataFrame | None:
+    """Read a table that a data folder need not have."""
+    is_present = Folder(spark, dataset_path(data_dir, table)).exists()
+    return load(spark, data_dir, table) if is_present else None
+
+
 def load_all(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
     """Read several tables of a data folder."""
     return [load(spark, data_dir, table) for table in tables]
