@@ -6,7 +6,6 @@ from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
-import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer

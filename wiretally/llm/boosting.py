@@ -1,5 +1,6 @@
 """Gradient-boosted trees for a yes-or-no label, grown on histograms and kept as flat arrays."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -52,7 +53,7 @@ class Boosting:
         feature, threshold, value = np.zeros(shape, np.int64), np.zeros(shape), np.zeros(shape)
         margins, random = np.full(len(rows), base), np.random.default_rng(self.seed)
         for tree in range(self.trees):
-            offered = random.permutation(len(edges))[: int(np.ceil(self.feature_share * len(edges)))]
+            offered = random.permutation(len(edges))[: math.ceil(self.feature_share * len(edges))]
             bins, predicted = binned[:, offered], _sigmoid(margins)
             slopes = predicted - labels, predicted * (1 - predicted)
             node = np.zeros(len(rows), np.int64)

@@ -48,7 +48,7 @@ _VERDICT = """
 
 @dataclass(frozen=True)
 class Rules:
-    """``bands`` start at 0 bytes and rise. ``max_bad_share`` limits the bytes in rejected chunks."""
+    """``bands`` start at 0 bytes and rise. ``max_bad_share`` limits the bytes in bad chunks."""
 
     bands: tuple[Band, ...] = PROSE_BANDS
     chunk_bytes: int = 1024

@@ -77,7 +77,7 @@ def _with_zones(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def _meetings(tiles: DataFrame) -> DataFrame:
-    """Each ``meeting`` that a ``tile`` attends, and on which ``side``. A rim tile also meets itself."""
+    """Each ``meeting`` of a ``tile``, and its ``side`` there. A rim tile also meets itself."""
     tiles = spool(tiles)
     pairs = (
         join_in_tiles(tiles.toDF("component", "a"), tiles.toDF("component", "b"), "component")

@@ -40,8 +40,8 @@ class Descent:
     A list holds ``list_size`` neighbours, and up to ``max_list_size`` links. A forest has enough
     trees, with leaves of ``leaf_size``, to bring a pair at the threshold together with probability
     ``seed_recall``; each tree shuffles all vectors, so only ``trees_at_once`` are planted together.
-    In a round, a node visits ``pivots`` of its neighbours, and as many of its links. Rounds end when
-    links grow by at most the share ``tolerance``. The audit compares ``audit_size`` vectors with all.
+    In a round, a node visits ``pivots`` of its neighbours, and as many of its links. Rounds end
+    when links grow by at most the share ``tolerance``. The audit takes ``audit_size`` vectors.
     """
 
     list_size: int = 8
@@ -121,8 +121,8 @@ def _search(nodes: DataFrame, threshold: float, descent: Descent) -> tuple[DataF
     trees = descent.trees(n_nodes, threshold)
     for forest in range(descent.max_forests):
         for first in range(0, trees, descent.trees_at_once):
-            some = min(trees - first, descent.trees_at_once)
-            links = improve(_leaves(vectors, some, descent.leaf_size, (descent.seed, forest, first)))
+            some, seed = min(trees - first, descent.trees_at_once), (descent.seed, forest, first)
+            links = improve(_leaves(vectors, some, descent.leaf_size, seed))
         for step in range(descent.max_rounds):
             members = _neighbourhoods(graph, descent, f"{descent.seed}/{forest}/{step}")
             groups = members.join(vectors, "node").repartition("group")
@@ -250,7 +250,7 @@ def _audit(
     descent: Descent,
     forest: int,
 ) -> float:
-    """Compare a fresh sample with all vectors: the recall by link, or by vector if that is lower."""
+    """Compare a fresh sample with all vectors: the recall by link, or by vector if lower."""
     draw = F.pmod(F.xxhash64("vector", F.lit(forest)), F.lit(n_nodes))
     sample = nodes.where(draw < descent.audit_size).toArrow()
     ids, vectors = sample["node"].to_numpy(), sample["vector"].combine_chunks()

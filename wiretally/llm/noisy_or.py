@@ -78,7 +78,7 @@ def fit_noisy_or(bags: Bags, n_features: int, penalty: float) -> tuple[float, np
 def _slopes(
     logits: np.ndarray, bag: np.ndarray, repeats: np.ndarray | int, labels: np.ndarray
 ) -> np.ndarray:
-    """The derivative of the negative log-likelihood by each logit, which stands ``repeats`` times."""
+    """The slope of the negative log-likelihood in each logit, which stands ``repeats`` times."""
     own = hazards(logits)
     total = np.clip(np.bincount(bag, own * repeats, len(labels)), 1e-12, 50)
     return np.where(labels, -1 / np.expm1(total), 1)[bag] * probability(own) * repeats

@@ -38,7 +38,7 @@ def cut_pieces(
 
     Gives the ``key``, ``piece`` from 0, ``start`` in the document, ``length``, and the ``ids`` as
     little-endian 32-bit integers. All pieces are full except a document's first. A null or empty
-    text is one piece that holds ``end_id``. Rows with a null or repeated key are cut like any other.
+    text is one piece that holds ``end_id``. Null and repeated keys make no difference.
     """
     rows = documents.select(key, text)
     schema = StructType([rows.schema[0], *StructType.fromDDL(_PIECE_COLUMNS)])
@@ -78,7 +78,7 @@ def pack(
 
 
 def assemble_sequences(placed: DataFrame, key: str = "doc_id") -> DataFrame:
-    """One row per sequence: its ``ids``, and the ``keys`` and ``lengths`` of its pieces in order."""
+    """One row per sequence: its ``ids``, and the ``keys`` and ``lengths`` of its pieces."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", key, "length", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, own: F.concat(before, own))
     return (

@@ -228,10 +228,11 @@ def _in_tiles(rows: DataFrame, tile_rows: int) -> DataFrame:
     own = F.pmod(F.xxhash64("node"), F.when(is_probe, probe_lanes).otherwise(entry_lanes))
     others = F.sequence(F.lit(0), F.when(is_probe, entry_lanes).otherwise(probe_lanes) - 1)
     tile = F.when(is_probe, F.xxhash64("bucket", "own", "other"))
+    tile = tile.otherwise(F.xxhash64("bucket", "other", "own"))
     return (
         rows.join(broadcast_if_small(crowded), "bucket", "left")
         .select(*rows.columns, own.alias("own"), F.explode(others).alias("other"))
-        .select(tile.otherwise(F.xxhash64("bucket", "other", "own")).alias("tile"), "node", is_probe)
+        .select(tile.alias("tile"), "node", is_probe)
     )
 
 

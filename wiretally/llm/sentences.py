@@ -62,7 +62,7 @@ def split_sentences(texts: Sequence[str]) -> Sentences:
 
 
 def split_in_portions(texts: Iterable[str], characters: int = 2**16) -> Iterator[Sentences]:
-    """:func:`split_sentences` on about ``characters`` at a time; a long text spans many portions."""
+    """:func:`split_sentences` on about ``characters`` at a time; a long text spans several."""
 
     def split(pieces: list[tuple[int, int, str]]) -> Sentences:
         found = split_sentences([piece for *_, piece in pieces])

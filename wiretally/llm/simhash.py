@@ -72,7 +72,7 @@ def drop_near_duplicates(
     Null keys come last, and exactly one row stays even where keys or whole rows repeat.
     """
     identity = F.struct(
-        F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.xxhash64(text).alias("text")
+        F.isnull(key).alias("unnamed"), F.col(key).alias("key"), F.xxhash64(text).alias("text")
     )
     classes = _classify(documents, identity, shingle_words, max_distance, text)
     contested = spool(

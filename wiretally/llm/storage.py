@@ -12,4 +12,5 @@ _ARROW_SCHEMES = {"s3a": "s3"}
 def resolve(uri: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path for a location that Spark has qualified with its scheme."""
     scheme, authority, path = _QUALIFIED.fullmatch(uri).groups("")
-    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path)}")
+    scheme = _ARROW_SCHEMES.get(scheme, scheme)
+    return fs.FileSystem.from_uri(f"{scheme}://{authority}{quote(path)}")

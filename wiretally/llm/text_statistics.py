@@ -43,7 +43,7 @@ def lines_with_words(text: bytes) -> list[bytes]:
 
 
 def repeated_words(numbers: np.ndarray) -> int:
-    """How many of the :func:`word_numbers` lie in a three-word window that occurs more than once."""
+    """How many of the :func:`word_numbers` lie in three-word windows that repeat."""
     heads, tails = numbers[:-2] * len(numbers) + numbers[1:-1], numbers[2:]
     starts = np.lexsort((tails, heads))
     equal = (np.diff(heads[starts]) == 0) & (np.diff(tails[starts]) == 0)

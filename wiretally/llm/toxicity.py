@@ -57,8 +57,9 @@ class ToxicityModel:
 
     def _hazards(self, sentences: Sentences, weights: np.ndarray) -> tuple[np.ndarray, ...]:
         """Each sentence's text, start, end and hazard."""
-        hit = weights[sentences.features] > 0
-        features, owner = distinct_features(sentences.features[hit], sentences.feature_sentence[hit])
+        features, owner = sentences.features, sentences.feature_sentence
+        hit = weights[features] > 0
+        features, owner = distinct_features(features[hit], owner[hit])
         logits = self.bias + np.bincount(owner, weights[features], len(sentences.text))
         return sentences.text, sentences.start, sentences.end, noisy_or.hazards(logits)
 
@@ -128,7 +129,7 @@ def _within_bytes(sample: DataFrame, max_bytes: int) -> DataFrame:
 
 
 def _bags(sample: DataFrame) -> tuple[noisy_or.Bags, np.ndarray]:
-    """The sample's sentences, which the executors split, and the hashed features that they number."""
+    """The sample's sentences, split on the executors, and the hash of each numbered feature."""
     found = F.arrow_udf(_sentence_features, "array<array<int>>")(F.col("text").cast("binary"))
     # A fixed order makes the floating-point sums, and so the model, repeatable.
     texts, labels = sample.orderBy("draw", "text").select(found, "label").toArrow().columns

@@ -86,7 +86,7 @@ def write_archives(
     smallest, and a null or empty URL is ``about:blank``. White space and control characters in a
     URL are percent-encoded. No rows give an empty manifest, and no other column is read.
 
-    Nothing is overwritten: a finished archive, or a different file under a needed name, is an error.
+    Nothing is overwritten: a finished archive, or another file under a needed name, is an error.
     """
     folder = Folder(pages.sparkSession, destination)
     if (folder / MANIFEST).exists():
@@ -170,7 +170,7 @@ def _shard_limits(index: DataFrame, sharding: Sharding) -> list[bytes]:
 
 
 def _with_originals(rows: DataFrame, index: DataFrame, min_bytes: int | None) -> DataFrame:
-    """Add the ``original`` of each repeated payload, and drop the payloads that won't be written."""
+    """Add the ``original`` of each repeated payload, and drop those that won't be written."""
     capture = F.struct("page_id", "url")
     originals = spool(
         index.where(F.col("payload_bytes") >= F.lit(min_bytes))
