@@ -231,7 +231,7 @@ def keep_load(spark, usage_table, load_date, database):
 
 @_command
 def expire(spark, cutoff, database):
-    """Fold the kept records from before the cutoff into a summary without names, and delete them."""
+    """Fold the records from before the cutoff into a summary without names, and delete them."""
     expiry.expire_records(spark, database, cutoff)
 
 

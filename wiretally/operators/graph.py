@@ -56,7 +56,7 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def roots_of(parents: DataFrame) -> DataFrame:
-    """Each ``node`` of a forest that has a ``parent``, with its ``root`` and its ``depth`` below it.
+    """Each ``node`` of a forest that has a ``parent``, with its ``root`` and ``depth``.
 
     Every round doubles how far a node has looked, and only the nodes still looking take part.
     """

@@ -42,4 +42,4 @@ def _lengthen_prefixes(rows: DataFrame) -> DataFrame:
         F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
         "baskets",
     )
-    return grouped_sums(longer.where(F.size("rest") > 0), ["prefix", "rest"], ["baskets"], prefix="")
+    return grouped_sums(longer.where("size(rest) > 0"), ["prefix", "rest"], ["baskets"], prefix="")

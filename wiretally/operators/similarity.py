@@ -208,7 +208,8 @@ def _pair_keys(ordered: DataFrame, threshold: Threshold, smallest: Column) -> Da
     start = F.col("place") + F.when(needed > 1, 2).otherwise(1)
     rarer = F.slice("rare.element", start, F.size("rare"))
     return (
-        ordered.where((smallest <= threshold.largest_small_set) & (F.col("popularity") > needed - 2))
+        ordered.where(smallest <= threshold.largest_small_set)
+        .where(F.col("popularity") > needed - 2)
         .groupBy("set", "size", *_SIGNATURE_WORDS)
         .agg(rare)
         .select("*", F.posexplode("rare").alias("place", "first"))

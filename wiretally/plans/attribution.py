@@ -3,7 +3,7 @@
 Usage records have no referrer, so cause is inferred from timing:
 
 * A host belongs to its site, which takes in a service's own ``cdn.`` and ``api.`` hosts.
-* A site is a *third party* if it is on the operator's list of shared sites. An unlisted one is if it
+* A site is a *third party* if the operator lists it as a shared site. An unlisted one is if it
   serves no pages, and nearly always turns up just after one of many other sites. That finds
   trackers, but not delivery networks that also serve pages or long streams.
 * A request to a third party, to a bare address or without a host is credited to the service that
@@ -82,7 +82,7 @@ def trace_causes(
     shared_sites: DataFrame | None = None,
     rules: AttributionRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The traffic of each subscriber, instant and ``site``, and the service that is its ``cause``."""
+    """The traffic of each subscriber, instant and ``site``, and its ``cause`` if found."""
     requests = spool(_site_requests(edr, lookup, rules))
     traceable = F.coalesce(F.col(SUBSCRIBER) != "", F.lit(False)) & F.col("start_time").isNotNull()
     sites = _third_party_sites(requests.where(traceable), rules)

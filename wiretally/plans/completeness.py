@@ -23,7 +23,7 @@ _LOADS = "array<struct<load_date: date, lowest: long, highest: long>>"
 def missing_record_ranges(edr: DataFrame) -> DataFrame:
     """Per load date, each range of ids that was missing between two ids loaded by then.
 
-    ``arrived_later`` counts its ids that came afterwards, and ``closed_at`` is when the last of them
+    ``arrived_later`` counts its ids that came afterwards, and ``closed_at`` is when the last
     did, or null if one never came. Only an id's first load counts.
     """
     runs = spool(_runs(edr))
@@ -36,7 +36,8 @@ def missing_record_ranges(edr: DataFrame) -> DataFrame:
     opens, closes = borders_gap("next_came"), borders_gap("previous_came")
     is_inside = ~is_known & first.between(F.col("lowest"), F.col("highest"))
     concerned = runs.select("*", F.inline(_loads(edr))).where(opens | closes | is_inside)
-    numbered = with_running_totals(concerned, [first], {"known": is_known.cast("int")}, ["load_date"])
+    known = {"known": is_known.cast("int")}
+    numbered = with_running_totals(concerned, [first], known, ["load_date"])
 
     # A gap has the number of the known run before it, so a run closes the gap numbered one lower.
     is_own = F.col("gap") == F.col("running_known")

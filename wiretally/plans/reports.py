@@ -65,7 +65,8 @@ def content_records(
     edr: DataFrame, lookup: DataFrame, dedupe: Dedupe = "records", time_keys: Sequence[str] = CLOCK
 ) -> DataFrame:
     """The records that the content share report counts, once for each of their categories."""
-    return _categorized(with_domain(filter_not_null(edr, URL)), lookup, [*time_keys, DOMAIN], dedupe)
+    records = with_domain(filter_not_null(edr, URL))
+    return _categorized(records, lookup, [*time_keys, DOMAIN], dedupe)
 
 
 def content_tonnage(

@@ -51,8 +51,8 @@ def cluster_settings(submitted: Mapping[str, str]) -> dict[str, str]:
 
 def cluster_session(app_name: str) -> SparkSession:
     """Open a session whose master and resources come from ``spark-submit``."""
-    context = SparkContext.getOrCreate(SparkConf().setAppName(app_name).setAll(JOB_SETTINGS.items()))
-    submitted = dict(context.getConf().getAll())
+    settings = SparkConf().setAppName(app_name).setAll(JOB_SETTINGS.items())
+    submitted = dict(SparkContext.getOrCreate(settings).getConf().getAll())
     return SparkSession.builder.config(map=cluster_settings(submitted)).getOrCreate()
 
 

@@ -58,13 +58,14 @@ class LiveTable:
     def before(
         self, batch_id: int, touched: DataFrame, on: Sequence[str], among: Column | None = None
     ) -> DataFrame:
-        """The rows, as they were before a batch, that agree with a ``touched`` row ``on`` some keys.
+        """The rows from before a batch that agree with a ``touched`` row ``on`` some keys.
 
         Only the partitions of those rows are read, or the ones that the filter ``among`` picks.
         """
         among = in_partitions_of(touched, self._keys[0]) if among is None else among
         versions = self._versions.read(touched.sparkSession).where(among)
-        return self._latest(having_keys_of(versions.where(F.col("batch_id") < batch_id), touched, on))
+        earlier = having_keys_of(versions.where(F.col("batch_id") < batch_id), touched, on)
+        return self._latest(earlier).where("NOT is_deleted").select(*self._columns)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the latest versions of their keys."""
@@ -90,17 +91,15 @@ class LiveTable:
         if not period or not self._journal.pending([step := f"compaction-{period}"]):
             return
         versions = self._versions.read(self._spark)
-        compacted = F.count_if(F.col("batch_id") == _COMPACTED)
-        sizes = versions.groupBy(self._keys[0]).agg((F.count("*") >= 2 * compacted).alias("doubled"))
+        has_doubled = F.count("*") >= 2 * F.count_if(F.col("batch_id") == _COMPACTED)
+        sizes = versions.groupBy(self._keys[0]).agg(has_doubled.alias("doubled"))
         doubled = versions.where(in_partitions_of(sizes.where("doubled"), self._keys[0]))
         # A deletion is carried over once, so that a partition with no row left is still replaced.
         kept = doubled.where(~F.col("is_deleted") | (F.col("batch_id") != _COMPACTED))
-        kept = kept.withColumn("age", F.expr(self._age)).where("age = 1").drop("age")
-        self._journal.replace_partitions(step, with_batch_id(kept, _COMPACTED))
+        self._journal.replace_partitions(step, with_batch_id(self._latest(kept), _COMPACTED))
 
     def _latest(self, versions: DataFrame) -> DataFrame:
-        aged = versions.withColumn("age", F.expr(self._age))
-        return aged.where("age = 1 AND NOT is_deleted").select(*self._columns)
+        return versions.withColumn("age", F.expr(self._age)).where("age = 1").drop("age")
 
     def _append(self, versions: DataFrame, batch_id: int) -> None:
         if not self._journal.is_finished(f"batch-{batch_id}"):

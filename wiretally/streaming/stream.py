@@ -25,8 +25,8 @@ class Stream:
 
     ``checkpoint`` and the tables in ``database`` belong together: keep both or start both afresh.
     Without an ``interval``, such as "5 minutes", a job works off what has arrived and then stops.
-    A backlog is taken oldest file first, in batches of at most ``max_batch_bytes``. Tables drop their
-    old row versions once in ``compact_every`` batches.
+    A backlog is taken oldest file first, in batches of at most ``max_batch_bytes``. Tables drop
+    their old row versions once in ``compact_every`` batches.
     """
 
     spark: SparkSession
