@@ -19,6 +19,7 @@ from wiretally.llm.batches import bounds_of, spans, text_portions
 from wiretally.llm.frames import unwrap, wrap
 from wiretally.llm.packing_plan import Run, plan_runs
 from wiretally.llm.tokens import PORTION_BYTES, broadcast_tokenizer, worker_encoder
+from wiretally.operators.running import with_running_totals
 from wiretally.session import shuffle_partitions
 from wiretally.workspace import spool
 
@@ -105,9 +106,10 @@ def _rank_within_length(rows: DataFrame, histogram: dict[int, int]) -> DataFrame
     width = F.get(F.lit(np.array(widths)), F.col("length").try_cast("int"))
     width = F.coalesce(F.when(F.col("length") > 0, width), F.lit(shuffle_partitions(rows)))
     rows = rows.withColumn("lane", F.pmod(F.xxhash64("serial"), width))
-    lanes_so_far = Window.partitionBy("length").orderBy("lane")
-    before = (F.sum("count").over(lanes_so_far) - F.col("count")).alias("before")
-    lanes = rows.groupBy("length", "lane").count().select("length", "lane", before)
+    counts = rows.groupBy("length", "lane").count()
+    lanes = with_running_totals(counts, ["lane"], {"count": F.col("count")}, ["length"]).select(
+        "length", "lane", (F.col("running_count") - F.col("count")).alias("before")
+    )
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("serial")) - 1
     return (
         rows.withColumn("rank", in_lane)
