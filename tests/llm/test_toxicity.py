@@ -65,7 +65,8 @@ def test_a_word_has_the_same_features_anywhere_and_in_any_case():
 def test_the_score_is_the_noisy_or_of_the_sentences(spark):
     model = toxicity.ToxicityModel(math.log(1 / 9), split_sentences(["bad"]).features, np.log([6]))
     (row,) = toxicity.with_toxicity(documents(spark, [(1, "Ok. Bad bad. So bad")]), model).collect()
-    assert row.score == pytest.approx(1 - 0.9 * 0.6 * 0.6)
+    # A sentence is clean with a chance of 0.9 by the background, and of 0.6 with the bad word.
+    assert row.score == pytest.approx(1 - (0.6 / 0.9) ** 2)
     assert [(span.start, span.end) for span in row.offending] == [(4, 12), (13, 19)]
 
 
@@ -78,6 +79,13 @@ def test_the_offending_sentence_is_located_in_unseen_documents(spark, model, as_
         assert (row.score >= 0.5) == (row.doc_id in toxic)
 
 
+def test_length_alone_does_not_make_a_text_toxic(spark, model):
+    clean = "All is well here. " * 200_000
+    rows = documents(spark, [(1, clean), (2, clean + insult(1))])
+    verdicts = toxicity.with_toxicity(rows, model).selectExpr("score >= 0.5", "size(offending)")
+    assert_rows(verdicts, [(False, 0), (True, 1)])
+
+
 def test_odd_and_repeated_rows_are_scored_and_kept(spark, model):
     clean = [*enumerate(ODD_TEXTS), (None, prose(1)), (None, prose(1))]
     rows = with_extra(documents(spark, [*clean, (99, toxic_text(99))]), "score", "offending")

@@ -2,6 +2,9 @@
 
 Only documents have labels. Training finds sentence scores whose noisy-or explains those labels, so
 the model can also say which sentences offend, and one such sentence isn't diluted by a long text.
+
+In training, every sentence has a small background rate, which takes up the labels that no known
+word explains. Scores leave it out, or a clean text would turn toxic by its length alone.
 """
 
 from collections.abc import Iterator
@@ -56,12 +59,13 @@ class ToxicityModel:
         return pa.StructArray.from_arrays(fields, ["score", "n_sentences", "offending"])
 
     def _hazards(self, sentences: Sentences, weights: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each sentence's text, start, end and hazard."""
+        """Each sentence's text, start and end, and its hazard above the background."""
         features, owner = sentences.features, sentences.feature_sentence
         hit = weights[features] > 0
         features, owner = distinct_features(features[hit], owner[hit])
         logits = self.bias + np.bincount(owner, weights[features], len(sentences.text))
-        return sentences.text, sentences.start, sentences.end, noisy_or.hazards(logits)
+        hazards = noisy_or.hazards(logits) - noisy_or.hazards(self.bias)
+        return sentences.text, sentences.start, sentences.end, hazards
 
 
 def train_toxicity(
@@ -91,9 +95,10 @@ def with_toxicity(
     """Add the ``score`` from 0 to 1, ``n_sentences``, and the ``offending`` sentences.
 
     These are the sentences whose own score reaches ``threshold``, or the worst, with its ties, if
-    only the document's does. Each has a ``start`` and ``end`` in code points from 0. A null or
-    wordless text scores 0. Only the text is read, all of it, so equal texts score alike. The
-    results replace input columns of the same names, and no rows give no rows.
+    only the document's does. Each has a ``start`` and ``end`` in code points from 0. A text without
+    a suspect word scores 0, be it null, empty or very long. Only the text is read, all of it, so
+    equal texts score alike. The results replace input columns of the same names, and no rows give
+    no rows.
     """
     return with_fields(documents, _assessment(model, threshold, text))
 
