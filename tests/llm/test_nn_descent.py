@@ -83,6 +83,16 @@ def test_odd_vectors_link_with_nothing(spark):
     assert_rows(found.select(RESULT), expected)
 
 
+def test_a_vector_with_a_null_is_no_copy_of_its_other_components(spark):
+    rows = embeddings(spark, [(1, [1.0, 2.0]), (2, [1.0, None, 2.0]), (3, [1.0, 2.0, None])])
+    assert_rows(embedding_classes(rows).select(RESULT), [(key, 0, key, True) for key in (1, 2, 3)])
+
+
+def test_copies_that_differ_in_the_sign_of_a_zero_link(spark):
+    rows = embeddings(spark, [(1, [1.0, -0.0]), (2, [1.0, 0.0])])
+    assert_rows(embedding_classes(rows).select(RESULT), [(1, 1, 1, True), (2, 1, 1, False)])
+
+
 def test_the_threshold_is_applied_in_double_precision(spark):
     limit = math.acos(0.95)
     rows = [*enumerate([math.cos(a), math.sin(a)] for a in (0, limit - 1e-12, -limit - 1e-12))]

@@ -39,15 +39,24 @@ def contract(links: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _stars(pa.concat_batches(held))
 
 
-def _stars(links: pa.RecordBatch) -> pa.RecordBatch:
-    """Link each node to the lowest that it can reach, by hooking roots and halving paths."""
-    nodes, ends = np.unique(np.concatenate([links["source"], links["target"]]), return_inverse=True)
-    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+def lowest_roots(ends: np.ndarray, n_nodes: int) -> np.ndarray:
+    """The lowest node that each of ``range(n_nodes)`` reaches, by hooking roots and halving paths.
+
+    Each column of ``ends`` is a link.
+    """
+    root = np.arange(n_nodes)
     while ends.size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(root, higher := root[root]):
             root = higher
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
+    return root
+
+
+def _stars(links: pa.RecordBatch) -> pa.RecordBatch:
+    """Link each node to the lowest that it can reach."""
+    nodes, ends = np.unique(np.concatenate([links["source"], links["target"]]), return_inverse=True)
+    root = lowest_roots(ends.reshape(2, -1), len(nodes))
     leaves = root != np.arange(len(nodes))
     return pa.record_batch({"source": nodes[leaves], "target": nodes[root[leaves]]})

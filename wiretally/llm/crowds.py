@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wiretally.functions.numbers import ceil_quotient
 from wiretally.llm.batches import whole_groups
-from wiretally.llm.neighbour_lists import unit_rows, unit_vectors
+from wiretally.llm.vectors import unit_rows, unit_vectors
 from wiretally.operators.joins import join_aggregate, join_in_tiles
 from wiretally.session import shuffle_partitions
 from wiretally.workspace import spool

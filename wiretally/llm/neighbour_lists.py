@@ -3,6 +3,8 @@
 A list holds a node's ``neighbours`` and their ``cosines``. Those at or above the threshold are its
 *links*. A list that links would fill is saturated and doubles, up to a largest size. Links beyond
 that leave as ``overflow`` rows, which connect the same nodes but aren't searched any further.
+
+The cosine of a link is exact. That of a far neighbour only guides the search, and is estimated.
 """
 
 from collections.abc import Iterable, Iterator
@@ -11,15 +13,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from wiretally.llm.batches import bounds_of, lists, portions, run_bounds, spans, whole_groups
+from wiretally.llm.batches import lists, portions, run_bounds, spans, whole_groups
 from wiretally.llm.classes import contract
+from wiretally.llm.sketches import SKETCH_BITS, close_limit, group_distances
+from wiretally.llm.vectors import unit_rows
 
 LIST_COLUMNS = """
     node long, neighbours array<long>, cosines array<double>, links long, before long,
     overflow boolean
 """
 _PORTION_CELLS = 2**19
-_CODE_BITS = 64
 
 
 @dataclass(frozen=True)
@@ -32,8 +35,21 @@ class NeighbourLists:
         """The first of ``size``, twice that, and so on, that exceeds the number of links."""
         return self.size << np.frexp(links // self.size)[1].astype(np.int64)
 
+    def estimate(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Offer each member of a ``group`` the nearest fellows that its ``sketch`` shows as far."""
+        limit = close_limit(self.threshold)
+        for nodes, distances in group_distances(batches):
+            size = nodes.shape[1]
+            distances[distances <= limit] = SKETCH_BITS + 1
+            ranked = np.sort(distances.reshape(-1, size) * size + np.arange(size, dtype=np.int32))
+            bits, column = np.divmod(ranked[:, : self.size], size)
+            is_far = bits <= SKETCH_BITS
+            row, cosines = np.nonzero(is_far)[0], np.cos(bits[is_far] * np.pi / SKETCH_BITS)
+            offered = row, nodes[row // size, column[is_far]], cosines
+            yield _as_batch(nodes.ravel(), *offered, *np.zeros((2, nodes.size), np.int64))
+
     def compare(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Offer each member of a ``group`` its nearest fellow members."""
+        """Offer each member of a ``group`` the fellows that are nearest to its ``vector``."""
         for batch, bounds in whole_groups(batches, "group"):
             nodes, vectors, sizes = batch["node"].to_numpy(), batch["vector"], np.diff(bounds)
             dimensions = vectors.value_lengths().to_numpy()[bounds[:-1]]
@@ -87,8 +103,9 @@ class NeighbourLists:
 
         coded = pa.array(neighbours).dictionary_encode()
         pairs = owner * len(coded.dictionary) + coded.indices.to_numpy()
-        kept = np.unique(pairs, return_index=True)[1]
-        kept = kept[np.lexsort((-cosines[kept], owner[kept]))]
+        # A pair's highest cosine stays, so an estimate never displaces a link.
+        kept = np.lexsort((neighbours, -cosines, owner))
+        kept = kept[np.sort(np.unique(pairs[kept], return_index=True)[1])]
         links = np.bincount(owner[kept][cosines[kept] >= self.threshold], minlength=n_nodes)
         rank = spans(0, np.bincount(owner[kept], minlength=n_nodes))
         dropped = kept[(rank >= self.max_size) & (rank < links[owner[kept]])]
@@ -102,42 +119,6 @@ class NeighbourLists:
         )
 
 
-def unit_rows(vectors: pa.Array) -> np.ndarray:
-    """Vectors of one dimension as rows of length 1, in double precision."""
-    rows = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
-    rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
-
-
-def by_dimension(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The positions and the unit rows of the vectors of each dimension."""
-    dimensions = vectors.value_lengths().to_numpy()
-    for dimension in np.unique(dimensions):
-        positions = np.flatnonzero(dimensions == dimension)
-        yield positions, unit_rows(vectors.take(positions))
-
-
-def unit_vectors(vectors: pa.Array) -> pa.Array:
-    """Vectors of any dimensions, scaled to length 1."""
-    sizes = vectors.value_lengths().to_numpy()
-    starts, values = bounds_of(sizes), np.empty(sizes.sum())
-    for positions, units in by_dimension(vectors):
-        values[spans(starts[positions], sizes[positions])] = units.ravel()
-    return lists(values, sizes)
-
-
-def tree_paths(vectors: pa.Array, trees: int, seed: tuple[int, ...]) -> pa.Array:
-    """Per vector and tree, on which side it lies of each of 64 random planes, as an integer."""
-    paths = np.zeros((len(vectors), trees), np.int64)
-    for positions, units in by_dimension(vectors):
-        random = np.random.default_rng(seed)
-        for tree in range(trees):
-            sides = units @ random.standard_normal((units.shape[1], _CODE_BITS)) > 0
-            paths[positions, tree] = np.packbits(sides, axis=1).view(np.int64).ravel()
-    return lists(paths.ravel(), np.full(len(vectors), trees))
-
-
 def _as_overflow(stars: pa.RecordBatch) -> pa.RecordBatch:
     ones = np.ones(stars.num_rows, np.int64)
     entries = np.arange(stars.num_rows), stars["target"], np.full(stars.num_rows, np.nan)

@@ -4,6 +4,9 @@ Random projection trees seed a list of neighbours for every vector. Each round t
 neighbours of neighbours, until no further links turn up. An audit against brute force measures the
 recall, and further trees are planted while it is too low. Every round is saved to shared storage.
 
+Trees and rounds shuffle 32-byte sketches. A vector follows only into the groups where its sketch is
+close to another, and there decides the links exactly.
+
 Equal vectors are searched once. Lists grow when links fill them, but only so far: the links of a
 vector that has still more are counted exactly by :mod:`wiretally.llm.crowds`, and never listed.
 """
@@ -21,9 +24,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiretally.functions.numbers import quotient, sum_or_zero
+from wiretally.llm import sketches
 from wiretally.llm.classes import LINK_COLUMNS, contract, with_component_ids
 from wiretally.llm.crowds import crowd_links
-from wiretally.llm.neighbour_lists import LIST_COLUMNS, NeighbourLists, by_dimension, tree_paths
+from wiretally.llm.neighbour_lists import LIST_COLUMNS, NeighbourLists
+from wiretally.llm.vectors import by_dimension
 from wiretally.operators.aggregate import grouped_sums
 from wiretally.operators.joins import join_aggregate
 from wiretally.workspace import spool
@@ -31,6 +36,7 @@ from wiretally.workspace import spool
 logger = logging.getLogger(__name__)
 
 _AUDIT_BLOCK_ROWS = 1024
+_SKETCH_PLANES, _TREE_PLANES = 1, 2
 
 
 @dataclass(frozen=True)
@@ -39,7 +45,7 @@ class Descent:
 
     A list holds ``list_size`` neighbours, and up to ``max_list_size`` links. A forest has enough
     trees, with leaves of ``leaf_size``, to bring a pair at the threshold together with probability
-    ``seed_recall``; each tree shuffles all vectors, so only ``trees_at_once`` are planted together.
+    ``seed_recall``; each shuffles all sketches, so only ``trees_at_once`` are planted together.
     In a round, a node visits ``pivots`` of its neighbours, and as many of its links. Rounds end
     when links grow by at most the share ``tolerance``. The audit takes ``audit_size`` vectors.
     """
@@ -83,20 +89,13 @@ def embedding_classes(
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold is a cosine above 0 and up to 1, not {threshold}")
-    finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
-    usable = F.when(finite & F.exists(vector, lambda value: value != 0), F.col(vector))
-    rows = embeddings.select(F.col(key).alias("key"), usable.alias("vector"))
-    nodes = spool(
-        rows.where(F.col("vector").isNotNull())
-        .groupBy("vector")
-        .agg(F.min("key").alias("first_key"), F.count("*").alias("copies"))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
+    rows = embeddings.select(F.col(key).alias("key"), F.col(vector).alias("vector"))
+    nodes = spool(_distinct_vectors(rows, descent.seed))
     found, recall = _search(nodes, threshold, descent)
     n_links = (F.col("linked") + F.col("copies") - 1).alias("n_links")
-    results = nodes.join(found, "node").select("vector", n_links, "component_id")
+    results = nodes.join(found, "node").select("digest", n_links, "component_id")
     component_id = F.coalesce("component_id", "key")
-    return join_aggregate(rows, results, ["vector"], "left").select(
+    return join_aggregate(rows.select("key", _digest()), results, ["digest"], "left").select(
         F.col("key").alias(key),
         F.zeroifnull("n_links").alias("n_links"),
         component_id.alias("component_id"),
@@ -105,6 +104,28 @@ def embedding_classes(
     )
 
 
+def _distinct_vectors(rows: DataFrame, seed: int) -> DataFrame:
+    """A numbered ``node`` for each vector that can link."""
+
+    def sketch(vectors: pa.Array) -> pa.Array:
+        return sketches.sign_sketches(vectors, (seed, _SKETCH_PLANES))
+
+    finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
+    return (
+        rows.where(finite & F.exists("vector", lambda value: value != 0))
+        .groupBy("vector")
+        .agg(F.min("key").alias("first_key"), F.count("*").alias("copies"))
+        .select("*", _digest(), F.arrow_udf(sketch, "binary")("vector").alias("sketch"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+
+
+def _digest() -> Column:
+    """128 bits that identify a vector. The size tells of null components, which a hash skips."""
+    halves = [F.xxhash64(F.lit(half), F.size("vector"), "vector").alias(half) for half in "ab"]
+    return F.struct(*halves).alias("digest")
+
+
 def _search(nodes: DataFrame, threshold: float, descent: Descent) -> tuple[DataFrame, float]:
     """The result of :func:`_classes` for the finished graph, and its audited recall."""
     lists = NeighbourLists(threshold, descent.list_size, descent.max_list_size)
@@ -113,7 +134,7 @@ def _search(nodes: DataFrame, threshold: float, descent: Descent) -> tuple[DataF
 
     def improve(groups: DataFrame) -> int:
         nonlocal graph
-        merged = _improved(graph, groups, lists)
+        merged = _improved(graph, groups, vectors, lists)
         graph = merged.where("NOT overflow")
         overflows.append(merged.where("overflow"))
         return graph.agg(sum_or_zero("links")).first()[0]
@@ -121,11 +142,12 @@ def _search(nodes: DataFrame, threshold: float, descent: Descent) -> tuple[DataF
     trees = descent.trees(n_nodes, threshold)
     for forest in range(descent.max_forests):
         for first in range(0, trees, descent.trees_at_once):
-            some, seed = min(trees - first, descent.trees_at_once), (descent.seed, forest, first)
-            links = improve(_leaves(vectors, some, descent.leaf_size, seed))
+            some = min(trees - first, descent.trees_at_once)
+            seed = (descent.seed, _TREE_PLANES, forest, first)
+            links = improve(_leaves(nodes, some, descent.leaf_size, seed))
         for step in range(descent.max_rounds):
             members = _neighbourhoods(graph, descent, f"{descent.seed}/{forest}/{step}")
-            groups = members.join(vectors, "node").repartition("group")
+            groups = members.join(nodes.select("node", "sketch"), "node").repartition("group")
             before, links = links, improve(groups.sortWithinPartitions("group"))
             if links - before <= descent.tolerance * links:
                 break
@@ -178,23 +200,38 @@ def _leaves(nodes: DataFrame, trees: int, leaf_size: int, seed: tuple[int, ...])
     """Order the vectors by their path in each tree, and cut that order into equal groups."""
 
     def paths(vectors: pa.Array) -> pa.Array:
-        return tree_paths(vectors, trees, seed)
+        return sketches.tree_paths(vectors, trees, seed)
 
     planted = F.posexplode(F.arrow_udf(paths, "array<long>")("vector")).alias("tree", "path")
-    order = ["tree", F.size("vector"), "path", F.xxhash64("node", "tree", F.lit(list(seed)))]
+    order = ["tree", "dimension", "path", F.xxhash64("node", "tree", F.lit(list(seed)))]
     return (
-        nodes.select("node", "vector", planted)
+        nodes.select("node", "sketch", F.size("vector").alias("dimension"), planted)
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("leaf", quotient(F.monotonically_increasing_id(), leaf_size))
-        .select("node", "vector", F.xxhash64("tree", F.size("vector"), "leaf").alias("group"))
+        .select("node", "sketch", F.xxhash64("tree", "dimension", "leaf").alias("group"))
     )
 
 
-def _improved(graph: DataFrame, groups: DataFrame, lists: NeighbourLists) -> DataFrame:
-    """Merge what the groups offer into the lists. ``before`` is a hash of each list as it was."""
+def _improved(
+    graph: DataFrame, groups: DataFrame, vectors: DataFrame, lists: NeighbourLists
+) -> DataFrame:
+    """Merge what the groups offer into the lists. ``before`` is a hash of each list as it was.
+
+    Close members that meet in several groups, as near copies do, have their vectors compared once.
+    """
+    find_close = partial(sketches.close_members, sketches.close_limit(lists.threshold))
+    close = (
+        groups.mapInArrow(find_close, sketches.CLOSE_COLUMNS)
+        .distinct()
+        .select(F.xxhash64("members").alias("group"), F.explode("members").alias("node"))
+        .join(vectors, "node")
+        .repartition("group")
+        .sortWithinPartitions("group")
+    )
     return spool(
-        groups.mapInArrow(lists.compare, LIST_COLUMNS)
+        close.mapInArrow(lists.compare, LIST_COLUMNS)
+        .unionByName(groups.mapInArrow(lists.estimate, LIST_COLUMNS))
         .unionByName(graph.withColumn("before", F.xxhash64("neighbours")))
         .repartition("node")
         .sortWithinPartitions("node")
