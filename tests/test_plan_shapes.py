@@ -56,6 +56,12 @@ def test_reconciliation_scans_the_records_twice(spark, small_dir):
     assert len(re.findall(r"ReadSchema: struct<hour", plan)) == 2
 
 
+def test_daily_usage_scans_once_and_joins_nothing(spark, small_dir):
+    plan = plan_of(queries.subscriber_daily_usage(spark, small_dir))
+    assert plan.count("ReadSchema") == 1
+    assert count_nodes(plan, r"\w*Join") == 0
+
+
 def test_the_sample_is_thinned_before_whole_rows_are_shuffled(spark, small_dir):
     plan = plan_of(estimates.sample_records_by_size(*load_all(spark, small_dir, "edr")))
     assert re.search(r"Condition : .*pmod\(hash", plan.partition("hashpartitioning")[0])

@@ -31,23 +31,23 @@ def subscriber_records(edr: DataFrame) -> DataFrame:
 
 def subscriber_daily_usage(edr: DataFrame) -> DataFrame:
     """A statement per subscriber and day: bytes, active minutes, main domain and running total."""
-    records = subscriber_records(edr)
+    records = subscriber_records(edr).withColumn("slot", slot_number(F.col("start_time"), MINUTE))
     amounts = {"downlink_bytes": DOWNLINK, "uplink_bytes": UPLINK, "tonnage": TOTAL_BYTES}
+    # One scan breaks each day down twice: by domain, with a null slot, and by minute.
+    breakdowns = [[*SUBSCRIBER_DAY, DOMAIN], [*SUBSCRIBER_DAY, "slot"]]
     days = (
-        records.groupBy(*SUBSCRIBER_DAY, DOMAIN)
+        records.groupingSets(breakdowns, *SUBSCRIBER_DAY, DOMAIN, "slot")
         .agg(*(sum_or_zero(column).alias(name) for name, column in amounts.items()))
         .groupBy(*SUBSCRIBER_DAY)
         .agg(
-            *(F.sum(name).alias(name) for name in amounts),
+            *(F.sum(F.when(F.isnull("slot"), F.col(name))).alias(name) for name in amounts),
+            F.count("slot").alias("active_minutes"),
             F.count(DOMAIN).alias("domains"),
             _first_domain(-F.col("tonnage")).alias("top_domain"),
         )
     )
-    minutes = records.groupBy(*SUBSCRIBER_DAY).agg(
-        F.count_distinct(slot_number(F.col("start_time"), MINUTE)).alias("active_minutes")
-    )
     to_date = Window.partitionBy(SUBSCRIBER).orderBy("usage_date")
-    return days.join(minutes, list(SUBSCRIBER_DAY)).select(
+    return days.select(
         *SUBSCRIBER_DAY,
         *amounts,
         F.sum("tonnage").over(to_date).alias("running_tonnage"),
