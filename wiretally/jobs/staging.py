@@ -4,11 +4,12 @@ import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wiretally.functions.numbers import parse_integer
+from wiretally.functions.numbers import parse_integer, sum_or_zero
 from wiretally.functions.times import parse_month_first
 from wiretally.operators.cleanse import replace_columns, with_load_date
 from wiretally.schema import DOWNLINK, EDR_COLUMNS, UPLINK
@@ -87,7 +88,7 @@ def load_staged_records(staging: DataFrame, database: str) -> LoadCounts:
     """Append the valid lines to the usage table and the others to the quarantine table.
 
     Lines that a table has already are skipped, so a stopped load can be run again. Fails unless
-    the lines in the two tables add up to the input afterwards.
+    each line is in exactly one of the two tables afterwards, so that they add up to the input.
     """
     spark = staging.sparkSession
     records, rejects = split_staged_lines(staging)
@@ -95,12 +96,7 @@ def load_staged_records(staging: DataFrame, database: str) -> LoadCounts:
     _append_new_lines(tables[0], records.withColumn("usage_year", F.year("start_time")))
     _append_new_lines(tables[1], rejects)
 
-    counts = LoadCounts(
-        *(table.read(spark).join(staging, "line_id", "left_semi").count() for table in tables)
-    )
-    staged = staging.count()
-    if counts.accepted + counts.rejected != staged:
-        raise RuntimeError(f"{counts} don't add up to the {staged} staged lines")
+    counts = _checked_counts(staging, *(table.read(spark) for table in tables))
     logger.info("Loaded %d lines and quarantined %d", counts.accepted, counts.rejected)
     return counts
 
@@ -137,6 +133,30 @@ def upsert_staged_records(staging: DataFrame, database: str) -> None:
     journal.replace_partitions(f"upsert-{uuid.uuid4().hex}", merged)
 
 
+def _checked_counts(staged: DataFrame, accepted: DataFrame, rejected: DataFrame) -> LoadCounts:
+    """Account for every staged line, in one pass over the line ids."""
+    places = {"staged": staged, "accepted": accepted, "rejected": rejected}
+    ids = [rows.select("line_id", F.lit(name).alias("place")) for name, rows in places.items()]
+    totals = (
+        reduce(DataFrame.union, ids)
+        .groupBy("line_id")
+        .agg(*(F.count_if(F.col("place") == name).alias(name) for name in places))
+        .where("staged > 0")
+        .agg(
+            F.count_if(F.col("accepted") + F.col("rejected") != F.col("staged")).alias("amiss"),
+            *(sum_or_zero(name).alias(name) for name in places),
+        )
+        .first()
+    )
+    counts = LoadCounts(totals.accepted, totals.rejected)
+    if totals.amiss:
+        raise RuntimeError(
+            f"{counts} don't add up to the {totals.staged} staged lines: "
+            f"{totals.amiss} are missing or stored more than once"
+        )
+    return counts
+
+
 def _merged_partitions(stored: DataFrame, latest: DataFrame) -> DataFrame:
     """The new content of the partitions in which ``latest`` updates or inserts a record."""
     is_newer = F.coalesce(F.col("staged.version") > F.col("version"), F.col("staged").isNotNull())
