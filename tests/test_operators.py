@@ -175,6 +175,7 @@ def related_sets(seed):
     [
         Threshold(Fraction(3, 10), min_shared=5),
         Threshold(Fraction(1, 2), min_size=6),
+        Threshold(Fraction(1, 2), min_size=6, largest_small_set=255),
         Threshold(Fraction(1, 10)),
         Threshold(Fraction(1)),
     ],
@@ -194,6 +195,22 @@ def test_similarity_join_finds_exactly_the_qualifying_pairs(spark, threshold):
     assert_rows(similar_pairs(rows, "owner", "item", threshold), expected)
 
 
+@pytest.mark.parametrize("largest_small_set", [20, 255])
+def test_sets_that_barely_match_in_their_commonest_elements_are_found(spark, largest_small_set):
+    sizes = [(a, b) for a in (*range(2, 70), 127, 128, 255, 256) for b in {a, a * 3 // 2, 2 * a}]
+    members, expected = [], []
+    for pair, (size_a, size_b) in enumerate(sizes):
+        shared = -(-(size_a + size_b) // 3)
+        expected.append((2 * pair, 2 * pair + 1, shared))
+        for owner, size in ((2 * pair, size_a), (2 * pair + 1, size_b)):
+            members += [(owner, f"both {pair} {n}") for n in range(shared)]
+            members += [(owner, f"own {owner} {n}") for n in range(size - shared)]
+    rows = spark.createDataFrame(members, "owner long, item string")
+    threshold = Threshold(Fraction(1, 2), largest_small_set=largest_small_set)
+    found = similar_pairs(rows, "owner", "item", threshold)
+    assert_rows(found.select("set_a", "set_b", "shared"), expected)
+
+
 def test_equal_sets_are_linked_without_pairing_them_all(spark):
     rows = spark.createDataFrame([(o, e) for o in range(200) for e in "abcde"], ["owner", "item"])
     links = similarity_links(rows, "owner", "item", Threshold(Fraction(1, 2)))

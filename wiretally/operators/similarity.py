@@ -7,7 +7,8 @@ Joining on every shared element would pair up all the sets of a popular one. Ins
    Two sets that overlap enough must also share some of the rest (prefix filtering: Xiao et al.,
    "Efficient Similarity Joins for Near Duplicate Detection", 2008).
 3. Sets meet only if their sizes allow a match. Small sets, which are by far the most, meet only
-   where they share two such elements, which happens much more rarely by chance than sharing one.
+   where they share two such elements in one hash bucket, which rarely happens by chance. Similar
+   sets do, as they keep one shared element more than there are buckets.
 4. Bit signatures rule out small sets that differ too much before the pair is shuffled (Sandes et
    al., "Bitmap Filter", 2017), and the number of matches rules out large ones.
 5. The remaining pairs are counted exactly.
@@ -21,32 +22,32 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiretally.functions.numbers import ceil_quotient
+from wiretally.functions.numbers import ceil_quotient, quotient
 from wiretally.operators.joins import join_aggregate, join_in_tiles
 from wiretally.operators.running import with_running_totals
 from wiretally.workspace import checkpoint, spool
 
 _SIGNATURE_WORDS = [f"bits{number}" for number in range(4)]
-# A set is small if none of its partners can be larger than this.
-_LARGEST_PAIRED_SET = 96
+_SHARED_PER_BUCKET = 4
 
 
 @dataclass(frozen=True)
 class Threshold:
-    """What makes two sets similar: a Jaccard index, shared elements, and a size for both."""
+    """What makes two sets similar: a Jaccard index, shared elements, and a size for both.
+
+    ``largest_small_set`` affects only the work. Small sets meet fewer others but need more join
+    keys per element, the more so the lower the index.
+    """
 
     jaccard: Fraction
     min_shared: int = 1
     min_size: int = 1
+    largest_small_set: int = 31
 
     def __post_init__(self) -> None:
         if not 0 < self.jaccard <= 1:
             raise ValueError(f"A Jaccard threshold lies above 0 and up to 1, not at {self.jaccard}")
 
-    @property
-    def largest_small_set(self) -> int:
-        return int(_LARGEST_PAIRED_SET * self.jaccard)
-
     def shared_needed(self, size_a: Column, size_b: Column) -> Column:
         """The number of elements that two sets of these sizes must share."""
         part, whole = self.jaccard.as_integer_ratio()
@@ -163,12 +164,27 @@ def _skipped(needed: Column) -> Column:
     return F.least(needed - 1, ceil_quotient(needed * 3, 4))
 
 
+def _band(size: Column) -> Column:
+    return F.floor(F.log2(size + 0.5))
+
+
+def _band_start(band: Column) -> Column:
+    return F.pow(2, band).cast("long")
+
+
+def _buckets(band: Column, threshold: Threshold) -> Column:
+    """Over how many buckets two sets spread their elements, if the smaller is in ``band``."""
+    needed = threshold.shared_needed(_band_start(band), _band_start(band))
+    return F.greatest(quotient(needed, _SHARED_PER_BUCKET), F.lit(1))
+
+
 def _candidates(ordered: DataFrame, threshold: Threshold) -> DataFrame:
     """The ``(a, b, needed)`` pairs, ``a`` being the smaller set, that no filter rules out."""
     size_a, size_b = F.col("size_a"), F.col("size_b")
     needed = threshold.shared_needed(size_a, size_b)
     is_small = size_a <= threshold.largest_small_set
-    skipped = F.when(is_small, needed - 2).otherwise(_skipped(needed))
+    buckets = _buckets(_band(size_a), threshold)
+    skipped = F.when(is_small, needed - buckets - 1).otherwise(_skipped(needed))
     matches = F.when(is_small, 1).otherwise(needed - skipped)
     # An element that only one of the sets has flips one bit, so at least this many differ.
     differing = sum(
@@ -201,20 +217,23 @@ def _meetings(ordered: DataFrame, threshold: Threshold) -> DataFrame:
 
 
 def _pair_keys(ordered: DataFrame, threshold: Threshold, smallest: Column) -> DataFrame:
-    """A ``key`` for every two rare elements, where the ``smallest`` set of a match is small."""
-    needed = threshold.shared_needed(F.col("size"), smallest)
+    """A ``key`` for every two rare elements of a bucket, in each band that a small set may have."""
+    size, band = F.col("size"), F.col("band")
+    largest, buckets = F.least(size, F.lit(threshold.largest_small_set)), _buckets(band, threshold)
+    needed = threshold.shared_needed(size, F.greatest(smallest, _band_start(band)))
     rare = F.sort_array(F.collect_list(F.struct("popularity", "element"))).alias("rare")
     # Where one shared element is enough, it pairs with itself.
     start = F.col("place") + F.when(needed > 1, 2).otherwise(1)
     rarer = F.slice("rare.element", start, F.size("rare"))
     return (
-        ordered.where(smallest <= threshold.largest_small_set)
-        .where(F.col("popularity") > needed - 2)
-        .groupBy("set", "size", *_SIGNATURE_WORDS)
+        ordered.where(smallest <= largest)
+        .withColumn("band", F.explode(F.sequence(_band(smallest), _band(largest))))
+        .where(F.col("popularity") >= needed - buckets)
+        .groupBy("set", "size", *_SIGNATURE_WORDS, "band", F.pmod(F.xxhash64("element"), buckets))
         .agg(rare)
         .select("*", F.posexplode("rare").alias("place", "first"))
         .select("*", "first.popularity", F.explode(rarer).alias("second"))
-        .withColumn("key", F.xxhash64("first.element", "second"))
+        .withColumn("key", F.xxhash64("band", "first.element", "second"))
     )
 
 
@@ -225,6 +244,6 @@ def _banded_keys(ordered: DataFrame, threshold: Threshold, smallest: Column) ->
     return (
         ordered.where(size >= smallest)
         .where(F.col("popularity") > _skipped(threshold.shared_needed(size, smallest)))
-        .withColumn("band", F.explode(F.sequence(F.floor(F.log2(smallest)), F.floor(F.log2(size)))))
+        .withColumn("band", F.explode(F.sequence(_band(smallest), _band(size))))
         .withColumn("key", F.xxhash64("band", "element"))
     )

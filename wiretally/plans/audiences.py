@@ -19,7 +19,7 @@ from wiretally.schema import DOMAIN, SUBSCRIBER
 from wiretally.workspace import checkpoint, spool
 
 SHARED_AUDIENCE = Threshold(Fraction(3, 10), min_shared=5)
-SAME_HABITS = Threshold(Fraction(1, 2), min_size=6)
+SAME_HABITS = Threshold(Fraction(1, 2), min_size=6, largest_small_set=255)
 
 
 def domain_affinity(edr: DataFrame, threshold: Threshold = SHARED_AUDIENCE) -> DataFrame:
