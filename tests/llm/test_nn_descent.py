@@ -119,7 +119,8 @@ def test_crowds_are_counted_exactly_with_their_rims_and_fringes(spark, as_if_lar
     # Each of these two groups fills its members' lists, yet all of both link with each other.
     twins = np.repeat(np.eye(32)[:1] + 0.2 * np.eye(32)[1:3], 60, axis=0)
     twins += 0.001 * random.standard_normal(twins.shape)
-    vectors = random.permutation(np.vstack([crowd, crowd[::9], twins, clusters(random, 50, 2, 0.1)]))
+    pairs = clusters(random, 50, 2, 0.1)
+    vectors = random.permutation(np.vstack([crowd, crowd[::9], twins, pairs]))
     descent = Descent(max_list_size=16, tile_size=30)
     found = embedding_classes(embeddings(spark, [*enumerate(vectors)]), descent=descent)
     assert_rows(found, [(*row, 1.0) for row in every_pair(vectors)])
