@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, sentence, with_extra
 from tests.tables import read_table
 from wiretally.llm import queries, toxicity
 from wiretally.llm.sentences import split_in_portions, split_sentences
+from wiretally.llm.suspects import find_suspects
 
 # Made-up words that stand for insults.
 INSULTS = ["grumbix", "zarfle", "wozzock", "fnörp"]
@@ -62,8 +64,54 @@ def test_a_word_has_the_same_features_anywhere_and_in_any_case():
     assert alone < set(split_sentences([prose(1, 6000), "“ÜBERLANG”, again"]).features)
 
 
+def test_a_repeated_word_counts_once_and_a_stem_once_per_word():
+    stems = np.intersect1d(*(split_sentences([word]).features for word in ("zarf", "zarx")))
+    found = split_sentences(["Zarf zarf ZARF. Fine.", "Zarf and zarx"])
+    assert [column.tolist() for column in found.occurrences(stems)] == [[0, 0, 0], [0, 2, 2]]
+
+
+def test_a_large_vocabulary_is_not_mistaken_for_insults(spark, model):
+    rows = documents(spark, [(1, ". ".join(map(str, range(1_000_000))))])
+    assert toxicity.with_toxicity(rows, model).first().score == 0
+
+
+def test_suspects_equal_a_plain_count(spark, as_if_large):
+    rows = [(prose(n), False) for n in range(90)] + [(toxic_text(n), True) for n in range(100, 130)]
+    rows += [(toxic_text(200, 3000), True), (None, True), ("", False)]
+    texts, toxic = Counter(), Counter()
+    for text, label in rows:
+        own = set(split_sentences([text or ""]).features.tolist())
+        texts.update(own)
+        toxic.update(own if label else ())
+    usual, expected = (toxic.total() + 0.5) / (texts.total() + 1), {}
+    for feature, bad in toxic.items():
+        n = texts[feature]
+        counts = [(bad, n * usual), (n - bad, n * (1 - usual))]
+        evidence = sum(seen * math.log(seen / likely) for seen, likely in counts if seen)
+        if bad >= 2 and bad / n >= usual + (1 - usual) / 3 and evidence >= 2:
+            expected[feature] = evidence
+
+    found = dict(find_suspects(spark.createDataFrame(rows, "text string, label boolean")).collect())
+    assert found == pytest.approx(expected)
+    assert max(found, key=found.get) in split_sentences(INSULTS).features
+
+
+def test_copies_and_the_order_of_rows_do_not_change_the_model(spark):
+    def trained(rows, partitions):
+        known = labels(spark, [(n, int(n % 4 == 0)) for n, _ in rows])
+        return toxicity.train_toxicity(documents(spark, rows).repartition(partitions), known)
+
+    rows = [(n, prose(n) if n % 4 else toxic_text(n)) for n in range(120)]
+    plain, reordered = trained(rows, 1), trained(rows[::-1], 5)
+    assert np.array_equal(plain.weights, reordered.weights)
+    crowded = trained(rows + [(n, toxic_text(0)) for n in range(200, 440, 4)], 2)
+    assert np.array_equal(plain.features, crowded.features)
+    assert crowded.weights == pytest.approx(plain.weights, abs=1e-3)
+
+
 def test_the_score_is_the_noisy_or_of_the_sentences(spark):
-    model = toxicity.ToxicityModel(math.log(1 / 9), split_sentences(["bad"]).features, np.log([6]))
+    word = split_sentences(["bad"]).features[:1]
+    model = toxicity.ToxicityModel(math.log(1 / 9), word, np.log([6]))
     (row,) = toxicity.with_toxicity(documents(spark, [(1, "Ok. Bad bad. So bad")]), model).collect()
     # A sentence is clean with a chance of 0.9 by the background, and of 0.6 with the bad word.
     assert row.score == pytest.approx(1 - (0.6 / 0.9) ** 2)
@@ -97,10 +145,10 @@ def test_odd_and_repeated_rows_are_scored_and_kept(spark, model):
 
 @pytest.mark.parametrize(
     ("known", "bounds"),
-    [([], {}), ([(1, 0)], {}), ([(1, 1)], {"max_bytes": 100})],
-    ids=["no labels", "no toxic label", "no room"],
+    [([], {}), ([(1, 0)], {}), ([(1, 1)], {}), ([(1, 1)], {"max_bytes": 100})],
+    ids=["no labels", "no toxic label", "no clean label", "no room"],
 )
-def test_without_a_toxic_example_nothing_is_toxic(spark, known, bounds):
+def test_without_both_kinds_of_example_nothing_is_toxic(spark, known, bounds):
     rows = documents(spark, [(1, toxic_text(1))])
     model = toxicity.train_toxicity(rows, labels(spark, known), **bounds)
     assert toxicity.with_toxicity(rows, model).first().score < 0.01

@@ -5,38 +5,23 @@ its features. Its *hazard* is ``-log(1 - sigmoid(z))``. Hazards add up over a ba
 probability is ``1 - exp(-hazard)``.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from wiretally.llm.batches import bounds_of, portions
-
-_PASSES = 6
 _STEPS = 120
-_ADMITTED_PER_PASS = 200
-_PORTION_FEATURES = 2**18
 
 
 class Bags(NamedTuple):
-    """Per bag its label; per instance its bag and number of features; and those, end to end."""
+    """Per bag its label and number of instances; per occurrence of a feature, its instance.
+
+    Instances are numbered through all bags, and features from 0.
+    """
 
     labels: np.ndarray
-    instance_bag: np.ndarray
-    instance_size: np.ndarray
+    sizes: np.ndarray
     features: np.ndarray
-
-    def occurrences(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The features, each with its instance, in portions that keep working arrays small."""
-        bounds = bounds_of(self.instance_size)
-        for some in portions(self.instance_size, _PORTION_FEATURES):
-            instances = np.repeat(np.arange(some.start, some.stop), self.instance_size[some])
-            yield self.features[bounds[some.start] : bounds[some.stop]], instances
-
-    def having(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The occurrences of the features that the mask ``wanted`` marks."""
-        found = [np.stack(portion)[:, wanted[portion[0]]] for portion in self.occurrences()]
-        return tuple(np.concatenate(found, axis=1))
+    instances: np.ndarray
 
 
 def hazards(logits: np.ndarray) -> np.ndarray:
@@ -47,68 +32,39 @@ def probability(hazard: np.ndarray) -> np.ndarray:
     return np.abs(np.expm1(-hazard))
 
 
-def fit_noisy_or(bags: Bags, n_features: int, penalty: float) -> tuple[float, np.ndarray]:
-    """The bias and the non-negative weights of highest likelihood under an L1 ``penalty``.
+def fit_noisy_or(bags: Bags, penalties: np.ndarray) -> tuple[float, np.ndarray]:
+    """The bias and weights of highest likelihood under each feature's L1 penalty, by Adam.
 
-    Weights can't be negative, so harmless words never excuse an offending one. Most stay at zero,
-    which makes a working set pay: each pass tests every feature's gradient, admits those that
-    promise the most, and optimises only the features admitted.
+    Weights can't be negative, so harmless words never excuse an offending one.
     """
-    instances = len(bags.instance_bag)
-    bias = float(np.log((bags.labels.sum() + 0.01) / (instances + 1000)))
-    weights = np.zeros(n_features)
-    if not instances:
-        return bias, weights
-    occurrences = sum(np.bincount(some, minlength=n_features) for some, _ in bags.occurrences())
-    for _ in range(_PASSES):
-        weighted, owner = bags.having(weights > 0)
-        logits = bias + np.bincount(owner, weights[weighted], instances)
-        slopes = _slopes(logits, bags.instance_bag, 1, bags.labels)
-        pull = np.full(n_features, -penalty)
-        for features, owner in bags.occurrences():
-            pull -= np.bincount(features, slopes[owner], n_features)
-        waiting = np.flatnonzero((pull > 0) & (weights == 0))
-        promise = pull[waiting] / np.sqrt(occurrences[waiting])
-        admitted = waiting[np.argsort(-promise, kind="stable")[:_ADMITTED_PER_PASS]]
-        working = np.union1d(np.flatnonzero(weights), admitted)
-        bias, weights[working] = _descend(bags, working, bias, weights, penalty)
-    return bias, weights
-
-
-def _slopes(
-    logits: np.ndarray, bag: np.ndarray, repeats: np.ndarray | int, labels: np.ndarray
-) -> np.ndarray:
-    """The slope of the negative log-likelihood in each logit, which stands ``repeats`` times."""
-    own = hazards(logits)
-    total = np.clip(np.bincount(bag, own * repeats, len(labels)), 1e-12, 50)
-    return np.where(labels, -1 / np.expm1(total), 1)[bag] * probability(own) * repeats
-
-
-def _descend(
-    bags: Bags, working: np.ndarray, bias: float, weights: np.ndarray, penalty: float
-) -> tuple[float, np.ndarray]:
-    """Projected Adam on the bias and the ``working`` features."""
-    is_working = np.zeros(len(weights), bool)
-    is_working[working] = True
-    present, owner = bags.having(is_working)
-    column = np.searchsorted(working, present)
-    touched, row = np.unique(owner, return_inverse=True)
-
-    # A bag's instances without a working feature all score the bias, so they count as one.
     n_bags = len(bags.labels)
-    untouched = np.bincount(np.delete(bags.instance_bag, touched), minlength=n_bags)
-    bag = np.concatenate([bags.instance_bag[touched], np.arange(n_bags)])
+    touched, row = np.unique(bags.instances, return_inverse=True)
+    touched_bag = np.searchsorted(np.cumsum(bags.sizes), touched, side="right")
+    # A bag's instances without a feature all score the bias, so they count as one.
+    untouched = bags.sizes - np.bincount(touched_bag, minlength=n_bags)
+    bag = np.concatenate([touched_bag, np.arange(n_bags)])
     repeats = np.concatenate([np.ones(len(touched)), untouched])
 
-    point = np.append(weights[working], bias)
+    bias = np.log((bags.labels.sum() + 0.01) / (bags.sizes.sum() + 1000))
+    point = np.append(np.zeros(len(penalties)), bias)
     momentum, variance = np.zeros_like(point), np.zeros_like(point)
     for step in range(1, _STEPS + 1):
-        logits = point[-1] + np.bincount(row, point[column], len(bag))
+        logits = point[-1] + np.bincount(row, point[bags.features], len(bag))
         slopes = _slopes(logits, bag, repeats, bags.labels)
-        gradient = np.append(np.bincount(column, slopes[row], len(working)) + penalty, slopes.sum())
+        by_feature = np.bincount(bags.features, slopes[row], len(penalties))
+        gradient = np.append(by_feature + penalties, slopes.sum())
         momentum += 0.2 * (gradient - momentum)
         variance += 0.1 * (gradient**2 - variance)
         rate = 0.4 * (1 - step / (_STEPS + 1))
         point -= rate * momentum / (np.sqrt(variance) + 1)
         point[:-1] = np.maximum(point[:-1], 0)
     return float(point[-1]), point[:-1]
+
+
+def _slopes(
+    logits: np.ndarray, bag: np.ndarray, repeats: np.ndarray, labels: np.ndarray
+) -> np.ndarray:
+    """The slope of the negative log-likelihood in each logit, which stands ``repeats`` times."""
+    own = hazards(logits)
+    total = np.clip(np.bincount(bag, own * repeats, len(labels)), 1e-12, 50)
+    return np.where(labels, -1 / np.expm1(total), 1)[bag] * probability(own) * repeats

@@ -8,12 +8,13 @@ from functools import cache, lru_cache
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from wiretally.llm.batches import bounds_of, run_bounds
 
-FEATURE_BITS = 22
 # Beginnings of a word let its inflections and compounds share what is learned.
-STEM_LENGTHS = (5, 7)
+STEM_LENGTHS = (3, 5, 7)
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BLANK, _LINE_END, _STOP, _WIDE_STOP = 1, 2, 3, 4
@@ -22,13 +23,29 @@ _SENTENCE_END = re.compile(rf"[{_MARKS[_LINE_END]}{_MARKS[_WIDE_STOP]}]|[{_MARKS
 
 
 class Sentences(NamedTuple):
-    """Per sentence its text's number and its span there; per feature its sentence's number."""
+    """Per sentence its text's number and its span there; per feature its sentence and word.
+
+    A feature is the 64-bit hash of a word or of one of its stems.
+    """
 
     text: np.ndarray
     start: np.ndarray
     end: np.ndarray
     features: np.ndarray
     feature_sentence: np.ndarray
+    feature_word: np.ndarray
+
+    def occurrences(self, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place in ``known`` and the sentence of each feature that is found there.
+
+        Repeating a word in a sentence adds nothing, but two words with one stem both count.
+        """
+        places = pc.index_in(self.features, pa.array(known)).fill_null(-1).to_numpy()
+        hits = np.flatnonzero(places >= 0)
+        found = np.stack([self.feature_word[hits], places[hits], self.feature_sentence[hits]])
+        found = found[:, np.lexsort(found)]
+        _, places, sentences = found[:, np.diff(found, prepend=-1).any(axis=0)]
+        return places, sentences
 
 
 def split_sentences(texts: Sequence[str]) -> Sentences:
@@ -58,7 +75,8 @@ def split_sentences(texts: Sequence[str]) -> Sentences:
     sentence = np.repeat(np.arange(len(closing)), words_before[closing] - first_words)
     features, words = _word_features(letters, word_starts, word_ends)
     origin = text_starts[text]
-    return Sentences(text, starts - origin, ends - origin, features, sentence[words])
+    starts, ends = starts - origin, ends - origin
+    return Sentences(text, starts, ends, features, sentence[words], features[words])
 
 
 def split_in_portions(texts: Iterable[str], characters: int = 2**16) -> Iterator[Sentences]:
@@ -83,17 +101,15 @@ def split_in_portions(texts: Iterable[str], characters: int = 2**16) -> Iterator
     yield split(pieces)
 
 
-def distinct_features(features: np.ndarray, sentence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each feature once per sentence, ordered by sentence: repeating a word adds no evidence."""
-    pairs = np.sort(sentence << FEATURE_BITS | features)
-    pairs = pairs[run_bounds(pairs)[:-1]]
-    return pairs & (2**FEATURE_BITS - 1), pairs >> FEATURE_BITS
+def sentences_of(texts: pa.Array) -> Iterator[Sentences]:
+    """:func:`split_in_portions` for a batch of UTF-8 texts. A null text is empty."""
+    return split_in_portions((one.as_py() or b"").decode(errors="replace") for one in texts)
 
 
 def _word_features(
     letters: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Polynomial hashes of all words and stems, from one prefix sum, and each one's word."""
+    """Polynomial hashes of all words, then all stems, from one prefix sum; and each one's word."""
     powers, inverse_powers = _powers(max(18, (len(letters) - 1).bit_length()))
     sums = np.cumsum(letters * powers[: len(letters)])
     before, scale = sums[starts - 1], inverse_powers[starts]
@@ -104,8 +120,7 @@ def _word_features(
         words.append(long)
         hashes.append(~((sums[starts[long] + length - 1] - before[long]) * scale[long]))
     mixed = np.concatenate(hashes)
-    mixed = (mixed ^ mixed >> np.uint64(29)) * _MULTIPLIER
-    return (mixed >> np.uint64(64 - FEATURE_BITS)).astype(np.int64), np.concatenate(words)
+    return ((mixed ^ mixed >> np.uint64(29)) * _MULTIPLIER).view(np.int64), np.concatenate(words)
 
 
 @lru_cache(maxsize=1)

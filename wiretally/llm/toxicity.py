@@ -9,6 +9,7 @@ word explains. Scores leave it out, or a clean text would turn toxic by its leng
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiretally.llm import noisy_or
-from wiretally.llm.batches import lists
+from wiretally.llm.batches import bounds_of, lists
 from wiretally.llm.frames import with_fields
-from wiretally.llm.sentences import FEATURE_BITS, Sentences, distinct_features, split_in_portions
+from wiretally.llm.sentences import Sentences, sentences_of
+from wiretally.llm.suspects import find_suspects
 from wiretally.llm.training import labelled_sample
 from wiretally.workspace import spool
 
 _ROW_BYTES = 64
+_BAG = "draw long, content long, label boolean, size long, places array<long>, owners array<long>"
 _RESULT = """
     score double, n_sentences long, offending array<struct<start: long, end: long, score: double>>
 """
@@ -39,9 +42,7 @@ class ToxicityModel:
 
     def assess(self, texts: pa.Array, threshold: float) -> pa.StructArray:
         """The results of :func:`with_toxicity` for a batch of UTF-8 texts."""
-        weights = np.zeros(2**FEATURE_BITS, np.float32)
-        weights[self.features] = self.weights
-        portions = [self._hazards(sentences, weights) for sentences in _sentences(texts)]
+        portions = map(self._hazards, sentences_of(texts))
         text, start, end, hazards = map(np.concatenate, zip(*portions))
         own = noisy_or.probability(hazards)
         scores = noisy_or.probability(np.bincount(text, hazards, len(texts)))
@@ -58,12 +59,10 @@ class ToxicityModel:
         fields = [scores, np.bincount(text, minlength=len(texts)), offending]
         return pa.StructArray.from_arrays(fields, ["score", "n_sentences", "offending"])
 
-    def _hazards(self, sentences: Sentences, weights: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _hazards(self, sentences: Sentences) -> tuple[np.ndarray, ...]:
         """Each sentence's text, start and end, and its hazard above the background."""
-        features, owner = sentences.features, sentences.feature_sentence
-        hit = weights[features] > 0
-        features, owner = distinct_features(features[hit], owner[hit])
-        logits = self.bias + np.bincount(owner, weights[features], len(sentences.text))
+        places, owner = sentences.occurrences(self.features)
+        logits = self.bias + np.bincount(owner, self.weights[places], len(sentences.text))
         hazards = noisy_or.hazards(logits) - noisy_or.hazards(self.bias)
         return sentences.text, sentences.start, sentences.end, hazards
 
@@ -74,18 +73,22 @@ def train_toxicity(
     label: str = "toxic",
     max_documents: int = 12_000,
     max_bytes: int = 32 * 2**20,
-    penalty: float = 0.3,
+    penalty: float = 1.0,
     key: str = "doc_id",
     text: str = "text",
 ) -> ToxicityModel:
     """Fit on a hash sample of whole labelled texts, bounded by ``max_documents`` and ``max_bytes``.
 
-    Every word and stem of the sample is a feature, and ``penalty`` weighs their L1 norm. Null
-    labels are ignored. Without a toxic example, the model scores everything near 0.
+    Every word and stem of the sample is screened. A suspect's L1 penalty is ``penalty`` over its
+    evidence, so a stem that many toxic texts share wins over rare words that fit by chance. Null
+    labels are ignored, and copies with the same label count once. Without both toxic and clean
+    examples, the model scores everything 0.
     """
     sample = spool(labelled_sample(documents, labels, label, max_documents, key, text))
-    bags, features = _bags(_within_bytes(sample, max_bytes))
-    bias, weights = noisy_or.fit_noisy_or(bags, len(features), penalty)
+    sample = _within_bytes(sample.withColumn("content", F.xxhash64("text", "label")), max_bytes)
+    suspects = find_suspects(sample).toArrow().sort_by("feature")
+    features, evidence = (column.to_numpy() for column in suspects.columns)
+    bias, weights = noisy_or.fit_noisy_or(_bags(sample, features), penalty / evidence)
     return ToxicityModel(bias, features[weights > 0], weights[weights > 0])
 
 
@@ -117,44 +120,45 @@ def _assessment(model: ToxicityModel, threshold: float, text: str) -> Column:
     return F.arrow_udf(assess, _RESULT)(F.col(text).cast("binary"))
 
 
-def _sentences(texts: pa.Array) -> Iterator[Sentences]:
-    return split_in_portions((one.as_py() or b"").decode(errors="replace") for one in texts)
-
-
 def _within_bytes(sample: DataFrame, max_bytes: int) -> DataFrame:
-    """Take the sample's keys in the order of their draws, skipping those that no longer fit."""
+    """Take the sample's keys in the order of their draws, skipping copies and what doesn't fit."""
     size = F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)
-    chosen, room = [], max_bytes
-    for draw, needed in sorted(sample.groupBy("draw").agg(size).collect()):
-        if needed <= room:
-            chosen.append(draw)
+    keys = sample.groupBy("draw").agg(F.min("content"), size)
+    chosen, room = {}, max_bytes
+    for draw, content, needed in sorted(keys.collect()):
+        if needed <= room and content not in chosen:
+            chosen[content] = draw
             room -= needed
-    draws = sample.sparkSession.createDataFrame(pa.table({"draw": pa.array(chosen, pa.int64())}))
-    return sample.join(F.broadcast(draws), "draw")
+    draws = pa.table({"draw": pa.array(list(chosen.values()), pa.int64())})
+    return sample.join(F.broadcast(sample.sparkSession.createDataFrame(draws)), "draw")
 
 
-def _bags(sample: DataFrame) -> tuple[noisy_or.Bags, np.ndarray]:
-    """The sample's sentences, split on the executors, and the hash of each numbered feature."""
-    found = F.arrow_udf(_sentence_features, "array<array<int>>")(F.col("text").cast("binary"))
+def _bags(sample: DataFrame, features: np.ndarray) -> noisy_or.Bags:
+    """Where the ``features`` occur in the sample. Its texts stay on the executors."""
+    rows = sample.select("draw", "content", "label", F.col("text").cast("binary"))
+    found = rows.mapInArrow(partial(_locate, features), _BAG).toArrow()
     # A fixed order makes the floating-point sums, and so the model, repeatable.
-    texts, labels = sample.orderBy("draw", "text").select(found, "label").toArrow().columns
-    sentences = pc.list_flatten(texts)
-    features = pc.list_flatten(sentences)
-    distinct = features.unique()
-    columns = [
-        labels,
-        pc.list_parent_indices(texts),
-        pc.list_value_length(sentences),
-        pc.index_in(features, distinct),
-    ]
-    return noisy_or.Bags(*(column.to_numpy() for column in columns)), distinct.to_numpy()
-
-
-def _sentence_features(texts: pa.Array) -> pa.Array:
-    results, counts = [], np.zeros(len(texts), np.int64)
-    for sentences in _sentences(texts):
-        features, owner = distinct_features(sentences.features, sentences.feature_sentence)
-        sizes = np.bincount(owner, minlength=len(sentences.text))
-        results.append(lists(features.astype(np.int32), sizes))
-        counts += np.bincount(sentences.text, minlength=len(texts))
-    return lists(pa.concat_arrays(results), counts)
+    found = found.sort_by([("draw", "ascending"), ("content", "ascending")])
+    labels, sizes = found["label"].to_numpy(), found["size"].to_numpy()
+    places, owners = (pc.list_flatten(found[name]).to_numpy() for name in ("places", "owners"))
+    before = bounds_of(sizes)[pc.list_parent_indices(found["owners"]).to_numpy()]
+    return noisy_or.Bags(labels, sizes, places, before + owners)
+
+
+def _locate(features: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's ``size`` in sentences, the ``places`` of its features and their ``owners``."""
+    for batch in batches:
+        portions, seen = [], 0
+        for sentences in sentences_of(batch["text"]):
+            places, owners = sentences.occurrences(features)
+            portions.append((sentences.text, places, seen + owners))
+            seen += len(sentences.text)
+        text, places, owners = map(np.concatenate, zip(*portions))
+        sizes = np.bincount(text, minlength=batch.num_rows)
+        hits = np.bincount(text[owners], minlength=batch.num_rows)
+        yield (
+            batch.drop_columns("text")
+            .append_column("size", pa.array(sizes))
+            .append_column("places", lists(places, hits))
+            .append_column("owners", lists(owners - bounds_of(sizes)[text[owners]], hits))
+        )
