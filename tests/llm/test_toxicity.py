@@ -134,6 +134,15 @@ def test_length_alone_does_not_make_a_text_toxic(spark, model):
     assert_rows(verdicts, [(False, 0), (True, 1)])
 
 
+def test_a_text_without_stops_is_read_whole_in_bounded_sentences(spark, model):
+    text = "all is well " * 100_000 + "x" * 500_000 + " " + insult(1)
+    portions = list(split_in_portions([text]))
+    sentences = [text[a:b] for some in portions for a, b in zip(some.start, some.end)]
+    assert "".join(sentences) == text and max(map(len, sentences)) <= 3 * 2**16
+    row = toxicity.with_toxicity(documents(spark, [(1, text)]), model).first()
+    assert row.score >= 0.5 and [span.end for span in row.offending] == [len(text)]
+
+
 def test_odd_and_repeated_rows_are_scored_and_kept(spark, model):
     clean = [*enumerate(ODD_TEXTS), (None, prose(1)), (None, prose(1))]
     rows = with_extra(documents(spark, [*clean, (99, toxic_text(99))]), "score", "offending")

@@ -19,7 +19,9 @@ STEM_LENGTHS = (3, 5, 7)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BLANK, _LINE_END, _STOP, _WIDE_STOP = 1, 2, 3, 4
 _MARKS = {_LINE_END: "\n\r", _STOP: ".!?…", _WIDE_STOP: "。！？"}
-_SENTENCE_END = re.compile(rf"[{_MARKS[_LINE_END]}{_MARKS[_WIDE_STOP]}]|[{_MARKS[_STOP]}]\s|\Z")
+_SENTENCE_END = re.compile(rf"[{_MARKS[_LINE_END]}{_MARKS[_WIDE_STOP]}]|[{_MARKS[_STOP]}]\s")
+_WORD_END = re.compile(r"\s|\Z")
+_OVERRUN = 2**16
 
 
 class Sentences(NamedTuple):
@@ -80,7 +82,11 @@ def split_sentences(texts: Sequence[str]) -> Sentences:
 
 
 def split_in_portions(texts: Iterable[str], characters: int = 2**16) -> Iterator[Sentences]:
-    """:func:`split_sentences` on about ``characters`` at a time; a long text spans several."""
+    """:func:`split_sentences` on about ``characters`` at a time; a long text spans several.
+
+    Where 65,536 further characters bring no stop, the sentence ends with its word and the rest
+    starts a new one. So memory stays bounded, and nothing is left out.
+    """
 
     def split(pieces: list[tuple[int, int, str]]) -> Sentences:
         found = split_sentences([piece for *_, piece in pieces])
@@ -92,7 +98,7 @@ def split_in_portions(texts: Iterable[str], characters: int = 2**16) -> Iterator
     for number, text in enumerate(texts):
         start = 0
         while start < len(text):
-            stop = _SENTENCE_END.search(text, start + characters).end()
+            stop = _portion_end(text, start + characters)
             pieces.append((number, start, text[start:stop]))
             held, start = held + stop - start, stop
             if held >= characters:
@@ -106,6 +112,12 @@ def sentences_of(texts: pa.Array) -> Iterator[Sentences]:
     return split_in_portions((one.as_py() or b"").decode(errors="replace") for one in texts)
 
 
+def _portion_end(text: str, earliest: int) -> int:
+    latest = earliest + _OVERRUN
+    stop = _SENTENCE_END.search(text, earliest, latest)
+    return (stop or _WORD_END.search(text, latest, latest + _OVERRUN)).end()
+
+
 def _word_features(
     letters: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
