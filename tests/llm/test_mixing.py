@@ -84,6 +84,19 @@ def test_odd_rows_are_mixed_unchanged_in_any_order(spark):
     assert sum(row.source is None for row in first) == round((36_004 - 12) / 200)
 
 
+def test_a_large_group_of_equal_rows_is_split_to_meet_the_target(spark, as_if_large):
+    rows = [(None, "w " * 10, "hot", note) for note in range(300)]
+    rows += [(n, "v " * 10, "hot", -n) for n in range(1, 101)] + [(0, "w " * 4000, "unweighted", 0)]
+    given = spark.createDataFrame(rows, "doc_id long, text string, source string, ties int")
+
+    def mixed(documents, budget):
+        return Counter(mixing.mix_sources(documents, weights(spark, {"hot": 1}), budget).collect())
+
+    smaller, larger = mixed(given.coalesce(2), 0.2), mixed(given.repartition(3), 0.3)
+    assert (smaller.total(), larger.total()) == (160, 240)
+    assert smaller <= larger and set(larger.values()) == {1}
+
+
 def test_no_documents_give_an_empty_mix(spark):
     nothing = corpus(spark, [])
     assert_rows(mixing.mix_sources(nothing, mixing.cyclic_weights(nothing, [1])), [])

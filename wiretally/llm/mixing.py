@@ -54,8 +54,9 @@ def plan_mix(
 
     A budget is a multiple of the corpus's size. Sources share it by their ``weight``, but none gets
     more than ``max_epochs`` times its size; the excess goes to the others. A null source is a
-    source, and one without a weight gets nothing. Documents stay whole and equal rows stay
-    together, so a source misses its target by at most half of what one draw holds.
+    source, and one without a weight gets nothing. Documents stay whole, so a source misses its
+    target by at most half a document. Where repeated rows share the threshold as their draw,
+    ``ties`` of them come once more.
     """
     measured = measured.select(_group(), "size", "draw")
     sources = spool(
@@ -76,16 +77,15 @@ def plan_mix(
         {"epochs": quotient(words, epoch), "wanted": words % epoch, "bucket": F.lit(0)}
     )
 
-    settled = [targets.where("wanted = 0").select(*_PLAN, F.lit(0).alias("threshold"))]
+    no_more = [F.lit(0).alias(name) for name in ("threshold", "ties")]
+    settled = [targets.where("wanted = 0").select(*_PLAN, *no_more)]
     unsettled, shift = targets.where("wanted > 0"), _DRAW_BITS
     while not unsettled.isEmpty():
         finer = max(shift - bucket_bits, 0)
         boundaries = spool(_refine(measured, unsettled, shift, finer))
-        is_nearer = (2 * F.col("wanted") >= F.col("words")).cast("long")
-        single = boundaries.where("lowest = highest")
-        settled.append(single.select(*_PLAN, (F.col("lowest") + is_nearer).alias("threshold")))
+        settled.append(_settle(boundaries.where("lowest = highest")))
         unsettled, shift = boundaries.where("lowest < highest"), finer
-    return reduce(DataFrame.unionByName, settled).select("group.source", *_PLAN[1:], "threshold")
+    return reduce(DataFrame.unionByName, settled).select("group.source", "*").drop("group")
 
 
 def with_copies(rows: DataFrame, plan: DataFrame, draws: Column, budget: float = 1.0) -> DataFrame:
@@ -119,10 +119,35 @@ def _group() -> Column:
 
 
 def _join_plan(rows: DataFrame, plan: DataFrame, draws: Column, budget: float) -> DataFrame:
-    chosen = plan.where(F.col("budget") == budget).select(_group(), *_PLAN[2:], "threshold")
+    chosen = plan.where(F.col("budget") == budget).select(_group(), *_PLAN[2:], "threshold", "ties")
     copies = F.col("epochs") + (F.col("draw") < F.col("threshold")).cast("long")
     planned = join_lookup(wrap(rows, group=_group(), draw=draws), chosen, "group", "left")
-    return planned.withColumn("copies", F.zeroifnull(copies).cast("int"))
+    planned = planned.withColumn("copies", F.zeroifnull(copies).cast("int"))
+    return planned if chosen.where("ties > 0").isEmpty() else _break_ties(planned)
+
+
+def _break_ties(planned: DataFrame) -> DataFrame:
+    """Give one more copy to the first ``ties`` rows on a threshold, numbered by many tasks."""
+    is_tied = F.col("draw").eqNullSafe(F.col("threshold")) & (F.col("ties") > 0)
+    # Other columns decide first, so that the choice doesn't depend on the partitioning.
+    order = {"content": F.xxhash64(F.to_json("row")), "serial": F.monotonically_increasing_id()}
+    tied = spool(planned.where(is_tied).withColumns(order))
+    numbered = with_running_totals(tied, list(order), {"rows": F.lit(1)}, ["group"])
+    copies = F.col("copies") + (F.col("running_rows") <= F.col("ties")).cast("int")
+    decided = numbered.withColumn("copies", copies).select(planned.columns)
+    return planned.where(~is_tied).unionByName(decided)
+
+
+def _settle(boundaries: DataFrame) -> DataFrame:
+    """Of the equal rows in a bucket with one draw, take as many as come nearest to ``wanted``."""
+    size = F.col("size")
+    taken = quotient(2 * F.col("wanted") + size, 2 * size)
+    takes_all = taken * size >= F.col("words")
+    return boundaries.select(
+        *_PLAN,
+        (F.col("lowest") + takes_all.cast("long")).alias("threshold"),
+        F.when(takes_all, 0).otherwise(taken).alias("ties"),
+    )
 
 
 def _target(sources: DataFrame, budget: float, max_epochs: int) -> Column:
@@ -150,6 +175,7 @@ def _refine(measured: DataFrame, unsettled: DataFrame, shift: int, finer: int) -
         .groupBy(*_PLAN, "wanted", F.shiftright("draw", finer).alias("bucket"))
         .agg(
             F.sum("size").alias("words"),
+            F.max("size").alias("size"),
             F.min("draw").alias("lowest"),
             F.max("draw").alias("highest"),
         )
