@@ -8,12 +8,17 @@ like any other, and gives no rows for none. All but the last pass on every colum
 whatever its name.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wiretally.llm import compression_bands, mixing, packing, simhash, toxicity
 from wiretally.llm.queries import SOURCE_WEIGHTS, toxicity_model
 from wiretally.llm.session import prepare_session
+from wiretally.session import cluster_session, local_session
 from wiretally.sources.datasets import load
+from wiretally.sources.files import Folder
 from wiretally.workspace import spool
 
 
@@ -59,3 +64,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = spool(stage(spark, docs, sf_dir))
     return docs
+
+
+def write_sequences(spark: SparkSession, data_dir: str, output: str) -> None:
+    """Run all stages, and write one Parquet row per sequence to the new folder ``output``."""
+    if Folder(spark, output).exists():
+        raise FileExistsError(f"{output} exists already")
+    packing.assemble_sequences(run(spark, data_dir)).write.parquet(output)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("--data-dir", required=True, help="holds the documents and their labels")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    arguments = parser.parse_args(argv)
+    cores = arguments.local
+    with local_session(cores) if cores else cluster_session("wiretally corpus") as spark:
+        write_sequences(spark, arguments.data_dir, arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.compare import assert_rows
@@ -53,5 +54,18 @@ def test_planted_documents_go_at_their_stage(spark, tokenizer, tmp_path):
     assert sum(len(row.ids) for row in pieces) == 4 * tokens
 
 
+def test_sequences_are_written_once_and_never_replaced(spark, tokenizer, tmp_path):
+    texts = [prose(n, 30) for n in range(12)]
+    data_dir = write_corpus(tmp_path, [(n, text, "a") for n, text in enumerate(texts)], [])
+    output = str(tmp_path / "sequences")
+    corpus_pipeline.write_sequences(spark, data_dir, output)
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.write_sequences(spark, data_dir, output)
+
+    lengths = [len(row.ids) // 4 for row in spark.read.parquet(output).collect()]
+    tokens = sum(len(tokenizer.encode(text, add_special_tokens=False)) + 1 for text in texts)
+    assert sum(lengths) == tokens and max(lengths) <= 2048
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert_rows(corpus_pipeline.run(spark, write_corpus(tmp_path, [], [])), [])
