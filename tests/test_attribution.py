@@ -8,6 +8,7 @@ import pytest
 from tests.compare import assert_rows, fetch
 from tests.tables import LOOKUP, at, frame, record
 from wiretally.functions.urls import host_site, url_host
+from wiretally.operators.sequences import with_nearest
 from wiretally.plans import attribution, queries
 from wiretally.schema import SUBSCRIBER, URL
 from wiretally.sources.datasets import load_all
@@ -64,6 +65,21 @@ def test_overlapping_visits_and_a_shared_login_misplace_little(spark):
     assert misplaced <= 0.05 * caused.total()
 
 
+def test_a_crowded_instant_is_put_in_order_as_one_row(spark, monkeypatch):
+    ordered = []
+
+    def counting(rows, events, *others):
+        ordered.append((rows.count(), events.count()))
+        return with_nearest(rows, events, *others)
+
+    monkeypatch.setattr(attribution, "with_nearest", counting)
+    records = [record(url=f"http://site{n}.example/", start=at(0)) for n in range(200)]
+    records += [record(url=f"http://203.0.113.{n}/", start=at(1)) for n in range(200)]
+    credited = attribute(spark, records).where("credited_hits > 0")
+    assert_rows(credited.select("service", "credited_hits"), [("site0.example", 200)])
+    assert ordered == [(1, 1)]
+
+
 def test_most_causes_agree_with_the_referrers_in_the_proxy_log(spark, medium_dir):
     tables = "proxy_requests", "content_types", "shared_sites"
     log, lookup, shared_sites = load_all(spark, medium_dir, *tables)

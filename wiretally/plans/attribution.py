@@ -24,7 +24,7 @@ from wiretally.functions.times import MINUTE, slot_number
 from wiretally.functions.urls import host_site, is_ip_address, url_host
 from wiretally.operators.cleanse import with_total_bytes
 from wiretally.operators.enrich import with_categories
-from wiretally.operators.joins import join_lookup
+from wiretally.operators.joins import join_aggregate, join_lookup
 from wiretally.operators.sequences import with_nearest
 from wiretally.schema import SUBSCRIBER, TOTAL_BYTES, URL
 from wiretally.workspace import checkpoint, spool
@@ -100,15 +100,24 @@ def trace_causes(
     )
 
     is_service = F.col("kind") == "service"
-    causes = requests.where(traceable & is_service).select(SUBSCRIBER, "start_time", "site")
-    traced = with_nearest(
-        requests.where(traceable & ~is_service), causes, [SUBSCRIBER], -rules.reach, "cause"
-    )
-    return traced.withColumn("cause", F.col("cause.site")).unionByName(
+    services, others = (requests.where(traceable & side) for side in (is_service, ~is_service))
+    return _with_causes(others, services, rules.reach).unionByName(
         requests.where(~traceable | is_service), allowMissingColumns=True
     )
 
 
+def _with_causes(requests: DataFrame, services: DataFrame, reach: timedelta) -> DataFrame:
+    """Add the ``cause``: the service last requested within ``reach``, the lowest of any ties.
+
+    Only instants are put in order, so a shared login's many sites never meet in one task.
+    """
+    instant = [SUBSCRIBER, "start_time"]
+    offered = services.groupBy(*instant).agg(F.min("site").alias("site"))
+    asking = requests.select(*instant).distinct()
+    causes = with_nearest(asking, offered, [SUBSCRIBER], -reach, "cause")
+    return join_aggregate(requests, causes.withColumn("cause", F.col("cause.site")), instant)
+
+
 def _site_requests(edr: DataFrame, lookup: DataFrame, rules: AttributionRules) -> DataFrame:
     """The traffic of each subscriber, instant and site; the site is ``''`` without a host."""
     return (
