@@ -13,6 +13,7 @@ from tests.compare import assert_rows
 from tests.faults import stopping
 from tests.tables import GATEWAYS, LOOKUP, T0, arrow_table, at, frame, record
 from wiretally.schema import HEADER, SUBSCRIBER
+from wiretally.session import scoped_settings
 from wiretally.sources.catalog import Table
 from wiretally.sources.journal import Journal
 from wiretally.streaming import alerts, landing, reports, retries, visits
@@ -108,6 +109,23 @@ def test_resent_records_land_once_and_old_state_is_dropped(feed):
     assert feed.job.queries[0].lastProgress.stateOperators[0].numRowsTotal == 1
 
 
+def test_the_landing_of_a_large_batch_is_shared_by_several_tasks(spark, feed):
+    for first in range(0, 2000, 500):
+        resent = [record(n, loaded=at(600 + first)) for n in range(0, 2000, 20)]
+        feed.deliver(*resent, *(record(n) for n in range(first, first + 500)))
+    as_if_large = {
+        "spark.sql.shuffle.partitions": "32",
+        # Enough for the digests of the resent records, but not for the batch.
+        "spark.sql.autoBroadcastJoinThreshold": "10k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionNum": "8",
+    }
+    with scoped_settings(spark, as_if_large):
+        landed = feed.run(landing.start_drop_resent_records)
+    assert_rows(landed.select("record_id", "loaded_at"), [(n, at(300)) for n in range(2000)])
+    shares = [count for _, count in landed.groupBy("_metadata.file_name").count().collect()]
+    assert max(shares) < 700
+
+
 def test_a_delayed_record_joins_two_visits(feed):
     run = partial(feed.run, visits.start_domain_visits)
     last_moment = at(300, hours=2)
