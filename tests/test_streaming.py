@@ -17,8 +17,13 @@ from wiretally.session import scoped_settings
 from wiretally.sources.catalog import Table
 from wiretally.sources.journal import Journal
 from wiretally.streaming import alerts, landing, reports, retries, visits
+from wiretally.streaming.live_table import LiveTable
 from wiretally.streaming.stream import Stream
 
+stateless_jobs = pytest.mark.parametrize(
+    ("name", "start"), [("failed_requests", retries.start_failed_request_retries)]
+)
+
 
 class Feed:
     """Delivers one file at a time to a job that is started anew for each."""
@@ -52,6 +57,19 @@ def feed(spark, database, tmp_path):
     return Feed(spark, database, tmp_path)
 
 
+@pytest.fixture
+def sought(monkeypatch):
+    """For each batch, the subscribers whose stored rows it looks up."""
+    batches, before = [], LiveTable.before
+
+    def noting(table, batch_id, touched, *others):
+        batches.append({name for (name,) in touched.select(SUBSCRIBER).collect()})
+        return before(table, batch_id, touched, *others)
+
+    monkeypatch.setattr(LiveTable, "before", noting)
+    return batches
+
+
 def test_a_batch_repeated_after_a_stop_is_counted_once(feed):
     run = partial(feed.run, reports.start_domain_tonnage)
     run(record(), record(hour=None))
@@ -87,6 +105,40 @@ def test_records_that_are_not_on_time_are_set_aside(spark, database, feed):
     assert_rows(aside, [(1, "starts_after_load"), (2, "no_start_time"), (4, "too_late")])
 
 
+@stateless_jobs
+def test_one_read_feeds_a_job_and_its_side_table(feed, name, start):
+    failure = partial(record, code="500")
+    unusable = [failure(2, subscriber=None), failure(3, url=None), record(4, url="", code=None)]
+    late = failure(5, loaded=at(7201))
+    untimed = record(6, subscriber=None, url=None, code=None, down=None, start=None)
+    early = failure(7, start=at(1), loaded=T0)
+    result = feed.run(start, failure(1), failure(1), *unusable, late, late, untimed, early)
+    assert result.count() == 1
+    assert sum(query.lastProgress.numInputRows for query in feed.job.queries) == 9
+    expected = [(*untimed, "no_start_time", 0), (*early, "starts_after_load", 0)]
+    assert_rows(feed.stored(f"{name}_set_aside"), expected + [(*late, "too_late", 0)] * 2)
+
+
+@stateless_jobs
+def test_batches_without_usable_records_and_stops_lose_nothing(feed, name, start):
+    run = partial(feed.run, start)
+    assert_rows(run(record(1, start=None)), [])
+    with stopping(Journal, "mark_finished", after=True):
+        run(record(2, code="500"), record(3, start=None))
+    assert run(record(4, subscriber=None)).count() == 1
+    assert_rows(feed.stored(f"{name}_set_aside").select("record_id", "batch_id"), [(1, 0), (3, 1)])
+
+
+@stateless_jobs
+def test_a_side_table_that_was_begun_apart_keeps_its_progress(feed, name, start):
+    for record_id in (1, 2):
+        feed.deliver(record(record_id, start=None))
+        feed.stream.start_set_aside(name, timedelta(hours=2)).awaitTermination()
+    assert feed.run(start, record(3, start=None), record(4, code="500")).count() == 1
+    aside = feed.stored(f"{name}_set_aside").select("record_id", "batch_id")
+    assert_rows(aside, [(1, 0), (2, 1), (3, 2)])
+
+
 def test_overtaken_subscribers_leave_the_board(feed):
     run = partial(feed.run, reports.start_top_subscribers)
     run(*(record(subscriber=f"s{n}", down=n) for n in range(11)))
@@ -159,6 +211,15 @@ def test_a_retry_matches_whichever_arrives_first(feed):
     assert_rows(versions, [(2, 0), (2, 1), (3, 1), (5, 2)])
 
 
+def test_only_attempts_within_reach_of_a_stored_failure_are_looked_up(feed, sought):
+    run = partial(feed.run, retries.start_failed_request_retries)
+    end_of_hour, just_in_reach = at(3600, microseconds=-1), at(3660, microseconds=-1)
+    run(*(record(n, subscriber=f"s{n}", code="500", start=end_of_hour) for n in (1, 2)))
+    failures = run(record(3, start=just_in_reach), record(4, subscriber="s2", start=at(3660)))
+    assert_rows(failures.select("record_id", "recovered_at"), [(1, just_in_reach), (2, None)])
+    assert sought == [set(), {"s1"}]
+
+
 def test_successes_are_stored_once_and_give_way_to_later_ones(feed):
     run = partial(feed.run, retries.start_failed_request_retries)
     run(record(1))

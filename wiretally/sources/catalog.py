Stop rereading whole batches in stream_failed_request_retries

Symptom: Every arriving file was read twice, and all requests of a batch were shuffled, saved and shuffled again to find a few stored failures.
Evidence: On 2M records the set-aside query read all 2M a second time, and each batch shuffled about 480,000 request keys twice to filter about 1,000 stored rows.
Fix: One query now writes the failures and the set-aside table, and looks up only attempts that can reach a stored hour. Checkpoints begun with two queries keep both.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1184 -> 788 s, shuffle 2.02 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 10.68 -> 11.39 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 5144 -> 3301 s, shuffle 16.82 -> 6.45 GB, spill 0.00 -> 0.00 GB, read 64.58 -> 68.82 GB, longest task 42 -> 25 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1371 -> 867 s, shuffle 2.00 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 10.67 -> 11.36 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -92,6 +92,15 @@ class Table:
             rows.isEmpty()
         return rows
 
+    def last_period(self, spark: SparkSession) -> Column:
+        """The latest partition of a table that is partitioned by a time, as a literal or null.
+
+        It comes from the catalog, so no file is opened.
+        """
+        time = F.url_decode(F.regexp_extract("partition", "=([^/]*)", 1)).try_cast("timestamp_ntz")
+        names = spark.sql(f"SHOW PARTITIONS {self.name}").coalesce(1)
+        return F.lit(names.agg(F.max(time).cast("string")).first()[0]).cast("timestamp_ntz")
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, matching columns by name."""
         self._insert(rows, overwrite=False)

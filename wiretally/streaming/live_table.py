@@ -55,6 +55,10 @@ class LiveTable:
         spark.catalog.refreshTable(self._versions.name)
         return spark.table(self._view)
 
+    def last_period(self) -> Column:
+        """Where the first key is a time: a literal that no stored row exceeds, null without any."""
+        return self._versions.last_period(self._spark)
+
     def before(
         self, batch_id: int, touched: DataFrame, on: Sequence[str], among: Column | None = None
     ) -> DataFrame:

@@ -14,7 +14,7 @@ from wiretally.operators.sequences import with_nearest
 from wiretally.schema import REPLY_CODE, SUBSCRIBER, URL
 from wiretally.sources.catalog import Table, in_partitions_of
 from wiretally.streaming.live_table import LiveTable, compacting
-from wiretally.streaming.stream import Stream, StreamingJob, time_span
+from wiretally.streaming.stream import OnTimeWork, Stream, StreamingJob, time_span
 from wiretally.workspace import checkpoint
 
 _FAILURE = ["failed_hour", "record_id", SUBSCRIBER, URL, "failed_at"]
@@ -32,20 +32,20 @@ def start_failed_request_retries(
     can happen. An outer stream join would hold unrecovered failures back for just as long.
     """
     kind = reply_class(F.col(REPLY_CODE))
-    attempts = (
-        filter_not_null(stream.on_time_records(lateness), SUBSCRIBER, URL)
-        .where(kind.isin(2, 5))
-        .select("record_id", SUBSCRIBER, URL, "start_time", (kind == 5).alias("failed"))
-    )
-    table = LiveTable(stream, "failed_requests", _failures(attempts), _FAILURE)
+    columns = ["record_id", SUBSCRIBER, URL, "start_time", (kind == 5).alias("failed")]
+    layout = stream.on_time_records(lateness).select(*columns)
+    table = LiveTable(stream, "failed_requests", _failures(layout), _FAILURE)
     recent = stream.table("recent_successes", "slot", rebalance=False)
     slots = lateness // HOUR + 2
-    recent.create_for(_successes(attempts, slots))
+    recent.create_for(_successes(layout, slots))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(attempts: DataFrame, batch_id: int) -> None:
+        batch = filter_not_null(attempts, SUBSCRIBER, URL)
         earliest, latest = time_span(batch, "start_time")
         in_reach = F.col("failed_hour") >= floor_time(earliest - F.lit(within), HOUR)
-        old = checkpoint(table.before(batch_id, batch, [SUBSCRIBER, URL], in_reach))
+        # Later attempts can neither repeat a stored failure nor be its retry.
+        early = batch.where(F.col("start_time") < table.last_period() + F.lit(HOUR + within))
+        old = checkpoint(table.before(batch_id, early, [SUBSCRIBER, URL], in_reach))
         arrived = _successes(batch, slots)
         remembered = recent.read(batch.sparkSession).where(F.col("start_time") >= earliest)
         new = _match(old.unionByName(_failures(batch)), remembered.unionByName(arrived), within)
@@ -55,11 +55,8 @@ def start_failed_request_retries(
     def failures(spark: SparkSession) -> DataFrame:
         return table.read(spark).drop("failed_hour")
 
-    queries = [
-        stream.start("failed_requests", attempts, compacting(write, table)),
-        stream.start_set_aside("failed_requests", lateness),
-    ]
-    return StreamingJob(queries, failures)
+    work = OnTimeWork(compacting(write, table), columns, wanted=kind.isin(2, 5))
+    return StreamingJob(stream.start_stateless("failed_requests", lateness, work), failures)
 
 
 def _failures(attempts: DataFrame) -> DataFrame:

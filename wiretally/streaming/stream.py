@@ -1,8 +1,10 @@
 """The source, the lateness rule and the exactly-once sinks that all streaming jobs share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,18 @@ BatchWriter = Callable[[DataFrame, int], None]
 _NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
+@dataclass(frozen=True)
+class OnTimeWork:
+    """What a job does with each batch: ``write`` gets ``columns`` of its on-time records, if any.
+
+    The filter ``wanted`` leaves out those that the job has no use for.
+    """
+
+    write: BatchWriter
+    columns: Sequence[Column | str]
+    wanted: Column | bool = True
+
+
 @dataclass(frozen=True)
 class Stream:
     """Where a streaming job reads, writes and keeps its progress.
@@ -65,22 +79,25 @@ class Stream:
         rows: DataFrame,
         write: BatchWriter,
         summarize: Callable[[DataFrame], DataFrame] | None = None,
+        direct: bool = False,
     ) -> StreamingQuery:
         """Start a query that hands each batch of ``rows``, or its summary, to ``write``.
 
         The batch is computed only once, however often ``write`` uses it. Empty ones are skipped.
+        A ``direct`` writer gets every batch uncached instead, and must read it once and in full.
         """
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             # Stateful queries switch adaptive execution off, but writing a batch is batch work.
             with scoped_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                batch = (summarize(batch) if summarize else batch).persist()
-                try:
+                batch = summarize(batch) if summarize else batch
+                if direct:
+                    write(batch, batch_id)
+                    return
+                with _cached(batch):
                     # Read in full even if it was written before, so that Spark saves its state.
                     if batch.count():
                         write(batch, batch_id)
-                finally:
-                    batch.unpersist()
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = (
@@ -94,18 +111,44 @@ class Stream:
         with scoped_settings(self.spark, {_NO_DATA_BATCHES: "false"}):
             return writer.start()
 
-    def start_set_aside(self, job: str, lateness: timedelta) -> StreamingQuery:
-        """Start a query that keeps the records that aren't on time in ``<job>_set_aside``."""
+    def start_stateless(
+        self, job: str, lateness: timedelta, work: OnTimeWork
+    ) -> list[StreamingQuery]:
+        """Start a job that keeps no state in Spark, together with its set-aside table."""
+        if (Folder(self.spark, self.checkpoint) / f"{job}_set_aside").exists():
+            # Queries that were begun apart have their own progress and batch numbers to keep.
+            rows = self.on_time_records(lateness).where(F.lit(work.wanted)).select(*work.columns)
+            return [self.start(job, rows, work.write), self.start_set_aside(job, lateness)]
+        return [self.start_set_aside(job, lateness, work)]
+
+    def start_set_aside(
+        self, job: str, lateness: timedelta, work: OnTimeWork | None = None
+    ) -> StreamingQuery:
+        """Start a query that keeps the records that aren't on time in ``<job>_set_aside``.
+
+        The job's ``work`` on the other records, if given, is done from the same read of each file.
+        """
         name = f"{job}_set_aside"
         reason = (
             F.when(F.col("start_time").isNull(), "no_start_time")
             .when(F.col("loaded_at") < F.col("start_time"), "starts_after_load")
             .otherwise("too_late")
         )
-        rows = self.records().where(~_is_on_time(lateness)).withColumn("reason", reason)
+        records, is_aside = self.records().withColumn("reason", reason), ~_is_on_time(lateness)
         table = self.table(name, "batch_id", rebalance=False)
-        table.create_for(with_batch_id(rows, 0))
-        return self.start(name, rows, lambda batch, number: append_batch(table, batch, number))
+        table.create_for(with_batch_id(records, 0))
+        if work is None:
+            return self.start(name, records.where(is_aside), partial(append_batch, table))
+
+        def write_both(batch: DataFrame, batch_id: int) -> None:
+            with _cached(batch):
+                work.write(batch.where("aside IS NULL").drop("aside"), batch_id)
+                append_batch(table, batch.where("aside IS NOT NULL").select("aside.*"), batch_id)
+
+        # Only the records that are set aside are cached whole.
+        aside = F.when(is_aside, F.struct(*records.columns)).alias("aside")
+        rows = records.where(is_aside | work.wanted).select(*work.columns, aside)
+        return self.start(job, rows, write_both, direct=True)
 
 
 @dataclass(frozen=True)
@@ -152,6 +195,15 @@ def time_span(batch: DataFrame, time: str) -> tuple[Column, Column]:
     return F.lit(earliest).cast("timestamp_ntz"), F.lit(latest).cast("timestamp_ntz")
 
 
+@contextmanager
+def _cached(batch: DataFrame) -> Iterator[None]:
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()
+
+
 def _is_on_time(lateness: timedelta) -> Column:
     start = F.col("start_time")
     return F.coalesce(F.col("loaded_at").between(start, start + F.lit(lateness)), F.lit(False))
