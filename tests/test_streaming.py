@@ -21,7 +21,11 @@ from wiretally.streaming.live_table import LiveTable
 from wiretally.streaming.stream import Stream
 
 stateless_jobs = pytest.mark.parametrize(
-    ("name", "start"), [("failed_requests", retries.start_failed_request_retries)]
+    ("name", "start"),
+    [
+        ("failed_requests", retries.start_failed_request_retries),
+        ("domain_visits", visits.start_domain_visits),
+    ],
 )
 
 
@@ -192,6 +196,25 @@ def test_a_delayed_record_joins_two_visits(feed):
     assert_rows(untouched.select("batch_id"), [(0,)])
 
 
+def test_only_records_within_reach_of_a_stored_visit_are_looked_up(feed, sought):
+    run = partial(feed.run, visits.start_domain_visits)
+    end_of_hour, just_in_reach = at(3600, microseconds=-1), at(3900, microseconds=-1)
+    run(record(start=end_of_hour), record(subscriber="s2", start=end_of_hour))
+    later = [record(start=at(4000)), record(subscriber="s2", start=at(3900))]
+    table = run(record(start=just_in_reach), *later).select(SUBSCRIBER, "visit_start", "hits")
+    assert_rows(table, [("s1", end_of_hour, 3), ("s2", end_of_hour, 1), ("s2", at(3900), 1)])
+    assert sought == [set(), {"s1"}]
+
+
+def test_visits_count_repeats_and_take_the_third_piece_of_any_url(feed):
+    # These malformed URLs are made up for the test.
+    urls = ["http://a", "https://a/x/y", "//a/", "x/y/a", "a/b", "a", "http:///a", "/", "", None]
+    unmeasured = record(subscriber="", up=None)
+    table = feed.run(visits.start_domain_visits, *(record(url=url) for url in urls * 2), unmeasured)
+    expected = [("s1", "a", 8, 880), ("", "a.example", 1, None)]
+    assert_rows(table.select(SUBSCRIBER, "domain_name", "hits", "tonnage"), expected)
+
+
 def test_each_alert_is_raised_once_in_the_batch_that_reaches_it(feed):
     run = partial(feed.run, partial(alerts.start_usage_alerts, thresholds=[200, 220, 400]))
     assert_rows(run(record()), [])

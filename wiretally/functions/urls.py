Stop rereading whole batches in stream_domain_visits

Symptom: Every arriving file was read twice, and all subscriber and domain pairs of a batch were shuffled, saved and shuffled again to find the stored visits that it extends.
Evidence: On 2M records the set-aside query read all 2M a second time, and the last batch shuffled over 200,000 pairs twice to filter 19,308 stored rows.
Fix: One query now writes the visits and the set-aside table, and looks up only records that can reach a stored hour. Checkpoints begun with two queries keep both.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1531 -> 1215 s, shuffle 3.00 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 5.06 -> 4.64 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 6035 -> 4379 s, shuffle 16.87 -> 13.75 GB, spill 0.00 -> 0.00 GB, read 30.00 -> 27.88 GB, longest task 46 -> 30 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1310 -> 962 s, shuffle 3.06 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 5.12 -> 4.62 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -14,6 +14,11 @@ def url_domain(url: Column) -> Column:
     return F.substring_index(F.substring_index(padded, "/", 3), "/", -1)
 
 
+def url_up_to_domain(url: Column) -> Column:
+    """A URL cut off after its :func:`url_domain`."""
+    return F.substring_index(url, "/", 3)
+
+
 def url_resource(url: Column) -> Column:
     """A URL without its query and fragment."""
     return F.substring_index(F.substring_index(url, "?", 1), "#", 1)

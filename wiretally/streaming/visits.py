@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiretally.functions.times import HOUR, floor_time
+from wiretally.functions.urls import url_up_to_domain
 from wiretally.operators.cleanse import filter_not_null, having_domain, with_total_bytes
 from wiretally.operators.sequences import chain_intervals, session_slot
-from wiretally.schema import DOMAIN, SUBSCRIBER, TOTAL_BYTES
+from wiretally.schema import DOMAIN, DOWNLINK, SUBSCRIBER, TOTAL_BYTES, UPLINK, URL
 from wiretally.streaming.live_table import LiveTable, compacting
-from wiretally.streaming.stream import Stream, StreamingJob, time_span
+from wiretally.streaming.stream import OnTimeWork, Stream, StreamingJob, time_span
 from wiretally.workspace import checkpoint
 
 
@@ -23,15 +24,8 @@ def start_domain_visits(
     recent visits of its own subscribers and domains, and writes only those that it changes. Spark's
     session windows would hold each visit back until the watermark had passed it.
     """
-    records = filter_not_null(stream.on_time_records(lateness), SUBSCRIBER)
-    single_hits = with_total_bytes(having_domain(records)).select(
-        SUBSCRIBER,
-        DOMAIN,
-        F.col("start_time").alias("visit_start"),
-        F.col("start_time").alias("visit_end"),
-        F.lit(1).cast("long").alias("hits"),
-        F.col(TOTAL_BYTES).alias("tonnage"),
-    )
+    columns = [SUBSCRIBER, url_up_to_domain(F.col(URL)).alias(URL), "start_time", DOWNLINK, UPLINK]
+    layout = _single_hits(stream.on_time_records(lateness))
 
     def per_slot(hits: DataFrame) -> DataFrame:
         return _combine(hits, session_slot("visit_start", gap))
@@ -44,19 +38,32 @@ def start_domain_visits(
         return visits.withColumn("end_hour", floor_time(F.col("visit_end"), HOUR))
 
     keys = ["end_hour", SUBSCRIBER, DOMAIN, "visit_end"]
-    table = LiveTable(stream, "domain_visits", with_end_hour(single_hits), keys)
+    table = LiveTable(stream, "domain_visits", with_end_hour(layout), keys)
 
-    def write(parts: DataFrame, batch_id: int) -> None:
-        earliest, _ = time_span(parts, "visit_start")
+    def write(records: DataFrame, batch_id: int) -> None:
+        earliest, _ = time_span(records, "start_time")
         in_reach = F.col("end_hour") >= floor_time(earliest - F.lit(gap), HOUR)
-        old = checkpoint(table.before(batch_id, parts, [SUBSCRIBER, DOMAIN], in_reach))
+        # Later records are more than the gap away from the end of every stored visit.
+        early = records.where(F.col("start_time") < table.last_period() + F.lit(HOUR + gap))
+        touched = _single_hits(early)
+        old = checkpoint(table.before(batch_id, touched, [SUBSCRIBER, DOMAIN], in_reach))
+        parts = per_slot(_single_hits(records))
         table.revise(old, per_visit(old.drop("end_hour").unionByName(parts)), batch_id)
 
-    queries = [
-        stream.start("domain_visits", single_hits, compacting(write, table), summarize=per_slot),
-        stream.start_set_aside("domain_visits", lateness),
-    ]
-    return StreamingJob(queries, table.read)
+    work = OnTimeWork(compacting(write, table), columns)
+    return StreamingJob(stream.start_stateless("domain_visits", lateness, work), table.read)
+
+
+def _single_hits(records: DataFrame) -> DataFrame:
+    """Each record with a subscriber and a domain, as a visit of its own."""
+    return with_total_bytes(having_domain(filter_not_null(records, SUBSCRIBER))).select(
+        SUBSCRIBER,
+        DOMAIN,
+        F.col("start_time").alias("visit_start"),
+        F.col("start_time").alias("visit_end"),
+        F.lit(1).cast("long").alias("hits"),
+        F.col(TOTAL_BYTES).alias("tonnage"),
+    )
 
 
 def _combine(parts: DataFrame, period: Column) -> DataFrame:
