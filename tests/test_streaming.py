@@ -99,6 +99,36 @@ def test_equal_records_collapse_across_batches_and_shares_are_corrected(spark, f
     assert_rows(shares, [("text", 110, 25.0), ("image", 330, 75.0)])
 
 
+def test_content_share_caches_no_batch(spark, feed, monkeypatch):
+    lookup, cached = frame(spark, "content_types", LOOKUP), []
+    monkeypatch.setattr(type(lookup), "persist", lambda rows: cached.append(rows.columns) or rows)
+    start = partial(reports.start_content_share, lookup=lookup)
+    assert_rows(feed.run(start, record(1), record(2, start=None)).select("tonnage"), [(110,)])
+    assert cached == []
+
+
+def test_the_content_share_view_shuffles_once_and_prunes_dates(spark, feed, capsys):
+    start = partial(reports.start_content_share, lookup=frame(spark, "content_types", LOOKUP))
+    feed.run(start, record()).where(f"usage_date = '{T0.date()}'").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("Sort") == 1
+    assert "PartitionFilters: [isnotnull(usage_date" in plan
+
+
+def test_content_share_keeps_its_state_over_stops_and_batches_that_change_nothing(spark, feed):
+    start = partial(reports.start_content_share, lookup=frame(spark, "content_types", LOOKUP))
+    untimed = record(2, url=None, start=None)
+    with stopping(Journal, "mark_finished", after=True):
+        feed.run(start, record(), record(), record(url="", up=None))
+    feed.run(start, record(), record(url=None), record(header=None), untimed, untimed)
+    report = feed.run(start, record(), record(header="image/png", down=320))
+    expected = [("a.example", 110, 25.0), ("a.example", 330, 75.0), ("", None, None)]
+    assert_rows(report.select("domain_name", "tonnage", "percent_tonnage"), expected)
+    assert_rows(feed.stored("live_content_share_versions").select("batch_id"), [(0,), (0,), (2,)])
+    aside = feed.stored("content_share_set_aside").drop("batch_id")
+    assert_rows(aside, [(*untimed, "no_start_time")] * 2)
+
+
 def test_records_that_are_not_on_time_are_set_aside(spark, database, feed):
     start = partial(reports.start_gateway_load, gateways=frame(spark, "gateways", GATEWAYS))
     feed.run(start, record(1, start=at(days=9), loaded=T0), record(2, start=None))

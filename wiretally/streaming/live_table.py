@@ -24,7 +24,8 @@ _COMPACTED = -1
 class LiveTable:
     """Holds rows like ``layout``, one for each value of ``keys``; the first key partitions them.
 
-    The view also has the ``derived`` columns, which are SQL expressions over its rows.
+    The view also has the ``derived`` columns, which are SQL expressions over its rows. Where they
+    are windows over a small ``group`` of leading keys, naming it spares the view a second shuffle.
     """
 
     def __init__(
@@ -34,6 +35,7 @@ class LiveTable:
         layout: DataFrame,
         keys: Sequence[str],
         derived: Mapping[str, str] | None = None,
+        group: Sequence[str] = (),
     ):
         self._keys, self._columns = list(keys), layout.columns
         self._spark, self._compact_every = stream.spark, stream.compact_every
@@ -44,9 +46,12 @@ class LiveTable:
         self._journal = Journal(stream.spark, self._versions)
 
         shown = [*self._columns, *(f"{sql} AS {as_}" for as_, sql in (derived or {}).items())]
+        versions = self._versions.name
+        if group:
+            versions = f"(SELECT * FROM {versions} DISTRIBUTE BY {', '.join(group)})"
         stream.spark.sql(
             f"""CREATE VIEW IF NOT EXISTS {self._view} AS SELECT {", ".join(shown)}
-            FROM (SELECT *, {self._age} AS age FROM {self._versions.name})
+            FROM (SELECT *, {self._age} AS age FROM {versions})
             WHERE age = 1 AND NOT is_deleted"""
         )
 
@@ -71,6 +76,10 @@ class LiveTable:
         earlier = having_keys_of(versions.where(F.col("batch_id") < batch_id), touched, on)
         return self._latest(earlier).where("NOT is_deleted").select(*self._columns)
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a batch is stored already, so that writing it again would do nothing."""
+        return self._journal.is_finished(f"batch-{batch_id}")
+
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the latest versions of their keys."""
         self._append(rows.withColumn("is_deleted", F.lit(False)), batch_id)
@@ -106,7 +115,7 @@ class LiveTable:
         return versions.withColumn("age", F.expr(self._age)).where("age = 1").drop("age")
 
     def _append(self, versions: DataFrame, batch_id: int) -> None:
-        if not self._journal.is_finished(f"batch-{batch_id}"):
+        if not self.has_batch(batch_id):
             self._versions.append(with_batch_id(versions, batch_id))
             self._journal.mark_finished(f"batch-{batch_id}")
 

@@ -60,9 +60,17 @@ def start_content_share(
     group = ["usage_date", "minute_start", DOMAIN]
     share = f"try_divide(tonnage, sum(tonnage) OVER (PARTITION BY {', '.join(group)})) * 100"
     keys = [*group, HEADER]
-    table = LiveTable(stream, "live_content_share", sums, keys, {"percent_tonnage": share})
+    table = LiveTable(stream, "live_content_share", sums, keys, {"percent_tonnage": share}, group)
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        if table.has_batch(batch_id):
+            # Spark saves its state only once the batch has been read in full.
+            changed.count()
+        else:
+            table.upsert(changed, batch_id)
+
     queries = [
-        stream.start("content_share", sums, compacting(table.upsert, table)),
+        stream.start("content_share", sums, compacting(write, table), direct=True),
         stream.start_set_aside("content_share", lateness),
     ]
     return StreamingJob(queries, table.read)

@@ -137,13 +137,14 @@ class Stream:
         records, is_aside = self.records().withColumn("reason", reason), ~_is_on_time(lateness)
         table = self.table(name, "batch_id", rebalance=False)
         table.create_for(with_batch_id(records, 0))
+        set_aside = partial(append_batch, table)
         if work is None:
-            return self.start(name, records.where(is_aside), partial(append_batch, table))
+            return self.start(name, records.where(is_aside), set_aside, direct=True)
 
         def write_both(batch: DataFrame, batch_id: int) -> None:
             with _cached(batch):
                 work.write(batch.where("aside IS NULL").drop("aside"), batch_id)
-                append_batch(table, batch.where("aside IS NOT NULL").select("aside.*"), batch_id)
+                set_aside(batch.where("aside IS NOT NULL").select("aside.*"), batch_id)
 
         # Only the records that are set aside are cached whole.
         aside = F.when(is_aside, F.struct(*records.columns)).alias("aside")
